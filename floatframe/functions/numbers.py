@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 def round_half_up(value: Column, decimals: int) -> Column:
     """Round in binary arithmetic, which is several times cheaper than ``round``'s detour through decimals."""
     scale = float(10**decimals)
-    return F.floor(value * scale + 0.5) / scale
+    # Beyond 2**52 a double has no fraction left, and floor would overflow its 64 bits soon after.
+    return F.when(F.abs(value) < 2**52 / scale, F.floor(value * scale + 0.5) / scale).otherwise(value)
 
 
 def look_up(code: Column, table: Mapping[str, object]) -> Column:

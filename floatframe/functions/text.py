@@ -18,6 +18,14 @@ def fill_in(template: str, **fields: Column) -> Column:
     return F.concat(*pieces)
 
 
+def fixed_point(number: Column, decimals: int) -> Column:
+    """A double without exponent. Integer arithmetic does what it can, as the formatter is ten times slower."""
+    units = F.floor(F.abs(number) * 10**decimals + 0.5)
+    whole, fraction = F.floor(units / 10**decimals), F.lpad((units % 10**decimals).cast("string"), decimals, "0")
+    quick = F.concat(F.when((number < 0) & (units > 0), "-").otherwise(""), whole.cast("string"), F.lit("."), fraction)
+    return F.when(F.abs(number) < 1e9, quick).when(number.isNotNull(), F.format_string(f"%.{decimals}f", number))
+
+
 def fold_case(text: Column) -> Column:
     """Through upper case first, so that letters with two lower-case spellings come out alike."""
     return F.lower(F.upper(text))

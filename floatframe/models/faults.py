@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from floatframe.functions.numbers import look_up, round_half_up
 from floatframe.models.common import feature_vector, linear_prediction, load_model, physical, save_model
-from floatframe.operators.skew import Salting
+from floatframe.operators.skew import Lookup
 from floatframe.schemas import PARAMETERS
 from floatframe.workspace import materialize
 
@@ -24,7 +24,7 @@ def evidence(readings: DataFrame) -> DataFrame:
     ``departure`` is its distance from their mean and ``scatter`` their own deviation, both as logarithms to one
     decimal, and null if it has too few peers. Flags play no part in them.
     """
-    peers = ["parameter", "float_id", "layer"]
+    peers = ["float_id", "layer", "parameter"]
     flag, value = F.col("quality_flag"), F.col("value")
     rows = readings.withColumns(
         {
@@ -34,11 +34,8 @@ def evidence(readings: DataFrame) -> DataFrame:
             "is_bad": F.when(flag.isin(*BAD_FLAGS), True).when(flag.isin(*SOUND_FLAGS), False),
         }
     )
-    layers = materialize(
-        rows.groupBy(*peers).agg(F.count("*").alias("count"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance"))
-    )
-    salting = Salting(layers, peers)
-    joined = salting.deal(rows, ["id"]).join(salting.repeat(layers), salting.join_keys)
+    moments = [F.count("*").alias("count"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")]
+    joined = Lookup(rows.groupBy(*peers).agg(*moments), peers, counted_in="count").join(rows)
 
     # The reading itself is taken out of the mean and variance, or a spike would hide behind its own effect.
     leverage, offset = F.col("count") / (F.col("count") - 1), value - F.col("mean")

@@ -14,7 +14,7 @@ from floatframe.functions.numbers import look_up
 from floatframe.functions.text import fill_in, fold_case, words_of
 from floatframe.operators.readings import SURFACE_METERS
 from floatframe.operators.search import BOUNDS, distinct_filters, figures_of, matches_by_float
-from floatframe.operators.skew import salted_join, top_per_key
+from floatframe.operators.skew import Lookup, spread, top_per_key
 from floatframe.operators.tagging import BOX_EDGES
 from floatframe.schemas import PARAMETERS
 from floatframe.workspace import materialize
@@ -41,7 +41,7 @@ def _with_phrases(searches: DataFrame, kept: str | Column) -> DataFrame:
         return F.transform("words", lambda word, place: F.array_join(F.slice("words", place + 1, length), " "))
 
     # The words come from a generator so that the optimizer cannot move the splitting into the loop over them.
-    worded = searches.withColumn("words", F.explode(F.array(words_of(F.col("question")))))
+    worded = spread(searches, "search_id").withColumn("words", F.explode(F.array(words_of(F.col("question")))))
     phrases = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(MAX_PHRASE_WORDS)), runs)))
     return worded.select(kept, F.explode(phrases).alias("phrase")).where(~F.col("phrase").rlike(r"\d"))
 
@@ -97,7 +97,7 @@ def _area(learned: Column) -> Column:
 
 def as_searches(routed: DataFrame, gazetteer: DataFrame, summaries: DataFrame) -> DataFrame:
     """Turn questions with a ``predicted_type`` into rows shaped like ``search_requests``."""
-    named = salted_join(_with_phrases(routed, "search_id"), gazetteer, ["phrase"], spread_by=["search_id"])
+    named = Lookup(gazetteer, ["phrase"]).join(_with_phrases(routed, "search_id"), row_id=["search_id"])
     areas = named.groupBy("search_id").agg(F.max(F.struct("agreement", "area"))["area"].alias("area"))
     written = _found(r"\bfloat (?=\w*\d)(\w++)")
     stated = routed.select("search_id", "question", F.col("predicted_type").alias("data_type")).withColumns(
@@ -107,7 +107,7 @@ def as_searches(routed: DataFrame, gazetteer: DataFrame, summaries: DataFrame) -
     spellings = summaries.groupBy(fold_case(F.col("float_id")).alias("folded")).agg(
         F.when(F.count("*") == 1, F.min("float_id")).alias("known")
     )
-    resolved = salted_join(stated, spellings, ["folded"], "left", ["search_id"]).join(areas, "search_id", "left")
+    resolved = Lookup(spellings, ["folded"]).join(stated, "left", ["search_id"]).join(areas, "search_id", "left")
     return resolved.withColumn("area", _area(F.col("area"))).select(
         *("search_id", "data_type", F.coalesce("known", "written").alias("float_id"), "area.*"),
         *BOUNDS["measurement_date"],
@@ -126,12 +126,13 @@ def replies(searches: DataFrame, summaries: DataFrame, readings: DataFrame, posi
         **{name: F.col(name) for name in ("float_id", "reports", "latitude", "longitude")},
     )
     sources = (
-        salted_join(leading, summaries, ["float_id"], spread_by=["filter_id"])
+        Lookup(summaries.select("float_id", source.alias("text")), ["float_id"])
+        .join(leading, row_id=["filter_id"])
         .groupBy("filter_id")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "float_id", source.alias("text")))).alias("sources"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "float_id", "text"))).alias("sources"))
     )
     findings = figures_of(matches).join(sources, "filter_id", "left")
-    answered = salted_join(asked, findings, ["filter_id"], "left", ["search_id"])
+    answered = Lookup(findings, ["filter_id"], row_bytes=512).join(asked, "left", ["search_id"])
 
     fields = {
         **{name: F.col(name) for name in ("parameter", "readings", "floats")},

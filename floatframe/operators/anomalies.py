@@ -9,9 +9,8 @@ from floatframe.functions.numbers import look_up
 from floatframe.functions.text import fill_in
 from floatframe.functions.times import day_of
 from floatframe.operators.readings import depth_bin
-from floatframe.operators.skew import Salting
+from floatframe.operators.skew import Lookup
 from floatframe.schemas import DIVE
-from floatframe.workspace import materialize
 
 # A reading is compared with the readings that share these columns.
 RECORD = ["parameter", "float_id", "depth_bin"]
@@ -54,10 +53,8 @@ def findings(readings: DataFrame, judged: DataFrame | None = None) -> DataFrame:
             F.max("value").alias("high"),
         )
     )
-    remarkable = materialize(records.where(is_finding(z_of("low")) | is_finding(z_of("high"))))
-    salting = Salting(remarkable, RECORD)
-    binned = (readings if judged is None else judged).withColumn("depth_bin", depth_bin())
-    scored = salting.deal(binned, ["id"]).join(salting.repeat(remarkable), salting.join_keys)
+    remarkable = Lookup(records.where(is_finding(z_of("low")) | is_finding(z_of("high"))), RECORD, counted_in="count")
+    scored = remarkable.join((readings if judged is None else judged).withColumn("depth_bin", depth_bin()))
     description = fill_in(
         DESCRIPTION,
         parameter=F.col("parameter"),

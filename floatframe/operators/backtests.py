@@ -13,7 +13,7 @@ from floatframe.operators.history import HISTORY_DAYS, REGIONAL_SERIES, SERIES,
 from floatframe.operators.locate import locate
 from floatframe.operators.readings import at_surface
 from floatframe.operators.requests import REGION_LABELS, valid_requests
-from floatframe.operators.skew import salted_join
+from floatframe.operators.skew import Lookup
 from floatframe.schemas import PARAMETERS
 from floatframe.workspace import materialize
 
@@ -58,7 +58,8 @@ def cached_forecast_errors(cache: DataFrame, readings: DataFrame, positions: Dat
     observed = daily_means(points, spots, [*REGIONAL_SERIES, "month"]).drop("month")
     error = F.col("value") - F.col("mean")
     return (
-        salted_join(points, observed, [*SERIES, "date"])
+        Lookup(observed, [*SERIES, "date"])
+        .join(points)
         .groupBy("id", F.col("parameter").alias("prediction_type"))
         .agg(F.count("*").alias("points"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"))
     )

@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from floatframe.functions.numbers import array_sum, pooled_stddev
 from floatframe.operators.anomalies import RECORD
 from floatframe.operators.readings import depth_bin, union_all
-from floatframe.operators.skew import Salting, salted_join
+from floatframe.operators.skew import Lookup
 from floatframe.workspace import materialize
 
 # The largest record that is clipped as one array (800 kB).
 MAX_ARRAY_VALUES = 100_000
 
 
-def sigma_clipped(
-    readings: DataFrame, sigmas: float = 3.0, max_passes: int = 10, max_array_values: int = MAX_ARRAY_VALUES
-) -> DataFrame:
+def sigma_clipped(readings: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Per record, repeatedly remove the values more than ``sigmas`` sample deviations from the mean.
 
     ``rounds`` counts the passes that removed something. Nearly all records are small and make all their passes
@@ -27,13 +25,11 @@ def sigma_clipped(
     distributed aggregation.
     """
     values = readings.select("parameter", "float_id", depth_bin().alias("depth_bin"), "id", "value")
-    large = materialize(values.groupBy(*RECORD).count().where(F.col("count") > max_array_values))
-    if large.isEmpty():
+    large = Lookup(values.groupBy(*RECORD).count().where(F.col("count") > MAX_ARRAY_VALUES), RECORD, counted_in="count")
+    if large.table.isEmpty():
         return _clip_as_arrays(values, sigmas, max_passes)
-    salting = Salting(large, RECORD)
-    dealt, partners = salting.deal(values, ["id"]), salting.repeat(large)
-    small_part = _clip_as_arrays(dealt.join(partners, salting.join_keys, "left_anti"), sigmas, max_passes)
-    large_part = _clip_by_aggregation(dealt.join(partners, salting.join_keys, "left_semi"), sigmas, max_passes)
+    small_part = _clip_as_arrays(large.join(values, "left_anti"), sigmas, max_passes)
+    large_part = _clip_by_aggregation(large.join(values, "left_semi"), sigmas, max_passes)
     return small_part.unionByName(large_part)
 
 
@@ -102,7 +98,7 @@ def _clip_by_aggregation(values: DataFrame, sigmas: float, max_passes: int) -> D
         if active.isEmpty():
             break
         finished.append(state.where(~has_outliers))
-        joined = salted_join(histogram, active, RECORD, spread_by=["value"])
+        joined = Lookup(active, RECORD).join(histogram, row_id=["value"])
         inside = joined.where(value.between(F.greatest(low, floor), F.least(high, ceiling)))
         state = materialize(inside.groupBy(*RECORD, "readings").agg(*figures).withColumn("rounds", F.lit(number)))
     return union_all([*finished, state]).drop("low", "high")

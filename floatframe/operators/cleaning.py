@@ -15,8 +15,9 @@ from floatframe.functions.csv_cells import read_as, read_text, split_cells, unqu
 from floatframe.functions.geo import on_globe
 from floatframe.functions.numbers import look_up
 from floatframe.functions.regions import OCEAN_BOXES, UNKNOWN_REGION, Box, region_of
-from floatframe.operators.skew import salted_join
+from floatframe.operators.skew import Lookup
 from floatframe.schemas import DIVE, FLOATS, PARAMETERS, STORED_TABLES, TABLE_OF_TYPE
+from floatframe.workspace import materialize
 
 IMPORTED = "imported"
 # What a column holds when a file does not have it at all. An empty cell gets no default.
@@ -69,7 +70,7 @@ def parse_lines(delivery: Delivery) -> DataFrame:
     layouts = headers.select("file_id", "data_type", "tag_regions", "identifiable", "width", *places)
     lines = delivery.lines.where(F.col("line_text") != "")
     # A bulk file is shared out by line, both for the join and for the parsing, which is the costly step.
-    joined = salted_join(lines, layouts, ["file_id"], spread_by=["line_no"])
+    joined = Lookup(layouts, ["file_id"], row_bytes=256).join(lines, row_id=["file_id", "line_no"], weight=10)
     split = joined.withColumn("cells", split_cells(F.col("line_text")))
     texts = split.withColumns({name: read_text(F.try_element_at("cells", F.col(f"at_{name}"))) for name in _FIELDS})
     typed = {name: read_as(F.col(name), data_type) for name, data_type in _FIELDS.items()}
@@ -102,23 +103,30 @@ def judge_files(
     """One row per file with its ``outcome``, ``lines_read`` and figures on the rows that it adds.
 
     A reading's float must be in ``known_floats`` or, with ``admit_new_floats``, in an accepted position file.
-    ``parsed`` is read several times and should be materialized.
     """
     kind, kept = F.col("data_type"), F.col("drop_reason").isNull()
     value = F.coalesce(*[parameter.value_column for parameter in PARAMETERS.values()])
+    time, line = F.when(kept, F.col("measurement_date")), F.when(kept, F.col("line_no"))
     contents = {
-        "rows_imported": F.count_if(kept),
-        "floats": F.count_distinct(F.when(kept, F.col("float_id"))),
-        "first_date": F.min(F.when(kept, F.col("measurement_date"))),
-        "last_date": F.max(F.when(kept, F.col("measurement_date"))),
-        "first_line": F.min(F.when(kept, F.col("line_no"))),
-        "last_line": F.max(F.when(kept, F.col("line_no"))),
+        "rows_imported": (F.sum, kept.cast("long")),
+        "first_date": (F.min, time),
+        "last_date": (F.max, time),
+        "first_line": (F.min, line),
+        "last_line": (F.max, line),
     }
-    tallies = parsed.groupBy("file_id").agg(
-        F.count("*").alias("lines_read"),
-        *[figure.alias(name) for name, figure in contents.items()],
-        F.bool_or("too_wide").alias("malformed"),
-        F.bool_or(kept & (kind != FLOATS) & (value.isNull() | F.col("depth_meters").isNull())).alias("gaps"),
+    figures = contents | {
+        "lines_read": (F.sum, F.lit(1)),
+        "malformed": (F.max, F.col("too_wide")),
+        "gaps": (F.max, kept & (kind != FLOATS) & (value.isNull() | F.col("depth_meters").isNull())),
+    }
+    # The only pass over the lines. Everything below works on one row per file and float.
+    mentions = materialize(
+        parsed.groupBy("file_id", "data_type", F.when(kept, F.col("float_id")).alias("float_id")).agg(
+            *[merge(term).alias(name) for name, (merge, term) in figures.items()]
+        )
+    )
+    tallies = mentions.groupBy("file_id").agg(
+        F.count("float_id").alias("floats"), *[merge(name).alias(name) for name, (merge, _) in figures.items()]
     )
     fault = (
         F.when(~kind.isin(*TABLE_OF_TYPE), "unknown_type")
@@ -129,18 +137,18 @@ def judge_files(
     )
     checked = read_headers(files).join(tallies, "file_id", "left").withColumn("fault", fault)
 
-    mentions = parsed.where(kept).select("file_id", "data_type", "float_id").distinct()
+    named = mentions.dropna(subset="float_id")
     known = known_floats.select("float_id")
     if admit_new_floats:
-        sound = checked.where((kind == FLOATS) & F.col("fault").isNull()).select("file_id")
-        known = known.union(salted_join(mentions, sound, ["file_id"], "left_semi", ["float_id"]).select("float_id"))
-    strangers = salted_join(mentions.where(kind != FLOATS), known.distinct(), ["float_id"], "left_anti", ["file_id"])
+        sound = Lookup(checked.where((kind == FLOATS) & F.col("fault").isNull()).select("file_id"), ["file_id"])
+        known = known.union(sound.join(named, "left_semi", ["float_id"]).select("float_id"))
+    strangers = Lookup(known.distinct(), ["float_id"]).join(named.where(kind != FLOATS), "left_anti", ["file_id"])
     suspect = strangers.select("file_id", F.lit("unknown_float").alias("stranger")).distinct()
 
     outcome = F.coalesce("fault", "stranger", F.lit(IMPORTED))
     verdicts = checked.join(suspect, "file_id", "left").select(
         *("file_id", "file_name", "data_type", "received_at", outcome.alias("outcome"), "lines_read"),
-        *[F.when(outcome == IMPORTED, F.col(name)).alias(name) for name in contents],
+        *[F.when(outcome == IMPORTED, F.col(name)).alias(name) for name in ("floats", *contents)],
     )
     return verdicts.fillna(0, ["lines_read", "rows_imported", "floats"])
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floatframe.operators.locate import locate
-from floatframe.operators.skew import salted_join
+from floatframe.operators.skew import Lookup
 from floatframe.workspace import materialize
 
 CELL_DEGREES = 2
@@ -39,7 +39,7 @@ def connected_events(findings: DataFrame, positions: DataFrame, slab_weeks: int
     slab = (F.col("week") / slab_weeks).cast("long").alias("slab")
     edges = cells.select("parameter", slab, F.col("node").alias("a"), F.explode(corners).alias("b"))
 
-    labelled = salted_join(in_cells, _components(edges, slab_weeks), ["parameter", "node"])
+    labelled = Lookup(_components(edges, slab_weeks), ["node", "parameter"]).join(in_cells)
     events = labelled.groupBy("parameter", "label").agg(
         F.min("id").alias("event_id"),
         F.count("*").alias("findings"),

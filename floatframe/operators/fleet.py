@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floatframe.functions.times import end_of
-from floatframe.operators.readings import DEPTH_BIN_METERS, newest_profiles, of_parameter
+from floatframe.operators.readings import depth_bin, of_parameter
 from floatframe.operators.skew import Salting, greatest_per_key, spread
-from floatframe.schemas import DIVE, PARAMETERS
-from floatframe.workspace import materialize
+from floatframe.schemas import PARAMETERS, PROFILE
 
 WHEREABOUTS = ("latitude", "longitude", "ocean_region", "status")
 REPORT_ORDER = ("measurement_date", "id")
@@ -34,7 +33,6 @@ RECENT_DATA_COLUMNS = (
 )
 # Tops, in metres, of the layers whose means make up a float's profile vector.
 VECTOR_LAYERS = (0, 100, 500, 1500)
-RECENT_ROWS_PER_SALT = 100_000
 
 
 def _status_counts() -> list[Column]:
@@ -94,7 +92,7 @@ def latest_activity(positions: DataFrame, readings: DataFrame) -> DataFrame:
 
 def coverage(positions: DataFrame, readings: DataFrame) -> DataFrame:
     """How many reports, readings and profiles each float has delivered, with zeros for what it lacks."""
-    profiles = readings.groupBy("parameter", *DIVE).count()
+    profiles = readings.groupBy(*PROFILE).count()
     figures = []
     for name in PARAMETERS:
         size = _for_parameter(name, "count")
@@ -118,7 +116,7 @@ def recent_combinations(positions: DataFrame, newest: DataFrame) -> DataFrame:
     floats are salted by the size of their output and all three joins run on that one partitioning: only inputs
     are shuffled.
     """
-    salting = Salting(recent_row_counts(positions, newest), ["float_id"], RECENT_ROWS_PER_SALT)
+    salting = Salting(recent_row_counts(positions, newest), ["float_id"])
     rows = spread(salting.deal(positions, ["id"]).select(*salting.join_keys, *WHEREABOUTS), *salting.join_keys)
     for name, parameter in PARAMETERS.items():
         dated = ["measurement_date"] if name == "temperature" else []
@@ -127,11 +125,6 @@ def recent_combinations(positions: DataFrame, newest: DataFrame) -> DataFrame:
     return rows.select(*RECENT_DATA_COLUMNS)
 
 
-def newest_values(readings: DataFrame) -> DataFrame:
-    """The newest profiles, computed once for the several uses that ``recent_combinations`` makes of them."""
-    return materialize(newest_profiles(readings).select("parameter", "id", *DIVE, "value"))
-
-
 def recent_per_float(positions: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per float: its latest position and the shallowest reading of each newest profile."""
     preference = F.struct("measurement_date", (-F.col("depth_meters")).alias("height"), "id", "value")
@@ -144,13 +137,17 @@ def recent_per_float(positions: DataFrame, readings: DataFrame) -> DataFrame:
 
 def summaries(positions: DataFrame, readings: DataFrame) -> DataFrame:
     """Each float's metadata record and ``profile_vector``: its mean of each parameter in each vector layer."""
-    depth = F.col("depth_meters")
+    layers = (
+        readings.where(depth_bin().isin(*VECTOR_LAYERS))
+        .groupBy("float_id", "parameter", depth_bin().alias("top"))
+        .agg(F.avg("value").alias("mean"))
+    )
     means = {
-        f"{name}_{top}": F.avg(F.when((depth >= top) & (depth < top + DEPTH_BIN_METERS), _for_parameter(name, "value")))
+        f"{name}_{top}": F.max(F.when(F.col("top") == top, _for_parameter(name, "mean")))
         for name in PARAMETERS
         for top in VECTOR_LAYERS
     }
-    vectors = readings.groupBy("float_id").agg(*[mean.alias(name) for name, mean in means.items()])
+    vectors = layers.groupBy("float_id").agg(*[mean.alias(name) for name, mean in means.items()])
     records = positions.groupBy("float_id").agg(
         F.count("*").alias("reports"),
         F.min("measurement_date").alias("first_date"),

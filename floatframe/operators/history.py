@@ -49,8 +49,5 @@ def recent_spots(readings: DataFrame, positions: DataFrame, run_date: dt.date) -
 def daily_means(wanted: DataFrame, spots: DataFrame, keys: Sequence[str] = REGIONAL_SERIES) -> DataFrame:
     """``readings`` and their ``mean`` per ``date`` for each distinct series (``keys`` and point) in ``wanted``."""
     series = wanted.select(*keys, *POINT).distinct()
-    regional = F.col("point_lat").isNull()
-    totals = spots.groupBy(*keys, "date").agg(F.sum("readings").alias("readings"), F.sum("total").alias("total"))
-    around_points = sums_within(series.where(~regional), spots, keys, RADIUS_KM, "date", ["readings", "total"])
-    sums = around_points.unionByName(series.where(regional).join(totals, list(keys)))
+    sums = sums_within(series, spots, keys, RADIUS_KM, "date", ["readings", "total"])
     return sums.withColumn("mean", F.col("total") / F.col("readings")).drop("total")

@@ -11,6 +11,9 @@ from floatframe.functions.times import hour_of
 from floatframe.schemas import DIVE
 
 PLACE = ("latitude", "longitude", "ocean_region")
+# Sorts decide by their first key where they can, and times differ far more often than float ids do.
+_TIME_FIRST = ["measurement_date", "float_id"]
+_HOUR = ["hour", "float_id"]
 
 
 def locate(
@@ -22,13 +25,26 @@ def locate(
     ``report_date``; everything is null where there is no such report. Rows are neither lost nor repeated.
 
     If no row is older than ``since``, passing it collapses each float's earlier reports before the shuffle.
+    """
+    return with_places(rows, dive_places(rows, positions, columns, since))
+
+
+def dive_places(
+    rows: DataFrame, positions: DataFrame, columns: Sequence[str] = PLACE, since: Column | None = None
+) -> DataFrame:
+    """``locate`` for just the distinct dives of ``rows``, which are an order of magnitude fewer than readings."""
+    dives = rows.where(_has_dive()).select(*DIVE).distinct()
+    return _reports_of_dives(dives, _one_report_per_time(positions, columns, since)).select(*DIVE, "report.*")
+
+
+def with_places(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Join rows to their ``dive_places``.
 
-    The search runs on distinct dives, not on readings. The readings are then shuffled once, by float and time:
-    that spreads a busy float evenly, and adaptive execution splits a dive that was loaded very many times.
+    Keyed by float and time, a busy float is spread evenly, and adaptive execution splits a dive that was loaded
+    very many times.
     """
-    rows = rows.where(_has_dive())
-    found = _reports_of_dives(rows.select(*DIVE).distinct(), _one_report_per_time(positions, columns, since))
-    return rows.join(found, DIVE, "left").select(*rows.columns, "report.*")
+    added = [name for name in places.columns if name not in DIVE]
+    return rows.join(places, _TIME_FIRST, "left").select(*rows.columns, *added)
 
 
 def _has_dive() -> Column:
@@ -40,7 +56,7 @@ def _one_report_per_time(positions: DataFrame, columns: Sequence[str], since: Co
     time = F.col("measurement_date")
     valid_from = time if since is None else F.greatest(time, since)
     report = F.struct(time.alias("report_date"), F.col("id").alias("report_id"), *columns)
-    reports = positions.where(_has_dive()).groupBy("float_id", valid_from.alias("measurement_date"))
+    reports = positions.where(_has_dive()).groupBy(valid_from.alias("measurement_date"), "float_id")
     return reports.agg(F.max(report).alias("report"))
 
 
@@ -49,19 +65,19 @@ def _reports_of_dives(dives: DataFrame, reports: DataFrame) -> DataFrame:
     events = reports.withColumn("is_dive", F.lit(False)).unionByName(
         dives.withColumn("is_dive", F.lit(True)), allowMissingColumns=True
     )
-    in_hour = Window.partitionBy("float_id", "hour").orderBy("measurement_date", "is_dive")
+    in_hour = Window.partitionBy(*_HOUR).orderBy("measurement_date", "is_dive")
     so_far = F.last("report", ignorenulls=True).over(in_hour.rowsBetween(Window.unboundedPreceding, 0))
     timeline = events.withColumn("hour", F.coalesce(hour_of(), F.lit(0))).withColumn("report", so_far)
 
     # One row per hour, so a float's window is bounded by the calendar however often the float reports.
-    hours = timeline.groupBy("float_id", "hour").agg(
+    hours = timeline.groupBy(*_HOUR).agg(
         F.max("report").alias("closing"), F.bool_or(F.col("report").isNull()).alias("starts_unplaced")
     )
     earlier_hours = Window.partitionBy("float_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         hours.withColumn("opening", F.last("closing", ignorenulls=True).over(earlier_hours))
         .where("starts_unplaced")
-        .select("float_id", "hour", "opening")
+        .select(*_HOUR, "opening")
     )
-    placed = timeline.where("is_dive").join(openings, ["float_id", "hour"], "left")
+    placed = timeline.where("is_dive").join(openings, _HOUR, "left")
     return placed.select(*DIVE, F.coalesce("report", "opening").alias("report"))

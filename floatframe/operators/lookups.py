@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from floatframe.functions.times import Moment, instant
 from floatframe.operators.readings import of_floats_seen_in, union_all
 from floatframe.operators.sequences import Sequences
-from floatframe.operators.skew import explode_range, salted_join
+from floatframe.operators.skew import Lookup, explode_range
 from floatframe.schemas import LEVEL, PARAMETERS
 
 DEFAULT_LIMIT = 1000
@@ -84,7 +84,7 @@ def batch_lookups(searches: DataFrame, readings: DataFrame) -> DataFrame:
     lookups = searches.where(F.col("data_type").isin(*PARAMETERS) & (F.col("float_id") != "")).withColumns(
         {"parameter": F.col("data_type"), "row_limit": F.coalesce("row_limit", F.lit(DEFAULT_LIMIT))}
     )
-    asked = salted_join(readings, lookups.select(*series).distinct(), series, "left_semi")
+    asked = Lookup(lookups.select(*series).distinct(), series).join(readings, "left_semi")
     returned = ["parameter", "id", *LEVEL, "value", "quality_flag"]
 
     def period_end(column: str, side: int) -> DataFrame:
@@ -108,7 +108,7 @@ def batch_lookups(searches: DataFrame, readings: DataFrame) -> DataFrame:
     ranges = (
         ranked.where(side != 0)
         .groupBy(F.col("id").alias("search_id"), *series, "row_limit")
-        .agg(F.min("rank").alias("skipped"), F.max("rank").alias("reached"))
+        .agg(F.min_by("rank", "side").alias("skipped"), F.max_by("rank", "side").alias("reached"))
     )
     limit_rank = F.when(F.col("row_limit") >= 0, F.col("skipped") + F.col("row_limit"))
     wanted = explode_range(ranges, F.col("skipped") + 1, F.least("reached", limit_rank), "rank")

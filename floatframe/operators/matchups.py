@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,36 +16,41 @@ from floatframe.operators.proximity import (
     RANKING_DECIMALS,
     SLACK,
     bits_for,
+    bounding_box,
+    chord_to_box,
     chord_to_query,
     cube_of,
     with_cubes_near,
     with_vector,
 )
 from floatframe.operators.readings import union_all
-from floatframe.operators.skew import salted_join, spread, top_per_key
+from floatframe.operators.skew import Lookup, spread, top_per_key
 from floatframe.workspace import materialize
 
+PILE_FLOATS = 32
+# The search starts with cubes so small that a party typically shares one with no more than this many.
+CUBE_PARTIES = 6
 _FIX = ["float_id", "time", "latitude", "longitude"]
 
 
-def closest_matches(positions: DataFrame, radius_km: float = 200.0, hours: float = 120.0, crowd: int = 32) -> DataFrame:
+def closest_matches(positions: DataFrame, radius_km: float = 200.0, hours: float = 120.0) -> DataFrame:
     """One row per report that has another float's report within the radius and the hours: the closest one.
 
     Ties go to the smallest id. The result is exact, and piles of reports do not make the search quadratic:
 
     * copies of a report are searched for once;
     * reports are paired party by party, so a moored float's own reports never meet each other;
-    * more than ``crowd`` floats at one exact place (wild fixes at 0, 0) form one party, matched by time alone;
+    * more than PILE_FLOATS floats at one exact place (wild fixes at 0, 0) form one party, matched by time alone;
     * where floats are dense the search starts with a small radius, and widens only for the unmatched reports.
     """
     span = round(hours * MICROS_PER_HOUR)
     reports = positions.select("id", "float_id", epoch_micros().alias("time"), "latitude", "longitude")
-    fixes = materialize(with_vector(_with_parties(reports, crowd)))
+    fixes = materialize(with_vector(_with_parties(reports)))
     piled = fixes.where(F.col("piled"))
     offers = [] if piled.isEmpty() else [_matches_in_piles(piled, span)]
 
     unmatched, widest = fixes, bits_for(radius_km)
-    for bits in range(_uncrowded_bits(fixes, widest, span, crowd), widest, -2):
+    for bits in range(_uncrowded_bits(fixes, widest, span), widest, -2):
         radius = radius_km / 2 ** (bits - widest)
         found = _best(_offers_within(unmatched, fixes, radius, bits, span))
         # A match on the very rim could tie with one just outside, so it waits for the next radius.
@@ -62,31 +69,31 @@ def closest_matches(positions: DataFrame, radius_km: float = 200.0, hours: float
     )
 
 
-def _with_parties(reports: DataFrame, crowd: int) -> DataFrame:
+def _with_parties(reports: DataFrame) -> DataFrame:
     """Distinct fixes with their ``party``: the place if floats are ``piled`` there, else the float."""
     meridian = F.when(F.abs("latitude") == 90, 0.0).otherwise(wrap_longitude(F.col("longitude")))
     placed = reports.withColumn("meridian", meridian)
     place = ["latitude", "meridian"]
-    piles = placed.groupBy(*place).agg((F.count_distinct("float_id") > crowd).alias("piled")).where("piled")
+    piles = placed.groupBy(*place).agg((F.count_distinct("float_id") > PILE_FLOATS).alias("piled")).where("piled")
     fixes = placed.groupBy(*_FIX, "meridian").agg(F.min("id").alias("id"))
     party = F.when(F.col("piled"), F.xxhash64(*place)).otherwise(F.xxhash64("float_id"))
-    return salted_join(fixes, piles, place, "left").select("id", *_FIX, "piled", party.alias("party"))
+    return Lookup(piles, place).join(fixes, "left").select("id", *_FIX, "piled", party.alias("party"))
 
 
 def _block(time: Column, span: int) -> Column:
     return F.floor(time / max(2 * span, 1))
 
 
-def _uncrowded_bits(fixes: DataFrame, bits: int, span: int, crowd: int) -> int:
-    """The largest cubes in which a party typically meets no more than ``crowd`` parties at a time."""
-    while bits + 2 <= FINEST_BITS:
+def _uncrowded_bits(fixes: DataFrame, bits: int, span: int) -> int:
+    while bits < FINEST_BITS:
         cubes = fixes.groupBy(cube_of(bits), _block(F.col("time"), span))
         counted = cubes.agg(F.count_distinct("party").cast("double").alias("parties"))
         (typical,) = counted.agg(F.sum(F.pow("parties", 2)) / F.sum("parties")).first()
-        if (typical or 0) <= crowd:
+        if (typical or 0) <= CUBE_PARTIES:
             break
-        bits += 2
-    return bits
+        # Each further bit quarters the sea surface in a cube.
+        bits += math.ceil(math.log(typical / CUBE_PARTIES, 4))
+    return min(bits, FINEST_BITS)
 
 
 def _offer(distance: Column) -> Column:
@@ -113,11 +120,15 @@ def _offers_within(seekers: DataFrame, fixes: DataFrame, radius_km: float, bits:
     origins = seekers.select(*_FIX, "party", latitude.alias("point_lat"), longitude.alias("point_lon"))
     blocks = F.sequence(_block(time - span, span), _block(time + span, span))
     probes = with_cubes_near(spread(origins, *_FIX), reach, bits).withColumn("block", F.explode(blocks))
-    parties = targets.select("cube", "block", "other_party").distinct()
+    visit = ["other_party", "cube", "block"]
+    visits = targets.groupBy(*visit).agg(
+        F.min(other["time"]).alias("arrived"), F.max(other["time"]).alias("left"), *bounding_box()
+    )
     pairs = (
-        probes.join(parties, ["cube", "block"])
+        probes.join(visits, ["cube", "block"])
         .where(F.col("party") != F.col("other_party"))
-        .join(targets, parties.columns)
+        .where(time.between(F.col("arrived") - span, F.col("left") + span) & (chord_to_box() <= reach + SLACK))
+        .join(targets, visit)
         .where((F.abs(other["time"] - time) <= span) & (chord_to_query() <= reach + SLACK))
         .where(other["float_id"] != F.col("float_id"))
     )
@@ -146,5 +157,5 @@ def _matches_in_piles(piled: DataFrame, span: int) -> DataFrame:
     first, stop = -shifted(span - F.col("time")), shifted(F.col("time") + span + 1)
     ends = F.array(F.when(first.bitwiseAND(1) == 1, first), F.when(stop.bitwiseAND(1) == 1, stop - 1))
     probes = sized.where(first < stop).withColumn("bucket", F.explode(ends)).dropna(subset="bucket")
-    offers = salted_join(probes, leaders, bucket).where(F.col("other.float_id") != F.col("float_id"))
+    offers = Lookup(leaders, bucket).join(probes).where(F.col("other.float_id") != F.col("float_id"))
     return offers.select(*_FIX, _offer(F.lit(0.0)))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from floatframe.operators.skew import Salting, spread, top_per_key
+from floatframe.operators.skew import Lookup, spread, top_per_key
 from floatframe.workspace import materialize
 
 Metric = Literal["euclidean", "cosine"]
@@ -34,9 +34,7 @@ _CELL = ["length", "cell"]
 _MATRIX_ROWS = 512
 
 
-def nearest_vectors(
-    items: DataFrame, k: int, metric: Metric, reach: float = 1.0, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def nearest_vectors(items: DataFrame, k: int, metric: Metric, reach: float = 1.0) -> DataFrame:
     """For each ``asked`` item, the ``k`` others of its length: ``id``, ``rank``, ``neighbour`` and ``cost``.
 
     Items have an ``id``, a ``vector`` of doubles and the flag ``asked``. ``cost`` is the distance, or for
@@ -61,13 +59,13 @@ def nearest_vectors(
     # Of many equal vectors only the first k + 1 can ever be chosen, which tames a pile of copies.
     members = materialize(top_per_key(filed, ["vector"], ["id"], k + 1).drop("rank", "asked"))
     unlimited = seekers.withColumn("radius", F.lit(math.inf))
-    at_home = materialize(_ranked(_search(unlimited, members, k, metric, tile_rows), k))
+    at_home = materialize(_ranked(_search(unlimited, members, k, metric), k))
 
     squared = F.col("cost") * F.col("cost") if metric == "euclidean" else 2 + 2 * F.col("cost")
     radii = at_home.where(F.col("rank") == k).select("id", F.sqrt(squared * (1 + MARGIN) + MARGIN).alias("radius"))
     limited = seekers.join(radii, "id", "left").fillna({"radius": math.inf})
     routed = materialize(limited.withColumn("cells", other_cells("vector", "cell", F.col("radius") * reach)))
-    abroad = _search(routed.withColumn("cell", F.explode("cells")).drop("cells"), members, k, metric, tile_rows)
+    abroad = _search(routed.withColumn("cell", F.explode("cells")).drop("cells"), members, k, metric)
     return _ranked(at_home.drop("rank").unionByName(abroad), k).select("id", "rank", "neighbour", "cost")
 
 
@@ -86,23 +84,20 @@ def _sample_pivots(items: DataFrame) -> Pivots:
     return {length: np.unique(np.array(vectors), axis=0) for length, vectors in by_length.items()}
 
 
-def _search(seekers: DataFrame, members: DataFrame, k: int, metric: Metric, tile_rows: int) -> DataFrame:
-    """Search each seeker's ``cell``, dealing both sides into parts so that no tile exceeds about ``tile_rows``."""
+def _search(seekers: DataFrame, members: DataFrame, k: int, metric: Metric) -> DataFrame:
+    """Search each seeker's ``cell``, dealing both sides into parts so that no tile exceeds about TILE_ROWS."""
     sides = seekers.select(*_CELL, F.lit(True).alias("seeks")).union(members.select(*_CELL, F.lit(False)))
     grid = sides.groupBy(*_CELL).agg(
         F.count("*").alias("count"),
-        F.ceil(F.count_if("seeks") / tile_rows).alias("seeker_part"),
-        F.ceil(F.count_if(~F.col("seeks")) / tile_rows).alias("member_part"),
+        F.ceil(F.count_if("seeks") / TILE_ROWS).alias("seeker_part"),
+        F.ceil(F.count_if(~F.col("seeks")) / TILE_ROWS).alias("member_part"),
     )
-    busy = grid.where(F.least("seeker_part", "member_part") > 0)
-    salting = Salting(grid, _CELL)
+    busy = Lookup(grid.where(F.least("seeker_part", "member_part") > 0), _CELL, counted_in="count")
     tile = [*_CELL, "seeker_part", "member_part"]
 
     def tiled(rows: DataFrame, dealt: str, repeated: str) -> GroupedData:
-        sized = salting.deal(rows, ["id"]).join(salting.repeat(busy), salting.join_keys)
-        copies = sized.withColumn(dealt, F.pmod(F.hash("id"), F.col(dealt))).withColumn(
-            repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1))
-        )
+        sized = busy.join(rows).withColumn(dealt, F.pmod(F.hash("id"), F.col(dealt)))
+        copies = sized.withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)))
         # Fresh column identities, since both sides of the cogroup descend from the same tables.
         return spread(copies.toDF(*copies.columns), *tile).groupBy(*tile)
 

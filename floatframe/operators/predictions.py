@@ -24,7 +24,7 @@ from floatframe.operators.history import RADIUS_KM, dated, history_start, recent
 from floatframe.operators.locate import locate
 from floatframe.operators.proximity import POINT, nearest, pairs_within
 from floatframe.operators.requests import range_days, valid_requests
-from floatframe.operators.skew import salted_join
+from floatframe.operators.skew import Lookup
 from floatframe.operators.tracks import FIX, position_on, recent_drift
 from floatframe.workspace import materialize
 
@@ -139,6 +139,6 @@ def floats_near_requests(requests: DataFrame, positions: DataFrame, run_date: dt
         "request_id", F.col("latitude").alias("point_lat"), F.col("longitude").alias("point_lon")
     )
     neighbours = nearest(points, latest_reports(reported_by(positions, run_date), FIX), k, tie_break="float_id")
-    return salted_join(points, neighbours, POINT, spread_by=["request_id"]).select(
+    return Lookup(neighbours, POINT).join(points, row_id=["request_id"]).select(
         "request_id", "rank", "float_id", "distance_km", "latitude", "longitude", "measurement_date"
     )

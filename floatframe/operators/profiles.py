@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floatframe.operators.locate import locate
 from floatframe.operators.readings import with_quality, without_repeats
 from floatframe.operators.skew import greatest_per_key
-from floatframe.schemas import DIVE, LEVEL, PARAMETERS
+from floatframe.schemas import DIVE, LEVEL, PARAMETERS, PROFILE
 
 # What instruments write where they have no data.
 FILL_VALUE = 99999.0
@@ -68,25 +68,22 @@ def flatten(records: DataFrame) -> DataFrame:
 def at_standard_depths(readings: DataFrame, depths: Sequence[int] = STANDARD_DEPTHS) -> DataFrame:
     """Interpolate each profile's good readings linearly onto ``depths``, without extrapolating.
 
-    The readings that bracket each depth are found by plain aggregates, so no profile is sorted or gathered.
+    Repeats are removed first, so a window holds one row per depth of one dive.
     """
-    depth = F.col("depth_meters")
-    brackets = []
-    for standard in depths:
-        above, below = F.when(depth <= standard, depth), F.when(depth >= standard, depth)
-        brackets.append(
-            F.struct(
-                F.lit(standard).alias("standard_depth"),
-                F.max(above).alias("top"),
-                F.max_by("value", above).alias("top_value"),
-                F.min(below).alias("bottom"),
-                F.min_by("value", below).alias("bottom_value"),
-            )
+    downwards = Window.partitionBy("measurement_date", "float_id", "parameter").orderBy("depth_meters")
+    steps = without_repeats(with_quality(readings)).withColumns(
+        {"next_depth": F.lead("depth_meters").over(downwards), "next_value": F.lead("value").over(downwards)}
+    )
+    top, bottom, standard, value = map(F.col, ("depth_meters", "next_depth", "standard_depth", "value"))
+    exact = top == standard
+    between = value + (F.col("next_value") - value) * (standard - top) / (bottom - top)
+    return (
+        steps.withColumn("standard_depth", F.explode(F.lit(list(depths))))
+        .where(exact | ((top < standard) & (standard < bottom)))
+        .select(
+            *PROFILE,
+            "standard_depth",
+            F.when(exact, value).otherwise(between).alias("value"),
+            F.when(exact, 0.0).otherwise(bottom - top).alias("gap_meters"),
         )
-    profile = ["parameter", *DIVE]
-    profiles = without_repeats(with_quality(readings)).groupBy(*profile).agg(F.array(*brackets).alias("brackets"))
-    gap = F.col("bottom") - F.col("top")
-    rise = F.try_divide((F.col("bottom_value") - F.col("top_value")) * (F.col("standard_depth") - F.col("top")), gap)
-    value = F.col("top_value") + F.coalesce(rise, F.lit(0.0))
-    bracketed = profiles.select(*profile, F.inline("brackets")).where(gap.isNotNull())
-    return bracketed.select(*profile, "standard_depth", value.alias("value"), gap.alias("gap_meters"))
+    )

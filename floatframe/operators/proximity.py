@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from floatframe.functions.geo import chord_of, distance_km, unit_vector
 from floatframe.functions.numbers import round_half_up
 from floatframe.operators.readings import union_all
-from floatframe.operators.skew import salted_join, top_per_key
+from floatframe.operators.skew import Lookup, top_per_key
 from floatframe.workspace import materialize
 
 POINT = ["point_lat", "point_lon"]
@@ -28,6 +28,10 @@ FINEST_BITS = 20
 # Distances are ranked to the millimetre. SLACK, 6 mm as a chord, keeps pruning on the safe side of such ties.
 RANKING_DECIMALS = 6
 SLACK = 1e-9
+# A cube of more points than LEAF_POINTS is divided, unless all such cubes together make only CHEAP_PAIRS pairs.
+LEAF_POINTS = 128
+CHEAP_PAIRS = 2_000_000
+_ANYWHERE = 0
 
 
 def _step(coordinate: Column, bits: int) -> Column:
@@ -74,31 +78,46 @@ def chord_to_query() -> Column:
     return _length(lambda query, axis: query - F.col(axis))
 
 
+def bounding_box() -> list[Column]:
+    """Aggregates over rows with unit vectors, for ``chord_to_box``."""
+    return [F.min(axis).alias(f"min_{axis}") for axis in AXES] + [F.max(axis).alias(f"max_{axis}") for axis in AXES]
+
+
+def chord_to_box() -> Column:
+    return _length(lambda at, axis: F.greatest(F.col(f"min_{axis}") - at, at - F.col(f"max_{axis}"), F.lit(0.0)))
+
+
+def _chord_across_box() -> Column:
+    return _length(lambda at, axis: F.greatest(at - F.col(f"min_{axis}"), F.col(f"max_{axis}") - at))
+
+
+def _split_by_point(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The queries that have a point, and the others, which get the cube that stands for anywhere."""
+    unplaced = F.col("point_lat").isNull()
+    return queries.where(~unplaced), queries.where(unplaced).withColumn("cube", F.lit(_ANYWHERE))
+
+
+def _filed(points: DataFrame, cubes: Sequence[Column]) -> DataFrame:
+    return points.withColumn("cube", F.explode(F.array(*cubes)))
+
+
 def pairs_within(
     queries: DataFrame, points: DataFrame, keys: Sequence[str], radius_km: float, point_id: str
 ) -> DataFrame:
     """Every query with every point of equal ``keys`` inside its circle; a query without a point takes them all."""
-    bits, reach, anywhere = bits_for(radius_km), chord_of(radius_km), F.lit(0)
-    unplaced = F.col("point_lat").isNull()
-    probes = union_all(
-        [with_cubes_near(queries.where(~unplaced), reach, bits), queries.where(unplaced).withColumn("cube", anywhere)]
-    )
-    filed = materialize(with_vector(points)).withColumn("cube", F.explode(F.array(cube_of(bits), anywhere)))
-    pairs = salted_join(filed, probes, [*keys, "cube"], spread_by=[point_id], rows_per_salt=1000)
+    bits, reach = bits_for(radius_km), chord_of(radius_km)
+    placed, unplaced = _split_by_point(queries)
+    probes = Lookup(union_all([with_cubes_near(placed, reach, bits), unplaced]), [*keys, "cube"])
+    filed = _filed(materialize(with_vector(points)), [cube_of(bits), F.lit(_ANYWHERE)])
+    pairs = probes.join(filed, row_id=[point_id], weight=100)
     columns = dict.fromkeys([*queries.columns, *points.columns])
-    return pairs.where(unplaced | (chord_to_query() <= reach)).select(*columns)
+    return pairs.where((F.col("cube") == _ANYWHERE) | (chord_to_query() <= reach)).select(*columns)
 
 
 def sums_within(
-    queries: DataFrame,
-    points: DataFrame,
-    keys: Sequence[str],
-    radius_km: float,
-    by: str,
-    measures: Sequence[str],
-    leaf_points: int = 512,
+    queries: DataFrame, points: DataFrame, keys: Sequence[str], radius_km: float, by: str, measures: Sequence[str]
 ) -> DataFrame:
-    """Per query and value of ``by``, the summed ``measures`` of the points of equal ``keys`` inside its circle.
+    """Per query and value of ``by``, the summed ``measures`` of the points that ``pairs_within`` would give it.
 
     A cube that lies wholly inside a circle contributes its totals; single points are looked at only along the
     rim. ``points`` is read several times and should be materialized.
@@ -109,21 +128,23 @@ def sums_within(
     def narrow(met: DataFrame) -> DataFrame:
         return met.where(F.col("near") <= reach + SLACK).withColumn("whole", F.col("far") <= reach - SLACK)
 
-    links, filed = _descend(queries, points, keys, reach, bits_for(radius_km), leaf_points, narrow)
-    totals = filed.groupBy(*keys, "cube", by).agg(*sums).withColumn("whole", F.lit(True))
-    singles = filed.select(*keys, "cube", by, *measures, *AXES, F.lit(False).alias("whole"))
-    parts = links.join(union_all([totals, singles]), [*keys, "cube", "whole"])
+    placed, unplaced = _split_by_point(queries)
+    links, cubes = _descend(placed, points, keys, reach, bits_for(radius_km), narrow)
+    totals = _filed(points, [*cubes, F.lit(_ANYWHERE)]).groupBy(*keys, "cube", by).agg(*sums)
+    singles = _filed(points, cubes).select(*totals.columns, *AXES, F.lit(False).alias("whole"))
+    wanted, contents = (union_all(parts).fillna({"whole": True}) for parts in ([links, unplaced], [totals, singles]))
+    parts = wanted.join(contents, ["cube", "whole", *keys])
     return parts.where(F.col("whole") | (chord_to_query() <= reach)).groupBy(*queries.columns, by).agg(*sums)
 
 
-def nearest(queries: DataFrame, points: DataFrame, k: int, tie_break: str, leaf_points: int = 256) -> DataFrame:
+def nearest(queries: DataFrame, points: DataFrame, k: int, tie_break: str) -> DataFrame:
     """The ``k`` points nearest to each distinct query point, however far, with ``distance_km`` and ``rank``.
 
     Branch and bound: the nearest cubes that hold ``k`` points between them limit how far the answer can lie, and
     cubes beyond that limit are dropped unopened.
     """
     # Of many points at one place, only the first k can ever be chosen.
-    contenders = top_per_key(points, ["latitude", "longitude"], [tie_break], k).drop("rank")
+    contenders = materialize(with_vector(top_per_key(points, ["latitude", "longitude"], [tie_break], k).drop("rank")))
 
     def narrow(met: DataFrame) -> DataFrame:
         query = Window.partitionBy(*POINT).orderBy("far")
@@ -134,9 +155,10 @@ def nearest(queries: DataFrame, points: DataFrame, k: int, tie_break: str, leaf_
 
     diameter = 2.0
     origins = queries.select(*POINT).distinct().withColumn("limit", F.lit(diameter))
-    links, filed = _descend(origins, materialize(with_vector(contenders)), [], diameter, 2, leaf_points, narrow)
+    links, cubes = _descend(origins, contenders, [], diameter, 2, narrow)
     distance = distance_km(F.col("point_lat"), F.col("point_lon"), F.col("latitude"), F.col("longitude"))
-    candidates = links.join(filed, "cube").select(*POINT, *points.columns, distance.alias("distance_km"))
+    pairs = links.join(_filed(contenders, cubes), "cube")
+    candidates = pairs.select(*POINT, *points.columns, distance.alias("distance_km"))
     return top_per_key(candidates, POINT, [round_half_up(F.col("distance_km"), RANKING_DECIMALS), tie_break], k)
 
 
@@ -146,30 +168,28 @@ def _descend(
     keys: Sequence[str],
     reach: float,
     bits: int,
-    leaf_points: int,
     narrow: Callable[[DataFrame], DataFrame],
-) -> tuple[DataFrame, DataFrame]:
-    """Link each query to the disjoint cubes that matter to it; also return the points filed under those sizes.
+) -> tuple[DataFrame, list[Column]]:
+    """Link each query to the disjoint cubes that matter to it; also return a point's cube in each size used.
 
     ``narrow`` sees query and cube pairs with the cube's ``size`` and the ``near`` and ``far`` chords to the
     bounding box of its points. It drops pairs, and marks as ``whole`` those that need not be opened.
     """
-    near = _length(lambda at, axis: F.greatest(F.col(f"min_{axis}") - at, at - F.col(f"max_{axis}"), F.lit(0.0)))
-    far = _length(lambda at, axis: F.greatest(at - F.col(f"min_{axis}"), F.col(f"max_{axis}") - at))
-    box = [F.min(axis).alias(f"min_{axis}") for axis in AXES] + [F.max(axis).alias(f"max_{axis}") for axis in AXES]
+    chords = [chord_to_box().alias("near"), _chord_across_box().alias("far")]
+    contents = [F.count("*").alias("size"), *bounding_box()]
     frontier = with_cubes_near(queries, reach, bits)
     carried = frontier.columns
-    links, sizes, parent_bits = [], [], bits
+    links, cubes = [], [cube_of(bits)]
+    crowded = (F.col("size") > LEAF_POINTS) & ~F.col("whole")
     while True:
-        cubes = points.groupBy(*keys, cube_of(parent_bits).alias("parent"), cube_of(bits).alias("cube"))
-        met = frontier.withColumnRenamed("cube", "parent").join(
-            cubes.agg(F.count("*").alias("size"), *box), [*keys, "parent"]
-        )
-        judged = materialize(narrow(met.select(*carried, "size", near.alias("near"), far.alias("far"))))
-        crowded = (F.col("size") > leaf_points) & ~F.col("whole") & F.lit(bits < FINEST_BITS)
-        links.append(judged.where(~crowded).select(*carried, "whole"))
-        sizes.append(cube_of(bits))
+        parent = cubes[-2] if links else cubes[0]
+        children = points.groupBy(*keys, parent.alias("parent"), cubes[-1].alias("cube")).agg(*contents)
+        met = frontier.withColumnRenamed("cube", "parent").join(children, ["parent", *keys])
+        judged = materialize(narrow(met.select(*carried, "size", *chords)))
+        (pairs,) = judged.where(crowded).agg(F.sum("size")).first()
+        if bits == FINEST_BITS or (pairs or 0) <= CHEAP_PAIRS:
+            return union_all([*links, judged]).select(*carried, "whole"), cubes
+        links.append(judged.where(~crowded))
         frontier = judged.where(crowded).select(*carried)
-        if frontier.isEmpty():
-            return union_all(links), points.withColumn("cube", F.explode(F.array(*sizes)))
-        parent_bits, bits = bits, min(bits + 2, FINEST_BITS)
+        bits = min(bits + 2, FINEST_BITS)
+        cubes.append(cube_of(bits))

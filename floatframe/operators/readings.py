@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floatframe.operators.skew import salted_join
-from floatframe.schemas import LEVEL, parameter_named
+from floatframe.operators.skew import Lookup
+from floatframe.schemas import LEVEL, PROFILE, parameter_named
 
 GOOD_FLAG = 1
 SURFACE_METERS = 10
@@ -66,7 +66,7 @@ def with_quality(readings: DataFrame, flags: Sequence[int] = (GOOD_FLAG,)) -> Da
 
 def orphans(readings: DataFrame, positions: DataFrame) -> DataFrame:
     """The readings of floats that have never reported a position."""
-    return salted_join(readings, positions.select("float_id").distinct(), ["float_id"], "left_anti")
+    return Lookup(positions.select("float_id").distinct(), ["float_id"]).join(readings, "left_anti")
 
 
 def of_floats_seen_in(readings: DataFrame, positions: DataFrame, region: str) -> DataFrame:
@@ -76,13 +76,17 @@ def of_floats_seen_in(readings: DataFrame, positions: DataFrame, region: str) ->
     """
     reports = positions.where(F.col("ocean_region") == region)
     visitors = reports.groupBy("float_id", "ocean_region").agg(F.count("*").alias("matching_reports"))
-    return salted_join(readings, visitors, ["float_id"])
+    return Lookup(visitors, ["float_id"]).join(readings)
+
+
+def newest_times(readings: DataFrame) -> DataFrame:
+    """Each float's newest ``measurement_date`` per parameter."""
+    return readings.groupBy("parameter", "float_id").agg(F.max("measurement_date").alias("measurement_date"))
 
 
 def newest_profiles(readings: DataFrame) -> DataFrame:
     """Every reading at its float's newest time, separately for each parameter."""
-    newest = readings.groupBy("parameter", "float_id").agg(F.max("measurement_date").alias("measurement_date"))
-    return readings.join(newest, newest.columns, "left_semi").select(*readings.columns)
+    return Lookup(newest_times(readings), PROFILE).join(readings, "left_semi")
 
 
 def without_repeats(readings: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import operator
 from functools import reduce
 
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from floatframe.functions.geo import in_box, tile_of, tiles_of_box
 from floatframe.functions.times import Moment, instant, month_of
-from floatframe.operators.locate import locate
+from floatframe.operators.locate import dive_places, locate, with_places
 from floatframe.operators.readings import union_all
-from floatframe.operators.skew import Salting, join_null_safe, salted_join, spread
-from floatframe.schemas import LEVEL, PARAMETERS
+from floatframe.operators.skew import Lookup
+from floatframe.schemas import DIVE, LEVEL, PARAMETERS
 from floatframe.workspace import materialize
 
 # The columns that a search can limit, with the names of their inclusive bounds.
@@ -29,7 +30,7 @@ ZONE_EDGES = (0, 10, 200, 1000, 4000)
 MAX_TILES = 512
 
 _FILTER = ["parameter", "asked_float", *(bound for pair in BOUNDS.values() for bound in pair)]
-_STAY = ["parameter", "float_id", "month", "tile", "zone"]
+_STAY = ["float_id", "month", "tile"]
 _MERGES = {"count": F.sum, "total": F.sum, "low": F.min, "high": F.max}
 
 
@@ -58,7 +59,7 @@ def search_figures(searches: DataFrame, readings: DataFrame, positions: DataFram
     """Answer every search that names a parameter with the count, floats, range and mean of its matches."""
     asked, filters = distinct_filters(searches)
     totals = figures_of(matches_by_float(filters, readings, positions))
-    answers = salted_join(asked.select("search_id", "filter_id"), totals, ["filter_id"], "left", ["search_id"])
+    answers = Lookup(totals, ["filter_id"]).join(asked.select("search_id", "filter_id"), "left", ["search_id"])
     return answers.drop("filter_id").fillna(0, ["readings", "floats"])
 
 
@@ -67,8 +68,8 @@ def distinct_filters(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
     asked = searches.where(F.col("data_type").isin(*PARAMETERS)).withColumns(
         {"parameter": F.col("data_type"), "asked_float": F.nullif("float_id", F.lit(""))}
     )
-    filters = materialize(asked.groupBy(*_FILTER).agg(F.min("search_id").alias("filter_id")))
-    return salted_join(asked, filters, _FILTER, spread_by=["search_id"]), filters
+    filters = Lookup(asked.groupBy(*_FILTER).agg(F.min("search_id").alias("filter_id")), _FILTER)
+    return filters.join(asked, row_id=["search_id"]), filters.table
 
 
 def figures_of(matches: DataFrame) -> DataFrame:
@@ -90,25 +91,29 @@ def matches_by_float(filters: DataFrame, readings: DataFrame, positions: DataFra
     through is opened. A float with a third of all readings is thus just a few rows to most searches.
     """
     value = F.col("value")
-    located = locate(readings.select("parameter", *LEVEL, "value"), positions, ["latitude", "longitude"]).withColumns(
+    rows = readings.select("parameter", "id", *LEVEL, "value").withColumns(
         {
-            "month": month_of(),
-            "tile": tile_of(F.col("latitude"), F.col("longitude")),
             # An edge is a zone of its own, because bounds on both sides include it.
             "zone": sum(F.signum(F.col("depth_meters") - edge) for edge in ZONE_EDGES).cast("int"),
             **{"count": F.lit(1), "total": value, "low": value, "high": value},
         }
     )
+    places = dive_places(readings, positions, ["latitude", "longitude"]).select(*DIVE, "latitude", "longitude")
+    dives = materialize(places.withColumns({"month": month_of(), "tile": tile_of(F.col("latitude"), F.col("longitude"))}))
     merged = [merge(name).alias(name) for name, merge in _MERGES.items()]
     box = [F.min(name).alias(f"min_{name}") for name in BOUNDS] + [F.max(name).alias(f"max_{name}") for name in BOUNDS]
-    stays = materialize(located.groupBy(*_STAY).agg(*merged, *box))
-
-    met = _meet(filters, stays).where(_passes(tested_below="max_", tested_above="min_"))
-    inside = _passes(tested_below="min_", tested_above="max_")
-    salting = Salting(stays, _STAY)
-    cut = salting.repeat(met.where(~inside).select(*dict.fromkeys([*_STAY, *filters.columns])))
-    opened = join_null_safe(salting.deal(located, LEVEL), cut, salting.join_keys).where(_passes())
-    parts = [rows.select("filter_id", "float_id", *_MERGES) for rows in (met.where(inside), opened)]
+    stays = with_places(rows, dives).groupBy(*_STAY, "parameter", "zone").agg(*merged, *box)
+
+    # The months that hold data: a list no longer than the calendar, which also closes open periods.
+    months = [row.month for row in dives.select("month").distinct().collect()]
+    met = _meet(filters, stays, months).where(_passes(tested_below="max_", tested_above="min_"))
+    cut = F.when(~_passes(tested_below="min_", tested_above="max_"), F.struct("month", "tile", "zone")).alias("cut")
+    found = materialize(met.groupBy("filter_id", "float_id", cut).agg(*merged))
+
+    cut_stays = found.where(F.col("cut").isNotNull()).select("filter_id", "float_id", "cut.*").join(filters, "filter_id")
+    cut_dives = Lookup(cut_stays, _STAY).join(dives, row_id=["measurement_date"])
+    opened = Lookup(cut_dives, ["measurement_date", "float_id", "parameter", "zone"]).join(rows).where(_passes())
+    parts = [part.select("filter_id", "float_id", *_MERGES) for part in (found.where(F.col("cut").isNull()), opened)]
     return union_all(parts).groupBy("filter_id", "float_id").agg(*merged)
 
 
@@ -125,7 +130,7 @@ def _passes(tested_below: str = "", tested_above: str = "") -> Column:
     return reduce(operator.and_, tests)
 
 
-def _meet(filters: DataFrame, stays: DataFrame) -> DataFrame:
+def _meet(filters: DataFrame, stays: DataFrame, months: list[dt.date]) -> DataFrame:
     """Equi-join on parameter, month and the most selective thing a filter names: its float, its tiles or nothing."""
     anywhere = F.lit("anywhere")
 
@@ -144,10 +149,8 @@ def _meet(filters: DataFrame, stays: DataFrame) -> DataFrame:
         .when(F.size(tiles) <= MAX_TILES, F.transform(tiles, lambda tile: handle("tile", tile)))
         .otherwise(F.array(anywhere))
     )
-    # The months that hold data: a list no longer than the calendar, which also closes open periods.
-    calendar = F.lit([row.month for row in stays.select("month").distinct().collect()]).cast("array<date>")
-    months = F.explode(F.filter(calendar, in_period))
-    probes = possible.withColumn("handle", F.explode(handles)).withColumn("month", months)
+    asked_months = F.explode(F.filter(F.lit(months).cast("array<date>"), in_period))
+    probes = possible.withColumn("handle", F.explode(handles)).withColumn("month", asked_months)
     own_handles = F.array(handle("float", F.col("float_id")), handle("tile", F.col("tile")), anywhere)
-    filed = spread(stays, *_STAY).withColumn("handle", F.explode(own_handles))
-    return filed.join(probes, ["parameter", "month", "handle"])
+    filed = materialize(stays).withColumn("handle", F.explode(own_handles))
+    return Lookup(probes, ["handle", "month", "parameter"]).join(filed, row_id=["float_id", "zone"])

@@ -23,6 +23,7 @@ class Sequences:
 
     sliced: DataFrame
     keys: tuple[str, ...]
+    slices: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> Sequences:
@@ -32,7 +33,8 @@ class Sequences:
         """
         ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         placed = ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-        return cls(materialize(placed), tuple(keys))
+        sliced = materialize(placed)
+        return cls(sliced, tuple(keys), sliced.rdd.getNumPartitions())
 
     def rows(self) -> DataFrame:
         return self.sliced.drop("_slice", "_place")
@@ -52,16 +54,6 @@ class Sequences:
             ),
         )
 
-    def with_first(self, **values: Column) -> Sequences:
-        """Add the values of the key's first row, which must not be null."""
-        window = self._within_slice().rowsBetween(Window.unboundedPreceding, 0)
-        return self._across_slices(
-            values,
-            summarise=lambda value: F.min_by(value, "_place"),
-            carry=F.first,
-            combine=lambda value, carried: F.coalesce(carried, F.first(value).over(window)),
-        )
-
     def with_running_sum(self, **terms: Column) -> Sequences:
         """Add sums up to and including the row. Null terms count as 0."""
         return self._with_sums(terms, last_row=0)
@@ -89,6 +81,8 @@ class Sequences:
         carry: Callable[[str], Column],
         combine: Callable[[Column, Column], Column],
     ) -> Sequences:
+        if self.slices <= 1:
+            return self.with_columns(**{name: combine(value, F.lit(None)) for name, value in values.items()})
         piece = [*self.keys, "_slice"]
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carried = {name: f"_carried_{name}" for name in values}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floatframe.functions.times import day_of
-from floatframe.schemas import DIVE
+from floatframe.schemas import DIVE, PROFILE
 
 # 2**14 registers: a standard error of 0.8%, in at most 16 kB per sketch.
 SKETCH_BITS = 14
@@ -16,7 +16,7 @@ SKETCH_BITS = 14
 
 def daily_sketches(readings: DataFrame) -> DataFrame:
     """Per parameter and day, the exact number of readings and sketches of its floats and profiles."""
-    profiles = readings.groupBy("parameter", *DIVE).count()
+    profiles = readings.groupBy(*PROFILE).count()
     return profiles.groupBy("parameter", day_of().alias("day")).agg(
         F.sum("count").alias("readings"),
         # Hashed first, because the sketch would ignore an empty id.

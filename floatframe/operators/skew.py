@@ -9,6 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floatframe.workspace import materialize
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+# What a row of a few ids and numbers takes in memory.
+NARROW_ROW_BYTES = 128
 # Bounds the broadcast list of hot keys. Any key that misses the list holds under 1/4096 of the rows.
 MAX_HOT_KEYS = 4096
 MAX_SALTS = 16_384
@@ -29,11 +34,11 @@ class Salting:
     partners are repeated once per salt; all other keys keep a single salt and are not repeated.
     """
 
-    def __init__(self, sizes: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT):
+    def __init__(self, sizes: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
         self.join_keys = [*keys, "_salt"]
-        hottest = sizes.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
-        salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
+        hottest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+        salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
         self._hot = F.broadcast(hottest.select(*keys, salts.alias("_salts")))
 
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
@@ -49,22 +54,37 @@ class Salting:
         return self._with_salt_count(partners).withColumn("_salt", every_salt).drop("_salts")
 
 
-def salted_join(
-    rows: DataFrame,
-    partners: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    spread_by: Sequence[str] = ("id",),
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """Null-safe join of ``rows``, whose keys may be hot, to ``partners``, with the hot keys salted.
+class Lookup:
+    """A table to be joined, null-safely, to rows whose keys may be hot.
+
+    The table is materialized and its size checked. A small one is broadcast, and the rows are not shuffled at
+    all; a large one is joined with the hot keys salted. Adaptive execution is not enough for this: it decides
+    only after shuffling the rows, and cannot split a skewed join whose other side is an aggregate by the same key.
 
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle. That rules out the
-    commonest case here, a table joined to an aggregate by the same key, which is what this is for.
+    ``counted_in`` names a column that already tells how many rows have each key, which saves counting them.
     """
-    salting = Salting(rows.groupBy(*keys).count(), keys, rows_per_salt)
-    joined = join_null_safe(salting.deal(rows, spread_by), salting.repeat(partners), salting.join_keys, how)
-    return joined.drop("_salt")
+
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], row_bytes: int = NARROW_ROW_BYTES, counted_in: str | None = None
+    ):
+        self.table = materialize(table)
+        self._keys = list(keys)
+        self._counted_in = counted_in
+        allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+        self._is_small = allowed and self.table.offset(MAX_BROADCAST_BYTES // row_bytes).isEmpty()
+
+    def join(self, rows: DataFrame, how: str = "inner", row_id: Sequence[str] = ("id",), weight: int = 1) -> DataFrame:
+        """``row_id`` tells a key's rows apart. ``weight`` is the work that follows per row, in plain rows' worth."""
+        if self._is_small:
+            shared_out = spread(rows, *row_id) if weight > 1 else rows
+            return join_null_safe(shared_out, F.broadcast(self.table), self._keys, how)
+        if self._counted_in:
+            sizes = self.table.select(*self._keys, F.col(self._counted_in).alias("count"))
+        else:
+            sizes = rows.groupBy(*self._keys).count()
+        salting = Salting(sizes.withColumn("count", F.col("count") * weight), self._keys)
+        dealt, repeated = salting.deal(rows, row_id), salting.repeat(self.table)
+        return join_null_safe(dealt, repeated, salting.join_keys, how).drop("_salt")
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from floatframe.functions.numbers import pooled_stddev
 from floatframe.functions.times import month_of
 from floatframe.operators.locate import locate
 from floatframe.operators.readings import GOOD_FLAG, at_surface, depth_bin
-from floatframe.schemas import DIVE
+from floatframe.schemas import PROFILE
 
 # The rank of an estimated quantile is off by at most 1 / QUANTILE_ACCURACY of its group.
 QUANTILE_ACCURACY = 1000
@@ -33,7 +33,7 @@ def parameter_statistics(readings: DataFrame, positions: DataFrame) -> DataFrame
 
     Readings are reduced to one row per profile before they are located.
     """
-    profiles = readings.groupBy("parameter", *DIVE).agg(
+    profiles = readings.groupBy(*PROFILE).agg(
         F.count("*").alias("size"),
         F.sum("value").alias("total"),
         F.var_pop("value").alias("variance"),
@@ -79,10 +79,11 @@ def profile_comparison(readings: DataFrame, positions: DataFrame, baseline_regio
     return means.withColumns({"region_diff": mean - baseline, "month_diff": mean - month_before})
 
 
-def regions_side_by_side(comparison: DataFrame, regions: Sequence[str]) -> DataFrame:
-    """Pivot a ``profile_comparison`` to one column of means per named region."""
-    profiles = comparison.where(F.col("ocean_region").isin(list(regions))).groupBy("parameter", "month", "depth_bin")
-    return profiles.pivot("ocean_region", list(regions)).agg(F.first("mean_value"))
+def regions_side_by_side(comparison: DataFrame, regions: Mapping[str, str]) -> DataFrame:
+    """Pivot a ``profile_comparison`` to one column of means per region; ``regions`` maps column names to regions."""
+    wanted = comparison.where(F.col("ocean_region").isin(*regions.values()))
+    pivoted = wanted.groupBy("parameter", "month", "depth_bin").pivot("ocean_region", list(regions.values()))
+    return pivoted.max("mean_value").withColumnsRenamed({region: name for name, region in regions.items()})
 
 
 def gridded(readings: DataFrame, positions: DataFrame, cell_degrees: int = 5) -> DataFrame:
@@ -110,7 +111,7 @@ def coverage_rollup(readings: DataFrame, positions: DataFrame) -> DataFrame:
         "surface_total": F.sum(surface_value),
         "surface_readings": F.count(surface_value),
     }
-    profiles = readings.groupBy("parameter", *DIVE).agg(*[figure.alias(name) for name, figure in sums.items()])
+    profiles = readings.groupBy(*PROFILE).agg(*[figure.alias(name) for name, figure in sums.items()])
     float_months = (
         locate(profiles, positions, ["ocean_region"])
         .groupBy("parameter", "ocean_region", month_of().alias("month"), "float_id")

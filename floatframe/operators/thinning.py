@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,8 +14,9 @@ from floatframe.functions.geo import EARTH_RADIUS_KM
 from floatframe.functions.times import epoch_micros
 from floatframe.operators.fleet import REPORT_ORDER
 from floatframe.operators.sequences import Sequences
-from floatframe.operators.skew import spread
+from floatframe.operators.skew import Lookup, spread
 from floatframe.operators.tracks import FIX
+from floatframe.workspace import materialize
 
 PIECE_REPORTS = 4096
 
@@ -20,80 +24,129 @@ PIECE_REPORTS = 4096
 def thin_tracks(positions: DataFrame, tolerance_km: float = 25.0, piece_reports: int = PIECE_REPORTS) -> DataFrame:
     """Mark as ``kept`` the fewest reports that keep every other one within the tolerance of the thinned track.
 
-    A report is compared with the point interpolated at its own time. Tracks are cut into pieces of at most
-    ``piece_reports`` so that a long one is shared among tasks; each piece is thinned optimally, by a shortest
-    path over the permitted shortcuts (Imai and Iri, 1988), and keeps both its ends.
+    A report is compared with the point interpolated at its own time. A track of up to ``piece_reports`` is thinned
+    optimally, by a shortest path over the permitted shortcuts (Imai and Iri, 1988). A longer one is shared among
+    tasks in pieces, and what they keep is thinned again with the tolerance they left unused, to remove the seams.
     """
     # Shaved by a hair, so that another program's rounding never finds a report just outside.
-    tolerance = np.degrees(tolerance_km / EARTH_RADIUS_KM) * (1 - 1e-9)
+    degrees = math.degrees(tolerance_km / EARTH_RADIUS_KM) * (1 - 1e-9)
+    reports = positions.select("id", "float_id", *FIX)
+    thinned = _thin(reports.withColumn("leeway", F.lit(degrees)), piece_reports)
+    return thinned.select(*reports.columns, F.col("leeway").isNotNull().alias("kept"))
 
-    @F.pandas_udf("array<boolean>")
-    def keep(times: pd.Series, latitudes: pd.Series, longitudes: pd.Series) -> pd.Series:
-        return pd.Series([_fewest_points(*piece, tolerance) for piece in zip(times, latitudes, longitudes)])
 
-    reports = positions.select("id", "float_id", *FIX)
-    numbered = Sequences.of(reports, ["float_id"], REPORT_ORDER).with_running_sum(seq=F.lit(1)).rows()
-    in_pieces = numbered.withColumn("piece", F.floor((F.col("seq") - 1) / piece_reports))
-    point = F.struct("seq", "id", *FIX, epoch_micros().alias("micros"))
-    pieces = (
-        spread(in_pieces, "float_id", "piece")
+def _thin(points: DataFrame, piece_reports: int) -> DataFrame:
+    """``leeway`` is how far from a point the track may pass. It comes back reduced, or null for a dropped point."""
+
+    @F.pandas_udf("array<double>")
+    def thin_piece(time: pd.Series, lat: pd.Series, lon: pd.Series, leeway: pd.Series) -> pd.Series:
+        return pd.Series([_leeway_left(_Track(*piece)) for piece in zip(time, lat, lon, leeway)])
+
+    numbered = Sequences.of(points, ["float_id"], REPORT_ORDER).with_sum_before(seq=F.lit(1)).rows()
+    point = F.struct("seq", "id", *FIX, "leeway", epoch_micros().alias("micros"))
+    pieces = materialize(
+        spread(numbered.withColumn("piece", F.floor(F.col("seq") / piece_reports)), "float_id", "piece")
         .groupBy("float_id", "piece")
         .agg(F.sort_array(F.collect_list(point)).alias("point"))
-        .withColumn("kept", keep("point.micros", "point.latitude", "point.longitude"))
+        .withColumn("leeway", thin_piece("point.micros", "point.latitude", "point.longitude", "point.leeway"))
     )
-    marked = pieces.select("float_id", F.inline(F.arrays_zip("point", "kept")))
-    return marked.select("float_id", "point.*", "kept").select(*reports.columns, "kept")
-
-
-def _fewest_points(time: np.ndarray, lat: np.ndarray, lon: np.ndarray, tolerance: float) -> np.ndarray:
-    """Breadth-first search from the first point to the last."""
-    came_from = np.full(len(time), -1)
+    marked = pieces.select("float_id", F.inline(F.arrays_zip("point", "leeway")))
+    thinned = marked.select("point.id", "float_id", *[f"point.{name}" for name in FIX], "leeway")
+
+    # Where most points had to stay, the seams are too few to matter.
+    seamed = (F.count("*") > 1) & (2 * F.sum(F.size(F.array_compact("leeway"))) <= F.sum(F.size("point")))
+    again = Lookup(pieces.groupBy("float_id").agg(seamed.alias("seamed")).where("seamed"), ["float_id"])
+    if again.table.isEmpty():
+        return thinned
+    flagged = again.join(thinned, "left")
+    goes_on = F.col("seamed").isNotNull() & F.col("leeway").isNotNull()
+    return flagged.where(~goes_on).drop("seamed").unionByName(_thin(flagged.where(goes_on), piece_reports))
+
+
+class _Track(NamedTuple):
+    time: np.ndarray
+    lat: np.ndarray
+    lon: np.ndarray
+    leeway: np.ndarray
+
+    def seen_from(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        """The time elapsed, and the offset north and east, from ``start`` to each later point before ``stop``."""
+        time, lat, lon = (column[start + 1 : stop] - column[start] for column in self[:3])
+        return time.astype(float), np.array([lat, (lon + 180) % 360 - 180])
+
+    def spare(self, start: int, end: int) -> float:
+        """The least leeway that a leg leaves to the points it passes, by great circle; negative if too little."""
+        elapsed, offset = self.seen_from(start, end + 1)
+        true = np.radians(offset[:, :-1])
+        drawn = np.radians(offset[:, -1:]) * (elapsed[:-1] / max(elapsed[-1], 1))
+        north, east = np.sin((true - drawn) / 2) ** 2
+        origin = np.radians(self.lat[start])
+        haversine = north + np.cos(origin + true[0]) * np.cos(origin + drawn[0]) * east
+        misses = np.degrees(2 * np.arcsin(np.sqrt(haversine.clip(0, 1))))
+        return (self.leeway[start + 1 : end] - misses).min(initial=np.inf)
+
+
+def _leeway_left(track: _Track) -> np.ndarray:
+    """Find the fewest legs by breadth-first search, then give each kept point what its two legs can spare."""
+    came_from = np.full(len(track.time), -1)
     came_from[0] = 0
     queue = [0]
     for start in queue:
         if came_from[-1] >= 0:
             break
-        ends = start + _shortcuts(time[start:], lat[start:], lon[start:], came_from[start:] < 0, tolerance)
+        ends = _shortcuts(track, start, came_from)
         came_from[ends] = start
-        queue.extend(ends[::-1].tolist())
-    kept = np.zeros(len(time), dtype=bool)
-    point = len(time) - 1
-    while not kept[point]:
-        kept[point] = True
-        point = came_from[point]
-    return kept
+        queue.extend(reversed(ends))
+
+    end = len(came_from) - 1
+    left = np.full(end + 1, np.nan)
+    left[end] = track.leeway[end]
+    while end:
+        start = came_from[end]
+        spare = max(track.spare(start, end), 0) * _evenness(track, start, end) if end > start + 1 else np.inf
+        left[end], left[start] = min(left[end], spare), min(track.leeway[start], spare)
+        end = start
+    return left
+
 
+def _evenness(track: _Track, start: int, end: int) -> float:
+    """Moving a leg's ends moves its middle further where degrees of longitude are longer; this factor undoes that."""
+    low, high = sorted((track.lat[start], track.lat[end]))
+    margin = max(track.leeway[start], track.leeway[end])
+    polar, equatorial = min(max(-low, high) + margin, 90), max(low - margin, -high - margin, 0)
+    may_flip = 90 < abs(track.lon[end] - track.lon[start]) < 270
+    return 0 if may_flip else (math.cos(math.radians(polar)) / math.cos(math.radians(equatorial))) ** 2
 
-def _shortcuts(time: np.ndarray, lat: np.ndarray, lon: np.ndarray, wanted: np.ndarray, radius: float) -> np.ndarray:
-    """The ``wanted`` points that one straight leg from point 0 may end at.
 
-    Every point passed confines the leg's velocity. A square around its tolerance circle rules ends out and says
+def _shortcuts(track: _Track, start: int, came_from: np.ndarray) -> list[int]:
+    """The points not reached yet at which one straight leg from ``start`` may end.
+
+    Every point passed confines the leg's velocity. A square around its circle of leeway rules ends out and says
     when to stop looking, a square inside the circle rules ends in, and only the rest are measured.
     """
     count = 16
     while True:
-        ahead = slice(1, count)
-        elapsed = (time[ahead] - time[0]).astype(float)
-        offset = np.array([lat[ahead] - lat[0], (lon[ahead] - lon[0] + 180) % 360 - 180])
-        low, high = _velocity_limits(elapsed, offset, radius, np.abs(lat[ahead]) + radius, may_wrap=True)
-        if count >= len(time) or (low[:, -1] > high[:, -1]).any():
+        ahead = slice(start + 1, start + count)
+        elapsed, offset = track.seen_from(start, ahead.stop)
+        radius, latitude = track.leeway[ahead], np.abs(track.lat[ahead])
+        low, high = _velocity_limits(elapsed, offset, radius, latitude + radius, may_wrap=True)
+        if ahead.stop >= len(came_from) or (low[:, -1] > high[:, -1]).any():
             break
         count *= 8
     velocity = offset / np.maximum(elapsed, 1)
-    ends = np.flatnonzero(wanted[ahead] & ((low <= velocity) & (velocity <= high)).all(axis=0))
-    if ends.any():
-        low, high = _velocity_limits(elapsed, offset, radius / 2**0.5, np.abs(lat[ahead]) - radius, may_wrap=False)
+    steps = np.flatnonzero((came_from[ahead] < 0) & ((low <= velocity) & (velocity <= high)).all(axis=0)).tolist()
+    if any(steps):
+        low, high = _velocity_limits(elapsed, offset, radius / 2**0.5, latitude - radius, may_wrap=False)
         certain = ((low <= velocity) & (velocity <= high)).all(axis=0)
-        ends = ends[[certain[end] or _stays_close(lat[0], elapsed, offset, end, radius) for end in ends]]
-    return ends + 1
+        steps = [step for step in steps if certain[step] or track.spare(start, ahead.start + step) >= 0]
+    return [ahead.start + step for step in steps]
 
 
 def _velocity_limits(
-    elapsed: np.ndarray, offset: np.ndarray, half_side: float, at_latitude: np.ndarray, may_wrap: bool
+    elapsed: np.ndarray, offset: np.ndarray, half_side: np.ndarray, at_latitude: np.ndarray, may_wrap: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the range of velocities that pass through the squares of all the points before it."""
-    slack = np.full_like(offset, half_side)
-    slack[1] /= np.cos(np.radians(at_latitude.clip(0, 90)))
+    slack = np.array([half_side, half_side / np.cos(np.radians(at_latitude.clip(0, 90)))])
     if may_wrap:
         slack[1, np.abs(offset[1]) + slack[1] >= 180] = np.inf
     low, high = np.full_like(offset, -np.inf), np.full_like(offset, np.inf)
@@ -101,13 +154,3 @@ def _velocity_limits(
     low[:, 1:] = np.maximum.accumulate((offset - slack) / span, axis=1)[:, :-1]
     high[:, 1:] = np.minimum.accumulate((offset + slack) / span, axis=1)[:, :-1]
     return low, high
-
-
-def _stays_close(start_lat: float, elapsed: np.ndarray, offset: np.ndarray, end: int, radius: float) -> bool:
-    """Whether all points before ``end`` lie within the radius of the leg to it, by great circle."""
-    true = np.radians(offset[:, :end])
-    drawn = np.radians(offset[:, end, None]) * (elapsed[:end] / max(elapsed[end], 1))
-    north, east = np.sin((true - drawn) / 2) ** 2
-    origin = np.radians(start_lat)
-    haversine = north + np.cos(origin + true[0]) * np.cos(origin + drawn[0]) * east
-    return bool((haversine <= np.sin(np.radians(radius) / 2) ** 2).all())

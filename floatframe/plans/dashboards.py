@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floatframe.operators import maps, sketches, statistics
 from floatframe.operators.readings import of_parameter
+from floatframe.operators.requests import REGION_LABELS
 from floatframe.plans.common import output_folder
 from floatframe.sources.editions import publish_table
 from floatframe.sources.store import Store
@@ -23,6 +24,11 @@ def compare_profiles(spark: SparkSession, data_dir: str, baseline_region: str =
     return statistics.profile_comparison(store.readings(), store.positions(), baseline_region)
 
 
+def compare_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly mean depth profiles of the five oceans side by side, one column each, ready to chart."""
+    return statistics.regions_side_by_side(compare_profiles(spark, data_dir), REGION_LABELS)
+
+
 def grid_summary(spark: SparkSession, data_dir: str, cell_degrees: int = 5) -> DataFrame:
     """Grid each parameter by place, month and depth."""
     store = Store(spark, data_dir)

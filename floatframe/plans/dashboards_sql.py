@@ -22,6 +22,14 @@ LEFT JOIN means indian ON (indian.parameter, indian.ocean_region, indian.month,
 LEFT JOIN means earlier ON (earlier.parameter, earlier.ocean_region, earlier.month, earlier.depth_bin)
     = (m.parameter, m.ocean_region, CAST(m.month - INTERVAL 1 MONTH AS DATE), m.depth_bin)"""
 
+_OCEAN_MEANS = ", ".join(
+    f"avg(value) FILTER (ocean_region = '{ocean} Ocean') AS {ocean.lower()}"
+    for ocean in ("Pacific", "Atlantic", "Indian", "Arctic", "Southern")
+)
+COMPARE_REGIONS = f"""WITH {LOCATED}
+SELECT parameter, {MONTH} AS month, {DEPTH_BIN} AS depth_bin, {_OCEAN_MEANS} FROM located GROUP BY ALL
+HAVING coalesce(pacific, atlantic, indian, arctic, southern) IS NOT NULL"""
+
 GRID_SUMMARY = f"""WITH {LOCATED}
 SELECT parameter, {MONTH} AS month, CAST(floor(latitude / 5) * 5 AS INTEGER) AS cell_lat,
     CAST(floor(longitude / 5) * 5 AS INTEGER) AS cell_lon, {DEPTH_BIN} AS depth_bin,

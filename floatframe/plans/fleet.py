@@ -17,6 +17,7 @@ from floatframe.plans.common import output_folder, working_copy
 from floatframe.schemas import POSITIONS, STORED_TABLES
 from floatframe.sources.editions import publish_table
 from floatframe.sources.store import Store
+from floatframe.workspace import materialize
 
 WATCHED_REGIONS = (*REGION_LABELS.values(), "Inland Sea")
 
@@ -78,7 +79,7 @@ def latest_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position of a float beside every combination of its newest temperature, salinity and oxygen."""
     store = Store(spark, data_dir)
-    return fleet.recent_combinations(store.positions(), fleet.newest_values(store.readings()))
+    return fleet.recent_combinations(store.positions(), materialize(newest_profiles(store.readings())))
 
 
 def recent_data_per_float(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from floatframe.archive import Archive
 from floatframe.functions.times import month_of
-from floatframe.operators.cleaning import Delivery, dropped_lines
+from floatframe.operators.cleaning import STAMPED_COLUMNS, Delivery, dropped_lines, parse_lines
 from floatframe.operators.readings import union_all
 from floatframe.plans.common import output_folder, working_copy
-from floatframe.schemas import FLOATS, TABLE_OF_TYPE
+from floatframe.schemas import FLOATS, STORED_TABLES, TABLE_OF_TYPE
 from floatframe.sources.editions import publish_table
 from floatframe.sources.loading import IMPORT_LOG, instalments, load_delivery, pending, stage_delivery
 from floatframe.sources.store import Store
@@ -29,6 +29,13 @@ def _import_type(spark: SparkSession, data_dir: str, output: str | None, data_ty
     return load.appended[data_type]
 
 
+def scan_csv(spark: SparkSession, data_dir: str, data_type: str = FLOATS) -> DataFrame:
+    """Preview a type's files without loading them: every line as the loader reads it, and any reason to drop it."""
+    table = STORED_TABLES[TABLE_OF_TYPE[data_type]]
+    parsed = parse_lines(_delivery(spark, data_dir).only(F.col("data_type") == data_type))
+    return parsed.select("file_id", "line_no", *[name for name in table.names if name not in STAMPED_COLUMNS], "drop_reason")
+
+
 def import_floats_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean, optionally tag and append the position files, all or nothing per file; returns the new rows."""
     return _import_type(spark, data_dir, output, FLOATS).drop("created_at", "updated_at")

@@ -104,6 +104,11 @@ def _appended_readings(data_type: str, columns: str) -> str:
 SELECT float_id, measurement_date, depth_meters, {columns} FROM appended WHERE data_type = '{data_type}'"""
 
 
+SCAN_CSV = f"""WITH {_PARSED}
+SELECT file_id, line_no, float_id, platform_number, cycle_number, latitude, longitude, measurement_date,
+    ocean_region, status, reason AS drop_reason
+FROM parsed WHERE data_type = 'floats'"""
+
 IMPORT_FLOATS_CSV = f"""WITH {_loaded()}
 SELECT float_id, platform_number, cycle_number, latitude, longitude, measurement_date,
     CASE WHEN tag_regions THEN {OCEAN_OF_POSITION} ELSE ocean_region END AS ocean_region, status

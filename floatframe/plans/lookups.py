@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floatframe.archive import Archive
 from floatframe.functions.times import Moment
 from floatframe.operators.locate import PLACE, locate
-from floatframe.operators.lookups import DEFAULT_LIMIT, batch_lookups, filter_readings, page
+from floatframe.operators.lookups import DEFAULT_LIMIT, batch_lookups, filter_readings, filter_reports, page
 from floatframe.operators.readings import (
     newest_profiles,
     of_floats_seen_in,
@@ -37,6 +37,25 @@ def float_page(
     return Archive(Store(spark, data_dir)).reports(region, status, limit, offset)
 
 
+def filter_floats(
+    spark: SparkSession, data_dir: str, region: str | None = "Indian Ocean", status: str | None = "active"
+) -> DataFrame:
+    """All position reports of a region and status, for bulk use where order does not matter."""
+    return filter_reports(Store(spark, data_dir).positions(), region, status)
+
+
+def filter_measurements(
+    spark: SparkSession,
+    data_dir: str,
+    parameter: str = "temperature",
+    float_id: str | None = None,
+    start: Moment | None = "2023-01-01",
+    end: Moment | None = "2023-03-31",
+) -> DataFrame:
+    """All of a parameter's readings in an inclusive period, numbered from the newest, without a limit."""
+    return Archive(Store(spark, data_dir)).readings(parameter, float_id, start, end, limit=-1)
+
+
 def recent_measurements(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,11 @@ _READING = "parameter, id, float_id, measurement_date, depth_meters, value"
 FLOAT_PAGE = f"""SELECT row_number() OVER ({NEWEST_FIRST}) AS row_no, * FROM argo_floats
 WHERE ocean_region = 'Pacific Ocean' AND status = 'active' QUALIFY row_no BETWEEN 21 AND 1020"""
 
+FILTER_FLOATS = "SELECT * FROM argo_floats WHERE ocean_region = 'Indian Ocean' AND status = 'active'"
+
+FILTER_MEASUREMENTS = f"""SELECT row_number() OVER ({NEWEST_FIRST}) AS row_no, * FROM temperature_data
+WHERE measurement_date BETWEEN TIMESTAMP '2023-01-01' AND TIMESTAMP '2023-03-31'"""
+
 RECENT_MEASUREMENTS = f"""WITH {READINGS}
 SELECT parameter, row_number() OVER (PARTITION BY parameter {NEWEST_FIRST}) AS row_no, * EXCLUDE (parameter, unit)
 FROM readings WHERE measurement_date BETWEEN TIMESTAMP '2023-01-01' AND TIMESTAMP '2023-03-31'

@@ -9,7 +9,7 @@ from floatframe.functions.times import month_of
 from floatframe.operators.fleet import WHEREABOUTS
 from floatframe.operators.readings import union_all
 from floatframe.plans.common import working_copy
-from floatframe.schemas import DIVE, LEVEL
+from floatframe.schemas import DIVE, LEVEL, PROFILE
 from floatframe.sources import maintenance
 from floatframe.sources.store import Store
 
@@ -29,9 +29,9 @@ def merge_profile_records(spark: SparkSession, data_dir: str, output: str | None
     with store.transaction() as changes:
         actions = maintenance.merge_readings(changes, Store(spark, data_dir).table("profile_records"))
     figures = [F.count("*").alias("readings"), F.max("depth_meters").alias("max_depth"), F.avg("value").alias("mean_value")]
-    profiles = store.readings().groupBy(*maintenance.PROFILE).agg(*figures)
-    described = profiles.join(actions, maintenance.PROFILE, "left").fillna({"action": "kept"})
-    return described.select(*maintenance.PROFILE, "action", "readings", "max_depth", "mean_value")
+    profiles = store.readings().groupBy(*PROFILE).agg(*figures)
+    described = profiles.join(actions, PROFILE, "left").fillna({"action": "kept"})
+    return described.select(*PROFILE, "action", "readings", "max_depth", "mean_value")
 
 
 def deduplicate_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -17,8 +17,9 @@ DOUBLES = T.ArrayType(DOUBLE)
 POSITIONS = "argo_floats"
 PREDICTION_CACHE = "prediction_cache"
 
-# A dive is one float at one time; a level is one depth of a dive.
+# A dive is one float at one time. A profile is one parameter of a dive, and a level one of its depths.
 DIVE = ["float_id", "measurement_date"]
+PROFILE = ["parameter", *DIVE]
 LEVEL = [*DIVE, "depth_meters"]
 
 

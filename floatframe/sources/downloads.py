@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floatframe.functions.text import fixed_point
 from floatframe.operators.forecasts import VALUE_DECIMALS, forecast_points, history_points
 from floatframe.operators.history import SERIES
-from floatframe.operators.skew import salted_join, spread
+from floatframe.operators.skew import Lookup, spread
 from floatframe.schemas import DATE, DOUBLE, TEXT, record
 from floatframe.sources import editions
 from floatframe.sources.blobs import write_blobs
@@ -44,8 +45,8 @@ def write_downloads(fitted: DataFrame, run_date: dt.date, folder: str) -> str:
 
 def _lines(points: Column, kind: str) -> Column:
     def line(point: Column) -> Column:
-        value = point["value"].cast(f"decimal(38,{VALUE_DECIMALS})")
-        return F.concat_ws(",", point["date"].cast("string"), value.cast("string"), F.lit(f"{kind}\n"))
+        value = fixed_point(point["value"], VALUE_DECIMALS)
+        return F.concat_ws(",", point["date"].cast("string"), value, F.lit(f"{kind}\n"))
 
     return F.transform(points, line)
 
@@ -62,8 +63,7 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     edition = editions.current(spark, folder)
     rows = spark.read.csv(f"{edition.path}/files", DOWNLOAD, header=True, recursiveFileLookup=True)
     named = rows.withColumn("name", F.substring_index("_metadata.file_path", "/", -2))
-    served = salted_join(_index(spark, edition), named, ["name"], spread_by=["request_id"], rows_per_salt=1000)
-    return served.drop("name")
+    return Lookup(named, ["name"]).join(_index(spark, edition), row_id=["request_id"], weight=100).drop("name")
 
 
 def _index(spark: SparkSession, edition: editions.Edition) -> DataFrame:

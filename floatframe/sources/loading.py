@@ -13,6 +13,7 @@ from floatframe.functions.regions import OCEAN_BOXES, Box
 from floatframe.functions.times import instant, utc_now
 from floatframe.operators.cleaning import Delivery, judge_files, parse_lines, with_tagged_regions
 from floatframe.operators.sequences import Sequences
+from floatframe.operators.skew import Lookup
 from floatframe.schemas import FLOATS, TABLE_OF_TYPE
 from floatframe.sources.store import Snapshot, Store, Transaction
 from floatframe.workspace import concurrently, materialize
@@ -51,8 +52,9 @@ def stage_delivery(
     span = F.col("last_line") - F.col("first_line") + 1
     by_arrival = Sequences.of(verdicts, ["data_type"], ["received_at", "file_id"])
     reserved = by_arrival.with_running_sum(ids_so_far=span).rows().where(F.col("rows_imported") > 0)
-    shifts = materialize(reserved.select("file_id", (F.col("ids_so_far") - F.col("last_line")).alias("id_shift")))
-    rows = with_tagged_regions(parsed.where(F.col("drop_reason").isNull()).join(shifts, "file_id"), boxes)
+    shifts = reserved.select("file_id", (F.col("ids_so_far") - F.col("last_line")).alias("id_shift"))
+    accepted = Lookup(shifts, ["file_id"]).join(parsed.where(F.col("drop_reason").isNull()), row_id=["line_no"])
+    rows = with_tagged_regions(accepted, boxes)
     now = instant(loaded_at or utc_now())
 
     def append(name: str) -> DataFrame:

@@ -14,12 +14,11 @@ from floatframe.operators.cleaning import DEFAULTS
 from floatframe.operators.profiles import DIVE_PLACE, flatten, newest_editions
 from floatframe.operators.readings import GOOD_FLAG, table_form, union_all, without_repeats
 from floatframe.operators.sequences import Sequences, with_new_ids
-from floatframe.operators.skew import salted_join
-from floatframe.schemas import DIVE, LEVEL, PARAMETERS, POSITIONS, PREDICTION_CACHE, STORED_TABLES, Parameter
+from floatframe.operators.skew import Lookup
+from floatframe.schemas import DIVE, LEVEL, PARAMETERS, POSITIONS, PREDICTION_CACHE, PROFILE, STORED_TABLES, Parameter
 from floatframe.sources.store import Transaction
 from floatframe.workspace import concurrently, materialize
 
-PROFILE = ["parameter", *DIVE]
 # The order of rows within a month, which lets Parquet statistics stand in for indexes.
 CLUSTER_ORDER = {POSITIONS: ["ocean_region", "latitude", "longitude"]} | {
     parameter.table: LEVEL for parameter in PARAMETERS.values()
@@ -61,7 +60,7 @@ def merge_readings(changes: Transaction, records: DataFrame) -> DataFrame:
     incoming = materialize(flatten(newest_editions(records)).drop("record_id")).withColumns(
         {"quality_flag": F.lit(GOOD_FLAG), "extra": F.lit(None).cast("double")}
     )
-    stored = salted_join(changes.readings(), incoming.select(*PROFILE).distinct(), PROFILE, "left_semi")
+    stored = Lookup(incoming.select(*PROFILE).distinct(), PROFILE).join(changes.readings(), "left_semi")
     # Stored readings count +1 and incoming ones -1, so a profile is unchanged exactly if everything cancels.
     reading = [*PROFILE, "depth_meters", "value", "quality_flag", "extra"]
     sides = [rows.select(*reading, F.lit(side).alias("side")) for rows, side in ((stored, 1), (incoming, -1))]
@@ -114,4 +113,6 @@ def fill_cache(changes: Transaction, requests: DataFrame, spots: DataFrame, now:
 
 def purge_cache(changes: Transaction, now: dt.datetime) -> DataFrame:
     """Drop expired and superseded entries, and return the rest."""
+    # Asking for the last id records it, so the ids of dropped entries are never handed out again.
+    changes.last_id(PREDICTION_CACHE)
     return changes.replace(PREDICTION_CACHE, live_entries(changes.table(PREDICTION_CACHE), now))

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from floatframe.functions.times import Moment, as_utc
 from floatframe.operators.readings import stack_readings
-from floatframe.operators.skew import join_null_safe
+from floatframe.operators.skew import Lookup
 from floatframe.schemas import PARAMETERS, POSITIONS, STORED_TABLES, TABLES
 from floatframe.sources import files
 
@@ -59,10 +59,14 @@ class Snapshot:
         return stack_readings({name: self.table(each.table, start, end) for name, each in PARAMETERS.items()})
 
     def last_id(self, name: str) -> int:
-        """The greatest id that the table has ever held. It is scanned for once and then kept with the commits."""
-        if name not in self._state["last_ids"]:
-            self._state["last_ids"][name] = _greatest_id(self.table(name))
-        return self._state["last_ids"][name]
+        """The table's greatest id. The answer is kept with the commits, so a folder is scanned for it only once."""
+        folders = self._state["folders"].get(name, [])
+        known = self._state["last_ids"].get(name, {"id": 0, "scanned": []})
+        unscanned = sorted(set(folders) - set(known["scanned"]))
+        top = self._read(name, unscanned).select("id").orderBy(F.desc("id")).take(1) if unscanned else []
+        last = max([known["id"], *(row.id for row in top)])
+        self._state["last_ids"][name] = {"id": last, "scanned": list(folders)}
+        return last
 
     def mark(self, name: str) -> Any:
         """A small value committed together with the tables, such as a stream's last batch, or None."""
@@ -151,18 +155,14 @@ class Transaction(Snapshot):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored."""
         folder = self._write(name, rows)
-        stored = self._read(name, [folder])
-        self._note_ids(name, stored)
         self._state["folders"].setdefault(name, []).append(folder)
-        return stored
+        return self._read(name, [folder])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         folder = self._write(name, rows)
-        stored = self._read(name, [folder])
-        self._note_ids(name, stored)
         self._state["folders"][name] = [folder]
-        return stored
+        return self._read(name, [folder])
 
     def rearrange(self, name: str, rows: DataFrame) -> None:
         """Store the table's own rows anew in one folder per value of their added ``month`` column."""
@@ -178,20 +178,20 @@ class Transaction(Snapshot):
         """
         before = list(self._state["folders"].get(name, []))
         stored = self.append(name, rows)
-        replaced = stored.select(*keys).distinct()
-        touched = self._folders_holding(name, before, replaced)
-        if touched:
-            survivors = join_null_safe(self._read(name, touched), replaced, keys, "left_anti")
+        if not before:
+            return stored
+        replaced, row_id = Lookup(stored.select(*keys).distinct(), keys), stored.columns
+        hits = replaced.join(self._read(name, before).select("*", "_metadata.file_path"), "left_semi", row_id)
+        if touched := self._owners(hits, before):
+            survivors = replaced.join(self._read(name, touched), "left_anti", row_id)
             untouched = [folder for folder in self._state["folders"][name] if folder not in touched]
             self._state["folders"][name] = [self._write(name, survivors), *untouched]
         return stored
 
-    def _folders_holding(self, name: str, folders: list[str], keys: DataFrame) -> list[str]:
-        if not folders:
-            return []
-        parent = F.regexp_replace("_metadata.file_path", "/part-[^/]*$", "").alias("_parent")
-        rows = self._read(name, folders).select(*keys.columns, parent)
-        parents = join_null_safe(rows, keys, keys.columns, "left_semi").select("_parent").distinct().collect()
+    def _owners(self, rows: DataFrame, folders: list[str]) -> list[str]:
+        """Those of ``folders`` that hold the ``file_path`` of some row."""
+        paths = rows.select("file_path").distinct()
+        parents = paths.select(F.regexp_replace("file_path", "/part-[^/]*$", "")).distinct().collect()
         touched = set()
         for (uri,) in parents:
             path = files.qualified(self.spark, unquote(uri)) + "/"
@@ -207,12 +207,3 @@ class Transaction(Snapshot):
             self._path(folder)
         )
         return folder
-
-    def _note_ids(self, name: str, new_rows: DataFrame) -> None:
-        if name in STORED_TABLES:
-            self._state["last_ids"][name] = max(self.last_id(name), _greatest_id(new_rows))
-
-
-def _greatest_id(rows: DataFrame) -> int:
-    top = rows.select("id").orderBy(F.desc("id")).first()
-    return top.id if top else 0

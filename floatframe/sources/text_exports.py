@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from floatframe.functions.text import fixed_point
 from floatframe.sources import editions
 
 # A file whose cells may hold line breaks cannot be split for reading, so files are kept moderate.
@@ -36,26 +37,31 @@ def _column(name: str) -> Column:
 
 
 def write_csv(rows: DataFrame, folder: str) -> str:
-    """Publish UTF-8 CSV files with headers and return their folder. Null is an empty cell, empty text is ``""``."""
+    """Publish UTF-8 CSV files with headers and return their folder. Null is an empty cell, empty text is ``""``.
+
+    In a table of one column an empty cell would be a blank line, which readers skip, so there null is written as
+    the ``null_marker`` named in ``_edition.json``.
+    """
     _require_flat(rows)
-    writer = rows.write.options(**_CSV_FORMAT, nullValue="", emptyValue='""', maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    return editions.publish(rows.sparkSession, folder, writer.csv, schema=rows.schema.jsonValue()).path
+    marker = f"null-{uuid.uuid4().hex}"
+    null = marker if len(rows.columns) == 1 else ""
+    writer = rows.write.options(**_CSV_FORMAT, nullValue=null, emptyValue='""', maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    details = {"null_marker": marker, "schema": rows.schema.jsonValue()}
+    return editions.publish(rows.sparkSession, folder, writer.csv, **details).path
 
 
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The current export of ``write_csv``, equal to the rows that were written."""
     edition = editions.current(spark, folder)
     # Spark reads an empty cell as nullValue and then anything equal to it as null, so it must be unlike all data.
-    reader = spark.read.options(**_CSV_FORMAT, multiLine="true", nullValue=uuid.uuid4().hex, mode="FAILFAST")
-    return reader.schema(edition.schema).csv(edition.path)
+    reader = spark.read.options(**_CSV_FORMAT, multiLine="true", nullValue=edition.details["null_marker"])
+    return reader.csv(edition.path, edition.schema, mode="FAILFAST")
 
 
 def _as_ascii(field: T.StructField) -> Column:
     value = _column(field.name)
     if isinstance(field.dataType, T.DoubleType | T.FloatType):
-        # The decimal cast is the fast path; the formatter takes over for what does not fit 38 digits.
-        plain = value.try_cast(f"decimal(38,{DECIMALS})").cast("string")
-        text = F.coalesce(plain, F.when(value.isNotNull(), F.format_string(f"%.{DECIMALS}f", value)))
+        text = fixed_point(value.cast("double"), DECIMALS)
     elif isinstance(field.dataType, T.TimestampNTZType | T.TimestampType):
         text = F.substring_index(value.cast("string"), ".", 1)
     elif isinstance(field.dataType, T.StringType):

@@ -11,7 +11,8 @@ from floatframe.operators.anomalies import RECORD, finding_labels, is_finding
 from floatframe.operators.locate import locate
 from floatframe.operators.readings import at_surface, depth_bin, union_all
 from floatframe.operators.sequences import Sequences
-from floatframe.schemas import BIGINT, DOUBLE, LEVEL, TEXT, record
+from floatframe.operators.skew import Lookup
+from floatframe.schemas import LEVEL
 from floatframe.sources.store import Store, Transaction
 from floatframe.streaming.runner import Inbox, start
 from floatframe.workspace import concurrently
@@ -22,8 +23,9 @@ ALERT_BASELINES = "alert_baselines"
 MIN_BASELINE_READINGS = 10
 
 _NEW_SURFACE_READINGS = "new_surface_readings"
-# Sums are taken around the record's first value, its pivot, which keeps the variance free of cancellation.
-_BASELINE = record(parameter=TEXT, float_id=TEXT, depth_bin=BIGINT, pivot=DOUBLE, size=BIGINT, sum=DOUBLE, squares=DOUBLE)
+# A baseline's sums are taken around its record's first value, the pivot, which spares the variance cancellation.
+_SUMS = ("size", "sum", "squares")
+_BASELINE = ("pivot", *_SUMS)
 
 
 def keep_daily_surface(inbox: Inbox, store: Store, positions: DataFrame) -> StreamingQuery:
@@ -56,34 +58,36 @@ def keep_alerts(inbox: Inbox, store: Store) -> StreamingQuery:
     """
 
     def judge(changes: Transaction, batch: DataFrame) -> None:
+        entries = batch.withColumns(dict.fromkeys(_BASELINE, F.lit(None)))
         if changes.has(ALERT_BASELINES):
             known = changes.table(ALERT_BASELINES).join(batch.select(*RECORD).distinct(), RECORD)
-        else:
-            known = store.spark.createDataFrame([], _BASELINE).limit(0)
-        alerts, baselines = _advance(known, batch)
-        writes = [lambda: changes.append(ALERTS, alerts), lambda: changes.merge(ALERT_BASELINES, baselines, RECORD)]
+            entries = union_all([batch, known])
+        terms = _with_terms(entries)
+        baselines = terms.groupBy(*RECORD, "pivot").agg(*[F.sum(name).alias(name) for name in _SUMS])
+        writes = [lambda: changes.append(ALERTS, _alerts(terms)), lambda: changes.merge(ALERT_BASELINES, baselines, RECORD)]
         concurrently(store.spark, lambda write: write(), writes)
 
     readings = inbox.readings().select("parameter", "id", *LEVEL, "value", depth_bin().alias("depth_bin"))
     return start(ALERTS, readings, inbox, store, judge)
 
 
-def _advance(baselines: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The batch's alerts and the baselines after it. A stored baseline has no id, so it sorts first."""
-    offset = F.col("value") - F.col("pivot")
-    terms = {"size": F.lit(1), "sum": offset, "squares": offset * offset}
-    entries = (
-        Sequences.of(union_all([baselines, batch]), RECORD, ["id"])
-        .with_first(pivot=F.coalesce("pivot", "value"))
-        .with_columns(**{name: F.coalesce(name, term) for name, term in terms.items()})
+def _with_terms(entries: DataFrame) -> DataFrame:
+    """Give each new reading its record's pivot and its own share of the sums. A stored baseline has both already."""
+    pivots = entries.groupBy(*RECORD).agg(
+        F.coalesce(F.max("pivot"), F.min_by("value", "id")).alias("pivot"), F.count("*").alias("count")
     )
-    after = entries.rows().groupBy(*RECORD, "pivot").agg(*[F.sum(name).alias(name) for name in terms])
+    offset = F.col("value") - F.col("pivot")
+    shares = zip(_SUMS, (F.lit(1), offset, offset * offset))
+    pivoted = Lookup(pivots, RECORD, counted_in="count").join(entries.drop("pivot")).drop("count")
+    return pivoted.withColumns({name: F.coalesce(name, share) for name, share in shares})
 
-    before = entries.with_sum_before(**{name: F.col(name) for name in terms}).rows()
+
+def _alerts(terms: DataFrame) -> DataFrame:
+    """A stored baseline has no id, so it sorts before its record's new readings and is never judged itself."""
+    before = Sequences.of(terms, RECORD, ["id"]).with_sum_before(**{name: F.col(name) for name in _SUMS}).rows()
     size, mean = F.col("size"), F.try_divide("sum", "size")
     deviation = F.sqrt(F.try_divide(F.col("squares") - F.col("sum") * mean, size - 1))
-    scored = before.where(size >= MIN_BASELINE_READINGS).withColumn("z", F.try_divide(offset - mean, deviation))
-    alerts = scored.where(is_finding(F.col("z"))).select(
-        "parameter", "id", *LEVEL, "value", size.alias("baseline_readings"), "z"
-    )
-    return alerts.withColumns(finding_labels()), after
+    z = F.try_divide(F.col("value") - F.col("pivot") - mean, deviation)
+    alerts = before.where(size >= MIN_BASELINE_READINGS).withColumn("z", z).where(is_finding(F.col("z")))
+    described = alerts.select("parameter", "id", *LEVEL, "value", size.alias("baseline_readings"), "z")
+    return described.withColumns(finding_labels())

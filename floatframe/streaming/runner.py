@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +39,16 @@ class Inbox:
 
     def stream(self, table: str) -> DataFrame:
         files.make_folder(self.spark, f"{self.folder}/{table}")
-        return self.spark.readStream.schema(TABLES[table]).parquet(f"{self.folder}/{table}")
+        return self.spark.readStream.schema(TABLES[table]).parquet(f"{self.folder}/{table}", recursiveFileLookup=True)
 
     def readings(self) -> DataFrame:
         return stack_readings({name: self.stream(each.table) for name, each in PARAMETERS.items()})
 
-    def deliver(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(f"{self.folder}/{table}")
+    def deliver(self, table: str, rows: DataFrame, name: str) -> None:
+        """Drop off rows, unless a delivery of that name is already complete."""
+        path = f"{self.folder}/{table}/{name}"
+        if not files.exists(self.spark, f"{path}/_SUCCESS"):
+            rows.write.mode("append").parquet(path)
 
 
 def start(
@@ -103,25 +107,23 @@ def replay(
 ) -> None:
     """Backfill a streaming job from stored tables, in ``batches`` parts by ascending id.
 
-    The job is stopped after each part and resumed from its checkpoint for the next.
+    The job is stopped after each part and resumed from its checkpoint for the next. Repeating a replay
+    delivers only what is missing.
     """
     keys = {table: F.col(TABLES[table].names[0]) for table in tables}
 
-    def cuts(table: str) -> list[int]:
-        shares = [part / batches for part in range(1, batches + 1)]
-        (ids,) = source.table(table).agg(F.percentile_approx(keys[table], shares, 100)).first()
-        return (ids or [0] * batches)[:-1]
+    def id_range(table: str) -> tuple[int, int]:
+        low, high = source.table(table).agg(F.min(keys[table]), F.max(keys[table])).first()
+        return low or 0, high or 0
 
-    bounds = dict(zip(tables, concurrently(source.spark, cuts, tables)))
+    ranges = dict(zip(tables, concurrently(source.spark, id_range, tables)))
 
     def deliver(table: str, part: int) -> None:
-        rows = source.table(table)
-        if part > 0:
-            rows = rows.where(keys[table] > bounds[table][part - 1])
-        if part < batches - 1:
-            rows = rows.where(keys[table] <= bounds[table][part])
-        inbox.deliver(table, rows)
+        low, high = ranges[table]
+        first, stop = (low + (high + 1 - low) * edge // batches for edge in (part, part + 1))
+        rows = source.table(table).where(keys[table].between(first, stop - 1))
+        inbox.deliver(table, rows, f"backfill-{part + 1}-of-{batches}")
 
     for part in range(batches):
-        concurrently(source.spark, lambda delivery: deliver(*delivery), [(table, part) for table in tables])
+        concurrently(source.spark, partial(deliver, part=part), tables)
         run().awaitTermination()
