@@ -17,9 +17,10 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
 _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _NUMBER = r"\A *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
-_MONTH_FIRST_DATE = r"\A(\d\d)/(\d\d)/(\d{4})\z"
-_HOUR_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"
-_ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d([ T]{_HOUR_MINUTE}:[0-5]\d(Z|[+-]{_HOUR_MINUTE})?)?\z"
+_YEAR = r"(?!0000)\d{4}"
+_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_MONTH_FIRST_DATE = rf"(\d\d)/(\d\d)/({_YEAR})"
+_ISO_TIME = rf"{_YEAR}-\d\d-\d\d(?:[ T]{_HOUR_MINUTE}:[0-5]\d(?:Z|[+-]{_HOUR_MINUTE})?)?"
 _CLOCK_LENGTH = len("2023-01-31 23:59:59")
 
 
@@ -54,9 +55,10 @@ def read_int(text: Column) -> Column:
 def read_time(text: Column) -> Column:
     """``MM/dd/yyyy``, or an ISO date with an optional time and offset, converted to UTC."""
     iso = F.when(text.contains("/"), F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")).otherwise(text)
-    clock = F.when(iso.rlike(_ISO_TIME), F.left(iso, F.lit(_CLOCK_LENGTH)).try_cast("timestamp_ntz"))
-    zone = F.substring(text, _CLOCK_LENGTH + 1, len("+00:00"))
-    return F.when(F.length(zone) > len("Z"), clock - zone.try_cast("interval hour to minute")).otherwise(clock)
+    clock = F.substring(iso, 1, _CLOCK_LENGTH).try_cast("timestamp_ntz")
+    zone = F.substring(text, _CLOCK_LENGTH + 1, len("+00:00")).try_cast("interval hour to minute")
+    offset = F.when(F.length(text) > _CLOCK_LENGTH + len("Z"), zone).otherwise(F.expr("INTERVAL 0 MINUTES"))
+    return F.when(text.rlike(rf"\A(?:{_ISO_TIME}|{_MONTH_FIRST_DATE})\z"), clock - offset)
 
 
 def read_as(text: Column, data_type: DataType) -> Column:

@@ -16,7 +16,6 @@ UNKNOWN_REGION = "Unknown"
 class Box(NamedTuple):
     """Inclusive bounds in degrees; ``lon_min > lon_max`` crosses the date line."""
 
-    box_id: int
     region_name: str
     lat_min: float
     lat_max: float
@@ -26,25 +25,15 @@ class Box(NamedTuple):
 
 # The built-in regions. They are coarse, and their order overrides geography: (0, 80) is Pacific.
 OCEAN_BOXES = (
-    Box(1, "Atlantic Ocean", -30, 60, -180, -30),
-    Box(2, "Pacific Ocean", -30, 60, 30, 180),
-    Box(3, "Indian Ocean", -30, 30, 20, 120),
-    Box(4, "Arctic Ocean", 60, 90, -180, 180),
-    Box(5, "Southern Ocean", -90, -30, -180, 180),
+    Box("Atlantic Ocean", -30, 60, -180, -30),
+    Box("Pacific Ocean", -30, 60, 30, 180),
+    Box("Indian Ocean", -30, 30, 20, 120),
+    Box("Arctic Ocean", 60, 90, -180, 180),
+    Box("Southern Ocean", -90, -30, -180, 180),
 )
 
 
-def first_box(latitude: Column, longitude: Column, boxes: Sequence[Box]) -> Column:
-    """The ``box_id`` and ``region_name`` of the matching box with the smallest id, or null."""
-    matches = [
-        F.when(
-            in_box(latitude, longitude, *map(F.lit, (box.lat_min, box.lat_max, box.lon_min, box.lon_max))),
-            F.struct(F.lit(box.box_id).cast("long").alias("box_id"), F.lit(box.region_name).alias("region_name")),
-        )
-        for box in sorted(boxes)
-    ]
-    return F.coalesce(*matches, F.lit(None).cast("struct<box_id: bigint, region_name: string>"))
-
-
 def region_of(latitude: Column, longitude: Column, boxes: Sequence[Box] = OCEAN_BOXES) -> Column:
-    return F.coalesce(first_box(latitude, longitude, boxes)["region_name"], F.lit(UNKNOWN_REGION))
+    """The name of the first of a short list of boxes that holds the point."""
+    matches = [F.when(in_box(latitude, longitude, *map(F.lit, edges)), name) for name, *edges in boxes]
+    return F.coalesce(*matches, F.lit(UNKNOWN_REGION))

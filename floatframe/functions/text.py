@@ -19,7 +19,7 @@ def fill_in(template: str, **fields: Column) -> Column:
 
 
 def fixed_point(number: Column, decimals: int) -> Column:
-    """A double without exponent. Integer arithmetic does what it can, as the formatter is ten times slower."""
+    """A double without exponent. Integer arithmetic does what it can, as the formatter is much slower."""
     units = F.floor(F.abs(number) * 10**decimals + 0.5)
     whole, fraction = F.floor(units / 10**decimals), F.lpad((units % 10**decimals).cast("string"), decimals, "0")
     quick = F.concat(F.when((number < 0) & (units > 0), "-").otherwise(""), whole.cast("string"), F.lit("."), fraction)

@@ -6,30 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floatframe.functions.geo import in_box, tile_of, tiles_of_box
-from floatframe.functions.regions import UNKNOWN_REGION, Box, first_box
+from floatframe.functions.regions import UNKNOWN_REGION
+from floatframe.operators.skew import Lookup
 
-MAX_INLINE_BOXES = 64
 BOX_EDGES = ("lat_min", "lat_max", "lon_min", "lon_max")
+_BOX_BYTES = 96
 
 
-def tag_with_boxes(positions: DataFrame, boxes: DataFrame, max_inline: int = MAX_INLINE_BOXES) -> DataFrame:
+def tag_with_boxes(positions: DataFrame, boxes: DataFrame) -> DataFrame:
     """Add the smallest ``box_id`` that holds each position, and its name as ``new_region``.
 
-    A short list of boxes becomes one expression and needs no shuffle. A longer one is joined through map tiles.
+    Each map tile lists the boxes that touch it, in order. A position looks up its tile and tries only those, so
+    positions are never multiplied and, unless the boxes are very many, never shuffled.
     """
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    few = boxes.select(*Box._fields).limit(max_inline + 1).collect()
-    if len(few) <= max_inline:
-        tagged = positions.withColumn("box", first_box(latitude, longitude, [Box(*row) for row in few]))
-    else:
-        places = positions.select("id", "latitude", "longitude", tile_of(latitude, longitude).alias("tile"))
-        edges = [F.col(edge) for edge in BOX_EDGES]
-        matches = places.join(boxes.withColumn("tile", F.explode(tiles_of_box(*edges))), "tile")
-        winners = (
-            matches.where(in_box(latitude, longitude, *edges))
-            .groupBy("id")
-            .agg(F.min(F.struct("box_id", "region_name")).alias("box"))
-        )
-        tagged = positions.join(winners, "id", "left")
-    labels = {"new_region": F.coalesce("box.region_name", F.lit(UNKNOWN_REGION)), "box_id": F.col("box.box_id")}
-    return tagged.withColumns(labels).drop("box")
+    tiles = (
+        boxes.withColumn("tile", F.explode(tiles_of_box(*map(F.col, BOX_EDGES))))
+        .groupBy("tile")
+        .agg(F.sort_array(F.collect_list(F.struct("box_id", "region_name", *BOX_EDGES))).alias("boxes"))
+    )
+    index = Lookup(tiles, ["tile"], row_bytes=_BOX_BYTES * (boxes.count() + 1))
+    holding = F.filter("boxes", lambda box: in_box(latitude, longitude, *[box[edge] for edge in BOX_EDGES]))
+    tried = index.join(positions.withColumn("tile", tile_of(latitude, longitude)), "left")
+    return tried.withColumn("box", F.get(holding, 0)).select(
+        *positions.columns, F.coalesce("box.region_name", F.lit(UNKNOWN_REGION)).alias("new_region"), "box.box_id"
+    )

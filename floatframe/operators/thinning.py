@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from typing import NamedTuple
 
@@ -39,16 +40,18 @@ def _thin(points: DataFrame, piece_reports: int) -> DataFrame:
     """``leeway`` is how far from a point the track may pass. It comes back reduced, or null for a dropped point."""
 
     @F.pandas_udf("array<double>")
-    def thin_piece(time: pd.Series, lat: pd.Series, lon: pd.Series, leeway: pd.Series) -> pd.Series:
-        return pd.Series([_leeway_left(_Track(*piece)) for piece in zip(time, lat, lon, leeway)])
+    def thin_piece(time: pd.Series, lat: pd.Series, lon: pd.Series, leeway: pd.Series, whole: pd.Series) -> pd.Series:
+        tracks = map(_Track, time, lat, lon, leeway)
+        return pd.Series([_leeway_left(track, _fewest_points(track), alone) for track, alone in zip(tracks, whole)])
 
     numbered = Sequences.of(points, ["float_id"], REPORT_ORDER).with_sum_before(seq=F.lit(1)).rows()
     point = F.struct("seq", "id", *FIX, "leeway", epoch_micros().alias("micros"))
+    is_whole = (F.col("piece") == 0) & (F.size("point") < piece_reports)
     pieces = materialize(
         spread(numbered.withColumn("piece", F.floor(F.col("seq") / piece_reports)), "float_id", "piece")
         .groupBy("float_id", "piece")
         .agg(F.sort_array(F.collect_list(point)).alias("point"))
-        .withColumn("leeway", thin_piece("point.micros", "point.latitude", "point.longitude", "point.leeway"))
+        .withColumn("leeway", thin_piece("point.micros", "point.latitude", "point.longitude", "point.leeway", is_whole))
     )
     marked = pieces.select("float_id", F.inline(F.arrays_zip("point", "leeway")))
     thinned = marked.select("point.id", "float_id", *[f"point.{name}" for name in FIX], "leeway")
@@ -86,8 +89,8 @@ class _Track(NamedTuple):
         return (self.leeway[start + 1 : end] - misses).min(initial=np.inf)
 
 
-def _leeway_left(track: _Track) -> np.ndarray:
-    """Find the fewest legs by breadth-first search, then give each kept point what its two legs can spare."""
+def _fewest_points(track: _Track) -> list[int]:
+    """The shortest chain of legs from the first point to the last, by breadth-first search."""
     came_from = np.full(len(track.time), -1)
     came_from[0] = 0
     queue = [0]
@@ -97,15 +100,20 @@ def _leeway_left(track: _Track) -> np.ndarray:
         ends = _shortcuts(track, start, came_from)
         came_from[ends] = start
         queue.extend(reversed(ends))
-
-    end = len(came_from) - 1
-    left = np.full(end + 1, np.nan)
-    left[end] = track.leeway[end]
-    while end:
-        start = came_from[end]
-        spare = max(track.spare(start, end), 0) * _evenness(track, start, end) if end > start + 1 else np.inf
-        left[end], left[start] = min(left[end], spare), min(track.leeway[start], spare)
-        end = start
+    kept = [len(came_from) - 1]
+    while kept[-1]:
+        kept.append(came_from[kept[-1]])
+    return kept[::-1]
+
+
+def _leeway_left(track: _Track, kept: list[int], is_whole: bool) -> np.ndarray:
+    """Give each kept point what its two legs can spare. A whole track is not thinned again and needs none."""
+    left = np.full(len(track.time), np.nan)
+    left[kept] = 0 if is_whole else track.leeway[kept]
+    for start, end in itertools.pairwise([] if is_whole else kept):
+        if end > start + 1:
+            spare = max(track.spare(start, end), 0) * _evenness(track, start, end)
+            left[start], left[end] = min(left[start], spare), min(left[end], spare)
     return left
 
 

@@ -15,8 +15,9 @@ from floatframe.operators.cleaning import Delivery, judge_files, parse_lines, wi
 from floatframe.operators.sequences import Sequences
 from floatframe.operators.skew import Lookup
 from floatframe.schemas import FLOATS, TABLE_OF_TYPE
+from floatframe.session import SHORT_METHODS
 from floatframe.sources.store import Snapshot, Store, Transaction
-from floatframe.workspace import concurrently, materialize
+from floatframe.workspace import concurrently, default_settings, materialize
 
 # The load report: one row per file ever handled. It is committed with the rows, so it says what is loaded.
 IMPORT_LOG = "import_log"
@@ -44,7 +45,8 @@ def stage_delivery(
     """
     if data_types is not None:
         delivery = delivery.only(F.col("data_type").isin(list(data_types)))
-    parsed = materialize(parse_lines(delivery).drop("line_text", "identifiable"))
+    with default_settings(changes.spark, SHORT_METHODS):
+        parsed = materialize(parse_lines(delivery).drop("line_text", "identifiable"))
     known = changes.positions() if fixed_floats is None else fixed_floats
     verdicts = judge_files(delivery.files, parsed, known, admit_new_floats=fixed_floats is None)
 

@@ -11,7 +11,7 @@ from floatframe.operators.fleet import WHEREABOUTS, latest_reading_dates
 from floatframe.operators.readings import union_all
 from floatframe.schemas import DIVE, POSITIONS
 from floatframe.sources.store import Store, Transaction
-from floatframe.streaming.runner import Inbox, start
+from floatframe.streaming.runner import Inbox, start, with_first_sightings
 
 LATEST_ACTIVITY = "latest_activity"
 REGIONAL_ACTIVITY = "regional_activity"
@@ -39,28 +39,26 @@ def keep_latest_activity(inbox: Inbox, store: Store) -> StreamingQuery:
 def keep_regional_activity(inbox: Inbox, store: Store, window_days: int = 10) -> StreamingQuery:
     """Keep report counts and exact distinct floats per region and daily sliding window in REGIONAL_ACTIVITY.
 
-    A float is counted by its first sighting in a window, so no window has to hold a set of floats.
+    A float is counted by its first sighting in a window, so no window has to hold a set of floats. Every report
+    also goes to a key without a float, which keeps the window's running counts.
     """
-    window = F.window("measurement_date", f"{window_days} days", "1 day")
     keys = ["window_start", "ocean_region"]
-    reports = inbox.stream(POSITIONS).select(
-        window["start"].cast("date").alias("window_start"), "ocean_region", "float_id", "status"
-    )
-    sightings = reports.select(*keys, "float_id").dropDuplicates()
-    windows = (
-        union_all([reports.drop("float_id"), sightings])
-        .groupBy(*keys)
-        .agg(
-            F.count_if(F.col("float_id").isNull()).alias("reports"),
-            *[F.count_if(F.col("status") == status).alias(f"{status}_reports") for status in ("active", "inactive")],
-            F.count("float_id").alias("floats"),
-        )
-    )
-
-    def upsert(changes: Transaction, batch: DataFrame) -> None:
-        changes.merge(REGIONAL_ACTIVITY, batch, keys)
-
-    return start(REGIONAL_ACTIVITY, windows, inbox, store, upsert, output_mode="update")
+    window_start = F.window("measurement_date", f"{window_days} days", "1 day")["start"].cast("date")
+    reports = inbox.stream(POSITIONS).withColumn("window_start", window_start)
+    twice = reports.withColumn("float_id", F.explode(F.array("float_id", F.lit(None))))
+    counts = {"reports": F.count("*")}
+    counts |= {f"{status}_reports": F.count_if(F.col("status") == status) for status in ("active", "inactive")}
+    updates = with_first_sightings(twice, [*keys, "float_id"], *[count.alias(name) for name, count in counts.items()])
+
+    def update(changes: Transaction, batch: DataFrame) -> None:
+        parts = batch.withColumn("floats", (F.col("is_new") & F.col("float_id").isNotNull()).cast("long"))
+        if changes.has(REGIONAL_ACTIVITY):
+            parts = union_all([parts, changes.table(REGIONAL_ACTIVITY)])
+        # Running counts only grow, so the greatest is the window's current one.
+        figures = [*(F.max(name).alias(name) for name in counts), F.sum("floats").alias("floats")]
+        changes.replace(REGIONAL_ACTIVITY, parts.groupBy(*keys).agg(*figures))
+
+    return start(REGIONAL_ACTIVITY, updates, inbox, store, update, output_mode="update")
 
 
 def keep_reporting_sessions(inbox: Inbox, store: Store, gap_days: int = 15) -> StreamingQuery:

@@ -14,8 +14,7 @@ from floatframe.operators.sequences import Sequences
 from floatframe.operators.skew import Lookup
 from floatframe.schemas import LEVEL
 from floatframe.sources.store import Store, Transaction
-from floatframe.streaming.runner import Inbox, start
-from floatframe.workspace import concurrently
+from floatframe.streaming.runner import Inbox, start, with_first_sightings
 
 DAILY_SURFACE = "daily_surface"
 ALERTS = "anomaly_alerts"
@@ -25,7 +24,6 @@ MIN_BASELINE_READINGS = 10
 _NEW_SURFACE_READINGS = "new_surface_readings"
 # A baseline's sums are taken around its record's first value, the pivot, which spares the variance cancellation.
 _SUMS = ("size", "sum", "squares")
-_BASELINE = ("pivot", *_SUMS)
 
 
 def keep_daily_surface(inbox: Inbox, store: Store, positions: DataFrame) -> StreamingQuery:
@@ -34,11 +32,11 @@ def keep_daily_surface(inbox: Inbox, store: Store, positions: DataFrame) -> Stre
     A reading that is sent again counts once, however much later it comes, so there is no watermark.
     """
     keys = ["parameter", "ocean_region", "date"]
-    unseen = inbox.readings().where(at_surface()).select("parameter", *LEVEL, "value").dropDuplicates()
+    sightings = with_first_sightings(inbox.readings().where(at_surface()), ["parameter", *LEVEL, "value"])
 
     def add(changes: Transaction, batch: DataFrame) -> None:
         # Written first, because locating reads its input twice and the stateful step must run only once.
-        located = locate(changes.replace(_NEW_SURFACE_READINGS, batch), positions, ["ocean_region"])
+        located = locate(changes.replace(_NEW_SURFACE_READINGS, batch.where("is_new")), positions, ["ocean_region"])
         parts = located.where(F.col("ocean_region").isNotNull()).withColumns(
             {"date": day_of(), "readings": F.lit(1), "total": F.col("value")}
         )
@@ -47,7 +45,7 @@ def keep_daily_surface(inbox: Inbox, store: Store, positions: DataFrame) -> Stre
         days = parts.groupBy(*keys).agg(F.sum("readings").alias("readings"), F.sum("total").alias("total"))
         changes.replace(DAILY_SURFACE, days.withColumn("mean_value", F.col("total") / F.col("readings")))
 
-    return start(DAILY_SURFACE, unseen, inbox, store, add)
+    return start(DAILY_SURFACE, sightings, inbox, store, add, output_mode="update")
 
 
 def keep_alerts(inbox: Inbox, store: Store) -> StreamingQuery:
@@ -58,36 +56,43 @@ def keep_alerts(inbox: Inbox, store: Store) -> StreamingQuery:
     """
 
     def judge(changes: Transaction, batch: DataFrame) -> None:
-        entries = batch.withColumns(dict.fromkeys(_BASELINE, F.lit(None)))
         if changes.has(ALERT_BASELINES):
-            known = changes.table(ALERT_BASELINES).join(batch.select(*RECORD).distinct(), RECORD)
-            entries = union_all([batch, known])
-        terms = _with_terms(entries)
-        baselines = terms.groupBy(*RECORD, "pivot").agg(*[F.sum(name).alias(name) for name in _SUMS])
-        writes = [lambda: changes.append(ALERTS, _alerts(terms)), lambda: changes.merge(ALERT_BASELINES, baselines, RECORD)]
-        concurrently(store.spark, lambda write: write(), writes)
+            entries = union_all([batch, changes.table(ALERT_BASELINES)])
+        else:
+            entries = batch.withColumns(dict.fromkeys(("pivot", *_SUMS), F.lit(None)))
+        records = Lookup(_baselines_before_and_after(entries), RECORD, counted_in="arrived")
+        changes.append(ALERTS, _alerts(records.join(batch).select(*batch.columns, "pivot", "before.*")))
+        changes.merge(ALERT_BASELINES, records.table.select(*RECORD, "pivot", "after.*"), RECORD)
 
     readings = inbox.readings().select("parameter", "id", *LEVEL, "value", depth_bin().alias("depth_bin"))
     return start(ALERTS, readings, inbox, store, judge)
 
 
-def _with_terms(entries: DataFrame) -> DataFrame:
-    """Give each new reading its record's pivot and its own share of the sums. A stored baseline has both already."""
-    pivots = entries.groupBy(*RECORD).agg(
-        F.coalesce(F.max("pivot"), F.min_by("value", "id")).alias("pivot"), F.count("*").alias("count")
+def _baselines_before_and_after(entries: DataFrame) -> DataFrame:
+    """From new readings and stored baselines together, both baselines of each record in which something arrived."""
+    arrived, pivot = F.count("value"), F.coalesce(F.max("pivot"), F.min_by("value", "id"))
+    # Equal values must leave exactly no spread, which the rounding in their average could spoil.
+    mean = F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value")) - pivot
+    added = dict(zip(_SUMS, (arrived, arrived * mean, arrived * (F.var_pop("value") + mean * mean))))
+    before = {name: F.zeroifnull(F.max(name)) for name in _SUMS}
+    records = entries.groupBy(*RECORD).agg(
+        arrived.alias("arrived"),
+        pivot.alias("pivot"),
+        F.struct(*[before[name].alias(name) for name in _SUMS]).alias("before"),
+        F.struct(*[(before[name] + added[name]).alias(name) for name in _SUMS]).alias("after"),
     )
-    offset = F.col("value") - F.col("pivot")
-    shares = zip(_SUMS, (F.lit(1), offset, offset * offset))
-    pivoted = Lookup(pivots, RECORD, counted_in="count").join(entries.drop("pivot")).drop("count")
-    return pivoted.withColumns({name: F.coalesce(name, share) for name, share in shares})
+    return records.where(F.col("arrived") > 0)
+
 
+def _alerts(batch: DataFrame) -> DataFrame:
+    """Judge readings that carry their stored baseline, extended by the batch's readings that precede them."""
+    offset = F.col("value") - F.col("pivot")
+    terms = {f"batch_{name}": term for name, term in zip(_SUMS, (F.lit(1), offset, offset * offset))}
+    preceded = Sequences.of(batch, RECORD, ["id"]).with_sum_before(**terms).rows()
+    based = preceded.withColumns({name: F.col(name) + F.col(f"batch_{name}") for name in _SUMS})
 
-def _alerts(terms: DataFrame) -> DataFrame:
-    """A stored baseline has no id, so it sorts before its record's new readings and is never judged itself."""
-    before = Sequences.of(terms, RECORD, ["id"]).with_sum_before(**{name: F.col(name) for name in _SUMS}).rows()
     size, mean = F.col("size"), F.try_divide("sum", "size")
     deviation = F.sqrt(F.try_divide(F.col("squares") - F.col("sum") * mean, size - 1))
-    z = F.try_divide(F.col("value") - F.col("pivot") - mean, deviation)
-    alerts = before.where(size >= MIN_BASELINE_READINGS).withColumn("z", z).where(is_finding(F.col("z")))
-    described = alerts.select("parameter", "id", *LEVEL, "value", size.alias("baseline_readings"), "z")
-    return described.withColumns(finding_labels())
+    scored = based.where(size >= MIN_BASELINE_READINGS).withColumn("z", F.try_divide(offset - mean, deviation))
+    alerts = scored.where(is_finding(F.col("z"))).withColumnRenamed("size", "baseline_readings")
+    return alerts.select("parameter", "id", *LEVEL, "value", "baseline_readings", "z").withColumns(finding_labels())

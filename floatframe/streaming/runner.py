@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +14,7 @@ from floatframe.operators.readings import stack_readings
 from floatframe.schemas import PARAMETERS, TABLES
 from floatframe.sources import files
 from floatframe.sources.store import Snapshot, Store, Transaction
-from floatframe.workspace import concurrently
+from floatframe.workspace import concurrently, default_settings
 
 # No job drops late rows, so state grows with the data and has to live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -77,21 +76,17 @@ def start(
 
     trigger = {"processingTime": inbox.every} if inbox.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
-    with _defaults(store.spark, STATE_SETTINGS):
+    with default_settings(store.spark, STATE_SETTINGS):
         return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen. A stream copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def with_first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate a stream by ``keys``, for update mode, with ``is_new`` true in the batch that first brings a key.
+
+    Unlike ``dropDuplicates``, an aggregation merges a key's copies in each task before they are shuffled.
+    """
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+    return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *aggregates)
 
 
 def last_id_at_start(changes: Transaction, job: str, table: str) -> int:

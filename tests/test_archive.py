@@ -147,7 +147,7 @@ def test_importing_again_appends_again_with_the_callers_boxes(spark, tmp_path):
     path.write_bytes(gzip.compress(f"{POSITION_HEADER}007,5,-175,2023-01-01\n".encode()))
     fresh = Archive.open(spark, str(tmp_path / "store"))
     fresh.import_csv({"floats": str(path)})
-    fresh.import_csv({"floats": str(path)}, tag_regions=True, boxes=[Box(1, "Date Line", 0, 10, 170, -170)])
+    fresh.import_csv({"floats": str(path)}, tag_regions=True, boxes=[Box("Date Line", 0, 10, 170, -170)])
     assert rows_of(fresh.reports(), "id", "float_id", "ocean_region") == [(1, "007", "Unknown"), (2, "007", "Date Line")]
 
 

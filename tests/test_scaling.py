@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from floatframe.operators import skew
 from floatframe.operators.sequences import Sequences, with_new_ids
 from floatframe.operators.tagging import tag_with_boxes
-from floatframe.plans import fleet, fleet_sql, lookups, tracks
+from floatframe.plans import fleet, lookups, tracks
 from floatframe.sources.store import Store
 from tests.building import rows_of
-from tests.comparing import assert_matches_sql
 
 
 def final_plan(rows):
@@ -77,10 +76,9 @@ def test_a_long_range_is_exploded_by_several_tasks(strained):
     assert fullest_task_share(numbers) < 0.6
 
 
-def test_a_long_list_of_boxes_is_joined_to_the_same_labels(spark, awkward_dir):
-    store = Store(spark, awkward_dir)
-    tagged = tag_with_boxes(store.positions(), store.table("region_boxes"), max_inline=2)
-    assert_matches_sql(tagged, f"SELECT id, new_region, box_id FROM ({fleet_sql.RETAG_REGIONS})", awkward_dir)
+def test_tagging_with_a_few_boxes_does_not_shuffle_the_positions(spark, sample_dir):
+    store = Store(spark, sample_dir)
+    assert "ShuffleQueryStage" not in final_plan(tag_with_boxes(store.positions(), store.table("region_boxes")))
 
 
 def test_a_page_is_a_top_k_with_its_filters_in_the_scan(spark, sample_dir):
