@@ -14,11 +14,10 @@ from floatframe.archive import Archive
 from floatframe.catalogue import Job, all_jobs
 from floatframe.operators.cleaning import IMPORTED
 from floatframe.plans.imports import load_and_report
-from floatframe.schemas import TABLE_OF_TYPE
+from floatframe.schemas import IMPORT_LOG, TABLE_OF_TYPE
 from floatframe.session import build_session
 from floatframe.sources.csv_files import read_csv_delivery
 from floatframe.sources.editions import publish_table
-from floatframe.sources.loading import IMPORT_LOG
 from floatframe.sources.netcdf import load_netcdf
 from floatframe.sources.store import Store
 from floatframe.sources.text_exports import write_csv, write_fixed_width

@@ -77,9 +77,9 @@ def tiles_of_box(south: Column, north: Column, west: Column, east: Column) -> Co
     """The tiles that a box touches, each once."""
     first, last = _tile_index(west, 180), _tile_index(east, 180)
     last = F.when(west > east, F.least(last + _TILE_COLUMNS, first + _TILE_COLUMNS - 1)).otherwise(last)
-    return F.flatten(
-        F.transform(
-            F.sequence(_tile_index(south, 90), _tile_index(north, 90)),
-            lambda row: F.transform(F.sequence(first, last), lambda column: row * _TILE_COLUMNS + column % _TILE_COLUMNS),
-        )
-    )
+    rows, columns = F.sequence(_tile_index(south, 90), _tile_index(north, 90)), F.sequence(first, last)
+
+    def tiles_in(row: Column) -> Column:
+        return F.transform(columns, lambda column: row * _TILE_COLUMNS + column % _TILE_COLUMNS)
+
+    return F.flatten(F.transform(rows, tiles_in))

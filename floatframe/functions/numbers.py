@@ -1,8 +1,8 @@
-"""Rounding, lookups and statistics that can be merged."""
+"""Rounding, sums, and statistics that can be merged."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,11 +15,6 @@ def round_half_up(value: Column, decimals: int) -> Column:
     return F.when(F.abs(value) < 2**52 / scale, F.floor(value * scale + 0.5) / scale).otherwise(value)
 
 
-def look_up(code: Column, table: Mapping[str, object]) -> Column:
-    """The table's entry (a constant or a column) for ``code``, or null if it has none."""
-    return F.coalesce(*[F.when(code == key, entry) for key, entry in table.items()])
-
-
 def array_sum(array: Column, term: Callable[[Column], Column] = lambda element: element) -> Column:
     return F.aggregate(array, F.lit(0.0), lambda total, element: total + term(element))
 

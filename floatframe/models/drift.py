@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floatframe.functions.columns import aliased
 from floatframe.functions.geo import EARTH_RADIUS_KM, clamp, distance_km, wrap_longitude
 from floatframe.functions.times import MICROS_PER_DAY, epoch_micros
 from floatframe.models.common import fit_ridge, linear_prediction, load_model, save_model
@@ -34,14 +35,15 @@ def surfacings(positions: DataFrame) -> DataFrame:
         f"origin_{name}": F.when(wild, F.col(f"{name}2")).otherwise(F.col(f"{name}1")) for name in ("lat", "lon", "day")
     }
     known = fixes.withColumns({"came": came, "last": last, "older": older}).withColumns(origin)
-    return known.select(
-        *("id", *DIVE, F.col("lat0").alias("latitude"), F.col("lon0").alias("longitude")),
-        *("came", "origin_lat", "origin_lon"),
-        distance_km(*map(F.col, ("lat1", "lon1", "lat0", "lon0"))).alias("moved_km"),
-        (F.col("day0") - F.col("origin_day")).alias("days"),
-        F.coalesce("last", "older").alias("last"),
-        F.coalesce("older", "last").alias("older"),
-    )
+    derived = {
+        "latitude": F.col("lat0"),
+        "longitude": F.col("lon0"),
+        "moved_km": distance_km(*map(F.col, ("lat1", "lon1", "lat0", "lon0"))),
+        "days": F.col("day0") - F.col("origin_day"),
+        "last": F.coalesce("last", "older"),
+        "older": F.coalesce("older", "last"),
+    }
+    return known.select("id", *DIVE, "came", "origin_lat", "origin_lon", *aliased(derived))
 
 
 def _with_earlier_fixes(positions: DataFrame, count: int) -> DataFrame:
@@ -54,10 +56,9 @@ def _with_earlier_fixes(positions: DataFrame, count: int) -> DataFrame:
     def at(age: int, name: str) -> Column:
         return F.max(F.when(F.col("age") == age, F.col(name)))
 
-    return sent.groupBy("float_id", F.col("seq") + F.col("age")).agg(
-        *[at(0, name).alias(name) for name in ("id", "measurement_date")],
-        *[at(age, name).alias(f"{name}{age}") for age in range(count + 1) for name in fields],
-    ).dropna(subset="id")
+    columns = {name: at(0, name) for name in ("id", "measurement_date")}
+    columns |= {f"{name}{age}": at(age, name) for age in range(count + 1) for name in fields}
+    return sent.groupBy("float_id", F.col("seq") + F.col("age")).agg(*aliased(columns)).dropna(subset="id")
 
 
 def _velocity(start: int, end: int) -> Column:

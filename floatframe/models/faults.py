@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floatframe.functions.numbers import look_up, round_half_up
+from floatframe.functions.columns import look_up
 from floatframe.models.common import feature_vector, linear_prediction, load_model, physical, save_model
 from floatframe.operators.skew import Lookup
 from floatframe.schemas import PARAMETERS
@@ -43,7 +43,8 @@ def evidence(readings: DataFrame) -> DataFrame:
         "departure": F.abs(offset) * leverage,
         "scatter": F.sqrt(F.abs(leverage * (F.col("variance") - offset * offset / (F.col("count") - 1)))),
     }
-    logarithms = {name: F.when(F.col("count") > 2, round_half_up(F.log(size + 0.01), 1)) for name, size in sizes.items()}
+    has_peers = F.col("count") > 2
+    logarithms = {name: F.when(has_peers, F.rint(10 * F.log(size + 0.01)) / 10) for name, size in sizes.items()}
     return joined.withColumns(logarithms).select("id", "measurement_date", "is_bad", *_EVIDENCE)
 
 

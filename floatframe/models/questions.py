@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floatframe.functions.columns import computed_once, look_up
 from floatframe.functions.geo import wrap_longitude
-from floatframe.functions.numbers import look_up
 from floatframe.functions.text import fill_in, fold_case, words_of
 from floatframe.operators.readings import SURFACE_METERS
 from floatframe.operators.search import BOUNDS, distinct_filters, figures_of, matches_by_float
@@ -28,10 +28,10 @@ NEAR_EQUATOR = 5.0
 SOURCE_FLOATS = 3
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-FOUND = "Found {readings} {parameter} readings from {floats} float(s), averaging {mean} {unit} ({low} to {high})."
+FOUND = "Found {readings} {parameter} readings from {floats} float(s), averaging {mean} {unit} ({min} to {max})."
 NOTHING_FOUND = "No {parameter} readings match this question."
 SOURCE = "{float_id} ({reports} reports, last seen {last_date} at {latitude}, {longitude})"
-SOURCES = "Most of them come from {sources}."
+SOURCES = "The main sources: {sources}."
 
 
 def _with_phrases(searches: DataFrame, kept: str | Column) -> DataFrame:
@@ -40,8 +40,7 @@ def _with_phrases(searches: DataFrame, kept: str | Column) -> DataFrame:
     def runs(length: Column) -> Column:
         return F.transform("words", lambda word, place: F.array_join(F.slice("words", place + 1, length), " "))
 
-    # The words come from a generator so that the optimizer cannot move the splitting into the loop over them.
-    worded = spread(searches, "search_id").withColumn("words", F.explode(F.array(words_of(F.col("question")))))
+    worded = spread(searches, "search_id").withColumn("words", computed_once(words_of(F.col("question"))))
     phrases = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(MAX_PHRASE_WORDS)), runs)))
     return worded.select(kept, F.explode(phrases).alias("phrase")).where(~F.col("phrase").rlike(r"\d"))
 
@@ -50,7 +49,7 @@ def learn_gazetteer(past: DataFrame) -> DataFrame:
     """The phrases that reliably go with one ``area``, and the ``agreement`` on it."""
     uses = _with_phrases(past, F.struct(*BOX_EDGES).alias("area")).groupBy("phrase", "area").count()
     favourites = uses.groupBy("phrase").agg(
-        F.max(F.struct("count", "area"))["area"].alias("area"), (F.max("count") / (F.sum("count") + 1)).alias("agreement")
+        F.max_by("area", "count").alias("area"), (F.max("count") / (F.sum("count") + 1)).alias("agreement")
     )
     is_area = F.coalesce(*[F.col("area")[edge] for edge in BOX_EDGES]).isNotNull()
     return favourites.where(is_area & (F.col("agreement") >= MIN_AGREEMENT))
@@ -76,7 +75,8 @@ def _stated_depths() -> dict[str, Column]:
     metres = r"(\d++)\s*+m(?:et\p{L}++)?\b"
     between, top, below = rf"\bbetween (\d++) and {metres}", rf"\b(?:top|upper|above) {metres}", rf"\bbelow {metres}"
     shallowest = F.coalesce(_found(between), _found(below), F.when(_found(top).isNotNull(), "0"))
-    deepest = F.coalesce(_found(between, 2), _found(top), F.when(_found(r"\b(surface)\b").isNotNull(), str(SURFACE_METERS)))
+    surface = F.when(_found(r"\b(surface)\b").isNotNull(), str(SURFACE_METERS))
+    deepest = F.coalesce(_found(between, 2), _found(top), surface)
     return {"depth_min": shallowest.try_cast("double"), "depth_max": deepest.try_cast("double")}
 
 
@@ -87,8 +87,9 @@ def _box(*edges: Column) -> Column:
 def _area(learned: Column) -> Column:
     """A stated point wins over a learned name, and that over the equator."""
     point = r"(?<![\d.])(-?\d++(?:\.\d++)?)°,? (-?\d++(?:\.\d++)?)°"
-    (latitude, longitude), (north, east) = (_found(point, group).try_cast("double") for group in (1, 2)), AROUND_POINT
-    around = _box(latitude - north, latitude + north, wrap_longitude(longitude - east), wrap_longitude(longitude + east))
+    latitude, longitude = (_found(point, group).try_cast("double") for group in (1, 2))
+    tall, wide = AROUND_POINT
+    around = _box(latitude - tall, latitude + tall, wrap_longitude(longitude - wide), wrap_longitude(longitude + wide))
     equator = _box(*map(F.lit, (-NEAR_EQUATOR, NEAR_EQUATOR, None, None)))
     return F.coalesce(
         F.when(latitude.isNotNull(), around), learned, F.when(_found(r"\b(equator)\b").isNotNull(), equator)
@@ -108,10 +109,9 @@ def as_searches(routed: DataFrame, gazetteer: DataFrame, summaries: DataFrame) -
         F.when(F.count("*") == 1, F.min("float_id")).alias("known")
     )
     resolved = Lookup(spellings, ["folded"]).join(stated, "left", ["search_id"]).join(areas, "search_id", "left")
-    return resolved.withColumn("area", _area(F.col("area"))).select(
-        *("search_id", "data_type", F.coalesce("known", "written").alias("float_id"), "area.*"),
-        *BOUNDS["measurement_date"],
-        *BOUNDS["depth_meters"],
+    searches = resolved.withColumns({"area": _area(F.col("area")), "float_id": F.coalesce("known", "written")})
+    return searches.select(
+        "search_id", "data_type", "float_id", "area.*", *BOUNDS["measurement_date"], *BOUNDS["depth_meters"]
     )
 
 
@@ -136,7 +136,7 @@ def replies(searches: DataFrame, summaries: DataFrame, readings: DataFrame, posi
 
     fields = {
         **{name: F.col(name) for name in ("parameter", "readings", "floats")},
-        **{name: F.round(f"{figure}_value", 2) for name, figure in {"mean": "mean", "low": "min", "high": "max"}.items()},
+        **{figure: F.round(f"{figure}_value", 2) for figure in ("mean", "min", "max")},
         "unit": look_up(F.col("parameter"), {name: each.unit for name, each in PARAMETERS.items()}),
         "sources": F.array_join("sources.text", "; "),
     }
@@ -144,7 +144,9 @@ def replies(searches: DataFrame, summaries: DataFrame, readings: DataFrame, posi
     return answered.select(
         *searches.columns,
         *(F.zeroifnull(name).alias(name) for name in ("readings", "floats")),
-        *("min_value", "max_value", "mean_value"),
+        "min_value",
+        "max_value",
+        "mean_value",
         F.coalesce("sources.float_id", F.array()).alias("source_floats"),
         F.concat_ws(" ", opening, fill_in(SOURCES, **fields)).alias("reply"),
     )
@@ -161,7 +163,8 @@ def evaluate(searches: DataFrame, settled: DataFrame) -> DataFrame:
     }
 
     def filter_of(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("search_id", F.struct(*[F.struct(*each).alias(part) for part, each in parts.items()]).alias(name))
+        fields = [F.struct(*columns).alias(part) for part, columns in parts.items()]
+        return rows.select("search_id", F.struct(*fields).alias(name))
 
     both = filter_of(searches, "inferred").join(filter_of(settled, "settled"), "search_id")
     shares = [F.avg((F.col("inferred")[part] == F.col("settled")[part]).cast("int")).alias(part) for part in parts]

@@ -63,7 +63,8 @@ def predict(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _standardised(scaling: Scaling) -> list[Column]:
-    return [(F.col(axis) - mean) * (1 / deviation if deviation else 0.0) for axis, (mean, deviation) in zip(AXES, scaling)]
+    factors = [(mean, 1 / deviation if deviation else 0.0) for mean, deviation in scaling]
+    return [(F.col(axis) - mean) * factor for axis, (mean, factor) in zip(AXES, factors)]
 
 
 def _nearest(scores: list[Column], centres: list[list[float]]) -> Column:

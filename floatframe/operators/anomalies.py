@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floatframe.functions.numbers import look_up
+from floatframe.functions.columns import look_up
 from floatframe.functions.text import fill_in
 from floatframe.functions.times import day_of
 from floatframe.operators.readings import depth_bin

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from floatframe.functions.numbers import array_sum, pooled_stddev
 from floatframe.operators.anomalies import RECORD
-from floatframe.operators.readings import depth_bin, union_all
+from floatframe.operators.readings import depth_bin
 from floatframe.operators.skew import Lookup
+from floatframe.operators.unions import union_all
 from floatframe.workspace import materialize
 
 # The largest record that is clipped as one array (800 kB).
@@ -33,22 +34,30 @@ def sigma_clipped(readings: DataFrame, sigmas: float = 3.0, max_passes: int = 10
     return small_part.unionByName(large_part)
 
 
-def _squares(array: Column, mean: Column, then: Callable[[Column], Column] | None = None) -> Column:
-    return F.aggregate(array, F.lit(0.0), lambda total, value: total + (value - mean) * (value - mean), then)
+def _given_moments(array: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """Apply ``use`` to an array's mean and sample deviation.
 
-
-def _clipped_once(array: Column, sigmas: float) -> Column:
-    """Each statistic is handed on through ``aggregate``'s last argument, so it is computed once, not per value."""
+    Each is handed on through ``aggregate``'s last argument, so it is computed once however often it is used.
+    """
     size = F.size(array)
 
-    def within(mean: Column, squares: Column) -> Column:
-        limit = sigmas * F.sqrt(squares / F.greatest(size - 1, F.lit(1)))
-        return F.filter(array, lambda value: F.abs(value - mean) <= limit)
+    def given_sum(total: Column) -> Column:
+        mean = total / size
+        return F.aggregate(
+            array,
+            F.lit(0.0),
+            lambda squares, value: squares + (value - mean) * (value - mean),
+            lambda squares: use(mean, F.sqrt(squares / F.greatest(size - 1, F.lit(1)))),
+        )
 
-    def around(total: Column) -> Column:
-        return _squares(array, total / size, lambda squares: within(total / size, squares))
+    return F.aggregate(array, F.lit(0.0), lambda total, value: total + value, given_sum)
+
+
+def _clipped_once(array: Column, sigmas: float) -> Column:
+    def within(mean: Column, deviation: Column) -> Column:
+        return F.filter(array, lambda value: F.abs(value - mean) <= sigmas * deviation)
 
-    return F.aggregate(array, F.lit(0.0), lambda total, value: total + value, around)
+    return _given_moments(array, within)
 
 
 def _clip_as_arrays(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
@@ -66,14 +75,13 @@ def _clip_as_arrays(values: DataFrame, sigmas: float, max_passes: int) -> DataFr
     done = arrays.select(*RECORD, F.size("values").cast("long").alias("readings"), F.inline(F.array(outcome)))
     kept, size = F.col("left"), F.size("left")
     varies = (F.array_min(kept) < F.array_max(kept)).cast("int")
-    squares = F.aggregate(kept, F.lit(0.0), lambda total, value: total + value, lambda total: _squares(kept, total / size))
     return done.select(
         *RECORD,
         "readings",
         size.cast("long").alias("kept"),
         (F.col("passes") - (size == F.col("size_before")).cast("int")).alias("rounds"),
         (array_sum(kept) / size).alias("mean_value"),
-        F.sqrt(F.try_divide(squares * varies, size - 1)).alias("stddev_value"),
+        F.when(size > 1, _given_moments(kept, lambda mean, deviation: deviation * varies)).alias("stddev_value"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from floatframe.functions.columns import computed_once
 from floatframe.functions.times import instant
 from floatframe.operators.forecasts import with_fitted_series
 from floatframe.operators.predictions import result_record
@@ -65,9 +66,8 @@ def with_payload(cache: DataFrame) -> DataFrame:
     """
     envelope = F.concat(F.lit('{"items":['), "prediction_data", F.lit('],"closed":true}'))
     schema = record(items=ArrayType(PREDICTION_RECORD), closed=BOOLEAN)
-    # Going through a generator keeps the optimizer from parsing the text again for each use of the result.
-    opened = cache.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
-    sole_item = F.when(F.col("closed") & (F.size("items") == 1), F.get("items", 0))
+    opened = cache.withColumn("opened", computed_once(F.from_json(envelope, schema, _STRICT_JSON)))
+    sole_item = F.when(F.col("opened.closed") & (F.size("opened.items") == 1), F.get("opened.items", 0))
     return opened.select(*cache.columns, sole_item.alias("payload"))
 
 

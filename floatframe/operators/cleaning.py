@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floatframe.functions.columns import computed_once, look_up
 from floatframe.functions.csv_cells import read_as, read_text, split_cells, unquote
 from floatframe.functions.geo import on_globe
-from floatframe.functions.numbers import look_up
 from floatframe.functions.regions import OCEAN_BOXES, UNKNOWN_REGION, Box, region_of
 from floatframe.operators.skew import Lookup
 from floatframe.schemas import DIVE, FLOATS, PARAMETERS, STORED_TABLES, TABLE_OF_TYPE
@@ -92,8 +92,7 @@ def _drop_reason() -> Column:
 
 def dropped_lines(delivery: Delivery) -> DataFrame:
     """The lines that cleaning drops, with the reason, from every file whose lines can be identified at all."""
-    # Going through a generator keeps the optimizer from copying the whole parser into the filter.
-    reason = F.explode(F.array(F.when(F.col("identifiable"), F.col("drop_reason")))).alias("reason")
+    reason = computed_once(F.when(F.col("identifiable"), F.col("drop_reason"))).alias("reason")
     return parse_lines(delivery).select("file_id", "line_no", "data_type", reason, "line_text").dropna(subset="reason")
 
 
@@ -146,10 +145,9 @@ def judge_files(
     suspect = strangers.select("file_id", F.lit("unknown_float").alias("stranger")).distinct()
 
     outcome = F.coalesce("fault", "stranger", F.lit(IMPORTED))
-    verdicts = checked.join(suspect, "file_id", "left").select(
-        *("file_id", "file_name", "data_type", "received_at", outcome.alias("outcome"), "lines_read"),
-        *[F.when(outcome == IMPORTED, F.col(name)).alias(name) for name in ("floats", *contents)],
-    )
+    if_imported = {name: F.when(outcome == IMPORTED, F.col(name)) for name in ("floats", *contents)}
+    judged = checked.join(suspect, "file_id", "left").withColumns({"outcome": outcome, **if_imported})
+    verdicts = judged.select("file_id", "file_name", "data_type", "received_at", "outcome", "lines_read", *if_imported)
     return verdicts.fillna(0, ["lines_read", "rows_imported", "floats"])
 
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floatframe.functions.columns import aliased
 from floatframe.functions.times import end_of
 from floatframe.operators.readings import depth_bin, of_parameter
 from floatframe.operators.skew import Salting, greatest_per_key, spread
@@ -128,10 +129,9 @@ def recent_combinations(positions: DataFrame, newest: DataFrame) -> DataFrame:
 def recent_per_float(positions: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per float: its latest position and the shallowest reading of each newest profile."""
     preference = F.struct("measurement_date", (-F.col("depth_meters")).alias("height"), "id", "value")
-    picks = readings.groupBy("float_id").agg(
-        *[F.max(_for_parameter(name, preference))["value"].alias(each.value_column) for name, each in PARAMETERS.items()],
-        F.max(_for_parameter("temperature", "measurement_date")).alias("measurement_date"),
-    )
+    values = {each.value_column: F.max(_for_parameter(name, preference))["value"] for name, each in PARAMETERS.items()}
+    date = F.max(_for_parameter("temperature", "measurement_date")).alias("measurement_date")
+    picks = readings.groupBy("float_id").agg(*aliased(values), date)
     return latest_reports(positions).join(picks, "float_id", "left").select(*RECENT_DATA_COLUMNS)
 
 
@@ -147,7 +147,7 @@ def summaries(positions: DataFrame, readings: DataFrame) -> DataFrame:
         for name in PARAMETERS
         for top in VECTOR_LAYERS
     }
-    vectors = layers.groupBy("float_id").agg(*[mean.alias(name) for name, mean in means.items()])
+    vectors = layers.groupBy("float_id").agg(*aliased(means))
     records = positions.groupBy("float_id").agg(
         F.count("*").alias("reports"),
         F.min("measurement_date").alias("first_date"),

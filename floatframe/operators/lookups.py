@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floatframe.functions.times import Moment, instant
-from floatframe.operators.readings import of_floats_seen_in, union_all
+from floatframe.operators.readings import of_floats_seen_in
 from floatframe.operators.sequences import Sequences
 from floatframe.operators.skew import Lookup, explode_range
+from floatframe.operators.unions import union_all
 from floatframe.schemas import LEVEL, PARAMETERS
 
 DEFAULT_LIMIT = 1000

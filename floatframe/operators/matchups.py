@@ -23,8 +23,8 @@ from floatframe.operators.proximity import (
     with_cubes_near,
     with_vector,
 )
-from floatframe.operators.readings import union_all
 from floatframe.operators.skew import Lookup, spread, top_per_key
+from floatframe.operators.unions import union_all
 from floatframe.workspace import materialize
 
 PILE_FLOATS = 32

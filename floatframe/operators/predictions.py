@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floatframe.functions.columns import look_up
 from floatframe.functions.geo import on_globe
-from floatframe.functions.numbers import look_up
 from floatframe.functions.text import fill_in
 from floatframe.functions.times import instant
 from floatframe.operators.anomalies import findings

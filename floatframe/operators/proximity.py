@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from floatframe.functions.geo import chord_of, distance_km, unit_vector
 from floatframe.functions.numbers import round_half_up
-from floatframe.operators.readings import union_all
 from floatframe.operators.skew import Lookup, top_per_key
+from floatframe.operators.unions import union_all
 from floatframe.workspace import materialize
 
 POINT = ["point_lat", "point_lon"]

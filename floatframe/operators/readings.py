@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floatframe.operators.skew import Lookup
+from floatframe.operators.unions import union_all
 from floatframe.schemas import LEVEL, PROFILE, parameter_named
 
 GOOD_FLAG = 1
@@ -16,11 +16,6 @@ SURFACE_METERS = 10
 DEPTH_BIN_METERS = 100
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Union by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def depth_bin() -> Column:
     return F.floor(F.col("depth_meters") / DEPTH_BIN_METERS) * DEPTH_BIN_METERS
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floatframe.functions.columns import look_up
 from floatframe.functions.geo import on_globe
-from floatframe.functions.numbers import look_up
 from floatframe.schemas import PARAMETERS
 
 # The codes that a request may use, with their display labels and the length in days of each time range.

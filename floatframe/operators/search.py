@@ -9,11 +9,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floatframe.functions.columns import aliased
 from floatframe.functions.geo import in_box, tile_of, tiles_of_box
 from floatframe.functions.times import Moment, instant, month_of
 from floatframe.operators.locate import dive_places, locate, with_places
-from floatframe.operators.readings import union_all
 from floatframe.operators.skew import Lookup
+from floatframe.operators.unions import union_all
 from floatframe.schemas import DIVE, LEVEL, PARAMETERS
 from floatframe.workspace import materialize
 
@@ -31,7 +32,6 @@ MAX_TILES = 512
 
 _FILTER = ["parameter", "asked_float", *(bound for pair in BOUNDS.values() for bound in pair)]
 _STAY = ["float_id", "month", "tile"]
-_MERGES = {"count": F.sum, "total": F.sum, "low": F.min, "high": F.max}
 
 
 def readings_in_box(
@@ -90,31 +90,38 @@ def matches_by_float(filters: DataFrame, readings: DataFrame, positions: DataFra
     Filters meet stays, not readings. A stay inside a filter counts as it is, and only a stay that a bound cuts
     through is opened. A float with a third of all readings is thus just a few rows to most searches.
     """
-    value = F.col("value")
-    rows = readings.select("parameter", "id", *LEVEL, "value").withColumns(
-        {
-            # An edge is a zone of its own, because bounds on both sides include it.
-            "zone": sum(F.signum(F.col("depth_meters") - edge) for edge in ZONE_EDGES).cast("int"),
-            **{"count": F.lit(1), "total": value, "low": value, "high": value},
-        }
-    )
-    places = dive_places(readings, positions, ["latitude", "longitude"]).select(*DIVE, "latitude", "longitude")
-    dives = materialize(places.withColumns({"month": month_of(), "tile": tile_of(F.col("latitude"), F.col("longitude"))}))
-    merged = [merge(name).alias(name) for name, merge in _MERGES.items()]
+    rows, dives = _as_figures(readings), materialize(_dives_by_stay(readings, positions))
     box = [F.min(name).alias(f"min_{name}") for name in BOUNDS] + [F.max(name).alias(f"max_{name}") for name in BOUNDS]
-    stays = with_places(rows, dives).groupBy(*_STAY, "parameter", "zone").agg(*merged, *box)
-
+    stays = materialize(with_places(rows, dives).groupBy(*_STAY, "parameter", "zone").agg(*_merged(), *box))
     # The months that hold data: a list no longer than the calendar, which also closes open periods.
     months = [row.month for row in dives.select("month").distinct().collect()]
-    met = _meet(filters, stays, months).where(_passes(tested_below="max_", tested_above="min_"))
-    cut = F.when(~_passes(tested_below="min_", tested_above="max_"), F.struct("month", "tile", "zone")).alias("cut")
-    found = materialize(met.groupBy("filter_id", "float_id", cut).agg(*merged))
 
-    cut_stays = found.where(F.col("cut").isNotNull()).select("filter_id", "float_id", "cut.*").join(filters, "filter_id")
+    overlapping = _meet(filters, stays, months).where(_passes(tested_below="max_", tested_above="min_"))
+    inside = _passes(tested_below="min_", tested_above="max_")
+    cut = F.when(~inside, F.struct("month", "tile", "zone")).alias("cut")
+    found = materialize(overlapping.groupBy("filter_id", "float_id", cut).agg(*_merged()))
+
+    cut_stays = found.dropna(subset="cut").select("filter_id", "float_id", "cut.*").join(filters, "filter_id")
     cut_dives = Lookup(cut_stays, _STAY).join(dives, row_id=["measurement_date"])
     opened = Lookup(cut_dives, ["measurement_date", "float_id", "parameter", "zone"]).join(rows).where(_passes())
-    parts = [part.select("filter_id", "float_id", *_MERGES) for part in (found.where(F.col("cut").isNull()), opened)]
-    return union_all(parts).groupBy("filter_id", "float_id").agg(*merged)
+    return union_all([found.where(F.col("cut").isNull()), opened]).groupBy("filter_id", "float_id").agg(*_merged())
+
+
+def _as_figures(readings: DataFrame) -> DataFrame:
+    """Each reading as the figures of a group of one, with its depth ``zone``."""
+    # An edge is a zone of its own, because bounds on both sides include it.
+    zone = sum(F.signum(F.col("depth_meters") - edge) for edge in ZONE_EDGES).cast("int")
+    figures = {"count": F.lit(1)} | dict.fromkeys(("total", "low", "high"), F.col("value"))
+    return readings.select("parameter", "id", *LEVEL, zone.alias("zone"), *aliased(figures))
+
+
+def _merged() -> list[Column]:
+    return aliased({"count": F.sum("count"), "total": F.sum("total"), "low": F.min("low"), "high": F.max("high")})
+
+
+def _dives_by_stay(readings: DataFrame, positions: DataFrame) -> DataFrame:
+    places = dive_places(readings, positions, ["latitude", "longitude"]).select(*DIVE, "latitude", "longitude")
+    return places.withColumns({"month": month_of(), "tile": tile_of(F.col("latitude"), F.col("longitude"))})
 
 
 def _passes(tested_below: str = "", tested_above: str = "") -> Column:
@@ -152,5 +159,5 @@ def _meet(filters: DataFrame, stays: DataFrame, months: list[dt.date]) -> DataFr
     asked_months = F.explode(F.filter(F.lit(months).cast("array<date>"), in_period))
     probes = possible.withColumn("handle", F.explode(handles)).withColumn("month", asked_months)
     own_handles = F.array(handle("float", F.col("float_id")), handle("tile", F.col("tile")), anywhere)
-    filed = materialize(stays).withColumn("handle", F.explode(own_handles))
-    return Lookup(probes, ["handle", "month", "parameter"]).join(filed, row_id=["float_id", "zone"])
+    filed = stays.withColumn("handle", F.explode(own_handles))
+    return Lookup(probes, ["handle", "month", "parameter"]).join(filed, row_id=["float_id", "zone"], weight=20)

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floatframe.functions.columns import computed_once
 from floatframe.functions.numbers import array_sum
 from floatframe.operators.fleet import VECTOR_LAYERS
 from floatframe.operators.neighbours import nearest_vectors
@@ -45,9 +46,8 @@ def most_similar_floats(
 def most_similar_embeddings(embeddings: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` items of greatest cosine similarity for every embedding that is complete, finite and not zero."""
     vectors = embeddings.select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("raw"))
-    # A null or non-finite element carries through to the norm, so testing the norm tests them all. It comes from
-    # a generator so that the optimizer cannot move its calculation into the loop that divides by it.
-    norm = F.explode(F.array(F.sqrt(array_sum(F.col("raw"), lambda element: element * element))))
+    # A null or non-finite element carries through to the norm, so testing the norm tests them all.
+    norm = computed_once(F.sqrt(array_sum(F.col("raw"), lambda element: element * element)))
     usable = vectors.withColumn("norm", norm).where((F.col("norm") > 0) & (F.col("norm") < math.inf))
     unit = F.transform("raw", lambda element: element / F.col("norm"))
     found = nearest_vectors(usable.withColumns({"vector": unit, "asked": F.lit(True)}), k, "cosine")

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floatframe.functions.columns import aliased
 from floatframe.functions.geo import grid_line
 from floatframe.functions.numbers import pooled_stddev
 from floatframe.functions.times import month_of
@@ -54,7 +55,7 @@ def parameter_statistics(readings: DataFrame, positions: DataFrame) -> DataFrame
         "last_date": F.max("measurement_date"),
     }
     scope = F.when(F.grouping("ocean_region") == 1, "all").otherwise("region").alias("scope")
-    summary = scopes.agg(scope, *[figure.alias(name) for name, figure in figures.items()])
+    summary = scopes.agg(scope, *aliased(figures))
     varies = (F.col("min_value") < F.col("max_value")).cast("int")
     return summary.withColumn("stddev_value", F.col("stddev_value") * varies).select(
         "parameter", "scope", "ocean_region", *figures
@@ -111,7 +112,7 @@ def coverage_rollup(readings: DataFrame, positions: DataFrame) -> DataFrame:
         "surface_total": F.sum(surface_value),
         "surface_readings": F.count(surface_value),
     }
-    profiles = readings.groupBy(*PROFILE).agg(*[figure.alias(name) for name, figure in sums.items()])
+    profiles = readings.groupBy(*PROFILE).agg(*aliased(sums))
     float_months = (
         locate(profiles, positions, ["ocean_region"])
         .groupBy("parameter", "ocean_region", month_of().alias("month"), "float_id")
@@ -129,7 +130,7 @@ def coverage_rollup(readings: DataFrame, positions: DataFrame) -> DataFrame:
         "surface_mean": F.try_divide(F.sum("surface_total"), F.sum("surface_readings")),
     }
     level = F.lit(list(levels))[F.grouping_id()].alias("level")
-    rollup = groups.agg(level, *[figure.alias(name) for name, figure in figures.items()])
+    rollup = groups.agg(level, *aliased(figures))
     return rollup.select("parameter", "level", "ocean_region", "month", *figures)
 
 

@@ -26,7 +26,8 @@ FROM asked JOIN findings ON {in_area("asked", "findings")} WHERE date BETWEEN DA
 
 ANOMALY_EVENTS = f"""WITH RECURSIVE {_FINDINGS}, placed AS MATERIALIZED (
     SELECT *, floor(latitude / 2) AS north, (floor(longitude / 2) + 180) % 180 AS east,
-        CAST(date_trunc('week', date) AS DATE) AS monday, dense_rank() OVER (ORDER BY parameter, north, east, monday) AS cell
+        CAST(date_trunc('week', date) AS DATE) AS monday,
+        dense_rank() OVER (ORDER BY parameter, north, east, monday) AS cell
     FROM findings WHERE report_id IS NOT NULL
 ), cells AS (
     SELECT DISTINCT cell, parameter, north, east, monday FROM placed

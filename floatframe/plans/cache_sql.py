@@ -12,7 +12,8 @@ _PAYLOAD = """CASE WHEN json_valid(prediction_data) AND regexp_matches(predictio
         "historicalData": [{"date": "DATE", "value": "DOUBLE"}], "forecastData": [{"date": "DATE", "value": "DOUBLE"}],
         "coordinates": {"lat": "DOUBLE", "lon": "DOUBLE"}, "predictionType": "VARCHAR"}') END"""
 
-PURGE_PREDICTIONS = f"""SELECT * FROM prediction_cache WHERE coalesce(expires_at > TIMESTAMP '2023-04-30 12:00:00', true)
+PURGE_PREDICTIONS = f"""SELECT * FROM prediction_cache
+WHERE coalesce(expires_at > TIMESTAMP '2023-04-30 12:00:00', true)
 QUALIFY row_number() OVER (PARTITION BY {", ".join(_FORM)} ORDER BY created_at DESC NULLS LAST, id DESC) = 1"""
 
 LOOKUP_PREDICTIONS = f"""WITH {valid_forms()}

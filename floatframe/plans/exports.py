@@ -12,7 +12,9 @@ from floatframe.sources import netcdf, text_exports
 from floatframe.sources.store import Store
 
 
-def export_table_csv(spark: SparkSession, data_dir: str, output: str | None = None, table: str = POSITIONS) -> DataFrame:
+def export_table_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str = POSITIONS
+) -> DataFrame:
     """Export a table as CSV that reads back without loss."""
     folder = output_folder(spark, output)
     text_exports.write_csv(Store(spark, data_dir).table(table), folder)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from floatframe.archive import Archive
 from floatframe.functions.regions import region_of
 from floatframe.operators import fleet
-from floatframe.operators.readings import newest_profiles, union_all
+from floatframe.operators.readings import newest_profiles
 from floatframe.operators.requests import REGION_LABELS
 from floatframe.operators.tagging import tag_with_boxes
+from floatframe.operators.unions import union_all
 from floatframe.plans.common import output_folder, working_copy
 from floatframe.schemas import POSITIONS, STORED_TABLES
 from floatframe.sources.editions import publish_table
@@ -41,7 +42,8 @@ def scan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the five tables and three views available to SQL by name, and count each."""
     store = Store(spark, data_dir)
     Archive(store).register()
-    counts = {name: spark.table(name).groupBy().count() for name in (*STORED_TABLES, "latest_measurements", "regional_summary")}
+    counted = (*STORED_TABLES, "latest_measurements", "regional_summary")
+    counts = {name: spark.table(name).groupBy().count() for name in counted}
     # This view is hundreds of times larger than the tables, so its size is multiplied out instead of counted.
     per_float = fleet.recent_row_counts(store.positions(), newest_profiles(store.readings()))
     counts["recent_data"] = per_float.agg(F.zeroifnull(F.sum("count")).alias("count"))

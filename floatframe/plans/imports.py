@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from floatframe.archive import Archive
 from floatframe.functions.times import month_of
 from floatframe.operators.cleaning import STAMPED_COLUMNS, Delivery, dropped_lines, parse_lines
-from floatframe.operators.readings import union_all
+from floatframe.operators.unions import union_all
 from floatframe.plans.common import output_folder, working_copy
-from floatframe.schemas import FLOATS, STORED_TABLES, TABLE_OF_TYPE
+from floatframe.schemas import FLOATS, IMPORT_LOG, STORED_TABLES, TABLE_OF_TYPE
 from floatframe.sources.editions import publish_table
-from floatframe.sources.loading import IMPORT_LOG, instalments, load_delivery, pending, stage_delivery
+from floatframe.sources.loading import instalments, load_delivery, pending, stage_delivery
 from floatframe.sources.store import Store
-from floatframe.workspace import concurrently
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
@@ -31,9 +30,9 @@ def _import_type(spark: SparkSession, data_dir: str, output: str | None, data_ty
 
 def scan_csv(spark: SparkSession, data_dir: str, data_type: str = FLOATS) -> DataFrame:
     """Preview a type's files without loading them: every line as the loader reads it, and any reason to drop it."""
-    table = STORED_TABLES[TABLE_OF_TYPE[data_type]]
+    columns = [name for name in STORED_TABLES[TABLE_OF_TYPE[data_type]].names if name not in STAMPED_COLUMNS]
     parsed = parse_lines(_delivery(spark, data_dir).only(F.col("data_type") == data_type))
-    return parsed.select("file_id", "line_no", *[name for name in table.names if name not in STAMPED_COLUMNS], "drop_reason")
+    return parsed.select("file_id", "line_no", *columns, "drop_reason")
 
 
 def import_floats_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,8 +70,7 @@ def load_and_report(store: Store, delivery: Delivery, commits: int = 1) -> dict[
         "float_statistics": archive.statistics(FLOATS),
         "newest_temperatures": archive.readings("temperature", limit=10),
     }
-    published = concurrently(store.spark, lambda name: publish_table(reports[name], f"{store.root}/reports/{name}"), reports)
-    return dict(zip(reports, published))
+    return {name: publish_table(rows, f"{store.root}/reports/{name}") for name, rows in reports.items()}
 
 
 def import_and_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from floatframe.functions.times import instant
 from floatframe.models import drift, faults, oxygen, questions, routing, seasonal
 from floatframe.models import water_masses as clustering
 from floatframe.operators.fleet import summaries
-from floatframe.operators.readings import union_all
+from floatframe.operators.unions import union_all
 from floatframe.plans.common import output_folder
 from floatframe.schemas import DIVE, LEVEL, PARAMETERS
 from floatframe.sources.editions import publish_table

@@ -10,15 +10,9 @@ from floatframe.archive import Archive
 from floatframe.functions.times import Moment
 from floatframe.operators.locate import PLACE, locate
 from floatframe.operators.lookups import DEFAULT_LIMIT, batch_lookups, filter_readings, filter_reports, page
-from floatframe.operators.readings import (
-    newest_profiles,
-    of_floats_seen_in,
-    of_parameter,
-    orphans,
-    union_all,
-    with_quality,
-)
+from floatframe.operators.readings import newest_profiles, of_floats_seen_in, of_parameter, orphans, with_quality
 from floatframe.operators.search import readings_in_box, search_figures
+from floatframe.operators.unions import union_all
 from floatframe.schemas import LEVEL, PARAMETERS, parameter_named
 from floatframe.sources.store import Store
 
@@ -133,7 +127,8 @@ def search_profiles(
 ) -> DataFrame:
     """Readings by area and period; by default, salinity near the equator in March 2023."""
     store, measured = Store(spark, data_dir), parameter_named(parameter)
-    found = readings_in_box(store.table(measured.table, start, end), store.positions(), start, end, latitudes, longitudes)
+    readings = store.table(measured.table, start, end)
+    found = readings_in_box(readings, store.positions(), start, end, latitudes, longitudes)
     return found.select("id", *LEVEL, measured.value_column, "quality_flag", *PLACE)
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floatframe.functions.columns import aliased
 from floatframe.functions.times import month_of
 from floatframe.operators.fleet import WHEREABOUTS
-from floatframe.operators.readings import union_all
+from floatframe.operators.unions import union_all
 from floatframe.plans.common import working_copy
 from floatframe.schemas import DIVE, LEVEL, PROFILE
 from floatframe.sources import maintenance
@@ -28,10 +29,9 @@ def merge_profile_records(spark: SparkSession, data_dir: str, output: str | None
     store = working_copy(spark, data_dir, output)
     with store.transaction() as changes:
         actions = maintenance.merge_readings(changes, Store(spark, data_dir).table("profile_records"))
-    figures = [F.count("*").alias("readings"), F.max("depth_meters").alias("max_depth"), F.avg("value").alias("mean_value")]
-    profiles = store.readings().groupBy(*PROFILE).agg(*figures)
-    described = profiles.join(actions, PROFILE, "left").fillna({"action": "kept"})
-    return described.select(*PROFILE, "action", "readings", "max_depth", "mean_value")
+    figures = {"readings": F.count("*"), "max_depth": F.max("depth_meters"), "mean_value": F.avg("value")}
+    profiles = store.readings().groupBy(*PROFILE).agg(*aliased(figures))
+    return profiles.join(actions, PROFILE, "left").fillna({"action": "kept"}).select(*PROFILE, "action", *figures)
 
 
 def deduplicate_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

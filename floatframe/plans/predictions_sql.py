@@ -51,7 +51,8 @@ def _points(series: str) -> str:
 
 VALIDATE_REQUESTS = f"""WITH {valid_forms()}
 SELECT request_id, checked.reject_reason, type_label, range_label,
-    CASE WHEN accepted.prediction_type = 'trajectory' THEN 0 ELSE range_days END AS horizon_days, region_label, has_point
+    CASE WHEN accepted.prediction_type = 'trajectory' THEN 0 ELSE range_days END AS horizon_days,
+    region_label, has_point
 FROM checked LEFT JOIN accepted USING (request_id)"""
 
 DAILY_HISTORY = f"WITH {_MAIN} SELECT request_id, date, readings, value FROM history"

@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from floatframe.operators.history import recent_spots
 from floatframe.plans.common import NOW, output_folder
-from floatframe.schemas import PARAMETERS, POSITIONS
-from floatframe.sources.loading import IMPORT_LOG
+from floatframe.schemas import IMPORT_LOG, PARAMETERS, POSITIONS
 from floatframe.sources.store import Store
 from floatframe.streaming import fleet, intake, readings
 from floatframe.streaming.runner import Inbox, replay

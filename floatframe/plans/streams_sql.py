@@ -45,5 +45,6 @@ FROM appended GROUP BY ALL"""
 
 STREAM_PREDICTIONS = f"""WITH {SCORED}
 SELECT request_id, if(id IS NULL, 'computed', 'cache') AS source, id AS cache_id,
-    if(id IS NULL, confidence, confidence_percentage) AS confidence, if(id IS NULL, accuracy, model_accuracy) AS accuracy
+    if(id IS NULL, confidence, confidence_percentage) AS confidence,
+    if(id IS NULL, accuracy, model_accuracy) AS accuracy
 FROM scored q LEFT JOIN ({PURGE_PREDICTIONS}) live ON {SAME_FORM}"""

@@ -16,6 +16,7 @@ DOUBLES = T.ArrayType(DOUBLE)
 
 POSITIONS = "argo_floats"
 PREDICTION_CACHE = "prediction_cache"
+IMPORT_LOG = "import_log"
 
 # A dive is one float at one time. A profile is one parameter of a dive, and a level one of its depths.
 DIVE = ["float_id", "measurement_date"]
@@ -112,7 +113,22 @@ INPUT_TABLES = {
     "embeddings": record(vec_id=BIGINT, embedding=T.ArrayType(T.FloatType()), label=INT),
 }
 
-TABLES = STORED_TABLES | INPUT_TABLES
+# One row per file ever handled. It is committed together with the file's rows, so it says what is loaded.
+LOAD_REPORT = record(
+    file_id=BIGINT,
+    file_name=TEXT,
+    data_type=TEXT,
+    outcome=TEXT,
+    lines_read=BIGINT,
+    rows_imported=BIGINT,
+    floats=BIGINT,
+    first_date=TIME,
+    last_date=TIME,
+    received_at=TIME,
+    loaded_at=TIME,
+)
+
+TABLES = STORED_TABLES | INPUT_TABLES | {IMPORT_LOG: LOAD_REPORT}
 
 SERIES = T.ArrayType(record(date=DATE, value=DOUBLE))
 PREDICTION_RECORD = record(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from floatframe.functions.times import instant, utc_now, zoneless
 from floatframe.operators.cleaning import Delivery
-from floatframe.operators.readings import union_all
+from floatframe.operators.unions import union_all
 from floatframe.schemas import INPUT_TABLES, TABLE_OF_TYPE
 from floatframe.sources import files
 from floatframe.workspace import materialize

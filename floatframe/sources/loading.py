@@ -14,14 +14,11 @@ from floatframe.functions.times import instant, utc_now
 from floatframe.operators.cleaning import Delivery, judge_files, parse_lines, with_tagged_regions
 from floatframe.operators.sequences import Sequences
 from floatframe.operators.skew import Lookup
-from floatframe.schemas import FLOATS, TABLE_OF_TYPE
+from floatframe.schemas import FLOATS, IMPORT_LOG, TABLE_OF_TYPE
 from floatframe.session import SHORT_METHODS
 from floatframe.sources.store import Snapshot, Store, Transaction
 from floatframe.workspace import concurrently, default_settings, materialize
 
-# The load report: one row per file ever handled. It is committed with the rows, so it says what is loaded.
-IMPORT_LOG = "import_log"
-
 
 class Load(NamedTuple):
     """What one load wrote: its report, and the appended rows by data type."""
@@ -61,7 +58,7 @@ def stage_delivery(
 
     def append(name: str) -> DataFrame:
         if name == IMPORT_LOG:
-            return changes.append(name, by_arrival.rows().drop("first_line", "last_line").withColumn("loaded_at", now))
+            return changes.append(name, by_arrival.rows().withColumn("loaded_at", now))
         table = TABLE_OF_TYPE[name]
         new_id = F.col("line_no") + F.col("id_shift") + changes.last_id(table)
         own = rows.where(F.col("data_type") == name)
@@ -96,7 +93,7 @@ def load_delivery(store: Store, delivery: Delivery, commits: int = 1, boxes: Seq
     made = 0
     for part in instalments(delivery, commits):
         remaining = pending(store, part)
-        if not (store.has(IMPORT_LOG) and remaining.files.isEmpty()):
+        if not remaining.files.isEmpty():
             with store.transaction() as changes:
                 stage_delivery(changes, remaining, boxes=boxes)
             made += 1

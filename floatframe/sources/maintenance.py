@@ -12,9 +12,10 @@ from floatframe.functions.times import instant, month_of, utc_now
 from floatframe.operators.cache import live_entries, missing_entries
 from floatframe.operators.cleaning import DEFAULTS
 from floatframe.operators.profiles import DIVE_PLACE, flatten, newest_editions
-from floatframe.operators.readings import GOOD_FLAG, table_form, union_all, without_repeats
+from floatframe.operators.readings import GOOD_FLAG, table_form, without_repeats
 from floatframe.operators.sequences import Sequences, with_new_ids
 from floatframe.operators.skew import Lookup
+from floatframe.operators.unions import union_all
 from floatframe.schemas import DIVE, LEVEL, PARAMETERS, POSITIONS, PREDICTION_CACHE, PROFILE, STORED_TABLES, Parameter
 from floatframe.sources.store import Transaction
 from floatframe.workspace import concurrently, materialize

@@ -2,8 +2,9 @@
 
 Spark writes every change to a new folder. A numbered JSON file in ``_commits`` then lists the folders that make
 up each table, so rows stay invisible until that one file appears and a stop at any point leaves the old or the
-new state. Nothing is overwritten or deleted. A plain folder of ``<table>.parquet`` files is a store without
-commits. A store has one writer at a time; a commit on top of a stale state is refused.
+new state. Nothing is overwritten or deleted. A table that no commit mentions is read from ``<table>.parquet``, so
+a plain folder of such files is a store too. A store has one writer at a time; a commit on top of a stale state
+is refused.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import copy
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
@@ -22,20 +24,32 @@ from pyspark.sql.types import StructType
 from floatframe.functions.times import Moment, as_utc
 from floatframe.operators.readings import stack_readings
 from floatframe.operators.skew import Lookup
-from floatframe.schemas import PARAMETERS, POSITIONS, STORED_TABLES, TABLES
+from floatframe.schemas import PARAMETERS, POSITIONS, TABLES
 from floatframe.sources import files
 
 
+@dataclass
+class Manifest:
+    """What a commit records, each by table except ``marks``."""
+
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    # Only of the tables that have no declared schema.
+    schemas: dict[str, dict[str, Any]] = field(default_factory=dict)
+    # The greatest id found so far, and the folders that were searched for it.
+    last_ids: dict[str, tuple[int, list[str]]] = field(default_factory=dict)
+    marks: dict[str, Any] = field(default_factory=dict)
+
+
 class Snapshot:
     """The tables in one state of a store."""
 
-    def __init__(self, spark: SparkSession, root: str, state: dict[str, dict[str, Any]]):
+    def __init__(self, spark: SparkSession, root: str, manifest: Manifest):
         self.spark = spark
         self.root = root
-        self._state = state
+        self._manifest = manifest
 
     def has(self, name: str) -> bool:
-        return name in self._state["folders"]
+        return name in self._manifest.folders
 
     def table(self, name: str, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
         """The table, empty if it was never loaded.
@@ -43,9 +57,9 @@ class Snapshot:
         With ``start`` or ``end``, month folders that lie outside the period are not even listed. Rows are not
         filtered.
         """
-        first, last = (f"{as_utc(bound):%Y-%m}-01" if bound else None for bound in (start, end))
+        first, last = (as_utc(bound).date().replace(day=1).isoformat() if bound else None for bound in (start, end))
         wanted = []
-        for folder in self._state["folders"].get(name, []):
+        for folder in self._folders(name):
             _, by_month, month = folder.rpartition("/month=")
             if not by_month or (first or month) <= month <= (last or month):
                 wanted.append(folder)
@@ -60,24 +74,26 @@ class Snapshot:
 
     def last_id(self, name: str) -> int:
         """The table's greatest id. The answer is kept with the commits, so a folder is scanned for it only once."""
-        folders = self._state["folders"].get(name, [])
-        known = self._state["last_ids"].get(name, {"id": 0, "scanned": []})
-        unscanned = sorted(set(folders) - set(known["scanned"]))
-        top = self._read(name, unscanned).select("id").orderBy(F.desc("id")).take(1) if unscanned else []
-        last = max([known["id"], *(row.id for row in top)])
-        self._state["last_ids"][name] = {"id": last, "scanned": list(folders)}
+        last, searched = self._manifest.last_ids.get(name, (0, []))
+        if unsearched := sorted(set(self._folders(name)) - set(searched)):
+            top = self._read(name, unsearched).select("id").orderBy(F.desc("id")).first()
+            last = max(last, top.id) if top else last
+        self._manifest.last_ids[name] = (last, self._folders(name))
         return last
 
     def mark(self, name: str) -> Any:
         """A small value committed together with the tables, such as a stream's last batch, or None."""
-        return self._state["marks"].get(name)
+        return self._manifest.marks.get(name)
+
+    def _folders(self, name: str) -> list[str]:
+        return list(self._manifest.folders.get(name, []))
 
     def _schema(self, name: str) -> StructType:
         if name in TABLES:
             return TABLES[name]
-        if name not in self._state["schemas"]:
+        if name not in self._manifest.schemas:
             raise KeyError(f"no table {name!r} in {self.root}")
-        return StructType.fromJson(self._state["schemas"][name])
+        return StructType.fromJson(self._manifest.schemas[name])
 
     def _path(self, folder: str) -> str:
         """A store's own folders are relative, so that it can be moved; a clone's inherited ones are not."""
@@ -86,6 +102,7 @@ class Snapshot:
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
         schema = self._schema(name)
         if not folders:
+            # The limit lets the optimizer see that there is nothing to read.
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*map(self._path, folders))
 
@@ -98,12 +115,12 @@ class Store(Snapshot):
             raise FileNotFoundError(f"no store at {root}")
         root = files.qualified(spark, root)
         commits = [name for name in files.names_in(spark, f"{root}/_commits") if name.endswith(".json")]
-        if commits:
-            state = files.read_json(spark, f"{root}/_commits/{commits[-1]}")
-        else:
-            plain = {name: [f"{name}.parquet"] for name in TABLES if files.exists(spark, f"{root}/{name}.parquet")}
-            state = {"folders": plain, "schemas": {}, "last_ids": {}, "marks": {}}
-        super().__init__(spark, root, state)
+        manifest = Manifest(**files.read_json(spark, f"{root}/_commits/{commits[-1]}")) if commits else Manifest()
+        entries = files.names_in(spark, root)
+        for name in TABLES:
+            if f"{name}.parquet" in entries:
+                manifest.folders.setdefault(name, [f"{name}.parquet"])
+        super().__init__(spark, root, manifest)
         self.version = int(commits[-1].removesuffix(".json")) if commits else 0
 
     @classmethod
@@ -113,14 +130,14 @@ class Store(Snapshot):
         return cls(spark, root)
 
     def clone(self, root: str) -> Store:
-        """A copy that can change independently. It shares the existing files, so it costs nothing to make.
+        """A copy of the declared tables that can change independently. It shares their files, so it costs nothing.
 
-        If ``root`` already holds the copy, that is opened as it stands.
+        If ``root`` already holds tables, that store is opened as it stands.
         """
         target = Store.create(self.spark, root)
-        if target.version == 0:
-            folders = {name: [self._path(each) for each in own] for name, own in self._state["folders"].items()}
-            target._publish({**copy.deepcopy(self._state), "folders": folders}, 1)
+        if target.version == 0 and not target._manifest.folders:
+            shared = {name: [self._path(each) for each in self._folders(name)] for name in TABLES if self.has(name)}
+            target._publish(Manifest(folders=shared), version=1)
         return target
 
     def begin(self) -> Transaction:
@@ -133,60 +150,56 @@ class Store(Snapshot):
         yield changes
         changes.commit()
 
-    def _publish(self, state: dict[str, dict[str, Any]], version: int) -> None:
-        files.create_json(self.spark, f"{self.root}/_commits/{version:010d}.json", state)
-        self._state, self.version = state, version
+    def _publish(self, manifest: Manifest, version: int) -> None:
+        files.create_json(self.spark, f"{self.root}/_commits/{version:010d}.json", asdict(manifest))
+        self._manifest, self.version = manifest, version
 
 
 class Transaction(Snapshot):
     """Changes that only this object sees until ``commit``. Different tables may be written from threads."""
 
     def __init__(self, store: Store):
-        super().__init__(store.spark, store.root, copy.deepcopy(store._state))
+        super().__init__(store.spark, store.root, copy.deepcopy(store._manifest))
         self._store = store
         self._version = store.version + 1
 
     def commit(self) -> None:
-        self._store._publish(self._state, self._version)
+        self._store._publish(self._manifest, self._version)
 
     def set_mark(self, name: str, value: Any) -> None:
-        self._state["marks"][name] = value
+        self._manifest.marks[name] = value
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored."""
         folder = self._write(name, rows)
-        self._state["folders"].setdefault(name, []).append(folder)
+        self._manifest.folders[name] = [*self._folders(name), folder]
         return self._read(name, [folder])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        folder = self._write(name, rows)
-        self._state["folders"][name] = [folder]
-        return self._read(name, [folder])
+        self._manifest.folders[name] = [self._write(name, rows)]
+        return self.table(name)
 
     def rearrange(self, name: str, rows: DataFrame) -> None:
         """Store the table's own rows anew in one folder per value of their added ``month`` column."""
         folder = f"{name}/{uuid.uuid4().hex}"
         rows.write.partitionBy("month").parquet(self._path(folder))
         months = [each for each in files.names_in(self.spark, self._path(folder)) if each.startswith("month=")]
-        self._state["folders"][name] = [f"{folder}/{month}" for month in months]
+        self._manifest.folders[name] = [f"{folder}/{month}" for month in months]
 
-    def merge(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Let ``rows`` replace all stored rows that share their keys, and return them as stored.
-
-        Only the folders that hold such a key are rewritten.
-        """
-        before = list(self._state["folders"].get(name, []))
+    def merge(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Let ``rows`` replace all stored rows that share their keys. Only folders with such a key are rewritten."""
+        earlier = self._folders(name)
         stored = self.append(name, rows)
-        if not before:
-            return stored
-        replaced, row_id = Lookup(stored.select(*keys).distinct(), keys), stored.columns
-        hits = replaced.join(self._read(name, before).select("*", "_metadata.file_path"), "left_semi", row_id)
-        if touched := self._owners(hits, before):
+        if not earlier:
+            return
+        replaced = Lookup(stored.select(*keys).distinct(), keys)
+        row_id = ["id"] if "id" in stored.columns else stored.columns
+        hits = replaced.join(self._read(name, earlier).select("*", "_metadata.file_path"), "left_semi", row_id)
+        if touched := self._owners(hits, earlier):
             survivors = replaced.join(self._read(name, touched), "left_anti", row_id)
-            untouched = [folder for folder in self._state["folders"][name] if folder not in touched]
-            self._state["folders"][name] = [self._write(name, survivors), *untouched]
-        return stored
+            untouched = [folder for folder in self._folders(name) if folder not in touched]
+            self._manifest.folders[name] = [self._write(name, survivors), *untouched]
 
     def _owners(self, rows: DataFrame, folders: list[str]) -> list[str]:
         """Those of ``folders`` that hold the ``file_path`` of some row."""
@@ -201,9 +214,8 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame) -> str:
         if name not in TABLES:
-            self._state["schemas"].setdefault(name, rows.schema.toNullable().jsonValue())
+            self._manifest.schemas.setdefault(name, rows.schema.toNullable().jsonValue())
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.select([F.col(field.name).cast(field.dataType) for field in self._schema(name)]).write.parquet(
-            self._path(folder)
-        )
+        columns = [F.col(column.name).cast(column.dataType) for column in self._schema(name)]
+        rows.select(*columns).write.parquet(self._path(folder))
         return folder

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from floatframe.functions.columns import aliased
 from floatframe.functions.times import day_of, days_between
 from floatframe.operators.fleet import WHEREABOUTS, latest_reading_dates
-from floatframe.operators.readings import union_all
+from floatframe.operators.unions import union_all
 from floatframe.schemas import DIVE, POSITIONS
 from floatframe.sources.store import Store, Transaction
 from floatframe.streaming.runner import Inbox, start, with_first_sightings
@@ -25,7 +26,8 @@ def keep_latest_activity(inbox: Inbox, store: Store) -> StreamingQuery:
     float's first report wait there for it.
     """
     report = F.struct(F.col("measurement_date").alias("report_date"), "id", *WHEREABOUTS).alias("report")
-    events = union_all([inbox.stream(POSITIONS).select("float_id", report), inbox.readings().select("parameter", *DIVE)])
+    reports = inbox.stream(POSITIONS).select("float_id", report)
+    events = union_all([reports, inbox.readings().select("parameter", *DIVE)])
     floats = events.groupBy("float_id").agg(F.max("report").alias("report"), *latest_reading_dates())
 
     def upsert(changes: Transaction, batch: DataFrame) -> None:
@@ -48,7 +50,7 @@ def keep_regional_activity(inbox: Inbox, store: Store, window_days: int = 10) ->
     twice = reports.withColumn("float_id", F.explode(F.array("float_id", F.lit(None))))
     counts = {"reports": F.count("*")}
     counts |= {f"{status}_reports": F.count_if(F.col("status") == status) for status in ("active", "inactive")}
-    updates = with_first_sightings(twice, [*keys, "float_id"], *[count.alias(name) for name, count in counts.items()])
+    updates = with_first_sightings(twice, [*keys, "float_id"], *aliased(counts))
 
     def update(changes: Transaction, batch: DataFrame) -> None:
         parts = batch.withColumn("floats", (F.col("is_new") & F.col("float_id").isNotNull()).cast("long"))
@@ -91,6 +93,8 @@ def _join_spans(spans: DataFrame, gap_days: int) -> DataFrame:
         "session", F.count_if("after_gap").over(in_order)
     )
     sessions = numbered.groupBy("float_id", "session").agg(
-        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"), F.sum("reports").alias("reports")
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("reports").alias("reports"),
     )
     return sessions.drop("session")

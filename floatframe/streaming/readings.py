@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from floatframe.functions.times import day_of
 from floatframe.operators.anomalies import RECORD, finding_labels, is_finding
 from floatframe.operators.locate import locate
-from floatframe.operators.readings import at_surface, depth_bin, union_all
+from floatframe.operators.readings import at_surface, depth_bin
 from floatframe.operators.sequences import Sequences
 from floatframe.operators.skew import Lookup
+from floatframe.operators.unions import union_all
 from floatframe.schemas import LEVEL
 from floatframe.sources.store import Store, Transaction
 from floatframe.streaming.runner import Inbox, start, with_first_sightings

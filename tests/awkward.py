@@ -33,7 +33,16 @@ HOMES = {
     "": (-30.0, -30.0, "Atlantic Ocean"),
     'q"uo,te': (0.5, -0.5, "Atlantic Ocean"),
 }
-WILD_FIXES = [(0.0, 0.0), (0.0, 0.0), (-0.0, 0.0), (90.0, 0.0), (90.0, 77.0), (-90.0, 180.0), (60.0, 180.0), (60.0, -180.0)]
+WILD_FIXES = [
+    (0.0, 0.0),
+    (0.0, 0.0),
+    (-0.0, 0.0),
+    (90.0, 0.0),
+    (90.0, 77.0),
+    (-90.0, 180.0),
+    (60.0, 180.0),
+    (60.0, -180.0),
+]
 ODD_LABELS = [None, "", "Unknown", "indian ocean", "Pacific Ocean ", "Pacific Ocean", 'two\nlines, "quoted"\r\n']
 # The first lies in New York's daylight-saving gap; the others sit on the edges of the jobs' periods.
 EDGE_TIMES = [
@@ -50,7 +59,15 @@ EDGE_TIMES = [
     )
 ]
 DEPTHS = [-0.3, 0.0, 4.5, 10.0, 10.5, 50.0, 99.9, 100.0, 200.0, 550.0, 1000.0, 1500.0]
-POINTS = [(None, None)] * 4 + [(1.5, 85.0), (0.0, 80.0), (10.0, 180.0), (90.0, 0.0), (0.0, 0.0), (0.0, None), (None, -5.0)]
+POINTS = [(None, None)] * 4 + [
+    (1.5, 85.0),
+    (0.0, 80.0),
+    (10.0, 180.0),
+    (90.0, 0.0),
+    (0.0, 0.0),
+    (0.0, None),
+    (None, -5.0),
+]
 BAD_POINTS = [(NAN, 1.0), (91.0, None), (0.0, -180.5), (None, INF)]
 TYPES = ["temperature", "salinity", "oxygen"]
 
@@ -114,7 +131,11 @@ def _readings(chance: random.Random, reports: list[Row], usual: float) -> list[R
             stuck = float_id == "007"
             flag = chance.choice([1] * 8 + [2, 3, 4, 0, None])
             extras = dict.fromkeys(["pressure_dbar", "conductivity", "oxygen_saturation"], chance.choice([None, depth]))
-            rows.append(reading(float_id, when, float(np.float32(99.999 if stuck else value)), depth, quality_flag=flag, **extras))
+            rows.append(
+                reading(
+                    float_id, when, float(np.float32(99.999 if stuck else value)), depth, quality_flag=flag, **extras
+                ),
+            )
     chance.shuffle(rows)
     return rows
 
@@ -139,7 +160,18 @@ def _delivery(chance: random.Random) -> tuple[list[Row], list[Row]]:
         "salinity": {"salinity_psu": numbers, "conductivity": numbers + unreadable, "latitude": ["999"]},
         "oxygen": {"oxygen_mg_per_l": numbers, "oxygen_saturation": numbers + unreadable, "salinity_psu": ["1"]},
     }
-    faults = [None] * 5 + ["no header", "wide", "short", "gap", "stranger", "new", "lost", "upper case", "no lines", "type"]
+    faults = [None] * 5 + [
+        "no header",
+        "wide",
+        "short",
+        "gap",
+        "stranger",
+        "new",
+        "lost",
+        "upper case",
+        "no lines",
+        "type",
+    ]
     files, lines = [], []
     for kind, fault in ((kind, fault) for kind in own_cells for fault in faults):
         choices = cells | {"depth_meters": numbers, "quality_flag": whole} | own_cells[kind]
@@ -148,7 +180,12 @@ def _delivery(chance: random.Random) -> tuple[list[Row], list[Row]]:
         chance.shuffle(names)
         body = [{name: chance.choice(choices[name]) for name in names} for _ in range(0 if fault == "no lines" else 30)]
         if body:
-            float_id = {"stranger": f"nobody {kind}", "new": "NEW", "wide": "LOST", "lost": f"LOST{'!' * (kind == 'floats')}"}
+            float_id = {
+                "stranger": f"nobody {kind}",
+                "new": "NEW",
+                "wide": "LOST",
+                "lost": f"LOST{'!' * (kind == 'floats')}",
+            }
             body[3] |= {"measurement_date": dates[0], "float_id": float_id.get(fault, "A")}
             body[3] |= {name: "" for name in own_cells[kind] if fault == "gap" and name in required}
         rows = [",".join(row.values()) for row in body]
@@ -161,11 +198,16 @@ def _delivery(chance: random.Random) -> tuple[list[Row], list[Row]]:
                 "file_name": f"{kind}.csv",
                 "data_type": kind.title() if fault == "type" else kind,
                 "tag_regions": chance.choice([True, False, None]),
-                "header_line": {"no header": None, "upper case": header.replace("float_id", "FLOAT_ID")}.get(fault, header),
+                "header_line": {
+                    "no header": None,
+                    "upper case": header.replace("float_id", "FLOAT_ID"),
+                }.get(fault, header),
                 "received_at": day(chance.randrange(5)),
             }
         )
-        lines += [{"file_id": files[-1]["file_id"], "line_no": 2 * n + 1, "line_text": row} for n, row in enumerate(rows)]
+        lines += [
+            {"file_id": files[-1]["file_id"], "line_no": 2 * n + 1, "line_text": row} for n, row in enumerate(rows)
+        ]
     return files, lines
 
 
@@ -177,7 +219,9 @@ def _records(chance: random.Random, reports: list[Row]) -> list[Row]:
     rows = []
     for record_id in range(70):
         dive = chance.choice(reports[:25])
-        latitude, longitude = chance.choice([(1.0, 2.0), (-90.0, 180.0), (3.0, 4.0), (99999.0, 99999.0), *BAD_POINTS[:2]])
+        latitude, longitude = chance.choice(
+            [(1.0, 2.0), (-90.0, 180.0), (3.0, 4.0), (99999.0, 99999.0), *BAD_POINTS[:2]]
+        )
         record = {
             "record_id": record_id,
             "float_id": chance.choice([dive["float_id"]] * 6 + ["newcomer", None]),
@@ -196,14 +240,18 @@ def _form(chance: random.Random) -> Row:
     return {
         "prediction_type": chance.choice([*TYPES, "trajectory", "anomaly"] * 6 + [None, "Oxygen"]),
         "time_range": chance.choice(["7days"] * 12 + ["30days"] * 6 + ["3months", "1year", "", None]),
-        "ocean_region": chance.choice(["indian", "indian", "pacific", "arctic", "atlantic", "southern"] * 5 + [None, "x"]),
+        "ocean_region": chance.choice(
+            ["indian", "indian", "pacific", "arctic", "atlantic", "southern"] * 5 + [None, "x"]
+        ),
         "latitude": latitude,
         "longitude": longitude,
     }
 
 
 def _cache_entry(chance: random.Random, form: Row) -> Row:
-    points = [{"date": f"{day(number):%Y-%m-%d}", "value": chance.choice([20, 7.5, None])} for number in range(80, 125, 2)]
+    points = [
+        {"date": f"{day(number):%Y-%m-%d}", "value": chance.choice([20, 7.5, None])} for number in range(80, 125, 2)
+    ]
     payload = {
         "type": "Temperature (°C)",
         "Region": "not the region",
@@ -217,7 +265,9 @@ def _cache_entry(chance: random.Random, form: Row) -> Row:
     noon = dt.datetime(2023, 4, 30, 12)
     return {
         **{name: value if value is not None or name.endswith("itude") else "" for name, value in form.items()},
-        "prediction_data": chance.choice([text] * 9 + [text[:-1], text[:99], text + "}", f"[{text}]", " {} ", "null", "", None]),
+        "prediction_data": chance.choice(
+            [text] * 9 + [text[:-1], text[:99], text + "}", f"[{text}]", " {} ", "null", "", None]
+        ),
         "confidence_percentage": chance.choice([None, 80]),
         "model_accuracy": chance.randrange(100),
         "created_at": chance.choice([None, day(118), day(119)]),
@@ -234,9 +284,20 @@ def _search(chance: random.Random) -> Row:
         "data_type": chance.choice(TYPES * 5 + [None, "nitrate"]),
         "float_id": chance.choice([None] * 8 + [MOORING] * 4 + ["stranger", "nobody", "idle 3", *HOMES]),
         **bounds("lat_min lat_max", (0.0, 1.5), (1.49, None), (None, 10.1), (5.0, -5.0), (-INF, INF), (0.0, NAN)),
-        **bounds("lon_min lon_max", (179.9, -179.0), (80.51, 80.5), (0.0, 80.51), (-180.0, None), (None, 0.0), (200.0, 81.0)),
-        **bounds("depth_min depth_max", (None, 10.0), (4.5, 100.0), (1000.0, None), (10.0, 0.0), (NAN, None), (0.0, 0.0)),
-        **bounds("start_date end_date", EDGE_TIMES[2:5:2], (None, day(100)), (day(90), None), (day(9), day(2)), [EDGE_TIMES[0]] * 2),
+        **bounds(
+            "lon_min lon_max", (179.9, -179.0), (80.51, 80.5), (0.0, 80.51), (-180.0, None), (None, 0.0), (200.0, 81.0)
+        ),
+        **bounds(
+            "depth_min depth_max", (None, 10.0), (4.5, 100.0), (1000.0, None), (10.0, 0.0), (NAN, None), (0.0, 0.0)
+        ),
+        **bounds(
+            "start_date end_date",
+            EDGE_TIMES[2:5:2],
+            (None, day(100)),
+            (day(90), None),
+            (day(9), day(2)),
+            [EDGE_TIMES[0]] * 2,
+        ),
         "row_limit": chance.choice([None, -1, 0, 1, 7, 2**31 - 1]),
         "asked_at": chance.choice([None, day(130), day(145)]),
     }

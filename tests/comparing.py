@@ -43,11 +43,21 @@ def _close(left: Any, right: Any) -> bool:
     return type(left) is type(right) and left == right
 
 
+def _identical(left: pa.Table, right: pa.Table) -> bool:
+    """A quick way out for large flat tables that need no tolerance."""
+    if left.schema.types != right.schema.types or any(map(pa.types.is_nested, left.schema.types)):
+        return False
+    order = [(name, "ascending") for name in left.column_names]
+    return left.sort_by(order).columns == right.sort_by(order).columns
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The expected columns hold the same rows, in any order, with doubles equal to nine digits."""
     table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     names = expected.column_names
     assert [name for name in table.column_names if name in names] == names
+    if _identical(table.select(names), expected):
+        return
     found, wanted = (sorted(rows.to_pylist(), key=_sort_key) for rows in (table.select(names), expected))
     for row, wanted_row in zip(found, wanted):
         assert _close(row, wanted_row), f"{len(found)} rows for {len(wanted)}:\n{row}\nshould be\n{wanted_row}"

@@ -66,7 +66,8 @@ def _covers(track, first, last):
         share = (time - t0) / (t1 - t0) if t1 > t0 else 0
         north = math.radians(lat0 + share * (lat1 - lat0))
         east = math.radians(lon0 + share * ((lon1 - lon0 + 180) % 360 - 180) - lon)
-        cosine = math.sin(north) * math.sin(math.radians(lat)) + math.cos(north) * math.cos(math.radians(lat)) * math.cos(east)
+        true = math.radians(lat)
+        cosine = math.sin(north) * math.sin(true) + math.cos(north) * math.cos(true) * math.cos(east)
         if math.acos(max(-1, min(1, cosine))) * 6371.0088 > 25:
             return False
     return True

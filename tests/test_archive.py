@@ -38,7 +38,7 @@ A,,0,20.0,1,0
 34.5,A,500,2023-03-11 00:00:00
 35.25,D,0,2023-02-25 00:00:00
 """,
-    "oxygen": "﻿float_id,measurement_date,oxygen_mg_per_l\r\nA,2023-03-01 00:00:00,8.0\r\n",
+    "oxygen": "\ufefffloat_id,measurement_date,oxygen_mg_per_l\r\nA,2023-03-01 00:00:00,8.0\r\n",
 }
 POSITION_HEADER = "float_id,latitude,longitude,measurement_date\n"
 
@@ -135,10 +135,21 @@ def test_unknown_names_are_refused(archive):
 def test_a_rejected_file_leaves_no_row_and_does_not_stop_the_others(archive, tmp_path):
     copy = Archive(archive.store.clone(str(tmp_path / "store")))
     start = "float_id,measurement_date,depth_meters,oxygen_mg_per_l\nA,2023-04-01,0,7\n"
-    for name, last_line in {"good": "", "gap": "A,2023-04-01,,7", "stranger": "Z,2023-04-01,0,7", "wide": ",,,,"}.items():
+    for name, last_line in {
+        "good": "",
+        "gap": "A,2023-04-01,,7",
+        "stranger": "Z,2023-04-01,0,7",
+        "wide": ",,,,",
+    }.items():
         (tmp_path / f"{name}.csv").write_text(start + last_line)
     report = copy.import_csv({"oxygen": f"{tmp_path}/*.csv", "salinity": f"{tmp_path}/absent"})
-    assert rows_of(report, "outcome") == [("imported",), ("malformed",), ("missing",), ("null_required",), ("unknown_float",)]
+    assert rows_of(report, "outcome") == [
+        ("imported",),
+        ("malformed",),
+        ("missing",),
+        ("null_required",),
+        ("unknown_float",),
+    ]
     assert (archive.readings("oxygen").count(), copy.readings("oxygen").count()) == (1, 2)
 
 
@@ -148,13 +159,18 @@ def test_importing_again_appends_again_with_the_callers_boxes(spark, tmp_path):
     fresh = Archive.open(spark, str(tmp_path / "store"))
     fresh.import_csv({"floats": str(path)})
     fresh.import_csv({"floats": str(path)}, tag_regions=True, boxes=[Box("Date Line", 0, 10, 170, -170)])
-    assert rows_of(fresh.reports(), "id", "float_id", "ocean_region") == [(1, "007", "Unknown"), (2, "007", "Date Line")]
+    assert rows_of(fresh.reports(), "id", "float_id", "ocean_region") == [
+        (1, "007", "Unknown"),
+        (2, "007", "Date Line"),
+    ]
 
 
 def test_a_file_read_in_many_splits_keeps_its_line_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    (tmp_path / "floats.csv").write_text("\n" + POSITION_HEADER + "".join(f"{n},0,0,2023-01-01\n" for n in range(1, 301)))
+    (tmp_path / "floats.csv").write_text(
+        "\n" + POSITION_HEADER + "".join(f"{n},0,0,2023-01-01\n" for n in range(1, 301))
+    )
     fresh = Archive.open(session, str(tmp_path / "store"))
     fresh.import_csv({"floats": str(tmp_path / "floats.csv")})
     assert rows_of(fresh.store.positions(), "id", "float_id") == [(n, str(n)) for n in range(1, 301)]

@@ -35,7 +35,13 @@ def test_a_job_takes_typed_settings_and_saves_its_result(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "command",
-    ["run nothing .", "run forecast . --set colour=red", "run forecast . --set run_date=soon", "run forecast /no/store", "load x"],
+    [
+        "run nothing .",
+        "run forecast . --set colour=red",
+        "run forecast . --set run_date=soon",
+        "run forecast /no/store",
+        "load x",
+    ],
 )
 def test_mistakes_end_with_a_message(command, capsys):
     with pytest.raises(SystemExit) as stop:

@@ -22,7 +22,25 @@ from floatframe.sources.store import Store
 from tests.building import rows_of
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
-HARD_TEXTS = [None, "", " ", '"', '""', "\\", '\\"', ",", "\n", "\r", "a\r\nb", "#x", "NULL", "007", "\0", "﻿", "\t浮 "]
+HARD_TEXTS = [
+    None,
+    "",
+    " ",
+    '"',
+    '""',
+    "\\",
+    '\\"',
+    ",",
+    "\n",
+    "\r",
+    "a\r\nb",
+    "#x",
+    "NULL",
+    "007",
+    "\0",
+    "\ufeff",
+    "\t浮 ",
+]
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -44,7 +62,9 @@ def test_csv_keeps_the_null_rows_of_a_single_column(spark, tmp_path):
 def test_a_csv_rerun_replaces_the_export_and_every_file_has_a_header(spark, tmp_path):
     text_exports.write_csv(spark.range(100), str(tmp_path))
     row = (True, dt.date(2023, 1, 2), decimal.Decimal("1.50"))
-    edition = text_exports.write_csv(spark.createDataFrame([row] * 8, "b boolean, d date, m decimal(5,2)"), str(tmp_path))
+    edition = text_exports.write_csv(
+        spark.createDataFrame([row] * 8, "b boolean, d date, m decimal(5,2)"), str(tmp_path)
+    )
     assert rows_of(text_exports.read_csv(spark, str(tmp_path))) == [row] * 8
     assert {path.read_text().splitlines()[0] for path in Path(edition).glob("*.csv")} == {"b,d,m"}
 
@@ -57,7 +77,12 @@ def test_nested_columns_are_refused(spark, tmp_path, write):
 
 def test_fixed_width_lines_are_ascii_aligned_and_uncut(spark, tmp_path):
     gap = dt.datetime(2023, 3, 12, 2, 30, 0, 999999)
-    rows = [(" é\U0001f30a\n", -12.3456, gap, 7), ("long name", 1e22, None, None), (None, -1e-7, gap, -100), ("", None, gap, 0)]
+    rows = [
+        (" é\U0001f30a\n", -12.3456, gap, 7),
+        ("long name", 1e22, None, None),
+        (None, -1e-7, gap, -100),
+        ("", None, gap, 0),
+    ]
     table = spark.createDataFrame(rows, "name string, x double, t timestamp_ntz, n int")
     edition = Path(text_exports.write_fixed_width(table, str(tmp_path)))
     assert sorted(line for path in edition.glob("*.txt") for line in path.read_text("ascii").splitlines()) == [
@@ -96,7 +121,9 @@ def test_variables_along_the_unlimited_dimension_are_taken_apart():
     def variable(name: bytes, begin: int) -> bytes:
         return struct.pack(">i4s6iq", 1, name, 1, 0, 0, 0, 4, 4, begin)
 
-    header = b"CDF\x02" + struct.pack(">4i4s5i", 3, 10, 1, 1, b"t", 0, 0, 0, 11, 2) + variable(b"a", 124) + variable(b"b", 128)
+    header = b"CDF\x02" + struct.pack(
+        ">4i4s5i", 3, 10, 1, 1, b"t", 0, 0, 0, 11, 2
+    ) + variable(b"a", 124) + variable(b"b", 128)
     variables = decode(header + struct.pack(">6i", 1, -1, 2, -2, 3, -3))
     assert {name: each.values.tolist() for name, each in variables.items()} == {"a": [1, 2, 3], "b": [-1, -2, -3]}
 
@@ -120,11 +147,15 @@ def test_the_netcdf_export_accounts_for_every_reading(spark, sample_dir):
 
 def test_archive_files_are_converted_and_damaged_ones_reported(spark, tmp_path):
     def by_level(values, **attributes):
-        return Variable(("N_PROF", "N_LEVELS"), np.array([values], np.float32), {"_FillValue": np.float32(99999), **attributes})
+        return Variable(
+            ("N_PROF", "N_LEVELS"), np.array([values], np.float32), {"_FillValue": np.float32(99999), **attributes}
+        )
 
     content = encode(
         {
-            "PLATFORM_NUMBER": Variable(("N_PROF", "STRING8"), np.frombuffer(b"0012345 ", "S1")[None], {"_FillValue": " "}),
+            "PLATFORM_NUMBER": Variable(
+                ("N_PROF", "STRING8"), np.frombuffer(b"0012345 ", "S1")[None], {"_FillValue": " "}
+            ),
             "JULD": Variable(("N_PROF",), np.array([26663.5]), {"units": "days since 1950-01-01 00:00:00 UTC"}),
             "LATITUDE": Variable(("N_PROF",), np.array([30.0]), {}),
             "LONGITUDE": Variable(("N_PROF",), np.array([-40.0]), {}),

@@ -49,7 +49,9 @@ def test_ties_round_upwards(spark):
 
 def test_pooled_deviation_keeps_its_precision_far_from_zero(spark):
     parts = [[1e6 + 0.001], [1e6 + 0.002, 1e6 + 0.004], [1e6] * 5]
-    rows = spark.createDataFrame([(len(p), sum(p), statistics.pvariance(p)) for p in parts], "n long, t double, v double")
+    rows = spark.createDataFrame(
+        [(len(p), sum(p), statistics.pvariance(p)) for p in parts], "n long, t double, v double"
+    )
     (found,) = rows.agg(pooled_stddev(*map(F.col, rows.columns))).first()
     assert found == pytest.approx(statistics.stdev(value for part in parts for value in part), rel=1e-6)
 
@@ -68,12 +70,16 @@ def test_lines_split_into_cells(spark):
         '"a,b","say ""hi""","",NA,"null",na': ["a,b", 'say "hi"', None, None, None, "na"],
         '"' + 'x""' * 20_000 + '",end': ['x"' * 20_000, "end"],
     }
-    found = evaluate(spark, lambda line: F.transform(csv_cells.split_cells(line), csv_cells.read_text), "x string", expected)
+    found = evaluate(
+        spark, lambda line: F.transform(csv_cells.split_cells(line), csv_cells.read_text), "x string", expected
+    )
     assert found == expected
 
 
 def test_numbers_are_strictly_decimal(spark):
-    doubles = {" -1.5e2 ": -150.0, "+.5": 0.5, "3.": 3.0} | dict.fromkeys(["1d", "0x1p3", "inf", "1e999", "1 2", "1\n", "."])
+    doubles = {" -1.5e2 ": -150.0, "+.5": 0.5, "3.": 3.0} | dict.fromkeys(
+        ["1d", "0x1p3", "inf", "1e999", "1 2", "1\n", "."]
+    )
     assert evaluate(spark, csv_cells.read_double, "x string", doubles) == doubles
     ints = {"3": 3, "3.0": 3, "1e2": 100, "-2147483648": -(2**31), "2147483648": None, "2.5": None}
     assert evaluate(spark, csv_cells.read_int, "x string", ints) == ints
@@ -86,5 +92,7 @@ def test_dates_are_read_in_the_known_forms_only(spark):
         "2023-03-12T02:30:00Z": dt.datetime(2023, 3, 12, 2, 30),
         "2023-01-01 00:30:00+05:30": dt.datetime(2022, 12, 31, 19),
         "2023-01-01 00:30:00-00:45": dt.datetime(2023, 1, 1, 1, 15),
-    } | dict.fromkeys(["2023-02-29", "15/03/2023", "2023", "2023-3-1", "2023-03-01 10:00", "2023-03-01 23:59:60", "now"])
+    } | dict.fromkeys(
+        ["2023-02-29", "15/03/2023", "2023", "2023-3-1", "2023-03-01 10:00", "2023-03-01 23:59:60", "now"]
+    )
     assert evaluate(spark, csv_cells.read_time, "x string", expected) == expected

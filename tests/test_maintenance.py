@@ -13,9 +13,9 @@ from floatframe.operators.cleaning import Delivery
 from floatframe.operators.requests import FORM
 from floatframe.operators.skew import join_null_safe
 from floatframe.plans import cache, fleet, imports, maintenance, predictions_sql
-from floatframe.schemas import LEVEL, PARAMETERS, PREDICTION_CACHE, PREDICTION_RECORD, TABLE_OF_TYPE, TABLES
+from floatframe.schemas import IMPORT_LOG, LEVEL, PARAMETERS, PREDICTION_CACHE, PREDICTION_RECORD, TABLE_OF_TYPE, TABLES
 from floatframe.sources.editions import read_published
-from floatframe.sources.loading import IMPORT_LOG, load_delivery
+from floatframe.sources.loading import load_delivery
 from floatframe.sources.store import Store, Transaction
 from tests.building import day, report, rows_of, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -57,7 +57,9 @@ def test_the_main_program_also_reports_the_newest_temperatures(spark, awkward_di
 def test_upserts_keep_ids_and_change_nothing_the_second_time(spark, awkward_dir, tmp_path):
     actions = maintenance.upsert_float_reports(spark, awkward_dir, str(tmp_path)).toPandas().action
     once = Store(spark, str(tmp_path)).positions().toArrow()
-    last_ids = {(row.float_id, row.measurement_date): row.id for row in sorted(Store(spark, awkward_dir).positions().collect())}
+    last_ids = {
+        (row.float_id, row.measurement_date): row.id for row in sorted(Store(spark, awkward_dir).positions().collect())
+    }
     ids = {(row["float_id"], row["measurement_date"]): row["id"] for row in once.to_pylist()}
     new_ids = {ids[dive] for dive in ids.keys() - last_ids.keys()}
     assert last_ids.items() <= ids.items()
@@ -124,7 +126,9 @@ def test_stored_predictions_are_the_result_records_and_leave_no_miss(spark, awkw
 
 def test_purging_does_not_change_what_lookups_find(spark, awkward_dir, tmp_path):
     cache.purge_predictions(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(cache.lookup_predictions(spark, str(tmp_path)), cache.lookup_predictions(spark, awkward_dir).toArrow())
+    assert_same_rows(
+        cache.lookup_predictions(spark, str(tmp_path)), cache.lookup_predictions(spark, awkward_dir).toArrow()
+    )
 
 
 def test_a_job_changes_a_store_in_place_when_that_is_its_output(spark, tmp_path):

@@ -10,19 +10,20 @@ import pytest
 
 from floatframe.plans import learning, lookups_sql, profiles_sql
 from floatframe.plans.common_sql import LOCATED, READINGS, REPORTS
-from floatframe.schemas import LEVEL, TABLES
+from floatframe.schemas import INPUT_TABLES, LEVEL, STORED_TABLES
 from floatframe.sources.editions import read_published
 from tests.building import day, reading, report, rows_of, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 LATER = "measurement_date >= TIMESTAMP '2023-02-01'"
-GOOD_LEVELS = f"FROM ({profiles_sql.side_by_side('quality_flag = 1')}) WHERE temperature_celsius + salinity_psu IS NOT NULL"
+GOOD_LEVELS = f"""FROM ({profiles_sql.side_by_side("quality_flag = 1")})
+WHERE temperature_celsius IS NOT NULL AND salinity_psu IS NOT NULL"""
 
 
 def altered(data_dir, folder, **statements):
     """A copy of the tables in which some are replaced by the result of a statement."""
     folder.mkdir()
-    for name in TABLES:
+    for name in STORED_TABLES | INPUT_TABLES:
         pq.write_table(run_sql(statements.get(name, f"FROM {name}"), data_dir), folder / f"{name}.parquet")
     return str(folder)
 
@@ -41,7 +42,8 @@ def rmse(error):
 
 def test_seasonal_forecast(spark, sample_dir, tmp_path):
     result = learning.seasonal_forecast(spark, sample_dir, str(tmp_path))
-    usable = f"FROM (WITH {LOCATED} FROM located) WHERE quality_flag = 1 AND depth_meters <= 10 AND latitude IS NOT NULL"
+    usable = f"""FROM (WITH {LOCATED} FROM located)
+        WHERE quality_flag = 1 AND depth_meters <= 10 AND latitude IS NOT NULL"""
     assert_matches_sql(result, f"SELECT parameter, id, value AS actual {usable} AND {LATER}", sample_dir)
     past = run_sql(f"{usable} AND NOT {LATER}", sample_dir).to_pandas().groupby("parameter").value.mean()
     reported = evaluation(spark, tmp_path).set_index("parameter")
@@ -58,7 +60,9 @@ def test_seasonal_forecast(spark, sample_dir, tmp_path):
 
 def test_estimate_oxygen(spark, sample_dir, tmp_path):
     result = learning.estimate_oxygen(spark, sample_dir, str(tmp_path))
-    assert_matches_sql(result, f"SELECT {', '.join(LEVEL)}, oxygen_mg_per_l AS measured_oxygen {GOOD_LEVELS}", sample_dir)
+    assert_matches_sql(
+        result, f"SELECT {', '.join(LEVEL)}, oxygen_mg_per_l AS measured_oxygen {GOOD_LEVELS}", sample_dir
+    )
     rows = result.toPandas()
     assert (rows.predicted_oxygen >= 0).all()
     is_later = rows.measurement_date >= dt.datetime(2023, 2, 1)
@@ -79,7 +83,8 @@ def _km(lat1, lon1, lat2, lon2):
 
 def test_learned_drift(spark, sample_dir, tmp_path):
     result = learning.learned_drift(spark, sample_dir, str(tmp_path))
-    previous = f"""WITH {REPORTS} SELECT id, lag(latitude) OVER track AS lat, lag(longitude) OVER track AS lon FROM reports
+    previous = f"""WITH {REPORTS}
+        SELECT id, lag(latitude) OVER track AS lat, lag(longitude) OVER track AS lon FROM reports
         WINDOW track AS (PARTITION BY float_id ORDER BY measurement_date) QUALIFY {LATER} AND lat IS NOT NULL"""
     rows = result.toPandas().merge(run_sql(previous, sample_dir).to_pandas(), how="outer", validate="1:1")
     assert rows.notna().all(axis=None)
@@ -103,7 +108,8 @@ def test_score_bad_readings(spark, sample_dir, tmp_path):
     ranks, bad = rows.dropna().score.rank(), rows.dropna().is_bad.astype(bool)
     area = (ranks[bad].mean() - (bad.sum() + 1) / 2) / (~bad).sum()
     assert area >= 0.9
-    assert evaluation(spark, tmp_path).query("parameter.isna()").area_under_curve.item() == pytest.approx(area, abs=0.005)
+    overall = evaluation(spark, tmp_path).query("parameter.isna()")
+    assert overall.area_under_curve.item() == pytest.approx(area, abs=0.005)
 
     future = altered(sample_dir, tmp_path / "future", salinity_data=with_later("salinity_data", "quality_flag", 4))
     assert_same_rows(learning.score_bad_readings(spark, future), result.drop("is_bad").toArrow())
@@ -111,7 +117,9 @@ def test_score_bad_readings(spark, sample_dir, tmp_path):
 
 def test_water_masses(spark, sample_dir):
     result = learning.water_masses(spark, sample_dir)
-    assert_matches_sql(result, f"SELECT {', '.join(LEVEL)}, temperature_celsius, salinity_psu {GOOD_LEVELS}", sample_dir)
+    assert_matches_sql(
+        result, f"SELECT {', '.join(LEVEL)}, temperature_celsius, salinity_psu {GOOD_LEVELS}", sample_dir
+    )
     rows = result.toPandas()
     raw = rows[["temperature_celsius", "salinity_psu"]].to_numpy()
     points, own = ((x - raw.mean(0)) / raw.std(0, ddof=1) for x in (raw, rows.iloc[:, -2:].to_numpy()))
@@ -158,7 +166,12 @@ def test_answer_questions(spark, sample_dir, tmp_path):
     assert [equator[name] for name in ("data_type", "lat_min", "lat_max", "lon_min")] == ["salinity", -5, 5, None]
     assert equator["readings"] == run_sql(lookups_sql.SEARCH_PROFILES, data_dir).num_rows
     assert f"Found {equator['readings']} salinity readings" in equator["reply"]
-    assert [deep[name] for name in ("float_id", "depth_min", "start_date", "end_date")] == ["M0000001", 1000, day(31), None]
+    assert [deep[name] for name in ("float_id", "depth_min", "start_date", "end_date")] == [
+        "M0000001",
+        1000,
+        day(31),
+        None,
+    ]
     assert deep["source_floats"] == ["M0000001"]
 
     pq.write_table(answers, Path(data_dir, "search_requests.parquet"))
@@ -176,7 +189,8 @@ def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
     )
     assert set(rows_of(learning.seasonal_forecast(spark, folder), "predicted", "lower", "upper")) == {(None,) * 3}
     assert rows_of(learning.estimate_oxygen(spark, folder), "predicted_oxygen") == [(None,)] * 2
-    assert rows_of(learning.learned_drift(spark, folder), "predicted_latitude", "predicted_longitude") == [(1.0, -180.0)]
+    unmoved = learning.learned_drift(spark, folder)
+    assert rows_of(unmoved, "predicted_latitude", "predicted_longitude") == [(1.0, -180.0)]
     assert rows_of(learning.score_bad_readings(spark, folder), "score") == [(0.5,)] * 4
     assert rows_of(learning.water_masses(spark, folder), "cluster", "centre_salinity") == [(0, 10.0)] * 2
     assert rows_of(learning.route_questions(spark, folder), "predicted_type") == [("salinity",)]

@@ -38,7 +38,9 @@ def warming(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def fitted(warming):
-    return predictions.fitted_requests(warming.table("prediction_requests"), warming.readings(), warming.positions(), RUN_DATE)
+    return predictions.fitted_requests(
+        warming.table("prediction_requests"), warming.readings(), warming.positions(), RUN_DATE
+    )
 
 
 def test_a_straight_line_is_continued_exactly(fitted):
@@ -54,7 +56,9 @@ def test_a_straight_line_is_continued_exactly(fitted):
 
 def test_the_caller_may_impose_a_slope(warming):
     spots = recent_spots(warming.readings(), warming.positions(), RUN_DATE)
-    imposed = forecasts.with_fitted_series(valid_requests(warming.table("prediction_requests")), spots, RUN_DATE, slope=-1)
+    imposed = forecasts.with_fitted_series(
+        valid_requests(warming.table("prediction_requests")), spots, RUN_DATE, slope=-1
+    )
     rows = forecasts.forecast_rows(imposed, RUN_DATE).where("request_id = 1")
     assert rows_of(rows, "day_no", "value") == [(n, 20.0 - n) for n in range(1, 8)]
 
@@ -108,4 +112,7 @@ def test_an_event_can_wind_round_the_date_line_for_years(spark):
 def test_a_drift_is_carried_across_the_date_line(spark, tmp_path):
     folder = write_tables(tmp_path, argo_floats=[report("A", day(38), 87.0, 178.0), report("A", day(40), 89.0, -180.0)])
     track = tracks.forecast_trajectory(spark, folder, RUN_DATE, days=2)
-    assert rows_of(track, "date", "latitude", "longitude") == [(day(41).date(), 90.0, -179.0), (day(42).date(), 90.0, -178.0)]
+    assert rows_of(track, "date", "latitude", "longitude") == [
+        (day(41).date(), 90.0, -179.0),
+        (day(42).date(), 90.0, -178.0),
+    ]

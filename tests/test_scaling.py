@@ -34,7 +34,9 @@ def lopsided(strained):
 def test_a_salted_lookup_equals_the_plain_join(strained, lopsided, how):
     rows = lopsided.withColumn("key", F.nullif("key", F.lit(33)))
     table = strained.createDataFrame([(None, "a"), (None, "b"), (10, "c"), (99, "d")], "key long, label string")
-    assert rows_of(skew.Lookup(table, ["key"]).join(rows, how)) == rows_of(skew.join_null_safe(rows, table, ["key"], how))
+    assert rows_of(skew.Lookup(table, ["key"]).join(rows, how)) == rows_of(
+        skew.join_null_safe(rows, table, ["key"], how)
+    )
 
 
 def test_a_salted_lookup_shares_out_the_hot_key(lopsided):
@@ -56,12 +58,12 @@ def test_sequences_cut_a_hot_key_yet_equal_a_plain_window(lopsided):
     sometimes = F.when(F.col("id") % 7 > 0, F.col("id"))
     sequences = Sequences.of(lopsided, ["key"], [F.desc("id")])
     assert fullest_task_share(sequences.sliced) < 0.5
-    sliced = sequences.with_previous(before=sometimes).with_running_sum(total=F.col("before")).with_sum_before(n=F.lit(1))
+    sliced = sequences.with_previous(before=sometimes).with_running_sum(total=F.col("before"))
     window = Window.partitionBy("key").orderBy(F.desc("id"))
     plain = lopsided.withColumn("before", F.lag(sometimes).over(window)).withColumns(
         {"total": F.zeroifnull(F.sum("before").over(window)), "n": F.row_number().over(window) - 1}
     )
-    assert rows_of(sliced.rows()) == rows_of(plain)
+    assert rows_of(sliced.with_sum_before(n=F.lit(1)).rows()) == rows_of(plain)
 
 
 def test_new_ids_are_consecutive_across_slices(lopsided):
@@ -90,7 +92,8 @@ def test_a_page_is_a_top_k_with_its_filters_in_the_scan(spark, sample_dir):
 
 
 def test_counting_reads_only_the_columns_it_needs(spark, sample_dir):
-    assert "ReadSchema: struct<ocean_region:string,status:string>" in final_plan(fleet.float_statistics(spark, sample_dir))
+    plan = final_plan(fleet.float_statistics(spark, sample_dir))
+    assert "ReadSchema: struct<ocean_region:string,status:string>" in plan
 
 
 def test_locating_scans_the_positions_once_and_has_no_global_step(strained, sample_dir):

@@ -56,7 +56,10 @@ def test_a_clone_changes_without_touching_its_source(spark, tmp_path):
     clone = Store(spark, source).clone(str(tmp_path / "clone"))
     with clone.transaction() as changes:
         changes.merge(POSITIONS, reports(spark, "A", latitude=9.0), ["float_id"])
-    assert rows_of(Store(spark, source).clone(clone.root).positions(), "float_id", "latitude") == [("A", 9.0), ("B", 0.0)]
+    assert rows_of(Store(spark, source).clone(clone.root).positions(), "float_id", "latitude") == [
+        ("A", 9.0),
+        ("B", 0.0),
+    ]
     assert {path: path.read_bytes() for path in Path(source).rglob("*")} == before
 
 

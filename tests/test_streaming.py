@@ -4,8 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from floatframe.plans import streams, streams_sql
-from floatframe.schemas import POSITIONS, PREDICTION_CACHE
-from floatframe.sources.loading import IMPORT_LOG
+from floatframe.schemas import IMPORT_LOG, POSITIONS, PREDICTION_CACHE
 from floatframe.sources.store import Store, Transaction
 from floatframe.streaming import fleet, intake, readings
 from floatframe.streaming.runner import Inbox
@@ -65,7 +64,9 @@ def test_a_late_report_joins_two_sessions(harness):
     def sessions():
         return rows_of(harness.store().table(fleet.REPORTING_SESSIONS))
 
-    harness.run(fleet.keep_reporting_sessions, argo_floats=[report("A", day(0)), report("A", day(30)), report("B", day(0))])
+    harness.run(
+        fleet.keep_reporting_sessions, argo_floats=[report("A", day(0)), report("A", day(30)), report("B", day(0))]
+    )
     assert len(sessions()) == 3
     harness.run(fleet.keep_reporting_sessions, argo_floats=[report("A", day(15))])
     assert sessions() == [("A", day(0), day(30), 3), ("B", day(0), day(0), 1)]
@@ -85,7 +86,13 @@ def test_a_polling_job_picks_up_new_files(spark, tmp_path):
 
 def test_a_file_announced_twice_loads_once_and_new_floats_stay_strangers(spark, harness):
     def announce(file_id, data_type, header):
-        return {"file_id": file_id, "file_name": "x", "data_type": data_type, "header_line": header, "received_at": day(0)}
+        return {
+            "file_id": file_id,
+            "file_name": "x",
+            "data_type": data_type,
+            "header_line": header,
+            "received_at": day(0),
+        }
 
     positions = announce(1, "floats", "float_id,measurement_date,latitude,longitude")
     oxygen = announce(2, "oxygen", "float_id,measurement_date,oxygen_mg_per_l,depth_meters")
