@@ -21,6 +21,12 @@ _YEAR = r"(?!0000)\d{4}"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _MONTH_FIRST_DATE = rf"(\d\d)/(\d\d)/({_YEAR})"
 _ISO_TIME = rf"{_YEAR}-\d\d-\d\d(?:[ T]{_HOUR_MINUTE}:[0-5]\d(?:Z|[+-]{_HOUR_MINUTE})?)?"
+_LOOSE_TIME = rf"""(?x) \A \s*
+    (?: (?<year>{_YEAR}) [-/] (?<month>\d\d?) [-/] (?<day>\d\d?)
+      | (?<monthFirst>\d\d?) / (?<daySecond>\d\d?) / (?<yearLast>{_YEAR}) )
+    (?: [\sT] (?<clock>\d\d?:\d\d (?: :[0-5]\d (?:\.\d+)? )? )
+        \s? (?: Z | UTC | (?<hours>[+-][01]\d) (?: :? (?<minutes>\d\d) )? )? )?
+    \s* \z"""
 _CLOCK_LENGTH = len("2023-01-31 23:59:59")
 
 
@@ -61,6 +67,18 @@ def read_time(text: Column) -> Column:
     return F.when(text.rlike(rf"\A(?:{_ISO_TIME}|{_MONTH_FIRST_DATE})\z"), clock - offset)
 
 
-def read_as(text: Column, data_type: DataType) -> Column:
-    readers = {TEXT: lambda verbatim: verbatim, DOUBLE: read_double, INT: read_int, TIME: read_time}
-    return readers[data_type](text)
+def read_loose_time(text: Column) -> Column:
+    """``read_time`` for the wider range of forms that spreadsheets and other programs write.
+
+    Also accepted: slashes in a year-first date, one-digit months, days and hours, a time after any date, no
+    seconds or fractions of them, ``UTC`` as the zone, and offsets without a colon or minutes.
+    """
+    clock = F.regexp_replace(text, _LOOSE_TIME, "${year}${yearLast}-${month}${monthFirst}-${day}${daySecond} ${clock}")
+    zone = F.regexp_replace(text, _LOOSE_TIME, "${hours}:${minutes}")
+    offset = F.when(zone == ":", "00:00").otherwise(F.rpad(zone, len("+00:00"), "0"))
+    return F.when(text.rlike(_LOOSE_TIME), clock.try_cast("timestamp_ntz") - offset.try_cast("interval hour to minute"))
+
+
+def read_as(text: Column, data_type: DataType, loose_times: bool = False) -> Column:
+    readers = {DOUBLE: read_double, INT: read_int, TIME: read_loose_time if loose_times else read_time}
+    return text if data_type == TEXT else readers[data_type](text)

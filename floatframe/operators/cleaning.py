@@ -6,7 +6,7 @@ All files of all four types go through one plan: no step loops over files.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,14 +36,19 @@ _FIELDS = {
 }
 
 
-class Delivery(NamedTuple):
-    """CSV files as two tables, shaped like ``import_files`` and ``import_lines``."""
+@dataclass(frozen=True)
+class Delivery:
+    """CSV files as two tables, shaped like ``import_files`` and ``import_lines``.
+
+    With ``loose_times``, dates may take more forms than the few that senders of deliveries have agreed on.
+    """
 
     files: DataFrame
     lines: DataFrame
+    loose_times: bool = False
 
     def only(self, condition: Column) -> Delivery:
-        return Delivery(self.files.where(condition), self.lines)
+        return replace(self, files=self.files.where(condition))
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -73,7 +78,7 @@ def parse_lines(delivery: Delivery) -> DataFrame:
     joined = Lookup(layouts, ["file_id"], row_bytes=256).join(lines, row_id=["file_id", "line_no"], weight=10)
     split = joined.withColumn("cells", split_cells(F.col("line_text")))
     texts = split.withColumns({name: read_text(F.try_element_at("cells", F.col(f"at_{name}"))) for name in _FIELDS})
-    typed = {name: read_as(F.col(name), data_type) for name, data_type in _FIELDS.items()}
+    typed = {name: read_as(F.col(name), data_type, delivery.loose_times) for name, data_type in _FIELDS.items()}
     for name, default in DEFAULTS.items():
         typed[name] = F.when(F.col(f"at_{name}").isNull(), default).otherwise(typed[name])
     parsed = texts.withColumns({**typed, "too_wide": F.size("cells") > F.col("width")})

@@ -8,76 +8,84 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floatframe.functions.times import hour_of
+from floatframe.operators.skew import Salting
 from floatframe.schemas import DIVE
 
 PLACE = ("latitude", "longitude", "ocean_region")
 # Sorts decide by their first key where they can, and times differ far more often than float ids do.
-_TIME_FIRST = ["measurement_date", "float_id"]
-_HOUR = ["hour", "float_id"]
+TIME_AND_FLOAT = ["measurement_date", "float_id"]
+_HOUR_AND_FLOAT = ["hour", "float_id"]
 
 
 def locate(
-    rows: DataFrame, positions: DataFrame, columns: Sequence[str] = PLACE, since: Column | None = None
+    readings: DataFrame, positions: DataFrame, columns: Sequence[str] = PLACE, since: Column | None = None
 ) -> DataFrame:
-    """Add ``columns`` of the float's latest report at or before each row's ``measurement_date``.
+    """Add ``columns`` of the float's latest report at or before each reading.
 
     Of reports at the same time the greatest id counts. The report's id and time come as ``report_id`` and
-    ``report_date``; everything is null where there is no such report. Rows are neither lost nor repeated.
+    ``report_date``; everything is null where there is no such report. Readings are neither lost nor repeated.
 
-    If no row is older than ``since``, passing it collapses each float's earlier reports before the shuffle.
-    """
-    return with_places(rows, dive_places(rows, positions, columns, since))
-
-
-def dive_places(
-    rows: DataFrame, positions: DataFrame, columns: Sequence[str] = PLACE, since: Column | None = None
-) -> DataFrame:
-    """``locate`` for just the distinct dives of ``rows``, which are an order of magnitude fewer than readings."""
-    dives = rows.where(_has_dive()).select(*DIVE).distinct()
-    return _reports_of_dives(dives, _one_report_per_time(positions, columns, since)).select(*DIVE, "report.*")
+    If no reading is older than ``since``, passing it collapses each float's earlier reports before the shuffle.
 
-
-def with_places(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Join rows to their ``dive_places``.
-
-    Keyed by float and time, a busy float is spread evenly, and adaptive execution splits a dive that was loaded
-    very many times.
+    The search runs on distinct dives, which are an order of magnitude fewer than readings. The readings are then
+    joined by float and time, which spreads a busy float evenly; a dive that was loaded very many times is salted.
     """
-    added = [name for name in places.columns if name not in DIVE]
-    return rows.join(places, _TIME_FIRST, "left").select(*rows.columns, *added)
+    dives = count_by_dive(readings)
+    salting = Salting(dives, TIME_AND_FLOAT)
+    places = salting.repeat_counted(place_dives(dives, positions, columns, since))
+    located = salting.deal(readings, ["id"]).join(places.drop("count"), salting.join_keys, "left")
+    return located.select(*readings.columns, "report_date", "report_id", *columns)
 
 
-def _has_dive() -> Column:
-    """Always true of stored rows. Stating it keeps the branches below alike, so that they share one shuffle."""
-    return F.col("float_id").isNotNull() & F.col("measurement_date").isNotNull()
+def locate_profiles(profiles: DataFrame, positions: DataFrame, columns: Sequence[str] = PLACE) -> DataFrame:
+    """``locate`` for a table that is already reduced to a few rows per dive."""
+    dives = profiles.where(_has_dive()).select(*DIVE).distinct().withColumn("count", F.lit(1))
+    return profiles.join(place_dives(dives, positions, columns).select(*DIVE, *columns), TIME_AND_FLOAT, "left")
 
 
-def _one_report_per_time(positions: DataFrame, columns: Sequence[str], since: Column | None) -> DataFrame:
-    time = F.col("measurement_date")
-    valid_from = time if since is None else F.greatest(time, since)
-    report = F.struct(time.alias("report_date"), F.col("id").alias("report_id"), *columns)
-    reports = positions.where(_has_dive()).groupBy(valid_from.alias("measurement_date"), "float_id")
-    return reports.agg(F.max(report).alias("report"))
+def count_by_dive(rows: DataFrame) -> DataFrame:
+    return rows.where(_has_dive()).groupBy(*DIVE).count()
 
 
-def _reports_of_dives(dives: DataFrame, reports: DataFrame) -> DataFrame:
-    """Merge dives and reports by time, an hour of one float at a time, so that no window sees a whole float."""
-    events = reports.withColumn("is_dive", F.lit(False)).unionByName(
-        dives.withColumn("is_dive", F.lit(True)), allowMissingColumns=True
-    )
-    in_hour = Window.partitionBy(*_HOUR).orderBy("measurement_date", "is_dive")
+def place_dives(
+    dives: DataFrame, positions: DataFrame, columns: Sequence[str] = PLACE, since: Column | None = None
+) -> DataFrame:
+    """Locate the rows of ``count_by_dive``.
+
+    Dives and reports are merged by time, an hour of one float at a time, so that no window sees a whole float.
+    """
+    events = _one_report_per_time(positions, columns, since).unionByName(dives, allowMissingColumns=True)
+    # A report has no count, so it sorts before a dive of the same instant.
+    in_hour = Window.partitionBy(*_HOUR_AND_FLOAT).orderBy("measurement_date", "count")
     so_far = F.last("report", ignorenulls=True).over(in_hour.rowsBetween(Window.unboundedPreceding, 0))
     timeline = events.withColumn("hour", F.coalesce(hour_of(), F.lit(0))).withColumn("report", so_far)
 
     # One row per hour, so a float's window is bounded by the calendar however often the float reports.
-    hours = timeline.groupBy(*_HOUR).agg(
+    hours = timeline.groupBy(*_HOUR_AND_FLOAT).agg(
         F.max("report").alias("closing"), F.bool_or(F.col("report").isNull()).alias("starts_unplaced")
     )
     earlier_hours = Window.partitionBy("float_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         hours.withColumn("opening", F.last("closing", ignorenulls=True).over(earlier_hours))
         .where("starts_unplaced")
-        .select(*_HOUR, "opening")
+        .select(*_HOUR_AND_FLOAT, "opening")
     )
-    placed = timeline.where("is_dive").join(openings, _HOUR, "left")
-    return placed.select(*DIVE, F.coalesce("report", "opening").alias("report"))
+    placed = timeline.where(F.col("count").isNotNull()).join(openings, _HOUR_AND_FLOAT, "left")
+    return placed.withColumn("report", F.coalesce("report", "opening")).select(*DIVE, "count", "report.*")
+
+
+def _has_dive() -> Column:
+    """Always true of stored rows.
+
+    Stating it, and that the hour is never null, stops the optimizer from adding those filters to just one of the
+    timeline's two readers, which would keep them from sharing its shuffle.
+    """
+    return F.col("float_id").isNotNull() & F.col("measurement_date").isNotNull()
+
+
+def _one_report_per_time(positions: DataFrame, columns: Sequence[str], since: Column | None) -> DataFrame:
+    time = F.col("measurement_date")
+    valid_from = time if since is None else F.greatest(time, since)
+    report = F.struct(time.alias("report_date"), F.col("id").alias("report_id"), *columns)
+    reports = positions.where(_has_dive()).groupBy(valid_from.alias("measurement_date"), "float_id")
+    return reports.agg(F.max(report).alias("report"))

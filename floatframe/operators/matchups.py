@@ -30,7 +30,7 @@ from floatframe.workspace import materialize
 PILE_FLOATS = 32
 # The search starts with cubes so small that a party typically shares one with no more than this many.
 CUBE_PARTIES = 6
-_FIX = ["float_id", "time", "latitude", "longitude"]
+_FIX = ["time", "float_id", "latitude", "longitude"]
 
 
 def closest_matches(positions: DataFrame, radius_km: float = 200.0, hours: float = 120.0) -> DataFrame:
@@ -59,7 +59,8 @@ def closest_matches(positions: DataFrame, radius_km: float = 200.0, hours: float
         unmatched = materialize(unmatched.join(settled, _FIX, "left_anti"))
     offers.append(_offers_within(unmatched, fixes, radius_km, widest, span))
 
-    return reports.join(materialize(_best(union_all(offers))), _FIX).select(
+    matched = Lookup(_best(union_all(offers)), _FIX).join(reports)
+    return matched.select(
         "id",
         "float_id",
         F.col("match.id").alias("match_id"),

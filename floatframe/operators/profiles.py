@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floatframe.operators.locate import locate
+from floatframe.operators.locate import locate_profiles
 from floatframe.operators.readings import with_quality, without_repeats
 from floatframe.operators.skew import greatest_per_key
 from floatframe.schemas import DIVE, LEVEL, PARAMETERS, PROFILE
@@ -37,7 +37,7 @@ def pack(readings: DataFrame, positions: DataFrame) -> DataFrame:
     )
     dives = levels(readings).groupBy(*DIVE).agg(F.sort_array(F.collect_list(level)).alias("levels"))
     arrays = [F.col("levels")[name].alias(name) for name in ARRAY_COLUMNS]
-    return locate(dives, positions, DIVE_PLACE).select(*DIVE, *DIVE_PLACE, *arrays)
+    return locate_profiles(dives, positions, DIVE_PLACE).select(*DIVE, *DIVE_PLACE, *arrays)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from floatframe.functions.columns import aliased
 from floatframe.functions.geo import in_box, tile_of, tiles_of_box
 from floatframe.functions.times import Moment, instant, month_of
-from floatframe.operators.locate import dive_places, locate, with_places
+from floatframe.operators.locate import TIME_AND_FLOAT, count_by_dive, locate, place_dives
 from floatframe.operators.skew import Lookup
 from floatframe.operators.unions import union_all
 from floatframe.schemas import DIVE, LEVEL, PARAMETERS
@@ -90,9 +90,10 @@ def matches_by_float(filters: DataFrame, readings: DataFrame, positions: DataFra
     Filters meet stays, not readings. A stay inside a filter counts as it is, and only a stay that a bound cuts
     through is opened. A float with a third of all readings is thus just a few rows to most searches.
     """
-    rows, dives = _as_figures(readings), materialize(_dives_by_stay(readings, positions))
+    places = Lookup(_dives_by_stay(readings, positions), TIME_AND_FLOAT, counted_in="dive_readings")
+    rows, dives = _as_figures(readings), places.table
     box = [F.min(name).alias(f"min_{name}") for name in BOUNDS] + [F.max(name).alias(f"max_{name}") for name in BOUNDS]
-    stays = materialize(with_places(rows, dives).groupBy(*_STAY, "parameter", "zone").agg(*_merged(), *box))
+    stays = materialize(places.join(rows).groupBy(*_STAY, "parameter", "zone").agg(*_merged(), *box))
     # The months that hold data: a list no longer than the calendar, which also closes open periods.
     months = [row.month for row in dives.select("month").distinct().collect()]
 
@@ -120,7 +121,8 @@ def _merged() -> list[Column]:
 
 
 def _dives_by_stay(readings: DataFrame, positions: DataFrame) -> DataFrame:
-    places = dive_places(readings, positions, ["latitude", "longitude"]).select(*DIVE, "latitude", "longitude")
+    located = place_dives(count_by_dive(readings), positions, ["latitude", "longitude"])
+    places = located.select(*DIVE, "latitude", "longitude", F.col("count").alias("dive_readings"))
     return places.withColumns({"month": month_of(), "tile": tile_of(F.col("latitude"), F.col("longitude"))})
 
 

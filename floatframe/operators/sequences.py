@@ -24,6 +24,7 @@ class Sequences:
     sliced: DataFrame
     keys: tuple[str, ...]
     slices: int
+    in_place: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> Sequences:
@@ -92,10 +93,13 @@ class Sequences:
             F.count("*").over(earlier).alias("_slices_before"),
             *[carry(name).over(earlier).alias(alias) for name, alias in carried.items()],
         ).where(F.col("_slices_before") > 0)
-        # Only the first key of a slice can continue an earlier one, so this is at most one row per partition.
-        joined = join_null_safe(self.sliced, F.broadcast(continued), piece, "left")
+        # Each slice gets a task of its own; hashing would pile several onto some tasks and leave others idle.
+        rows = self.sliced if self.in_place else self.sliced.repartitionById(self.slices, "_slice")
+        # Only the first key of a slice can continue an earlier one, so this is at most one row per slice.
+        joined = join_null_safe(rows, F.broadcast(continued), piece, "left")
         results = {name: combine(values[name], F.col(alias)) for name, alias in carried.items()}
-        return replace(self, sliced=joined.withColumns(results).drop("_slices_before", *carried.values()))
+        extended = joined.withColumns(results).drop("_slices_before", *carried.values())
+        return replace(self, sliced=extended, in_place=True)
 
 
 def with_new_ids(rows: DataFrame, order: Sequence[str | Column], after: int) -> DataFrame:

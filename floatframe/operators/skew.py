@@ -38,20 +38,29 @@ class Salting:
         self._keys = list(keys)
         self.join_keys = [*keys, "_salt"]
         hottest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
-        salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-        self._hot = F.broadcast(hottest.select(*keys, salts.alias("_salts")))
+        self._hot = F.broadcast(hottest.select(*keys, self._salts_for_count().alias("_salts")))
 
-    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
-        return join_null_safe(rows, self._hot, self._keys, "left").fillna({"_salts": 1})
-
-    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    def deal(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Salt by a hash of the row's own columns, so that a retried task deals its rows the same way."""
-        salt = F.pmod(F.xxhash64(*spread_by), F.col("_salts"))
-        return self._with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
+        return self._with_salt(rows, F.pmod(F.xxhash64(*row_id), F.coalesce("_salts", F.lit(1))))
 
     def repeat(self, partners: DataFrame) -> DataFrame:
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        return self._with_salt_count(partners).withColumn("_salt", every_salt).drop("_salts")
+        return self._with_salt(partners, self._each_of(F.coalesce("_salts", F.lit(1))))
+
+    def repeat_counted(self, partners: DataFrame) -> DataFrame:
+        """``repeat`` for partners that carry their key's ``count`` themselves, which saves a join."""
+        return partners.withColumn("_salt", self._each_of(self._salts_for_count()))
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(rows, self._hot, self._keys, "left").select(*rows.columns, salt.alias("_salt"))
+
+    @staticmethod
+    def _salts_for_count() -> Column:
+        return F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+
+    @staticmethod
+    def _each_of(salts: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
 class Lookup:

@@ -11,7 +11,7 @@ from floatframe.functions.columns import aliased
 from floatframe.functions.geo import grid_line
 from floatframe.functions.numbers import pooled_stddev
 from floatframe.functions.times import month_of
-from floatframe.operators.locate import locate
+from floatframe.operators.locate import locate, locate_profiles
 from floatframe.operators.readings import GOOD_FLAG, at_surface, depth_bin
 from floatframe.schemas import PROFILE
 
@@ -41,7 +41,7 @@ def parameter_statistics(readings: DataFrame, positions: DataFrame) -> DataFrame
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    scopes = locate(profiles, positions, ["ocean_region"]).groupingSets(
+    scopes = locate_profiles(profiles, positions, ["ocean_region"]).groupingSets(
         [["parameter"], ["parameter", "ocean_region"]], "parameter", "ocean_region"
     )
     figures = {
@@ -114,7 +114,7 @@ def coverage_rollup(readings: DataFrame, positions: DataFrame) -> DataFrame:
     }
     profiles = readings.groupBy(*PROFILE).agg(*aliased(sums))
     float_months = (
-        locate(profiles, positions, ["ocean_region"])
+        locate_profiles(profiles, positions, ["ocean_region"])
         .groupBy("parameter", "ocean_region", month_of().alias("month"), "float_id")
         .agg(F.count("*").alias("profiles"), *[F.sum(name).alias(name) for name in sums])
     )

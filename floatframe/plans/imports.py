@@ -75,8 +75,8 @@ def load_and_report(store: Store, delivery: Delivery, commits: int = 1) -> dict[
 
 def import_and_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load every file without region tagging, publish the standard reports and return the counts per region."""
-    files, lines = _delivery(spark, data_dir)
-    untagged = Delivery(files.withColumn("tag_regions", F.lit(False)), lines)
+    delivery = _delivery(spark, data_dir)
+    untagged = Delivery(delivery.files.withColumn("tag_regions", F.lit(False)), delivery.lines)
     return load_and_report(working_copy(spark, data_dir, output), untagged)["float_statistics"]
 
 

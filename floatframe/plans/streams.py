@@ -76,4 +76,5 @@ def stream_predictions(
     """Serve prediction requests as they arrive, from the cache where possible, computing and caching the rest."""
     source = Store(spark, data_dir)
     spots = recent_spots(source.readings(), source.positions(), now.date())
-    return _backfill(source, output, ["prediction_requests"], intake.keep_answering, spots, now).table(intake.ANSWERS)
+    store = _backfill(source, output, ["prediction_requests"], intake.keep_answering, lambda day: spots, lambda: now)
+    return store.table(intake.ANSWERS)

@@ -40,7 +40,7 @@ def read_csv_delivery(spark: SparkSession, paths: Mapping[str, str], tag_regions
         announced = found.unionByName(absent)
     else:
         announced, lines = absent, spark.createDataFrame([], INPUT_TABLES["import_lines"])
-    return Delivery(announced.withColumn("tag_regions", F.lit(tag_regions)), lines)
+    return Delivery(announced.withColumn("tag_regions", F.lit(tag_regions)), lines, loose_times=True)
 
 
 def _read_text(spark: SparkSession, data_type: str, path: str) -> DataFrame:

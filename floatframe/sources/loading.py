@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -73,7 +74,7 @@ def pending(store: Snapshot, delivery: Delivery) -> Delivery:
     """The files that the store has not handled yet."""
     if not store.has(IMPORT_LOG):
         return delivery
-    return Delivery(materialize(delivery.files.join(store.table(IMPORT_LOG), "file_id", "left_anti")), delivery.lines)
+    return replace(delivery, files=materialize(delivery.files.join(store.table(IMPORT_LOG), "file_id", "left_anti")))
 
 
 def instalments(delivery: Delivery, count: int) -> list[Delivery]:

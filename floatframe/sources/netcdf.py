@@ -36,6 +36,8 @@ LEVEL_VARIABLES = {
     "oxygens": ("DOXY", "mg/L"),
 }
 TIME_UNITS = "days since 1950-01-01 00:00:00 UTC"
+# The marks in a variable's ``_QC`` companion that mean "probably bad" and "bad".
+BAD_QUALITY = (b"3", b"4")
 # Oxygen weighs 31.9988 g/mol and a litre of sea water 1.025 kg.
 MG_PER_LITRE_PER_MICROMOLE_PER_KG = 31.9988e-3 * 1.025
 
@@ -77,7 +79,8 @@ def read_netcdf(spark: SparkSession, path: str) -> DataFrame:
     """Decode the ``.nc`` files under ``path`` into profile records, with their ``file_name``.
 
     A file that cannot be decoded gives one row with its ``error`` and no dive. Files that give pressure instead of
-    depth, or oxygen in micromoles per kilogram, are converted. A file's modification time is its arrival.
+    depth, or oxygen in micromoles per kilogram, are converted. Records have no flags, so a value that its file
+    marks as bad counts as missing. A file's modification time is its arrival.
     """
     found = spark.read.load(path, format="binaryFile", pathGlobFilter="*.nc", recursiveFileLookup="true")
     contents = found.select("path", zoneless(F.col("modificationTime")).alias("received_at"), "content")
@@ -172,7 +175,8 @@ def _profiles_in(variables: dict[str, Variable]) -> pd.DataFrame:
     def numbers(name: str) -> np.ndarray:
         _, values, attributes = variables[name]
         unpacked = values.astype(float) * attributes.get("scale_factor", 1) + attributes.get("add_offset", 0)
-        return np.where(values == attributes.get("_FillValue", FILL_VALUE), np.nan, unpacked)
+        is_bad = f"{name}_QC" in variables and np.isin(variables[f"{name}_QC"].values, BAD_QUALITY)
+        return np.where((values == attributes.get("_FillValue", FILL_VALUE)) | is_bad, np.nan, unpacked)
 
     platform, days = variables["PLATFORM_NUMBER"], numbers("JULD")
     padding = b"\0" + platform.attributes.get("_FillValue", "").encode()

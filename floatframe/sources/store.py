@@ -140,6 +140,16 @@ class Store(Snapshot):
             target._publish(Manifest(folders=shared), version=1)
         return target
 
+    def unused_folders(self) -> list[str]:
+        """The folders that this state does not read: replaced or never committed. Clones may still use some."""
+        written = [
+            f"{name}/{entry}"
+            for name in self._manifest.folders
+            for entry in files.names_in(self.spark, self._path(name))
+        ]
+        used = {folder.partition("/month=")[0] for folders in self._manifest.folders.values() for folder in folders}
+        return [self._path(folder) for folder in written if folder not in used]
+
     def begin(self) -> Transaction:
         return Transaction(self)
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from floatframe.functions.times import utc_now
 from floatframe.operators.cache import look_up_requests
 from floatframe.operators.cleaning import Delivery
 from floatframe.operators.requests import rejected_requests
@@ -40,17 +42,21 @@ def keep_importing(inbox: Inbox, store: Store, lines: Callable[[], DataFrame]) -
     return start(job, inbox.stream("import_files"), inbox, store, load)
 
 
-def keep_answering(inbox: Inbox, store: Store, spots: DataFrame, now: dt.datetime) -> StreamingQuery:
+def keep_answering(
+    inbox: Inbox, store: Store, spots_on: Callable[[dt.date], DataFrame], clock: Callable[[], dt.datetime] = utc_now
+) -> StreamingQuery:
     """Answer arriving requests in ANSWERS from the cache, first computing and caching what it lacks.
 
-    ``spots`` is ``recent_spots`` for the day of ``now``. An answer's ``source`` is ``computed`` whenever this job
-    made its entry, so it does not depend on which of several equal requests came first.
+    ``spots_on`` gives a day's ``recent_spots`` and is asked once per day. An answer's ``source`` is ``computed``
+    whenever this job made its entry, so it does not depend on which of several equal requests came first.
     """
+    todays_spots = lru_cache(maxsize=1)(spots_on)
 
     def answer(changes: Transaction, requests: DataFrame) -> None:
+        now = clock()
         inherited = F.col("cache_id") <= last_id_at_start(changes, ANSWERS, PREDICTION_CACHE)
         changes.append(REJECTED_REQUESTS, rejected_requests(requests))
-        fill_cache(changes, requests, spots, now)
+        fill_cache(changes, requests, todays_spots(now.date()), now)
         served = look_up_requests(requests, changes.table(PREDICTION_CACHE).drop("prediction_data"), now)
         answers = served.select(
             "request_id",

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from floatframe.functions.columns import aliased
 from floatframe.functions.times import day_of
 from floatframe.operators.anomalies import RECORD, finding_labels, is_finding
-from floatframe.operators.locate import locate
+from floatframe.operators.locate import locate_profiles
 from floatframe.operators.readings import at_surface, depth_bin
 from floatframe.operators.sequences import Sequences
 from floatframe.operators.skew import Lookup
 from floatframe.operators.unions import union_all
-from floatframe.schemas import LEVEL
+from floatframe.schemas import LEVEL, PROFILE
 from floatframe.sources.store import Store, Transaction
 from floatframe.streaming.runner import Inbox, start, with_first_sightings
 
@@ -22,7 +23,7 @@ ALERTS = "anomaly_alerts"
 ALERT_BASELINES = "alert_baselines"
 MIN_BASELINE_READINGS = 10
 
-_NEW_SURFACE_READINGS = "new_surface_readings"
+_NEW_PROFILES = "daily_surface_last_batch"
 # A baseline's sums are taken around its record's first value, the pivot, which spares the variance cancellation.
 _SUMS = ("size", "sum", "squares")
 
@@ -36,14 +37,14 @@ def keep_daily_surface(inbox: Inbox, store: Store, positions: DataFrame) -> Stre
     sightings = with_first_sightings(inbox.readings().where(at_surface()), ["parameter", *LEVEL, "value"])
 
     def add(changes: Transaction, batch: DataFrame) -> None:
+        figures = {"readings": F.count("*"), "total": F.sum("value")}
+        unseen = batch.where("is_new").groupBy(*PROFILE).agg(*aliased(figures))
         # Written first, because locating reads its input twice and the stateful step must run only once.
-        located = locate(changes.replace(_NEW_SURFACE_READINGS, batch.where("is_new")), positions, ["ocean_region"])
-        parts = located.where(F.col("ocean_region").isNotNull()).withColumns(
-            {"date": day_of(), "readings": F.lit(1), "total": F.col("value")}
-        )
+        located = locate_profiles(changes.replace(_NEW_PROFILES, unseen), positions, ["ocean_region"])
+        parts = located.where(F.col("ocean_region").isNotNull()).withColumn("date", day_of())
         if changes.has(DAILY_SURFACE):
             parts = union_all([parts, changes.table(DAILY_SURFACE)])
-        days = parts.groupBy(*keys).agg(F.sum("readings").alias("readings"), F.sum("total").alias("total"))
+        days = parts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in figures])
         changes.replace(DAILY_SURFACE, days.withColumn("mean_value", F.col("total") / F.col("readings")))
 
     return start(DAILY_SURFACE, sightings, inbox, store, add, output_mode="update")

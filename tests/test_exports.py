@@ -161,7 +161,8 @@ def test_archive_files_are_converted_and_damaged_ones_reported(spark, tmp_path):
             "LONGITUDE": Variable(("N_PROF",), np.array([-40.0]), {}),
             "PRES": by_level([0, 10_000, 99999]),
             "TEMP": by_level([20, 2, 1]),
-            "DOXY": by_level([250, 99999, 99999], units="micromole/kg"),
+            "DOXY": by_level([250, 900, 99999], units="micromole/kg"),
+            "DOXY_QC": Variable(("N_PROF", "N_LEVELS"), np.frombuffer(b"14 ", "S1")[None], {}),
         },
         {},
     )

@@ -96,3 +96,15 @@ def test_dates_are_read_in_the_known_forms_only(spark):
         ["2023-02-29", "15/03/2023", "2023", "2023-3-1", "2023-03-01 10:00", "2023-03-01 23:59:60", "now"]
     )
     assert evaluate(spark, csv_cells.read_time, "x string", expected) == expected
+
+
+def test_loose_dates_take_the_forms_that_other_programs_write(spark):
+    expected = {
+        " 2023/3/1 ": dt.datetime(2023, 3, 1),
+        "3/15/2023 9:05": dt.datetime(2023, 3, 15, 9, 5),
+        "2023-03-12 02:30:00.250001 UTC": dt.datetime(2023, 3, 12, 2, 30, 0, 250001),
+        "2023-01-01T00:30+0530": dt.datetime(2022, 12, 31, 19),
+        "2023-01-01T00:30:00-02": dt.datetime(2023, 1, 1, 2, 30),
+        "2023-01-01 00:30:00-00:45": dt.datetime(2023, 1, 1, 1, 15),
+    } | dict.fromkeys(["2023-02-29", "15/03/2023", "2023", "2023-03-01 25:00", "2023-03-01 10:00+99", "now"])
+    assert evaluate(spark, csv_cells.read_loose_time, "x string", expected) == expected

@@ -7,11 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from floatframe.operators import skew
+from floatframe.operators.locate import locate
 from floatframe.operators.sequences import Sequences, with_new_ids
 from floatframe.operators.tagging import tag_with_boxes
 from floatframe.plans import fleet, lookups, tracks
+from floatframe.schemas import POSITIONS
 from floatframe.sources.store import Store
-from tests.building import rows_of
+from tests.building import day, frame, reading, report, rows_of
 
 
 def final_plan(rows):
@@ -54,6 +56,13 @@ def test_a_lookup_is_broadcast_only_within_its_size_limit(spark):
     assert (broadcasts(10), broadcasts(11)) == (True, False)
 
 
+def test_locating_shares_out_the_copies_of_one_reading(strained):
+    copies = frame(strained, "oxygen_data", [reading("A", day(1), 7.0)] * 500)
+    located = locate(copies, frame(strained, POSITIONS, [report("A", day(0), 3.0)] * 500))
+    assert rows_of(located.groupBy("report_id").count()) == [(500, 500)]
+    assert fullest_task_share(located) < 0.7
+
+
 def test_sequences_cut_a_hot_key_yet_equal_a_plain_window(lopsided):
     sometimes = F.when(F.col("id") % 7 > 0, F.col("id"))
     sequences = Sequences.of(lopsided, ["key"], [F.desc("id")])

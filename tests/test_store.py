@@ -72,6 +72,7 @@ def test_a_merge_rewrites_only_the_folders_that_hold_its_keys(spark, store):
     files = set(store.positions().inputFiles())
     assert untouched <= files
     assert not touched & files
+    assert {Path(folder).name for folder in store.unused_folders()} == {Path(file).parent.name for file in touched}
 
 
 def test_a_recorded_last_id_outlives_its_row(spark, store):
