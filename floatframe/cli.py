@@ -7,6 +7,7 @@ import datetime as dt
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +27,14 @@ WRITERS = {"parquet": publish_table, "csv": write_csv, "ascii": write_fixed_widt
 SHOWN_ROWS = 30
 
 
-class UsageError(Exception):
-    """The command line asks for something that does not exist."""
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if a load left some file out, and 2 for a mistaken command line."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     try:
         return arguments.command(arguments) or 0
-    except (UsageError, FileNotFoundError) as error:
-        parser.error(str(error))
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
+        parser.error(str(error).strip().splitlines()[0])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -72,15 +69,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the jobs."""
-    for name, job in all_jobs().items():
-        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
 
 
 def _load(arguments: argparse.Namespace) -> int:
     """Load the CSV files that the store has not seen yet, then report on the store."""
     paths = {data_type: path for data_type in TABLE_OF_TYPE if (path := getattr(arguments, data_type))}
     if not paths or arguments.commits < 1:
-        raise UsageError("name at least one file to load, in at least one commit")
+        raise ValueError("name at least one file to load, in at least one commit")
     spark = build_session(arguments.master)
     store, delivery = Store.create(spark, arguments.store), read_csv_delivery(spark, paths, arguments.tag_regions)
     reports = load_and_report(store, delivery, arguments.commits)
@@ -104,7 +100,7 @@ def _run(arguments: argparse.Namespace) -> None:
     """Run one of the jobs."""
     job = all_jobs().get(arguments.job)
     if job is None:
-        raise UsageError(f"no job named {arguments.job!r}; see 'floatframe jobs'")
+        raise ValueError(f"no job named {arguments.job!r}; see 'floatframe jobs'")
     settings = dict(_setting(job, text) for text in arguments.set)
     _deliver(job(build_session(arguments.master), arguments.data_dir, **settings), arguments)
 
@@ -134,8 +130,8 @@ def _setting(job: Job, text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     options = dict(list(inspect.signature(job).parameters.items())[2:])
     if name not in options:
-        raise UsageError(f"{job.__name__} has no argument {name!r}; it takes: {', '.join(options) or 'none'}")
+        raise ValueError(f"{job.__name__} has no argument {name!r}; it takes: {', '.join(options) or 'none'}")
     try:
         return name, like(options[name].default, value)
     except ValueError as error:
-        raise UsageError(f"bad value for {name}: {error}") from error
+        raise ValueError(f"bad value for {name}: {error}") from error

@@ -26,6 +26,11 @@ def fixed_point(number: Column, decimals: int) -> Column:
     return F.when(F.abs(number) < 1e9, quick).when(number.isNotNull(), F.format_string(f"%.{decimals}f", number))
 
 
+def all_digits(number: Column) -> Column:
+    """A double with just the decimals that it has, and no exponent."""
+    return F.call_function("format_number", number, F.lit("0.0" + "#" * 29))
+
+
 def fold_case(text: Column) -> Column:
     """Through upper case first, so that letters with two lower-case spellings come out alike."""
     return F.lower(F.upper(text))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 Moment = dt.datetime | dt.date | str
 
+EPOCH = dt.date(1970, 1, 1)
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
@@ -48,7 +49,7 @@ def month_of(time: str = "measurement_date") -> Column:
 
 def hour_of(time: str = "measurement_date") -> Column:
     """Hours since 1970, as a key that cuts a long record into short stretches."""
-    return F.floor((F.col(time) - instant("1970-01-01")).cast("long") / 3600)
+    return F.floor((F.col(time) - instant(EPOCH)).cast("long") / 3600)
 
 
 def micros_between(start: Column, end: Column) -> Column:
@@ -56,7 +57,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 
 def epoch_micros(time: str = "measurement_date") -> Column:
-    return micros_between(instant("1970-01-01"), F.col(time))
+    return micros_between(instant(EPOCH), F.col(time))
 
 
 def hours_between(start: Column, end: Column) -> Column:
@@ -69,4 +70,4 @@ def days_between(start: Column, end: Column) -> Column:
 
 def zoneless(time: Column) -> Column:
     """The UTC reading of a zoned timestamp, such as a file's modification time."""
-    return instant("1970-01-01") + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(time)
+    return instant(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(time)

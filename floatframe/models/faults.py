@@ -56,7 +56,9 @@ def _features() -> list[Column]:
 
 def train(past: DataFrame, folder: str) -> None:
     """Fit a logistic regression on counts of equal evidence, so its iterations never revisit the readings."""
-    tallies = materialize(past.dropna(subset="is_bad").groupBy(*_EVIDENCE, "is_bad").count())
+    counted = past.dropna(subset="is_bad").groupBy(*_EVIDENCE, "is_bad").count()
+    # The evidence can take some 20,000 values. Summed in a fixed order, they give the same model on every run.
+    tallies = materialize(counted.repartition(1).sortWithinPartitions(*counted.columns))
     model = None
     if tallies.select("is_bad").distinct().count() == 2:
         label = F.col("is_bad").cast("double").alias("label")

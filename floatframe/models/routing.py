@@ -36,7 +36,8 @@ def train(past: DataFrame, folder: str) -> None:
     """Fit and save the router. Each parameter's own name is an example too, so none is ever without one."""
     names = F.lit(list(PARAMETERS))
     own_names = past.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("question"))
-    examples = past.where(is_labelled() & F.col("question").isNotNull()).select("question", "data_type")
+    wording = F.array_join(words_of(F.col("question")), " ").alias("question")
+    examples = past.where(is_labelled() & F.col("question").isNotNull()).select(wording, "data_type")
     tallies = examples.union(own_names.select("question", "question")).groupBy("question", "data_type").count()
     label = (F.array_position(names, F.col("data_type")) - 1).cast("double").alias("label")
     # Unscaled, so that the penalty bears hardest on the rare runs that could only be learned by heart.

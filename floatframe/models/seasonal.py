@@ -40,7 +40,8 @@ def train(past: DataFrame, parameter: str, folder: str) -> None:
     examples, value = of_parameter(past, parameter), physical(F.col("value"), parameter)
     features = _features()
     model = fit_ridge(examples, features, value)
-    errors = F.percentile_approx(value - linear_prediction(model, features), BAND_QUANTILES, 1000)
+    # Rounded errors have a bounded number of values, so exact quantiles are cheap, and the same on every run.
+    errors = F.percentile(F.rint((value - linear_prediction(model, features)) * 1000) / 1000, BAND_QUANTILES)
     band, mean = examples.agg(errors, F.avg(value)).first()
     below, above = band or (0.0, 0.0)
     save_model(past.sparkSession, folder, model, below=min(below, 0.0), above=max(above, 0.0), training_mean=mean)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floatframe.functions.times import day_of, month_of
+from floatframe.functions.times import EPOCH, day_of, month_of
 from floatframe.operators.cache import with_payload
 from floatframe.operators.history import HISTORY_DAYS, REGIONAL_SERIES, SERIES, daily_means, surface_spots
 from floatframe.operators.locate import locate
@@ -53,7 +51,7 @@ def cached_forecast_errors(cache: DataFrame, readings: DataFrame, positions: Dat
     """
     forecasts = with_payload(valid_requests(cache, *PARAMETERS)).select("id", *SERIES, F.inline("payload.forecastData"))
     points = materialize(forecasts.dropna(subset=["date", "value"]).withColumn("month", month_of("date")))
-    first, last = (day or dt.date(1970, 1, 1) for day in points.agg(F.min("date"), F.max("date")).first())
+    first, last = (day or EPOCH for day in points.agg(F.min("date"), F.max("date")).first())
     spots = surface_spots(readings, positions, first, last).withColumn("month", month_of("date"))
     observed = daily_means(points, spots, [*REGIONAL_SERIES, "month"]).drop("month")
     error = F.col("value") - F.col("mean")

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floatframe.functions.columns import computed_once, look_up
+from floatframe.functions.columns import aliased, computed_once, look_up
 from floatframe.functions.csv_cells import read_as, read_text, split_cells, unquote
 from floatframe.functions.geo import on_globe
 from floatframe.functions.regions import OCEAN_BOXES, UNKNOWN_REGION, Box, region_of
@@ -34,6 +34,15 @@ _FIELDS = {
     for field in STORED_TABLES[table]
     if field.name not in STAMPED_COLUMNS
 }
+# The figures that are gathered on a file, and how each is merged.
+_KEPT_LINE_FIGURES = {
+    "rows_imported": F.sum,
+    "first_date": F.min,
+    "last_date": F.max,
+    "first_line": F.min,
+    "last_line": F.max,
+}
+_FIGURES = {"lines_read": F.sum, "malformed": F.bool_or, "has_gaps": F.bool_or} | _KEPT_LINE_FIGURES
 
 
 @dataclass(frozen=True)
@@ -108,54 +117,53 @@ def judge_files(
 
     A reading's float must be in ``known_floats`` or, with ``admit_new_floats``, in an accepted position file.
     """
-    kind, kept = F.col("data_type"), F.col("drop_reason").isNull()
-    value = F.coalesce(*[parameter.value_column for parameter in PARAMETERS.values()])
-    time, line = F.when(kept, F.col("measurement_date")), F.when(kept, F.col("line_no"))
-    contents = {
-        "rows_imported": (F.sum, kept.cast("long")),
-        "first_date": (F.min, time),
-        "last_date": (F.max, time),
-        "first_line": (F.min, line),
-        "last_line": (F.max, line),
-    }
-    figures = contents | {
-        "lines_read": (F.sum, F.lit(1)),
-        "malformed": (F.max, F.col("too_wide")),
-        "gaps": (F.max, kept & (kind != FLOATS) & (value.isNull() | F.col("depth_meters").isNull())),
-    }
-    # The only pass over the lines. Everything below works on one row per file and float.
-    mentions = materialize(
-        parsed.groupBy("file_id", "data_type", F.when(kept, F.col("float_id")).alias("float_id")).agg(
-            *[merge(term).alias(name) for name, (merge, term) in figures.items()]
-        )
-    )
-    tallies = mentions.groupBy("file_id").agg(
-        F.count("float_id").alias("floats"), *[merge(name).alias(name) for name, (merge, _) in figures.items()]
-    )
-    fault = (
-        F.when(~kind.isin(*TABLE_OF_TYPE), "unknown_type")
-        .when(F.col("header_line").isNull(), "missing")
-        .when(~F.col("complete"), "missing_column")
-        .when(F.col("malformed"), "malformed")
-        .when(F.col("gaps"), "null_required")
-    )
-    checked = read_headers(files).join(tallies, "file_id", "left").withColumn("fault", fault)
+    mentions = materialize(_figures_by_file_and_float(parsed))
+    merged = {name: merge(name) for name, merge in _FIGURES.items()}
+    tallies = mentions.groupBy("file_id").agg(F.count("float_id").alias("floats"), *aliased(merged))
+    checked = read_headers(files).join(tallies, "file_id", "left").withColumn("fault", _fault())
 
-    named = mentions.dropna(subset="float_id")
+    named, is_position = mentions.dropna(subset="float_id"), F.col("data_type") == FLOATS
     known = known_floats.select("float_id")
     if admit_new_floats:
-        sound = Lookup(checked.where((kind == FLOATS) & F.col("fault").isNull()).select("file_id"), ["file_id"])
+        sound = Lookup(checked.where(is_position & F.col("fault").isNull()).select("file_id"), ["file_id"])
         known = known.union(sound.join(named, "left_semi", ["float_id"]).select("float_id"))
-    strangers = Lookup(known.distinct(), ["float_id"]).join(named.where(kind != FLOATS), "left_anti", ["file_id"])
+    strangers = Lookup(known.distinct(), ["float_id"]).join(named.where(~is_position), "left_anti", ["file_id"])
     suspect = strangers.select("file_id", F.lit("unknown_float").alias("stranger")).distinct()
 
     outcome = F.coalesce("fault", "stranger", F.lit(IMPORTED))
-    if_imported = {name: F.when(outcome == IMPORTED, F.col(name)) for name in ("floats", *contents)}
+    if_imported = {name: F.when(outcome == IMPORTED, F.col(name)) for name in ("floats", *_KEPT_LINE_FIGURES)}
     judged = checked.join(suspect, "file_id", "left").withColumns({"outcome": outcome, **if_imported})
     verdicts = judged.select("file_id", "file_name", "data_type", "received_at", "outcome", "lines_read", *if_imported)
     return verdicts.fillna(0, ["lines_read", "rows_imported", "floats"])
 
 
+def _figures_by_file_and_float(parsed: DataFrame) -> DataFrame:
+    """The only pass that judging makes over the lines. Dropped lines count under a null float."""
+    kept = F.col("drop_reason").isNull()
+    value = F.coalesce(*[parameter.value_column for parameter in PARAMETERS.values()])
+    terms = {
+        "lines_read": F.lit(1),
+        "malformed": F.col("too_wide"),
+        "has_gaps": kept & (F.col("data_type") != FLOATS) & (value.isNull() | F.col("depth_meters").isNull()),
+        "rows_imported": kept.cast("long"),
+        **dict.fromkeys(("first_date", "last_date"), F.when(kept, F.col("measurement_date"))),
+        **dict.fromkeys(("first_line", "last_line"), F.when(kept, F.col("line_no"))),
+    }
+    groups = parsed.groupBy("file_id", "data_type", F.when(kept, F.col("float_id")).alias("float_id"))
+    return groups.agg(*[merge(terms[name]).alias(name) for name, merge in _FIGURES.items()])
+
+
+def _fault() -> Column:
+    """The first reason to reject a file that does not depend on other files, or null."""
+    return (
+        F.when(~F.col("data_type").isin(*TABLE_OF_TYPE), "unknown_type")
+        .when(F.col("header_line").isNull(), "missing")
+        .when(~F.col("complete"), "missing_column")
+        .when(F.col("malformed"), "malformed")
+        .when(F.col("has_gaps"), "null_required")
+    )
+
+
 def with_tagged_regions(rows: DataFrame, boxes: Sequence[Box] = OCEAN_BOXES) -> DataFrame:
     """Overwrite ``ocean_region`` from the coordinates in the rows whose file asked for it."""
     tagged = F.when(F.col("tag_regions"), region_of(F.col("latitude"), F.col("longitude"), boxes))

@@ -37,10 +37,12 @@ def locate(
     return located.select(*readings.columns, "report_date", "report_id", *columns)
 
 
-def locate_profiles(profiles: DataFrame, positions: DataFrame, columns: Sequence[str] = PLACE) -> DataFrame:
+def locate_profiles(
+    profiles: DataFrame, positions: DataFrame, columns: Sequence[str] = PLACE, since: Column | None = None
+) -> DataFrame:
     """``locate`` for a table that is already reduced to a few rows per dive."""
     dives = profiles.where(_has_dive()).select(*DIVE).distinct().withColumn("count", F.lit(1))
-    return profiles.join(place_dives(dives, positions, columns).select(*DIVE, *columns), TIME_AND_FLOAT, "left")
+    return profiles.join(place_dives(dives, positions, columns, since).select(*DIVE, *columns), TIME_AND_FLOAT, "left")
 
 
 def count_by_dive(rows: DataFrame) -> DataFrame:

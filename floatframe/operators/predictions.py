@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from floatframe.functions.columns import look_up
 from floatframe.functions.geo import on_globe
-from floatframe.functions.text import fill_in
+from floatframe.functions.text import all_digits, fill_in
 from floatframe.functions.times import instant
 from floatframe.operators.anomalies import findings
 from floatframe.operators.fleet import latest_reports, reported_by
@@ -83,8 +83,8 @@ def summarised(fitted: DataFrame, run_date: dt.date) -> DataFrame:
     fields = {
         "region": F.col("region_label"),
         "range": F.lower("range_label"),
-        "latitude": F.col("point_lat"),
-        "longitude": F.col("point_lon"),
+        "latitude": all_digits(F.col("point_lat")),
+        "longitude": all_digits(F.col("point_lon")),
         **{name: F.col(name) for name in ("trend", "confidence", "accuracy")},
     }
     texts = {

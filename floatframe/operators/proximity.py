@@ -132,7 +132,8 @@ def sums_within(
     links, cubes = _descend(placed, points, keys, reach, bits_for(radius_km), narrow)
     totals = _filed(points, [*cubes, F.lit(_ANYWHERE)]).groupBy(*keys, "cube", by).agg(*sums)
     singles = _filed(points, cubes).select(*totals.columns, *AXES, F.lit(False).alias("whole"))
-    wanted, contents = (union_all(parts).fillna({"whole": True}) for parts in ([links, unplaced], [totals, singles]))
+    wanted = union_all([links, unplaced.withColumn("whole", F.lit(True))])
+    contents = union_all([singles, totals.withColumn("whole", F.lit(True))])
     parts = wanted.join(contents, ["cube", "whole", *keys])
     return parts.where(F.col("whole") | (chord_to_query() <= reach)).groupBy(*queries.columns, by).agg(*sums)
 

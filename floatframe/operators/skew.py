@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floatframe.workspace import materialize
+from floatframe.workspace import fixed_partitions, materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 # What a row of a few ids and numbers takes in memory.
@@ -114,9 +114,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Use every core for a step that expands its input, which adaptive execution would size by the input."""
-    spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *columns)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *columns)
 
 
 def _leaves_cores_idle(rows: DataFrame) -> bool:

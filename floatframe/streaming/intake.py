@@ -14,14 +14,16 @@ from floatframe.functions.times import utc_now
 from floatframe.operators.cache import look_up_requests
 from floatframe.operators.cleaning import Delivery
 from floatframe.operators.requests import rejected_requests
-from floatframe.schemas import POSITIONS, PREDICTION_CACHE
+from floatframe.schemas import PREDICTION_CACHE
 from floatframe.sources.loading import pending, stage_delivery
 from floatframe.sources.maintenance import fill_cache
 from floatframe.sources.store import Store, Transaction
-from floatframe.streaming.runner import Inbox, last_id_at_start, start
+from floatframe.streaming.runner import Inbox, start
 
 ANSWERS = "prediction_answers"
 REJECTED_REQUESTS = "rejected_requests"
+_FIRST_FLEET = "csv_import_known_floats"
+_LAST_INHERITED_ENTRY = "prediction_answers_inherited_id"
 
 
 def keep_importing(inbox: Inbox, store: Store, lines: Callable[[], DataFrame]) -> StreamingQuery:
@@ -30,16 +32,16 @@ def keep_importing(inbox: Inbox, store: Store, lines: Callable[[], DataFrame]) -
     ``lines`` gives the current table of lines, in which a file must be complete before it is announced. Readings
     must belong to floats that the store knew when this job first ran, so the order of arrival cannot matter.
     """
-    job = "csv_import"
 
     def load(changes: Transaction, announced: DataFrame) -> None:
-        fleet = changes.positions().where(F.col("id") <= last_id_at_start(changes, job, POSITIONS))
+        if not changes.has(_FIRST_FLEET):
+            changes.replace(_FIRST_FLEET, changes.positions().select("float_id").distinct())
         # The range is pushed into the scan, so a batch does not read the lines of all earlier files.
         first, last = announced.agg(F.min("file_id"), F.max("file_id")).first()
         delivery = Delivery(announced.dropDuplicates(["file_id"]), lines().where(F.col("file_id").between(first, last)))
-        stage_delivery(changes, pending(changes, delivery), fixed_floats=fleet)
+        stage_delivery(changes, pending(changes, delivery), fixed_floats=changes.table(_FIRST_FLEET))
 
-    return start(job, inbox.stream("import_files"), inbox, store, load)
+    return start("csv_import", inbox.stream("import_files"), inbox, store, load)
 
 
 def keep_answering(
@@ -54,7 +56,9 @@ def keep_answering(
 
     def answer(changes: Transaction, requests: DataFrame) -> None:
         now = clock()
-        inherited = F.col("cache_id") <= last_id_at_start(changes, ANSWERS, PREDICTION_CACHE)
+        if changes.mark(_LAST_INHERITED_ENTRY) is None:
+            changes.set_mark(_LAST_INHERITED_ENTRY, changes.last_id(PREDICTION_CACHE))
+        inherited = F.col("cache_id") <= changes.mark(_LAST_INHERITED_ENTRY)
         changes.append(REJECTED_REQUESTS, rejected_requests(requests))
         fill_cache(changes, requests, todays_spots(now.date()), now)
         served = look_up_requests(requests, changes.table(PREDICTION_CACHE).drop("prediction_data"), now)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floatframe.functions.columns import aliased
-from floatframe.functions.times import day_of
+from floatframe.functions.times import EPOCH, day_of, instant
 from floatframe.operators.anomalies import RECORD, finding_labels, is_finding
 from floatframe.operators.locate import locate_profiles
 from floatframe.operators.readings import at_surface, depth_bin
@@ -39,8 +39,12 @@ def keep_daily_surface(inbox: Inbox, store: Store, positions: DataFrame) -> Stre
     def add(changes: Transaction, batch: DataFrame) -> None:
         figures = {"readings": F.count("*"), "total": F.sum("value")}
         unseen = batch.where("is_new").groupBy(*PROFILE).agg(*aliased(figures))
-        # Written first, because locating reads its input twice and the stateful step must run only once.
-        located = locate_profiles(changes.replace(_NEW_PROFILES, unseen), positions, ["ocean_region"])
+        # Written first, because they are read several times and the stateful step must run only once.
+        profiles = changes.replace(_NEW_PROFILES, unseen)
+        period = profiles.agg(F.min("measurement_date"), F.max("measurement_date")).first()
+        first, last = (instant(moment or EPOCH) for moment in period)
+        relevant = positions.where(F.col("measurement_date") <= last)
+        located = locate_profiles(profiles, relevant, ["ocean_region"], since=first)
         parts = located.where(F.col("ocean_region").isNotNull()).withColumn("date", day_of())
         if changes.has(DAILY_SURFACE):
             parts = union_all([parts, changes.table(DAILY_SURFACE)])

@@ -14,7 +14,7 @@ from floatframe.operators.readings import stack_readings
 from floatframe.schemas import PARAMETERS, TABLES
 from floatframe.sources import files
 from floatframe.sources.store import Snapshot, Store, Transaction
-from floatframe.workspace import concurrently, default_settings
+from floatframe.workspace import concurrently, default_settings, fixed_partitions
 
 # No job drops late rows, so state grows with the data and has to live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -76,7 +76,8 @@ def start(
 
     trigger = {"processingTime": inbox.every} if inbox.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
-    with default_settings(store.spark, STATE_SETTINGS):
+    state_partitions = {"spark.sql.shuffle.partitions": str(fixed_partitions(store.spark))}
+    with default_settings(store.spark, STATE_SETTINGS | state_partitions):
         return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
 
 
@@ -89,14 +90,6 @@ def with_first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Co
     return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *aggregates)
 
 
-def last_id_at_start(changes: Transaction, job: str, table: str) -> int:
-    """The table's greatest id when ``job`` first ran, which tells the rows it found from those added since."""
-    mark = f"{job}: first {table} id"
-    if changes.mark(mark) is None:
-        changes.set_mark(mark, changes.last_id(table))
-    return changes.mark(mark)
-
-
 def replay(
     source: Snapshot, tables: Sequence[str], inbox: Inbox, run: Callable[[], StreamingQuery], batches: int = 3
 ) -> None:

@@ -1,4 +1,4 @@
-"""Shared scratch space, lineage cuts that survive a lost executor, and concurrent actions."""
+"""Working with the session: shared scratch space, reliable lineage cuts, settings and concurrent actions."""
 
 from __future__ import annotations
 
@@ -16,12 +16,25 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to give a step that adaptive execution cannot size: at least one per core.
+
+    The session's shuffle partitions count too, except for Spark's default of 200 on a single machine.
+    """
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", "1" if _is_local(spark) else "200")
+    return max(int(chosen), spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="floatframe-")
     if context.getCheckpointDir() is None:

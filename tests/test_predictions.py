@@ -27,7 +27,7 @@ def warming(spark, tmp_path_factory):
         for length in RANGE_DAYS
         for region in REGION_LABELS
     ]
-    forms[0] |= {"latitude": 0.0, "longitude": -170.25}
+    forms[0] |= {"latitude": 0.0003, "longitude": -170.25}
     tables = {
         "argo_floats": [report("A", day(0), 1.0, -170.0, ocean_region="Pacific Ocean")],
         "temperature_data": [reading("A", day(n + 0.5), 10 + n / 4) for n in range(45)],
@@ -51,7 +51,7 @@ def test_a_straight_line_is_continued_exactly(fitted):
         (day(n).date(), 10 + n / 4) for n in range(10, 48)
     ]
     assert (len(first.historicalData), first.accuracy, first.confidence) == (31, 100, 100)
-    assert tuple(first.coordinates) == (0.0, -170.25)
+    assert tuple(first.coordinates) == (0.0003, -170.25)
 
 
 def test_the_caller_may_impose_a_slope(warming):
@@ -67,7 +67,7 @@ def test_summaries_state_what_is_known_and_nothing_else(fitted):
     rows = sorted(predictions.summarised(fitted, RUN_DATE).join(fitted.drop("prediction_type"), "request_id").collect())
     assert rows[0].summary == (
         "Surface temperature trend for the Pacific Ocean, 7 days forecast: increase. Backtest confidence is 100%."
-        " Accuracy on the last week was 100%. The area is centred on the point (0.0, -170.25)."
+        " Accuracy on the last week was 100%. The area is centred on the point (0.0003, -170.25)."
     )
     assert {row.trend for row in rows if row.parameter == "salinity"} == {"decrease", "stable"}
     for row in rows[1:]:
