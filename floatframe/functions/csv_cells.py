@@ -21,6 +21,7 @@ _YEAR = r"(?!0000)\d{4}"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _MONTH_FIRST_DATE = rf"(\d\d)/(\d\d)/({_YEAR})"
 _ISO_TIME = rf"{_YEAR}-\d\d-\d\d(?:[ T]{_HOUR_MINUTE}:[0-5]\d(?:Z|[+-]{_HOUR_MINUTE})?)?"
+_PLAIN_UTC_TIME = rf"\A{_YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:[0-5]\d(?:\.\d+)?Z?)?\z"
 _LOOSE_TIME = rf"""(?x) \A \s*
     (?: (?<year>{_YEAR}) [-/] (?<month>\d\d?) [-/] (?<day>\d\d?)
       | (?<monthFirst>\d\d?) / (?<daySecond>\d\d?) / (?<yearLast>{_YEAR}) )
@@ -76,7 +77,9 @@ def read_loose_time(text: Column) -> Column:
     clock = F.regexp_replace(text, _LOOSE_TIME, "${year}${yearLast}-${month}${monthFirst}-${day}${daySecond} ${clock}")
     zone = F.regexp_replace(text, _LOOSE_TIME, "${hours}:${minutes}")
     offset = F.when(zone == ":", "00:00").otherwise(F.rpad(zone, len("+00:00"), "0"))
-    return F.when(text.rlike(_LOOSE_TIME), clock.try_cast("timestamp_ntz") - offset.try_cast("interval hour to minute"))
+    rearranged = clock.try_cast("timestamp_ntz") - offset.try_cast("interval hour to minute")
+    # Most cells need no rearranging, which is the slow part.
+    return F.when(text.rlike(_PLAIN_UTC_TIME), text.try_cast("timestamp_ntz")).when(text.rlike(_LOOSE_TIME), rearranged)
 
 
 def read_as(text: Column, data_type: DataType, loose_times: bool = False) -> Column:

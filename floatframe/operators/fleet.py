@@ -113,7 +113,7 @@ def recent_row_counts(positions: DataFrame, newest: DataFrame) -> DataFrame:
 def recent_combinations(positions: DataFrame, newest: DataFrame) -> DataFrame:
     """Every report beside every combination of its float's newest temperature, salinity and oxygen readings.
 
-    ``newest`` is the result of ``newest_profiles``. The result is hundreds of times larger than its inputs, so
+    ``newest`` is the result of ``newest_profiles``. The result is easily a hundred times its inputs, so
     floats are salted by the size of their output and all three joins run on that one partitioning: only inputs
     are shuffled.
     """

@@ -44,7 +44,7 @@ def scan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     Archive(store).register()
     counted = (*STORED_TABLES, "latest_measurements", "regional_summary")
     counts = {name: spark.table(name).groupBy().count() for name in counted}
-    # This view is hundreds of times larger than the tables, so its size is multiplied out instead of counted.
+    # This view is far larger than the tables, so its size is multiplied out instead of counted.
     per_float = fleet.recent_row_counts(store.positions(), newest_profiles(store.readings()))
     counts["recent_data"] = per_float.agg(F.zeroifnull(F.sum("count")).alias("count"))
     return union_all(

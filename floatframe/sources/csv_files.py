@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floatframe.functions.times import instant, utc_now, zoneless
 from floatframe.operators.cleaning import Delivery
+from floatframe.operators.skew import Lookup
 from floatframe.operators.unions import union_all
 from floatframe.schemas import INPUT_TABLES, TABLE_OF_TYPE
 from floatframe.sources import files
@@ -20,27 +22,24 @@ _BYTE_ORDER_MARK = "\ufeff"
 def read_csv_delivery(spark: SparkSession, paths: Mapping[str, str], tag_regions: bool = False) -> Delivery:
     """Announce the files under a path, folder or glob per data type. Each file keeps its own header.
 
-    A file is identified by its type, path, size and modification time. A path that matches nothing is announced
+    A file is identified by its type, path, size and modification time. A path without a single line is announced
     as a missing file. Large files are read in parallel splits; a record must fit on one line.
     """
     if unknown := sorted(set(paths) - set(TABLE_OF_TYPE)):
         raise ValueError(f"unknown data type {unknown[0]!r}; choose from {', '.join(TABLE_OF_TYPE)}")
-    present = {kind: path for kind, path in paths.items() if files.matches_anything(spark, path)}
-    absent = spark.createDataFrame(
-        [(path, kind) for kind, path in paths.items() if kind not in present], "file_name string, data_type string"
-    ).withColumns(
+    asked = spark.createDataFrame(pa.table({"data_type": list(paths), "file_name": list(paths.values())}))
+    announced = asked.withColumns(
         {
             "file_id": F.xxhash64("data_type", "file_name"),
             "header_line": F.lit(None).cast("string"),
             "received_at": instant(utc_now()),
         }
     )
-    if present:
-        found, lines = _number_lines(materialize(union_all(_read_text(spark, *each) for each in present.items())))
-        announced = found.unionByName(absent)
-    else:
-        announced, lines = absent, spark.createDataFrame([], INPUT_TABLES["import_lines"])
-    return Delivery(announced.withColumn("tag_regions", F.lit(tag_regions)), lines, loose_times=True)
+    lines = spark.createDataFrame([], INPUT_TABLES["import_lines"])
+    if texts := [_read_text(spark, kind, path) for kind, path in paths.items() if files.matches_anything(spark, path)]:
+        found, lines = _number_lines(materialize(union_all(texts)))
+        announced = found.unionByName(announced.join(found.select("data_type").distinct(), "data_type", "left_anti"))
+    return Delivery(materialize(announced.withColumn("tag_regions", F.lit(tag_regions))), lines, loose_times=True)
 
 
 def _read_text(spark: SparkSession, data_type: str, path: str) -> DataFrame:
@@ -73,5 +72,5 @@ def _number_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
     header = F.ltrim("first_text", F.lit(_BYTE_ORDER_MARK)).alias("header_line")
     shifts = starts.select("file_id", "split", (F.col("lines_before") - F.col("first_place")).alias("shift"))
     line_no = (F.col("place") + F.col("shift")).alias("line_no")
-    lines = text.join(shifts, ["file_id", "split"]).select("file_id", line_no, "line_text")
+    lines = Lookup(shifts, ["file_id", "split"]).join(text, row_id=["place"]).select("file_id", line_no, "line_text")
     return starts.where(F.col("lines_before") == 0).select(*file, header), lines.where(F.col("line_no") > 0)

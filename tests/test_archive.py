@@ -174,3 +174,10 @@ def test_a_file_read_in_many_splits_keeps_its_line_order(spark, tmp_path):
     fresh = Archive.open(session, str(tmp_path / "store"))
     fresh.import_csv({"floats": str(tmp_path / "floats.csv")})
     assert rows_of(fresh.store.positions(), "id", "float_id") == [(n, str(n)) for n in range(1, 301)]
+
+
+def test_absent_and_empty_files_are_reported_as_missing(spark, tmp_path):
+    (tmp_path / "empty.csv").touch()
+    fresh = Archive.open(spark, str(tmp_path / "store"))
+    for name in ("absent.csv", "empty.csv"):
+        assert rows_of(fresh.import_csv({"floats": str(tmp_path / name)}), "outcome") == [("missing",)]

@@ -100,6 +100,7 @@ def test_dates_are_read_in_the_known_forms_only(spark):
 
 def test_loose_dates_take_the_forms_that_other_programs_write(spark):
     expected = {
+        "2023-03-12T02:30:00.5Z": dt.datetime(2023, 3, 12, 2, 30, 0, 500_000),
         " 2023/3/1 ": dt.datetime(2023, 3, 1),
         "3/15/2023 9:05": dt.datetime(2023, 3, 15, 9, 5),
         "2023-03-12 02:30:00.250001 UTC": dt.datetime(2023, 3, 12, 2, 30, 0, 250001),
