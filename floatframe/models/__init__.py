@@ -1 +1 @@
-"""Models trained with Spark ML. Each module prepares its rows, fits, predicts and evaluates."""
+"""Models trained on Spark. Each module prepares its rows, fits, predicts and evaluates."""

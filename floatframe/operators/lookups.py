@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floatframe.functions.times import Moment, instant
+from floatframe.functions.times import Moment, day_of, instant
 from floatframe.operators.readings import of_floats_seen_in
 from floatframe.operators.sequences import Sequences
-from floatframe.operators.skew import Lookup, explode_range
+from floatframe.operators.skew import Lookup, explode_range, is_modest
 from floatframe.operators.unions import union_all
 from floatframe.schemas import LEVEL, PARAMETERS
 
@@ -45,10 +45,26 @@ def _count_from_newest(rows: DataFrame, copies: Column, needed: int) -> DataFram
     """Add ``row_no``, the running sum of ``copies``, to at least the ``needed`` newest rows (negative: all)."""
     if not 0 <= needed <= MAX_TOP_ROWS:
         return Sequences.of(rows, [], _newest_first()).with_running_sum(row_no=copies).rows()
+    if not is_modest(rows):
+        rows = _newest_days(rows, needed)
+    # This window has no partitions, but it sees only the rows that the limit lets through.
     so_far = Window.orderBy(*_newest_first()).rowsBetween(Window.unboundedPreceding, 0)
     return rows.orderBy(*_newest_first()).limit(needed).withColumn("row_no", F.sum(copies).over(so_far))
 
 
+def _newest_days(rows: DataFrame, needed: int) -> DataFrame:
+    """Just the last days that hold ``needed`` rows between them.
+
+    A top-k reads every column, and sends k rows from every split to one task. Counting by day reads one column,
+    and its result is a filter with which the scan skips nearly all splits.
+    """
+    for day, count in rows.groupBy(day_of().alias("day")).count().orderBy(F.desc("day")).take(needed):
+        needed -= count
+        if needed <= 0:
+            return rows.where(F.col("measurement_date") >= instant(day))
+    return rows
+
+
 def page(rows: DataFrame, limit: int = DEFAULT_LIMIT, offset: int = 0) -> DataFrame:
     """``limit`` rows (negative: all) after the newest ``offset``; ``row_no`` is the place in the whole order."""
     offset = max(offset, 0)

@@ -18,6 +18,7 @@ NARROW_ROW_BYTES = 128
 MAX_HOT_KEYS = 4096
 MAX_SALTS = 16_384
 ROWS_PER_SALT = 20_000
+SPLIT_BYTES = 128 * 2**20
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -85,7 +86,7 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner", row_id: Sequence[str] = ("id",), weight: int = 1) -> DataFrame:
         """``row_id`` tells a key's rows apart. ``weight`` is the work that follows per row, in plain rows' worth."""
         if self._is_small:
-            shared_out = spread(rows, *row_id) if weight > 1 and _leaves_cores_idle(rows) else rows
+            shared_out = spread(rows, *row_id) if weight > 1 and is_modest(rows) else rows
             return join_null_safe(shared_out, F.broadcast(self.table), self._keys, how)
         if self._counted_in:
             sizes = self.table.select(*self._keys, F.col(self._counted_in).alias("count"))
@@ -117,10 +118,10 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(fixed_partitions(rows.sparkSession), *columns)
 
 
-def _leaves_cores_idle(rows: DataFrame) -> bool:
+def is_modest(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of the rows' size is less than one full input split per core."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) < rows.sparkSession.sparkContext.defaultParallelism * 128 * 2**20
+    return int(str(estimate)) < rows.sparkSession.sparkContext.defaultParallelism * SPLIT_BYTES
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str, block: int = 4096) -> DataFrame:

@@ -69,7 +69,7 @@ def _number_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines_before = F.coalesce(F.sum(F.col("last_place") - F.col("first_place") + 1).over(before), F.lit(0))
     starts = materialize(splits.dropna(subset="first_place").withColumn("lines_before", lines_before))
 
-    header = F.ltrim("first_text", F.lit(_BYTE_ORDER_MARK)).alias("header_line")
+    header = F.regexp_replace("first_text", f"^{_BYTE_ORDER_MARK}", "").alias("header_line")
     shifts = starts.select("file_id", "split", (F.col("lines_before") - F.col("first_place")).alias("shift"))
     line_no = (F.col("place") + F.col("shift")).alias("line_no")
     lines = Lookup(shifts, ["file_id", "split"]).join(text, row_id=["place"]).select("file_id", line_no, "line_text")

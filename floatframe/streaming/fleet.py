@@ -45,7 +45,7 @@ def keep_regional_activity(inbox: Inbox, store: Store, window_days: int = 10) ->
     also goes to a key without a float, which keeps the window's running counts.
     """
     keys = ["window_start", "ocean_region"]
-    window_start = F.window("measurement_date", f"{window_days} days", "1 day")["start"].cast("date")
+    window_start = F.explode(F.sequence(F.date_sub(day_of(), window_days - 1), day_of()))
     reports = inbox.stream(POSITIONS).withColumn("window_start", window_start)
     twice = reports.withColumn("float_id", F.explode(F.array("float_id", F.lit(None))))
     counts = {"reports": F.count("*")}

@@ -21,7 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # A zone with daylight saving, so that any result that depends on the session's zone goes wrong.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # Every task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -37,6 +38,7 @@ def strained(spark: SparkSession) -> Iterator[SparkSession]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "ROWS_PER_SALT", 20)
         patch.setattr(skew, "MAX_SALTS", 5)
+        patch.setattr(skew, "SPLIT_BYTES", 0)
         patch.setattr(proximity, "LEAF_POINTS", 4)
         patch.setattr(proximity, "CHEAP_PAIRS", 30)
         patch.setattr(matchups, "PILE_FLOATS", 2)

@@ -106,3 +106,15 @@ def test_long_tracks_are_thinned_in_pieces_without_many_more_reports(strained):
     kept, fewest = _kept_and_fewest(thinned)
     assert kept <= 2 * fewest
     assert rows_of(thinned, "id") == [(number,) for number in range(1, 601)]
+
+
+def test_thinning_in_pieces_holds_the_tolerance_on_noisy_curves_at_any_latitude(spark):
+    chance, rows = random.Random(1), []
+    for number, centre in enumerate([0, 45, -70, 85, 89, -89] * 3):
+        noise, pace, turn = chance.choice([0.001, 0.03, 0.1]), chance.choice([0.02, 0.3, 3]), chance.uniform(20, 200)
+        for step in range(120):
+            latitude = centre + 0.85 * math.sin(step / turn) + chance.uniform(-noise, noise)
+            longitude = (170 + pace * step + chance.uniform(-noise, noise) + 180) % 360 - 180
+            rows.append(report(str(number), day(step - step % chance.choice([1, 1, 1, 2])), latitude, longitude))
+    kept, fewest = _kept_and_fewest(thin_tracks(frame(spark, POSITIONS, rows), piece_reports=40))
+    assert fewest <= kept <= 2 * fewest

@@ -1,17 +1,20 @@
-"""Hot keys really are shared out, and plans read and shuffle no more than they should."""
+"""Hot keys really are shared out, retried tasks do no harm, and plans read and shuffle no more than they should."""
 
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from floatframe.operators import skew
 from floatframe.operators.locate import locate
+from floatframe.operators.lookups import page
 from floatframe.operators.sequences import Sequences, with_new_ids
 from floatframe.operators.tagging import tag_with_boxes
 from floatframe.plans import fleet, lookups, tracks
 from floatframe.schemas import POSITIONS
+from floatframe.sources.blobs import write_blobs
 from floatframe.sources.store import Store
 from tests.building import day, frame, reading, report, rows_of
 
@@ -87,6 +90,36 @@ def test_a_long_range_is_exploded_by_several_tasks(strained):
     assert fullest_task_share(numbers) < 0.6
 
 
+@pytest.mark.parametrize(("limit", "offset"), [(1, 0), (7, 3), (10, 0), (60, 0), (0, 0)])
+def test_a_page_of_a_large_table_is_cut_from_its_newest_days(strained, limit, offset):
+    reports = frame(strained, POSITIONS, [report("A", day(n / 5)) for n in range(50)])
+    expected = [(place, 51 - place) for place in range(1, 51)][offset : offset + limit]
+    assert rows_of(page(reports, limit, offset), "row_no", "id") == expected
+
+
+def failing_once(rows):
+    """The same rows from tasks that die, after delivering them all, on their first attempt."""
+
+    def deliver(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    return rows.mapInArrow(deliver, rows.schema)
+
+
+def test_retried_tasks_number_and_store_every_row_once(strained, tmp_path):
+    numbered = with_new_ids(failing_once(strained.range(500).toDF("old")), ["old"], after=0)
+    with Store.create(strained, str(tmp_path)).transaction() as changes:
+        stored = changes.append("numbers", failing_once(numbered))
+    assert rows_of(stored) == [(n, n + 1) for n in range(500)]
+
+
+def test_retried_tasks_leave_each_file_whole(spark, tmp_path):
+    write_blobs(failing_once(spark.range(20).selectExpr("string(id) name", "binary('text') content")), str(tmp_path))
+    assert {path.name: path.read_text() for path in tmp_path.glob("[!.]*")} == {str(n): "text" for n in range(20)}
+
+
 def test_tagging_with_a_few_boxes_does_not_shuffle_the_positions(spark, sample_dir):
     store = Store(spark, sample_dir)
     assert "ShuffleQueryStage" not in final_plan(tag_with_boxes(store.positions(), store.table("region_boxes")))
