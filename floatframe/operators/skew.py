@@ -71,7 +71,8 @@ class Lookup:
     all; a large one is joined with the hot keys salted. Adaptive execution is not enough for this: it decides
     only after shuffling the rows, and cannot split a skewed join whose other side is an aggregate by the same key.
 
-    ``counted_in`` names a column that already tells how many rows have each key, which saves counting them.
+    ``counted_in`` names a column that already tells how many rows have each key, which saves counting them. A
+    session that has turned Spark's automatic broadcasts off gets none from here either.
     """
 
     def __init__(
