@@ -132,7 +132,7 @@ def replies(searches: DataFrame, summaries: DataFrame, readings: DataFrame, posi
         .agg(F.sort_array(F.collect_list(F.struct("rank", "float_id", "text"))).alias("sources"))
     )
     findings = figures_of(matches).join(sources, "filter_id", "left")
-    answered = Lookup(findings, ["filter_id"], row_bytes=512).join(asked, "left", ["search_id"])
+    answered = Lookup(findings, ["filter_id"]).join(asked, "left", ["search_id"])
 
     fields = {
         **{name: F.col(name) for name in ("parameter", "readings", "floats")},

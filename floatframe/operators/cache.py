@@ -18,8 +18,6 @@ from floatframe.operators.skew import Lookup, greatest_per_key, join_null_safe
 from floatframe.schemas import BOOLEAN, PREDICTION_RECORD, record
 
 LIFETIME = dt.timedelta(hours=24)
-# About the size of a stored result with a year of points.
-MAX_ENTRY_BYTES = 16_384
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "dateFormat": "yyyy-MM-dd"}
 
 
@@ -35,7 +33,7 @@ def live_entries(cache: DataFrame, now: dt.datetime) -> DataFrame:
 def look_up_requests(requests: DataFrame, cache: DataFrame, now: dt.datetime) -> DataFrame:
     """Every valid request with the remaining columns of its live entry, or with nulls and ``hit`` false."""
     forms = valid_requests(requests).select("request_id", *FORM)
-    found = Lookup(live_entries(cache, now), FORM, row_bytes=MAX_ENTRY_BYTES).join(forms, "left", ["request_id"])
+    found = Lookup(live_entries(cache, now), FORM).join(forms, "left", ["request_id"])
     details = [name for name in cache.columns if name not in ("id", *FORM, "created_at")]
     return found.select("request_id", F.col("id").isNotNull().alias("hit"), F.col("id").alias("cache_id"), *details)
 

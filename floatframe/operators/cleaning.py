@@ -84,7 +84,7 @@ def parse_lines(delivery: Delivery) -> DataFrame:
     layouts = headers.select("file_id", "data_type", "tag_regions", "identifiable", "width", *places)
     lines = delivery.lines.where(F.col("line_text") != "")
     # A bulk file is shared out by line, both for the join and for the parsing, which is the costly step.
-    joined = Lookup(layouts, ["file_id"], row_bytes=256).join(lines, row_id=["file_id", "line_no"], weight=10)
+    joined = Lookup(layouts, ["file_id"]).join(lines, row_id=["file_id", "line_no"], weight=10)
     split = joined.withColumn("cells", split_cells(F.col("line_text")))
     texts = split.withColumns({name: read_text(F.try_element_at("cells", F.col(f"at_{name}"))) for name in _FIELDS})
     typed = {name: read_as(F.col(name), data_type, delivery.loose_times) for name, data_type in _FIELDS.items()}

@@ -28,7 +28,7 @@ def with_fitted_series(valid: DataFrame, spots: DataFrame, run_date: dt.date, sl
     ``spots`` is the result of ``recent_spots``. ``slope``, in units per day, overrides the fitted trend.
     """
     means = daily_means(valid.where(F.col("parameter").isNotNull()), spots)
-    fitted = Lookup(_fit(means, run_date), SERIES, row_bytes=1500).join(valid, "left", ["request_id"], weight=100)
+    fitted = Lookup(_fit(means, run_date), SERIES).join(valid, "left", ["request_id"], weight=100)
     if slope is not None:
         fitted = fitted.withColumn("slope", F.lit(float(slope)))
     return fitted.withColumn("history", F.coalesce("history", F.array())).fillna(0, ["training_days", "test_days"])

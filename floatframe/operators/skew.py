@@ -6,14 +6,15 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from floatframe.workspace import fixed_partitions, materialize
+from floatframe.workspace import fixed_partitions, materialize_measured
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-# What a row of a few ids and numbers takes in memory.
-NARROW_ROW_BYTES = 128
+# What a row takes in a hash table besides its values.
+ROW_BYTES = 32
 # Bounds the broadcast list of hot keys. Any key that misses the list holds under 1/4096 of the rows.
 MAX_HOT_KEYS = 4096
 MAX_SALTS = 16_384
@@ -64,6 +65,28 @@ class Salting:
         return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """About what a value takes in one of Spark's rows."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return (F.coalesce(F.octet_length(value), F.lit(0)) + 12).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8).cast("long"))
+    if isinstance(kind, T.MapType):
+        keys, values = T.ArrayType(kind.keyType), T.ArrayType(kind.valueType)
+        return _bytes_of(F.map_keys(value), keys) + _bytes_of(F.map_values(value), values)
+    if isinstance(kind, T.ArrayType):
+        total = F.aggregate(value, F.lit(16).cast("long"), lambda size, each: size + _bytes_of(each, kind.elementType))
+        return F.coalesce(total, F.lit(0)) + 8
+    return F.lit(8).cast("long")
+
+
+def _broadcast_limit(spark: SparkSession, max_bytes: int | None) -> int:
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        return max_bytes or MAX_BROADCAST_BYTES
+    chosen = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return chosen if chosen < 0 else max_bytes or chosen
+
+
 class Lookup:
     """A table to be joined, null-safely, to rows whose keys may be hot.
 
@@ -71,18 +94,21 @@ class Lookup:
     all; a large one is joined with the hot keys salted. Adaptive execution is not enough for this: it decides
     only after shuffling the rows, and cannot split a skewed join whose other side is an aggregate by the same key.
 
-    ``counted_in`` names a column that already tells how many rows have each key, which saves counting them. A
-    session that has turned Spark's automatic broadcasts off gets none from here either.
+    The size is measured in bytes while the table is written, and so is ``n_rows``. The limit is ``max_bytes``, else
+    the session's broadcast threshold if the user has set one, else ``MAX_BROADCAST_BYTES``. A session that has turned
+    automatic broadcasts off gets none from here either. ``counted_in`` names a column that already tells how many rows
+    have each key, which saves counting them.
     """
 
     def __init__(
-        self, table: DataFrame, keys: Sequence[str], row_bytes: int = NARROW_ROW_BYTES, counted_in: str | None = None
+        self, table: DataFrame, keys: Sequence[str], counted_in: str | None = None, max_bytes: int | None = None
     ):
-        self.table = materialize(table)
+        size = F.sum(ROW_BYTES + _bytes_of(F.struct("*"), table.schema))
+        self.table, measured = materialize_measured(table, rows=F.count("*"), size=size)
+        self.n_rows = measured["rows"]
         self._keys = list(keys)
         self._counted_in = counted_in
-        allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-        self._is_small = allowed and self.table.offset(MAX_BROADCAST_BYTES // row_bytes).isEmpty()
+        self._is_small = (measured["size"] or 0) <= _broadcast_limit(table.sparkSession, max_bytes)
 
     def join(self, rows: DataFrame, how: str = "inner", row_id: Sequence[str] = ("id",), weight: int = 1) -> DataFrame:
         """``row_id`` tells a key's rows apart. ``weight`` is the work that follows per row, in plain rows' worth."""

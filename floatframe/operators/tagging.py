@@ -10,7 +10,6 @@ from floatframe.functions.regions import UNKNOWN_REGION
 from floatframe.operators.skew import Lookup
 
 BOX_EDGES = ("lat_min", "lat_max", "lon_min", "lon_max")
-_BOX_BYTES = 96
 
 
 def tag_with_boxes(positions: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def tag_with_boxes(positions: DataFrame, boxes: DataFrame) -> DataFrame:
         .groupBy("tile")
         .agg(F.sort_array(F.collect_list(F.struct("box_id", "region_name", *BOX_EDGES))).alias("boxes"))
     )
-    index = Lookup(tiles, ["tile"], row_bytes=_BOX_BYTES * (boxes.count() + 1))
+    index = Lookup(tiles, ["tile"])
     holding = F.filter("boxes", lambda box: in_box(latitude, longitude, *[box[edge] for edge in BOX_EDGES]))
     tried = index.join(positions.withColumn("tile", tile_of(latitude, longitude)), "left")
     return tried.withColumn("box", F.get(holding, 0)).select(

@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame
 from floatframe.sources import files
 
 
+def arrow_file_system(path: str) -> tuple[FileSystem, str]:
+    """For use inside tasks: the file system of a fully qualified Hadoop path, and the path within it."""
+    # Arrow knows Hadoop's "s3a" connector as "s3".
+    return FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
+
+
 def write_blobs(rows: DataFrame, folder: str) -> int:
     """Write each row's binary ``content`` under its unique relative ``name``, and return the number of files.
 
@@ -21,11 +27,10 @@ def write_blobs(rows: DataFrame, folder: str) -> int:
     executor leaves neither gaps nor halves.
     """
     files.make_folder(rows.sparkSession, folder)
-    # Arrow knows Hadoop's "s3a" connector as "s3".
-    uri = quote(files.qualified(rows.sparkSession, folder), safe=":/@").replace("s3a://", "s3://", 1)
+    target = files.qualified(rows.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
+        system, root = arrow_file_system(target)
         for batch in batches:
             paths = [posixpath.join(root, name) for name in batch["name"].to_pylist()]
             for parent in {posixpath.dirname(path) for path in paths}:

@@ -50,13 +50,23 @@ def test_a_salted_lookup_shares_out_the_hot_key(lopsided):
     assert fullest_task_share(skew.Lookup(counts, ["key"], counted_in="count").join(lopsided)) < 0.6
 
 
-def test_a_lookup_is_broadcast_only_within_its_size_limit(spark):
-    def broadcasts(size):
-        table = spark.range(size).withColumn("label", F.lit("x"))
-        joined = skew.Lookup(table, ["id"], row_bytes=skew.MAX_BROADCAST_BYTES // 10).join(spark.range(5))
-        return "_salt" not in joined._jdf.queryExecution().analyzed().toString()
+def _is_broadcast(lookup):
+    return "_salt" not in lookup.join(lookup.table.select("id"))._jdf.queryExecution().analyzed().toString()
 
-    assert (broadcasts(10), broadcasts(11)) == (True, False)
+
+def test_a_lookup_is_broadcast_only_if_its_measured_bytes_fit(spark):
+    def lookup(length):
+        label = F.array(F.struct(F.repeat(F.lit("x"), length).alias("text")))
+        return skew.Lookup(spark.range(10).withColumn("label", label), ["id"], max_bytes=5000)
+
+    assert (_is_broadcast(lookup(10)), _is_broadcast(lookup(1000))) == (True, False)
+    assert lookup(10).n_rows == 10
+
+
+def test_a_lookup_obeys_the_threshold_that_the_user_has_set(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    assert [_is_broadcast(skew.Lookup(session.range(rows), ["id"])) for rows in (5, 500)] == [True, False]
 
 
 def test_locating_shares_out_the_copies_of_one_reading(strained):
