@@ -115,12 +115,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float =
 def sentence_piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document with an end id, decode it again, and give digests of both."""
     model = SentencePieces(_tokenizer_path(tokenizer_dir, SENTENCE_PIECE_FILE))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", model.encode("text", add_end=True).alias("ids"))
-    return encoded.select(
+    coded = model.round_trip("text", add_end=True).alias("coded")
+    results = read_table(spark, data_dir, "documents").select("doc_id", coded).select("doc_id", "coded.*")
+    return results.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(model.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,20 +66,16 @@ class SentencePieces:
         A null or empty text has only the begin and end ids that were asked for. Rows are independent, so repeated
         rows, other columns and empty tables need no care.
         """
+        return mapped_texts(lambda slices: self._encode_slices(slices, add_begin, add_end), text, "array<int>")
 
-        def encode_slices(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids_of = arrays.Memo(self._word_ids)
-            for texts in slices:
-                words = self._words(texts)
-                ids, offsets = arrays.from_lists(words.concatenated(ids_of(words.distinct)))
-                rows = np.arange(len(offsets))
-                if add_begin:
-                    ids, offsets = np.insert(ids, offsets[:-1], self.begin_id), offsets + rows
-                if add_end:
-                    ids, offsets = np.insert(ids, offsets[1:], self.end_id), offsets + rows
-                yield arrays.to_lists(ids, offsets)
+    def round_trip(self, text: str | Column, add_begin: bool = False, add_end: bool = False) -> Column:
+        """A struct of the ``ids`` of ``encode`` and their ``decoded`` text, with one Python worker for both."""
 
-        return mapped_texts(encode_slices, text, "array<int>")
+        def both_ways(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in self._encode_slices(slices, add_begin, add_end):
+                yield pa.StructArray.from_arrays([ids, self.decode_array(ids)], ["ids", "decoded"])
+
+        return mapped_texts(both_ways, text, "ids array<int>, decoded string")
 
     def decode(self, ids: str | Column) -> Column:
         """The text of an array of ids, equal to the library's.
@@ -97,8 +93,19 @@ class SentencePieces:
         return F.arrow_udf(decode_slices, "string")(ids)
 
     def encode_array(self, texts: pa.Array) -> pa.ListArray:
-        words = self._words(texts)
-        return words.concatenated(self._word_ids(words.distinct))
+        return next(self._encode_slices([texts], False, False))
+
+    def _encode_slices(self, slices: Iterable[pa.Array], add_begin: bool, add_end: bool) -> Iterator[pa.ListArray]:
+        ids_of = arrays.Memo(self._word_ids)
+        for texts in slices:
+            words = self._words(texts)
+            ids, offsets = arrays.from_lists(words.concatenated(ids_of(words.distinct)))
+            rows = np.arange(len(offsets))
+            if add_begin:
+                ids, offsets = np.insert(ids, offsets[:-1], self.begin_id), offsets + rows
+            if add_end:
+                ids, offsets = np.insert(ids, offsets[1:], self.end_id), offsets + rows
+            yield arrays.to_lists(ids, offsets)
 
     @staticmethod
     def _words(texts: pa.Array) -> arrays.Parts:

@@ -21,7 +21,7 @@ from floatframe.llm.arrays import Parts
 from floatframe.llm.columns import ids_and_texts, mapped_texts
 from floatframe.llm.sampling import balanced_sample, collect_texts
 
-FEATURE_SLOTS = 2**22
+FEATURE_SLOTS = 2**20
 SHORTEST_NGRAM, LONGEST_NGRAM = 3, 5
 # Sentence punctuation, which is trimmed from both ends of a word.
 PUNCTUATION = ".,;:!?\"'()[]"
