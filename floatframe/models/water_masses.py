@@ -14,8 +14,8 @@ from floatframe.sources import editions
 AXES = ("temperature_celsius", "salinity_psu")
 # Fitting ends once no centre is further than this, in standard deviations, from the mean of its rows.
 TOLERANCE = 0.02
-MAX_PASSES = 100
-STARTS = 16
+# A trial start gets at most so many passes over the histogram. The winner is then refined until it converges.
+STARTS, TRIAL_PASSES = 16, 100
 _CELLS_PER_DEVIATION = 20
 
 Scaling = list[tuple[float, float]]
@@ -43,7 +43,8 @@ def train(rows: DataFrame, folder: str, k: int = 6) -> None:
     # Cells widen exponentially away from the mean, so even a trillion rows span only some 600 per axis.
     histogram = means_by(*[F.floor(F.asinh(score) * _CELLS_PER_DEVIATION) for score in scores])
     centres = _best_start(histogram[:, :-1], histogram[:, -1], k) if len(histogram) else np.zeros((1, len(AXES)))
-    for _ in range(MAX_PASSES if len(histogram) else 0):
+    # Every pass that moves a centre lowers the sum of squares, so this ends.
+    while len(histogram):
         means = means_by(_nearest(scores, centres.tolist()))[:, :-1]
         if means.shape == centres.shape and np.linalg.norm(means - centres, axis=1).max() <= TOLERANCE:
             break
@@ -83,7 +84,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
         centres = points[[random.choice(len(points), p=weights / weights.sum())]]
         while len(centres) < k and (pull := weights * distances(centres).min(axis=1)).any():
             centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-        for _ in range(MAX_PASSES):
+        for _ in range(TRIAL_PASSES):
             _, owner = np.unique(distances(centres).argmin(axis=1), return_inverse=True)
             sums = np.column_stack([np.bincount(owner, weights * column) for column in points.T])
             before, centres = centres, sums / np.bincount(owner, weights)[:, None]

@@ -2,75 +2,107 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floatframe.functions.geo import EARTH_RADIUS_KM
+from floatframe.functions.geo import EARTH_RADIUS_KM, distance_km, wrap_longitude
 from floatframe.functions.times import epoch_micros
 from floatframe.operators.fleet import REPORT_ORDER
 from floatframe.operators.sequences import Sequences
-from floatframe.operators.skew import Lookup, spread
+from floatframe.operators.skew import Lookup, spread, top_per_key
 from floatframe.operators.tracks import FIX
-from floatframe.workspace import materialize
+from floatframe.workspace import materialize, materialize_measured
 
 PIECE_REPORTS = 4096
+# A leg across a seam may start and end at so many of the kept reports on each side.
+SEAM_REPORTS = 4
+_STRETCH = ["float_id", "stretch"]
 
 
 def thin_tracks(positions: DataFrame, tolerance_km: float = 25.0, piece_reports: int = PIECE_REPORTS) -> DataFrame:
-    """Mark as ``kept`` the fewest reports that keep every other one within the tolerance of the thinned track.
+    """Mark as ``kept`` few reports that keep every other one within the tolerance of the thinned track.
 
-    A report is compared with the point interpolated at its own time. A track of up to ``piece_reports`` is thinned
-    optimally, by a shortest path over the permitted shortcuts (Imai and Iri, 1988). A longer one is shared among
-    tasks in pieces, and what they keep is thinned again with the tolerance they left unused, to remove the seams.
+    A report is compared with the point interpolated at its own time. Tracks are cut into pieces of ``piece_reports``,
+    and each piece is thinned optimally, by a shortest path over the permitted shortcuts (Imai and Iri, 1988).
+    Neighbouring pieces are then joined in rounds that double their length, so no task holds a long track.
     """
     # Shaved by a hair, so that another program's rounding never finds a report just outside.
-    degrees = math.degrees(tolerance_km / EARTH_RADIUS_KM) * (1 - 1e-9)
-    reports = positions.select("id", "float_id", *FIX)
-    thinned = _thin(reports.withColumn("leeway", F.lit(degrees)), piece_reports)
-    return thinned.select(*reports.columns, F.col("leeway").isNotNull().alias("kept"))
-
+    tolerance_km *= 1 - 1e-9
+    degrees = math.degrees(tolerance_km / EARTH_RADIUS_KM)
 
-def _thin(points: DataFrame, piece_reports: int) -> DataFrame:
-    """``leeway`` is how far from a point the track may pass. It comes back reduced, or null for a dropped point."""
+    @F.pandas_udf("array<boolean>")
+    def thin_piece(time: pd.Series, lat: pd.Series, lon: pd.Series) -> pd.Series:
+        tracks = (_Track(*columns, degrees) for columns in zip(time, lat, lon))
+        return pd.Series([np.isin(np.arange(len(track.time)), _fewest_points(track)) for track in tracks])
 
-    @F.pandas_udf("array<double>")
-    def thin_piece(time: pd.Series, lat: pd.Series, lon: pd.Series, leeway: pd.Series, whole: pd.Series) -> pd.Series:
-        tracks = map(_Track, time, lat, lon, leeway)
-        return pd.Series([_leeway_left(track, _fewest_points(track), alone) for track, alone in zip(tracks, whole)])
-
-    numbered = Sequences.of(points, ["float_id"], REPORT_ORDER).with_sum_before(seq=F.lit(1)).rows()
-    point = F.struct("seq", "id", *FIX, "leeway", epoch_micros().alias("micros"))
-    is_whole = (F.col("piece") == 0) & (F.size("point") < piece_reports)
-    pieces = materialize(
+    reports = positions.select("id", "float_id", *FIX)
+    numbered = Sequences.of(reports, ["float_id"], REPORT_ORDER).with_sum_before(seq=F.lit(1)).rows()
+    point = F.struct("seq", "id", *FIX, epoch_micros().alias("micros"))
+    pieces, measured = materialize_measured(
         spread(numbered.withColumn("piece", F.floor(F.col("seq") / piece_reports)), "float_id", "piece")
         .groupBy("float_id", "piece")
         .agg(F.sort_array(F.collect_list(point)).alias("point"))
-        .withColumn("leeway", thin_piece("point.micros", "point.latitude", "point.longitude", "point.leeway", is_whole))
+        .withColumn("kept", thin_piece("point.micros", "point.latitude", "point.longitude")),
+        last_piece=F.max("piece"),
     )
-    marked = pieces.select("float_id", F.inline(F.arrays_zip("point", "leeway")))
-    thinned = marked.select("point.id", "float_id", *[f"point.{name}" for name in FIX], "leeway")
+    points = pieces.select("float_id", "piece", F.inline(F.arrays_zip("point", "kept")))
+    points = points.select("float_id", "piece", "point.*", "kept")
+    if measured["last_piece"]:
+        long_tracks = Lookup(pieces.where("piece = 1").select("float_id"), ["float_id"])
+        seamed = long_tracks.join(points, "left_semi")
+        kept = seamed.where("kept")
+        for level in range(measured["last_piece"].bit_length()):
+            kept = materialize(_without_seams(kept, seamed, level, tolerance_km))
+        closed = seamed.drop("kept").join(kept.select("id", "kept"), "id", "left").fillna({"kept": False})
+        points = long_tracks.join(points, "left_anti").unionByName(closed)
+    return points.select(*reports.columns, "kept")
+
+
+def _without_seams(kept: DataFrame, points: DataFrame, level: int, tolerance_km: float) -> DataFrame:
+    """Join runs of 2**level pieces in pairs, each by the leg across its seam that saves the most kept reports.
+
+    Legs are measured against all the original ``points`` that they pass, so errors never add up over the rounds.
+    """
+    stretch, on_left = F.shiftright("piece", level + 1), F.shiftright("piece", level) % 2 == 0
+    sided = kept.withColumns({"stretch": stretch, "on_left": on_left})
+    from_seam = F.when(on_left, -F.col("seq")).otherwise(F.col("seq"))
+    near = top_per_key(sided, [*_STRETCH, "on_left"], [from_seam], SEAM_REPORTS)
+    fix = F.struct("seq", "rank", "micros", "latitude", "longitude")
+    sides = near.groupBy(*_STRETCH).agg(
+        F.collect_list(F.when(on_left, fix)).alias("start"), F.collect_list(F.when(~on_left, fix)).alias("end")
+    )
+    legs = sides.withColumn("start", F.explode("start")).withColumn("end", F.explode("end"))
+
+    passed = (F.col("seq") > F.col("start.seq")) & (F.col("seq") < F.col("end.seq"))
+    tested = Lookup(legs, _STRETCH).join(points.withColumn("stretch", stretch), weight=SEAM_REPORTS**2).where(passed)
+    misses = tested.groupBy(*_STRETCH, "start", "end").agg(F.max(_miss_km()).alias("miss"))
+    merit = F.struct(F.col("start.rank") + F.col("end.rank"), -F.col("miss"), "start", "end")
+    best = misses.where(F.col("miss") <= tolerance_km).groupBy(*_STRETCH).agg(F.max(merit).alias("leg"))
+    bridged = Lookup(best.select(*_STRETCH, "leg.start", "leg.end"), _STRETCH).join(sided, "left")
+    return bridged.where(~passed.eqNullSafe(True)).select(*kept.columns)
 
-    # Where most points had to stay, the seams are too few to matter.
-    seamed = (F.count("*") > 1) & (2 * F.sum(F.size(F.array_compact("leeway"))) <= F.sum(F.size("point")))
-    again = Lookup(pieces.groupBy("float_id").agg(seamed.alias("seamed")).where("seamed"), ["float_id"])
-    if again.table.isEmpty():
-        return thinned
-    flagged = again.join(thinned, "left")
-    goes_on = F.col("seamed").isNotNull() & F.col("leeway").isNotNull()
-    return flagged.where(~goes_on).drop("seamed").unionByName(_thin(flagged.where(goes_on), piece_reports))
+
+def _miss_km() -> Column:
+    """How far a report lies from where the leg from ``start`` to ``end`` is at its time."""
+    start, end = F.col("start"), F.col("end")
+    share = (F.col("micros") - start["micros"]) / F.greatest(end["micros"] - start["micros"], F.lit(1))
+    latitude = start["latitude"] + share * (end["latitude"] - start["latitude"])
+    longitude = start["longitude"] + share * wrap_longitude(end["longitude"] - start["longitude"])
+    return distance_km(F.col("latitude"), F.col("longitude"), latitude, longitude)
 
 
 class _Track(NamedTuple):
+    """``leeway`` is how many degrees from a point the thinned track may pass."""
+
     time: np.ndarray
     lat: np.ndarray
     lon: np.ndarray
-    leeway: np.ndarray
+    leeway: float
 
     def seen_from(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
         """The time elapsed, and the offset north and east, from ``start`` to each later point before ``stop``."""
@@ -86,7 +118,7 @@ class _Track(NamedTuple):
         origin = np.radians(self.lat[start])
         haversine = north + np.cos(origin + true[0]) * np.cos(origin + drawn[0]) * east
         misses = np.degrees(2 * np.arcsin(np.sqrt(haversine.clip(0, 1))))
-        return (self.leeway[start + 1 : end] - misses).min(initial=np.inf)
+        return (self.leeway - misses).min(initial=np.inf)
 
 
 def _fewest_points(track: _Track) -> list[int]:
@@ -106,26 +138,6 @@ def _fewest_points(track: _Track) -> list[int]:
     return kept[::-1]
 
 
-def _leeway_left(track: _Track, kept: list[int], is_whole: bool) -> np.ndarray:
-    """Give each kept point what its two legs can spare. A whole track is not thinned again and needs none."""
-    left = np.full(len(track.time), np.nan)
-    left[kept] = 0 if is_whole else track.leeway[kept]
-    for start, end in itertools.pairwise([] if is_whole else kept):
-        if end > start + 1:
-            spare = max(track.spare(start, end), 0) * _evenness(track, start, end)
-            left[start], left[end] = min(left[start], spare), min(left[end], spare)
-    return left
-
-
-def _evenness(track: _Track, start: int, end: int) -> float:
-    """Moving a leg's ends moves its middle further where degrees of longitude are longer; this factor undoes that."""
-    low, high = sorted((track.lat[start], track.lat[end]))
-    margin = max(track.leeway[start], track.leeway[end])
-    polar, equatorial = min(max(-low, high) + margin, 90), max(low - margin, -high - margin, 0)
-    may_flip = 90 < abs(track.lon[end] - track.lon[start]) < 270
-    return 0 if may_flip else (math.cos(math.radians(polar)) / math.cos(math.radians(equatorial))) ** 2
-
-
 def _shortcuts(track: _Track, start: int, came_from: np.ndarray) -> list[int]:
     """The points not reached yet at which one straight leg from ``start`` may end.
 
@@ -136,7 +148,7 @@ def _shortcuts(track: _Track, start: int, came_from: np.ndarray) -> list[int]:
     while True:
         ahead = slice(start + 1, start + count)
         elapsed, offset = track.seen_from(start, ahead.stop)
-        radius, latitude = track.leeway[ahead], np.abs(track.lat[ahead])
+        radius, latitude = np.full(len(elapsed), track.leeway), np.abs(track.lat[ahead])
         low, high = _velocity_limits(elapsed, offset, radius, latitude + radius, may_wrap=True)
         if ahead.stop >= len(came_from) or (low[:, -1] > high[:, -1]).any():
             break
