@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floatframe.functions.columns import aliased
 from floatframe.functions.geo import chord_of, distance_km, wrap_longitude
 from floatframe.functions.numbers import round_half_up
 from floatframe.functions.times import MICROS_PER_HOUR, epoch_micros
@@ -18,18 +19,19 @@ from floatframe.operators.proximity import (
     bits_for,
     bounding_box,
     chord_to_box,
-    chord_to_query,
     cube_of,
     with_cubes_near,
     with_vector,
 )
 from floatframe.operators.skew import Lookup, spread, top_per_key
 from floatframe.operators.unions import union_all
-from floatframe.workspace import materialize
+from floatframe.workspace import materialize, materialize_measured
 
 PILE_FLOATS = 32
 # The search starts with cubes so small that a party typically shares one with no more than this many.
 CUBE_PARTIES = 6
+# A group of more fixes than LEAF_FIXES is divided, into DIVISIONS steps along each axis.
+LEAF_FIXES, DIVISIONS = 32, 4
 _FIX = ["time", "float_id", "latitude", "longitude"]
 
 
@@ -41,6 +43,7 @@ def closest_matches(positions: DataFrame, radius_km: float = 200.0, hours: float
     * copies of a report are searched for once;
     * reports are paired party by party, so a moored float's own reports never meet each other;
     * more than PILE_FLOATS floats at one exact place (wild fixes at 0, 0) form one party, matched by time alone;
+    * a busy neighbour's reports are divided again and again, and only the parts that can hold the match are opened;
     * where floats are dense the search starts with a small radius, and widens only for the unmatched reports.
     """
     span = round(hours * MICROS_PER_HOUR)
@@ -109,32 +112,97 @@ def _best(offers: DataFrame) -> DataFrame:
 
 
 def _offers_within(seekers: DataFrame, fixes: DataFrame, radius_km: float, bits: int, span: int) -> DataFrame:
-    time, other, reach = F.col("time"), F.col("other"), chord_of(radius_km)
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    targets = fixes.select(
-        cube_of(bits).alias("cube"),
-        _block(time, span).alias("block"),
-        F.col("party").alias("other_party"),
-        F.struct("id", *_FIX).alias("other"),
-        *AXES,
-    )
-    origins = seekers.select(*_FIX, "party", latitude.alias("point_lat"), longitude.alias("point_lon"))
-    blocks = F.sequence(_block(time - span, span), _block(time + span, span))
-    probes = with_cubes_near(spread(origins, *_FIX), reach, bits).withColumn("block", F.explode(blocks))
-    visit = ["other_party", "cube", "block"]
-    visits = targets.groupBy(*visit).agg(
-        F.min(other["time"]).alias("arrived"), F.max(other["time"]).alias("left"), *bounding_box()
-    )
-    pairs = (
-        probes.join(visits, ["cube", "block"])
-        .where(F.col("party") != F.col("other_party"))
-        .where(time.between(F.col("arrived") - span, F.col("left") + span) & (chord_to_box() <= reach + SLACK))
-        .join(targets, visit)
-        .where((F.abs(other["time"] - time) <= span) & (chord_to_query() <= reach + SLACK))
-        .where(other["float_id"] != F.col("float_id"))
+    distance = distance_km(F.col("latitude"), F.col("longitude"), F.col("other.latitude"), F.col("other.longitude"))
+    pairs = _candidates(seekers, fixes, chord_of(radius_km), bits, span)
+    possible = pairs.where(_may_match("other", span) & (_chord_to("other") <= F.col("limit") + SLACK))
+    return possible.where(distance <= radius_km).select(*_FIX, _offer(distance))
+
+
+def _may_match(fix: str, span: int) -> Column:
+    return (F.abs(F.col(fix)["time"] - F.col("time")) <= span) & (F.col(fix)["float_id"] != F.col("float_id"))
+
+
+def _chord_to(fix: str) -> Column:
+    steps = [F.col(fix)[axis] - F.col(f"q{axis}") for axis in AXES]
+    return F.sqrt(sum(step * step for step in steps))
+
+
+def _in_reach(span: int) -> Column:
+    in_time = F.col("time").between(F.col("first.time") - span, F.col("last.time") + span)
+    return in_time & (chord_to_box() <= F.col("limit") + SLACK)
+
+
+def _at_one_place() -> Column:
+    return sum(F.col(f"max_{axis}") - F.col(f"min_{axis}") for axis in AXES) == 0
+
+
+def _groups(members: DataFrame, *keys: str) -> DataFrame:
+    """Each ``group`` of fixes with its size, its bounding box, and its first, last and lowest-numbered fix."""
+    in_time = F.struct("other.time", "other.id")
+    return members.groupBy(*keys, "group").agg(
+        F.count("*").alias("size"),
+        F.min_by("other", in_time).alias("first"),
+        F.max_by("other", in_time).alias("last"),
+        F.min("other").alias("lowest"),
+        *bounding_box(),
     )
-    distance = distance_km(latitude, longitude, other["latitude"], other["longitude"])
-    return pairs.where(distance <= radius_km).select(*_FIX, _offer(distance))
+
+
+def _divided(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of ``groups`` in smaller ones: by place, if all are at one place by time, and failing that by id."""
+
+    def step(value: Column, low: Column, high: Column) -> Column:
+        return F.least(F.floor(DIVISIONS * F.try_divide(value - low, high - low)), F.lit(DIVISIONS - 1))
+
+    by_place = F.xxhash64(*[step(F.col(axis), F.col(f"min_{axis}"), F.col(f"max_{axis}")) for axis in AXES])
+    time, first, last = F.col("other.time"), F.col("first.time"), F.col("last.time")
+    by_time = F.floor(DIVISIONS**2 * ((time - first) / (last - first + 1)))
+    by_id = F.pmod(F.xxhash64("group", "other.id"), F.lit(DIVISIONS**2))
+    part = F.when(~_at_one_place(), by_place).when(first < last, by_time).otherwise(by_id)
+    boxes = Lookup(groups, ["group"], counted_in="size")
+    placed = boxes.join(members.select("group", "other", *AXES), row_id=["other"])
+    return placed.select(F.col("group").alias("parent"), F.xxhash64("group", part).alias("group"), "other", *AXES)
+
+
+def _candidates(seekers: DataFrame, fixes: DataFrame, reach: float, bits: int, span: int) -> DataFrame:
+    """Seekers, each with the ``other`` fixes among which its match must be, by branch and bound.
+
+    A group starts as one party's fixes in a cube and block of time. A seeker's period covers a block's start or end, so
+    a group's first or last fix may match if any does, and the nearest of those sets the seeker's ``limit``.
+    """
+    point = {"point_lat": F.col("latitude"), "point_lon": F.col("longitude")}
+    origins = seekers.select("id", *_FIX, "party", *aliased(point))
+    blocks = F.sequence(_block(F.col("time") - span, span), _block(F.col("time") + span, span))
+    probes = with_cubes_near(spread(origins, "id"), reach, bits).withColumn("block", F.explode(blocks))
+    seeker = ["id", *_FIX, *(f"q{axis}" for axis in AXES), "limit"]
+
+    visit = {"cube": cube_of(bits), "block": _block(F.col("time"), span), "other_party": F.col("party")}
+    members = fixes.select(*aliased(visit), F.struct("id", *_FIX, *AXES).alias("other"), *AXES)
+    members = members.withColumn("group", F.xxhash64(*visit))
+    groups = Lookup(_groups(members, *visit), ["cube", "block"])
+    met = groups.join(probes.withColumn("limit", F.lit(reach))).where("party != other_party").where(_in_reach(span))
+
+    # Of a single fix there is no more to know, and at one place the smallest id wins if it may match at all.
+    is_decided = (F.col("size") == 1) | (_at_one_place() & _may_match("lowest", span))
+    is_leaf, found = F.col("size") <= LEAF_FIXES, []
+    while True:
+        state = F.when(is_decided, "decided").when(is_leaf, "leaf").otherwise("crowded").alias("state")
+        judged = met.select(*seeker, "group", state, F.when(is_decided, F.col("lowest")).alias("other"))
+        links, measured = materialize_measured(judged, crowded=F.count_if(F.col("state") == "crowded"))
+        leaves = Lookup(links.where("state = 'leaf'").select("group").distinct(), ["group"])
+        contents = Lookup(leaves.join(members.select("group", "other"), "left_semi", ["other"]), ["group"])
+        found += [links.where("state = 'decided'"), contents.join(links.drop("other").where("state = 'leaf'"))]
+        if not measured["crowded"]:
+            return union_all(found)
+
+        frontier = links.where("state = 'crowded'").select(*seeker, F.col("group").alias("parent"))
+        opened = groups.table.join(frontier.select(F.col("parent").alias("group")).distinct(), "group", "left_semi")
+        members = materialize(_divided(members, opened))
+        groups = Lookup(_groups(members, "parent"), ["parent"])
+        known = [F.when(_may_match(fix, span), _chord_to(fix)) for fix in ("first", "last", "lowest")]
+        nearest = F.min(F.least("limit", *known)).alias("limit")
+        limits = groups.join(frontier, weight=DIVISIONS**2).groupBy("id").agg(nearest)
+        met = groups.join(frontier.drop("limit").join(limits, "id"), weight=DIVISIONS**2).where(_in_reach(span))
 
 
 def _matches_in_piles(piled: DataFrame, span: int) -> DataFrame:
