@@ -11,9 +11,9 @@ from floatframe.functions.regions import OCEAN_BOXES, Box
 from floatframe.functions.times import Moment
 from floatframe.operators import fleet
 from floatframe.operators.lookups import DEFAULT_LIMIT, filter_readings, filter_reports, page, page_in_region
-from floatframe.operators.readings import newest_times, of_parameter
+from floatframe.operators.readings import newest_profiles, of_parameter
 from floatframe.operators.statistics import parameter_statistics
-from floatframe.schemas import FLOATS, PROFILE, STORED_TABLES, parameter_named
+from floatframe.schemas import FLOATS, STORED_TABLES, parameter_named
 from floatframe.sources.csv_files import read_csv_delivery
 from floatframe.sources.loading import stage_delivery
 from floatframe.sources.store import Store
@@ -75,11 +75,10 @@ class Archive:
     def views(self) -> dict[str, DataFrame]:
         """The three standard views. Nothing is computed until they are used."""
         positions, readings = self.store.positions(), self.store.readings()
-        newest = readings.join(newest_times(readings), PROFILE, "left_semi")
         return {
             "latest_measurements": fleet.latest_activity(positions, readings),
             "regional_summary": fleet.regional_overview(positions),
-            "recent_data": fleet.recent_combinations(positions, newest),
+            "recent_data": fleet.recent_combinations(positions, newest_profiles(readings, lazily=True)),
         }
 
     def register(self) -> None:

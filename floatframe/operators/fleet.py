@@ -103,11 +103,11 @@ def coverage(positions: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def recent_row_counts(positions: DataFrame, newest: DataFrame) -> DataFrame:
-    """Per float, the ``count`` of rows in ``recent_combinations``, worked out without producing them."""
+    """Per float, the rows of ``recent_combinations`` in all (``count``) and ``per_report``, without producing them."""
     sizes = newest.groupBy("float_id").agg(*[F.count(_for_parameter(name, "id")).alias(name) for name in PARAMETERS])
     per_report = math.prod(F.greatest(name, F.lit(1)) for name in PARAMETERS)
     floats = positions.groupBy("float_id").count().join(sizes, "float_id", "left")
-    return floats.select("float_id", (F.col("count") * per_report).alias("count"))
+    return floats.select("float_id", (F.col("count") * per_report).alias("count"), per_report.alias("per_report"))
 
 
 def recent_combinations(positions: DataFrame, newest: DataFrame) -> DataFrame:
@@ -115,14 +115,19 @@ def recent_combinations(positions: DataFrame, newest: DataFrame) -> DataFrame:
 
     ``newest`` is the result of ``newest_profiles``. The result is easily a hundred times its inputs, so
     floats are salted by the size of their output and all three joins run on that one partitioning: only inputs
-    are shuffled.
+    are shuffled. One salt deals out the reports and a second the temperatures, since a single report of a float with
+    long profiles gives millions of rows.
     """
-    salting = Salting(recent_row_counts(positions, newest), ["float_id"])
-    rows = spread(salting.deal(positions, ["id"]).select(*salting.join_keys, *WHEREABOUTS), *salting.join_keys)
+    by_report, by_temperature = Salting.on_two_axes(recent_row_counts(positions, newest), ["float_id"], "per_report")
+    keys = [*by_report.join_keys, by_temperature.salt]
+    rows = spread(by_temperature.repeat(by_report.deal(positions, ["id"])).select(*keys, *WHEREABOUTS), *keys)
     for name, parameter in PARAMETERS.items():
-        dated = ["measurement_date"] if name == "temperature" else []
-        values = of_parameter(newest, name).select("float_id", F.col("value").alias(parameter.value_column), *dated)
-        rows = rows.join(salting.repeat(values), salting.join_keys, "left")
+        values = of_parameter(newest, name).withColumnRenamed("value", parameter.value_column)
+        if name == "temperature":
+            values = by_temperature.deal(values, ["id"])
+        else:
+            values = by_temperature.repeat(values.select("float_id", parameter.value_column))
+        rows = rows.join(by_report.repeat(values), keys, "left")
     return rows.select(*RECENT_DATA_COLUMNS)
 
 

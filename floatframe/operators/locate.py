@@ -40,9 +40,8 @@ def locate(
 def locate_profiles(
     profiles: DataFrame, positions: DataFrame, columns: Sequence[str] = PLACE, since: Column | None = None
 ) -> DataFrame:
-    """``locate`` for a table that is already reduced to a few rows per dive."""
-    dives = profiles.where(_has_dive()).select(*DIVE).distinct().withColumn("count", F.lit(1))
-    return profiles.join(place_dives(dives, positions, columns, since).select(*DIVE, *columns), TIME_AND_FLOAT, "left")
+    """``locate`` for a table that is already reduced to a few rows per dive. It is read once and not joined back."""
+    return place_dives(profiles.where(_has_dive()), positions, columns, since).select(*profiles.columns, *columns)
 
 
 def count_by_dive(rows: DataFrame) -> DataFrame:
@@ -52,19 +51,22 @@ def count_by_dive(rows: DataFrame) -> DataFrame:
 def place_dives(
     dives: DataFrame, positions: DataFrame, columns: Sequence[str] = PLACE, since: Column | None = None
 ) -> DataFrame:
-    """Locate the rows of ``count_by_dive``.
+    """Locate a table that has a few rows per dive, such as ``count_by_dive``.
 
     Dives and reports are merged by time, an hour of one float at a time, so that no window sees a whole float.
     """
-    events = _one_report_per_time(positions, columns, since).unionByName(dives, allowMissingColumns=True)
-    # A report has no count, so it sorts before a dive of the same instant.
-    in_hour = Window.partitionBy(*_HOUR_AND_FLOAT).orderBy("measurement_date", "count")
+    packed = dives.select(*DIVE, F.lit(True).alias("is_dive"), F.struct(*dives.drop(*DIVE).columns).alias("row"))
+    events = _one_report_per_time(positions, columns, since).unionByName(packed, allowMissingColumns=True)
+    # A report's flag is null, so it sorts before a dive of the same instant.
+    in_hour = Window.partitionBy(*_HOUR_AND_FLOAT).orderBy("measurement_date", "is_dive")
     so_far = F.last("report", ignorenulls=True).over(in_hour.rowsBetween(Window.unboundedPreceding, 0))
     timeline = events.withColumn("hour", F.coalesce(hour_of(), F.lit(0))).withColumn("report", so_far)
 
+    # Both readers of the timeline test the whole row, so they need the same columns and share one shuffle.
+    has_row = F.col("row").isNotNull()
     # One row per hour, so a float's window is bounded by the calendar however often the float reports.
     hours = timeline.groupBy(*_HOUR_AND_FLOAT).agg(
-        F.max("report").alias("closing"), F.bool_or(F.col("report").isNull()).alias("starts_unplaced")
+        F.max("report").alias("closing"), F.bool_or(has_row & F.col("report").isNull()).alias("starts_unplaced")
     )
     earlier_hours = Window.partitionBy("float_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
@@ -72,8 +74,8 @@ def place_dives(
         .where("starts_unplaced")
         .select(*_HOUR_AND_FLOAT, "opening")
     )
-    placed = timeline.where(F.col("count").isNotNull()).join(openings, _HOUR_AND_FLOAT, "left")
-    return placed.withColumn("report", F.coalesce("report", "opening")).select(*DIVE, "count", "report.*")
+    placed = timeline.where(has_row).join(openings, _HOUR_AND_FLOAT, "left")
+    return placed.withColumn("report", F.coalesce("report", "opening")).select(*DIVE, "row.*", "report.*")
 
 
 def _has_dive() -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floatframe.operators.skew import Lookup
+from floatframe.operators.skew import Lookup, Salting
 from floatframe.operators.unions import union_all
 from floatframe.schemas import LEVEL, PROFILE, parameter_named
 
@@ -79,9 +79,16 @@ def newest_times(readings: DataFrame) -> DataFrame:
     return readings.groupBy("parameter", "float_id").agg(F.max("measurement_date").alias("measurement_date"))
 
 
-def newest_profiles(readings: DataFrame) -> DataFrame:
-    """Every reading at its float's newest time, separately for each parameter."""
-    return Lookup(newest_times(readings), PROFILE).join(readings, "left_semi")
+def newest_profiles(readings: DataFrame, lazily: bool = False) -> DataFrame:
+    """Every reading at its float's newest time, separately for each parameter.
+
+    ``lazily`` goes straight to the salted join, without computing anything to see whether a broadcast would do.
+    """
+    if not lazily:
+        return Lookup(newest_times(readings), PROFILE).join(readings, "left_semi")
+    salting = Salting(readings.groupBy(*PROFILE).count(), PROFILE)
+    newest = salting.deal(readings, ["id"]).join(salting.repeat(newest_times(readings)), salting.join_keys, "left_semi")
+    return newest.select(*readings.columns)
 
 
 def without_repeats(readings: DataFrame) -> DataFrame:

@@ -36,12 +36,19 @@ class Salting:
     partners are repeated once per salt; all other keys keep a single salt and are not repeated.
     """
 
-    def __init__(self, sizes: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
-        self.join_keys = [*keys, "_salt"]
+    def __init__(self, sizes: DataFrame, keys: Sequence[str], salt: str = "_salt"):
+        self._keys, self.salt = list(keys), salt
+        self.join_keys = [*keys, salt]
         hottest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
         self._hot = F.broadcast(hottest.select(*keys, self._salts_for_count().alias("_salts")))
 
+    @classmethod
+    def on_two_axes(cls, sizes: DataFrame, keys: Sequence[str], per_row: str) -> tuple[Salting, Salting]:
+        """For a join in which one row gives ``per_row`` results: a salting of the rows and one of their partners."""
+        within = sizes.withColumn("total", F.col("count")).withColumn("count", F.col(per_row))
+        across = within.withColumn("count", F.col("total") / cls._salts_for_count())
+        return cls(across, keys), cls(within, keys, "_second_salt")
+
     def deal(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Salt by a hash of the row's own columns, so that a retried task deals its rows the same way."""
         return self._with_salt(rows, F.pmod(F.xxhash64(*row_id), F.coalesce("_salts", F.lit(1))))
@@ -51,10 +58,10 @@ class Salting:
 
     def repeat_counted(self, partners: DataFrame) -> DataFrame:
         """``repeat`` for partners that carry their key's ``count`` themselves, which saves a join."""
-        return partners.withColumn("_salt", self._each_of(self._salts_for_count()))
+        return partners.withColumn(self.salt, self._each_of(self._salts_for_count()))
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
-        return join_null_safe(rows, self._hot, self._keys, "left").select(*rows.columns, salt.alias("_salt"))
+        return join_null_safe(rows, self._hot, self._keys, "left").select(*rows.columns, salt.alias(self.salt))
 
     @staticmethod
     def _salts_for_count() -> Column:

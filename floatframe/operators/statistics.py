@@ -20,13 +20,22 @@ QUANTILE_ACCURACY = 1000
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
+def _located_bins(readings: DataFrame, positions: DataFrame, columns: list[str]) -> DataFrame:
+    """Figures per profile and depth bin, with those ``columns`` of its place. Rows that lack them are left out."""
+    figures = {"size": F.count("*"), "total": F.sum("value"), "low": F.min("value"), "high": F.max("value")}
+    bins = readings.groupBy(*PROFILE, depth_bin().alias("depth_bin")).agg(*aliased(figures))
+    return locate_profiles(bins, positions, columns).dropna(subset=columns).withColumn("month", month_of())
+
+
 def _value_figures() -> list[Column]:
-    return [F.avg("value").alias("mean_value"), F.min("value").alias("min_value"), F.max("value").alias("max_value")]
+    """Aggregates over ``_located_bins``."""
+    mean = F.sum("total") / F.sum("size")
+    return aliased({"mean_value": mean, "min_value": F.min("low"), "max_value": F.max("high")})
 
 
 def _in_named_regions(readings: DataFrame, positions: DataFrame) -> DataFrame:
     located = locate(readings, positions, ["ocean_region"]).where(F.col("ocean_region").isNotNull())
-    return located.withColumns({"month": month_of(), "depth_bin": depth_bin()})
+    return located.withColumn("depth_bin", depth_bin())
 
 
 def parameter_statistics(readings: DataFrame, positions: DataFrame) -> DataFrame:
@@ -68,9 +77,9 @@ def profile_comparison(readings: DataFrame, positions: DataFrame, baseline_regio
     The windows run over the finished means: one row per region, or per month.
     """
     means = (
-        _in_named_regions(readings, positions)
+        _located_bins(readings, positions, ["ocean_region"])
         .groupBy("parameter", "ocean_region", "month", "depth_bin")
-        .agg(F.count("*").alias("readings"), *_value_figures())
+        .agg(F.sum("size").alias("readings"), *_value_figures())
     )
     mean = F.col("mean_value")
     regions = Window.partitionBy("parameter", "month", "depth_bin")
@@ -89,14 +98,14 @@ def regions_side_by_side(comparison: DataFrame, regions: Mapping[str, str]) -> D
 
 def gridded(readings: DataFrame, positions: DataFrame, cell_degrees: int = 5) -> DataFrame:
     """Each parameter by month, map cell and depth bin."""
-    located = locate(readings, positions, ["latitude", "longitude"]).where(F.col("latitude").isNotNull())
+    located = _located_bins(readings, positions, ["latitude", "longitude"])
     return located.groupBy(
         "parameter",
-        month_of().alias("month"),
+        "month",
         grid_line(F.col("latitude"), cell_degrees).alias("cell_lat"),
         grid_line(F.col("longitude"), cell_degrees).alias("cell_lon"),
-        depth_bin().alias("depth_bin"),
-    ).agg(F.count("*").alias("readings"), F.count_distinct("float_id").alias("floats"), *_value_figures())
+        "depth_bin",
+    ).agg(F.sum("size").alias("readings"), F.count_distinct("float_id").alias("floats"), *_value_figures())
 
 
 def coverage_rollup(readings: DataFrame, positions: DataFrame) -> DataFrame:

@@ -2,21 +2,24 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from floatframe.operators import skew
+from floatframe.archive import Archive
+from floatframe.operators import matchups, skew
 from floatframe.operators.locate import locate
 from floatframe.operators.lookups import page
 from floatframe.operators.sequences import Sequences, with_new_ids
 from floatframe.operators.tagging import tag_with_boxes
-from floatframe.plans import fleet, lookups, tracks
+from floatframe.plans import dashboards, fleet, lookups, tracks, tracks_sql
 from floatframe.schemas import POSITIONS
 from floatframe.sources.blobs import write_blobs
 from floatframe.sources.store import Store
-from tests.building import day, frame, reading, report, rows_of
+from tests.building import day, frame, reading, report, rows_of, write_tables
+from tests.comparing import assert_matches_sql
 
 
 def final_plan(rows):
@@ -156,3 +159,41 @@ def test_locating_scans_the_positions_once_and_has_no_global_step(strained, samp
 
 def test_the_last_reports_of_a_float_are_cut_down_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* 6, Partial", final_plan(tracks.forecast_trajectory(spark, sample_dir)))
+
+
+@pytest.mark.parametrize("job", ["measurement_statistics", "compare_profiles", "grid_summary"])
+def test_summaries_of_located_readings_scan_each_table_once(spark, sample_dir, job):
+    assert final_plan(getattr(dashboards, job)(spark, sample_dir)).count("FileScan") == 4
+
+
+def test_the_combinations_of_a_single_report_are_shared_out(strained, tmp_path):
+    profile = [reading("A", day(0), float(depth), float(depth)) for depth in range(60)]
+    tables = dict.fromkeys(("temperature_data", "salinity_data", "oxygen_data"), profile)
+    folder = write_tables(tmp_path, argo_floats=[report("A", day(0))], **tables)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MAX_SALTS", 200)
+        for rows in (fleet.recent_data(strained, folder), Archive(Store(strained, folder)).views()["recent_data"]):
+            assert fullest_task_share(rows) < 0.5
+
+
+def _neighbouring_floats(count, days):
+    """A fixed float and a jittering one, a kilometre apart."""
+    jitter = np.random.default_rng(0).normal(0, 0.0005, (count, 2)).tolist()
+    fixed = [report("fixed", day(days * n / count), 10.0, 80.0) for n in range(count)]
+    return fixed + [report("loose", day(days * n / count), 10.009 + a, 80 + b) for n, (a, b) in enumerate(jitter)]
+
+
+def test_busy_neighbours_are_matched_exactly_with_a_few_candidates_each(spark, tmp_path, monkeypatch):
+    candidates, counts = matchups._candidates, []
+
+    def counting(*arguments):
+        pairs = candidates(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    for name, value in {"_candidates": counting, "CUBE_PARTIES": 6, "LEAF_FIXES": 32}.items():
+        monkeypatch.setattr(matchups, name, value)
+    folder = write_tables(tmp_path, argo_floats=_neighbouring_floats(500, days=20))
+    assert_matches_sql(tracks.float_matchups(spark, folder), tracks_sql.FLOAT_MATCHUPS, folder)
+    assert matchups.closest_matches(frame(spark, POSITIONS, _neighbouring_floats(50_000, days=4))).count() == 100_000
+    assert counts[0] < 40 * 1000 and counts[1] < 40 * 100_000
