@@ -1,7 +1,7 @@
 """Nearest neighbours among vectors, exact or approximate, without emitting pairs.
 
-A bounded sample of pivots cuts the space into cells. A query first searches its own cell, which tells it how far
-its neighbours can be, and then only the cells whose border is nearer than that. Cells are searched in tiles of
+A bounded sample of pivots cuts the space into cells. A query first searches its nearest cells, which tells it how
+far its neighbours can be, and then only the cells whose border is nearer than that. Cells are searched in tiles of
 bounded size, each a matrix product that returns just ``k`` rows per query.
 """
 
@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from floatframe.operators.skew import Lookup, spread, top_per_key
-from floatframe.workspace import materialize
+from floatframe.workspace import materialize, materialize_measured
 
 Metric = Literal["euclidean", "cosine"]
 Pivots = dict[int, np.ndarray]
 
-MAX_PIVOTS = 4096
+MAX_PIVOTS = 32_768
+# Fine cells hold at least about so many vectors.
+FINE_CELL_ROWS = 64
 TILE_ROWS = 8192
 # Neighbours are ranked to nine decimals. MARGIN keeps pruning on the safe side of such ties and of rounding.
 RANKING_DECIMALS = 9
@@ -34,37 +36,43 @@ _CELL = ["length", "cell"]
 _MATRIX_ROWS = 512
 
 
-def nearest_vectors(items: DataFrame, k: int, metric: Metric, reach: float = 1.0) -> DataFrame:
+def nearest_vectors(items: DataFrame, k: int, metric: Metric, probes: int = 1, exact: bool = True) -> DataFrame:
     """For each ``asked`` item, the ``k`` others of its length: ``id``, ``rank``, ``neighbour`` and ``cost``.
 
     Items have an ``id``, a ``vector`` of doubles and the flag ``asked``. ``cost`` is the distance, or for
     ``cosine`` (which expects unit vectors) minus the similarity. Ties go to the smallest id.
 
-    With ``reach`` 1 the result is exact. A smaller one skips cells whose border lies beyond that share of the
-    search radius; such cells hold little of the ball, so the search is much cheaper and rarely misses.
+    A query first searches its ``probes`` nearest cells, and unless ``exact`` stops there. More than one probe also
+    makes the cells much finer. That pays in few dimensions; in many, no cell can be ruled out and coarse ones are
+    cheaper.
     """
-    items = materialize(items.select("id", "vector", "asked"))
-    pivots = items.sparkSession.sparkContext.broadcast(_sample_pivots(items))
+    items, measured = materialize_measured(items.select("id", "vector", "asked"), total=F.count("*"))
+    total = max(measured["total"], 1)
+    cells = min(4 * math.sqrt(total), total / FINE_CELL_ROWS) if probes > 1 else math.sqrt(total) / 8
+    pivots = items.sparkSession.sparkContext.broadcast(_sample_pivots(items, total, min(math.ceil(cells), MAX_PIVOTS)))
 
-    @F.pandas_udf("int")
-    def own_cell(vectors: pd.Series) -> pd.Series:
-        return pd.Series(_own_cells(vectors, pivots.value))
+    @F.pandas_udf("array<int>")
+    def nearest_cells(vectors: pd.Series) -> pd.Series:
+        return pd.Series(_nearest_cells(vectors, pivots.value, probes))
 
     @F.pandas_udf("array<int>")
-    def other_cells(vectors: pd.Series, cells: pd.Series, radii: pd.Series) -> pd.Series:
-        return pd.Series(_cells_in_reach(vectors, cells.to_numpy(), radii.to_numpy(), pivots.value))
+    def other_cells(vectors: pd.Series, probed: pd.Series, radii: pd.Series) -> pd.Series:
+        return pd.Series(_cells_in_reach(vectors, probed, radii.to_numpy(), pivots.value))
 
-    filed = materialize(items.withColumns({"length": F.size("vector"), "cell": own_cell("vector")}))
+    filed = materialize(items.withColumns({"length": F.size("vector"), "cells": nearest_cells("vector")}))
     seekers = filed.where("asked")
     # Of many equal vectors only the first k + 1 can ever be chosen, which tames a pile of copies.
-    members = materialize(top_per_key(filed, ["vector"], ["id"], k + 1).drop("rank", "asked"))
-    unlimited = seekers.withColumn("radius", F.lit(math.inf))
+    contenders = top_per_key(filed.withColumn("cell", F.col("cells")[0]).drop("cells"), ["vector"], ["id"], k + 1)
+    members = materialize(contenders.drop("rank", "asked"))
+    unlimited = seekers.withColumn("radius", F.lit(math.inf)).withColumn("cell", F.explode("cells")).drop("cells")
     at_home = materialize(_ranked(_search(unlimited, members, k, metric), k))
+    if not exact:
+        return at_home.select("id", "rank", "neighbour", "cost")
 
     squared = F.col("cost") * F.col("cost") if metric == "euclidean" else 2 + 2 * F.col("cost")
     radii = at_home.where(F.col("rank") == k).select("id", F.sqrt(squared * (1 + MARGIN) + MARGIN).alias("radius"))
     limited = seekers.join(radii, "id", "left").fillna({"radius": math.inf})
-    routed = materialize(limited.withColumn("cells", other_cells("vector", "cell", F.col("radius") * reach)))
+    routed = materialize(limited.withColumn("cells", other_cells("vector", "cells", "radius")))
     abroad = _search(routed.withColumn("cell", F.explode("cells")).drop("cells"), members, k, metric)
     return _ranked(at_home.drop("rank").unionByName(abroad), k).select("id", "rank", "neighbour", "cost")
 
@@ -73,10 +81,8 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return top_per_key(found, ["id"], [F.rint(F.col("cost") * 10.0**RANKING_DECIMALS), "neighbour"], k)
 
 
-def _sample_pivots(items: DataFrame) -> Pivots:
-    """At most MAX_PIVOTS distinct vectors, by length. Their choice affects speed, not an exact result."""
-    total = max(items.count(), 1)
-    wanted = min(math.ceil(math.sqrt(total) / 8), MAX_PIVOTS)
+def _sample_pivots(items: DataFrame, total: int, wanted: int) -> Pivots:
+    """At most ``wanted`` distinct vectors, by length. Their choice affects speed, not an exact result."""
     lot = F.xxhash64("id") / 2.0**64 + 0.5
     by_length = defaultdict(list)
     for (vector,) in items.where(lot <= 4 * wanted / total).orderBy(lot).limit(wanted).select("vector").collect():
@@ -122,22 +128,24 @@ def _pivot_distances(vectors: pd.Series, pivots: Pivots) -> Iterator[tuple[np.nd
             yield block, own, _squared_distances(np.stack(vectors.iloc[block].to_list()), own)
 
 
-def _own_cells(vectors: pd.Series, pivots: Pivots) -> np.ndarray:
-    """The nearest pivot. A length too rare to have drawn one is a single cell."""
-    cells = np.zeros(len(vectors), dtype=np.int32)
-    for rows, _, squared in _pivot_distances(vectors, pivots):
-        cells[rows] = squared.argmin(axis=1)
-    return cells
+def _nearest_cells(vectors: pd.Series, pivots: Pivots, count: int) -> list[np.ndarray]:
+    """The nearest pivots, the very nearest first. A length too rare to have drawn one is a single cell."""
+    found = [np.zeros(1, dtype=np.int32)] * len(vectors)
+    for rows, own, squared in _pivot_distances(vectors, pivots):
+        nearest = np.argpartition(squared, [0, min(count, len(own)) - 1], axis=1)[:, :count].astype(np.int32)
+        for row, cells in zip(rows, nearest):
+            found[row] = cells
+    return found
 
 
-def _cells_in_reach(vectors: pd.Series, cells: np.ndarray, radii: np.ndarray, pivots: Pivots) -> list[np.ndarray]:
+def _cells_in_reach(vectors: pd.Series, probed: pd.Series, radii: np.ndarray, pivots: Pivots) -> list[np.ndarray]:
     """The other cells for which the plane halfway between their pivot and the vector's own is within its radius."""
     found = [np.empty(0, dtype=np.int32)] * len(vectors)
     for rows, own, squared in _pivot_distances(vectors, pivots):
-        home = (np.arange(len(rows)), cells[rows])
-        between = np.sqrt(np.abs(_squared_distances(own[cells[rows]], own)) + MARGIN)
-        reached = squared - squared[home][:, None] <= 2 * between * radii[rows, None] + MARGIN * (1 + squared)
-        reached[home] = False
+        searched = (np.arange(len(rows))[:, None], np.stack(probed.iloc[rows].to_list()))
+        between = np.sqrt(np.abs(_squared_distances(own[searched[1][:, 0]], own)) + MARGIN)
+        reached = squared - squared[searched][:, :1] <= 2 * between * radii[rows, None] + MARGIN * (1 + squared)
+        reached[searched] = False
         for row, mask in zip(rows, reached):
             found[row] = np.flatnonzero(mask).astype(np.int32)
     return found

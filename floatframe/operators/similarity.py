@@ -14,8 +14,8 @@ from floatframe.operators.neighbours import nearest_vectors
 from floatframe.schemas import PARAMETERS
 from floatframe.workspace import materialize
 
-# At half the radius, the part of a ball beyond a cell's border is a fifth of a disc and 3% in twelve dimensions.
-APPROXIMATE_REACH = 0.5
+# In twelve dimensions, so many of the nearest cells hold well over nine tenths of a vector's neighbours.
+PROBED_CELLS = 32
 
 
 def standardised_vectors(summaries: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def most_similar_floats(
         items = fleet.select("*", yes)
     else:
         items = fleet.join(asked.select(F.col("float_id").alias("id"), yes).distinct(), "id", "left")
-    found = nearest_vectors(items, k, "euclidean", reach=1.0 if exact else APPROXIMATE_REACH)
+    found = nearest_vectors(items, k, "euclidean", PROBED_CELLS, exact)
     return found.toDF("float_id", "rank", "similar_float_id", "distance")
 
 

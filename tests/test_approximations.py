@@ -4,8 +4,11 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from floatframe.operators import neighbours
+from floatframe.operators.similarity import PROBED_CELLS
 from floatframe.operators.sketches import estimates_between
 from floatframe.operators.thinning import thin_tracks
 from floatframe.plans import dashboards, dashboards_sql, similarity, similarity_sql, tracks
@@ -118,3 +121,25 @@ def test_thinning_in_pieces_holds_the_tolerance_on_noisy_curves_at_any_latitude(
             rows.append(report(str(number), day(step - step % chance.choice([1, 1, 1, 2])), latitude, longitude))
     kept, fewest = _kept_and_fewest(thin_tracks(frame(spark, POSITIONS, rows), piece_reports=40))
     assert fewest <= kept <= 2 * fewest
+
+
+def test_a_long_mooring_keeps_no_seams(spark):
+    radius = math.degrees(12 / 6371.0088)
+    rows = [report("M", day(n / 100), radius * math.sin(n / 7), radius * math.cos(n / 7)) for n in range(40_000)]
+    assert rows_of(thin_tracks(frame(spark, POSITIONS, rows)).where("kept"), "id") == [(1,), (40_000,)]
+
+
+def test_probing_finds_nine_in_ten_neighbours_among_a_twentieth_of_a_large_fleet(spark, monkeypatch):
+    vectors, ids = np.random.default_rng(0).normal(size=(100_000, 12)), np.arange(100_000)
+    search, compared = neighbours._search, []
+
+    def counting(seekers, members, *arguments):
+        compared.append(seekers.select("cell").join(members.select("cell"), "cell").count())
+        return search(seekers, members, *arguments)
+
+    monkeypatch.setattr(neighbours, "_search", counting)
+    items = spark.createDataFrame(pa.table({"id": ids, "vector": list(vectors), "asked": ids < 200}))
+    found = neighbours.nearest_vectors(items, 5, "euclidean", PROBED_CELLS, exact=False).toPandas()
+    fifth = np.array([np.partition(np.linalg.norm(vectors - vector, axis=1), 5)[5] for vector in vectors[:200]])
+    assert len(found) == 1000 and (found.cost <= fifth[found.id] + 1e-9).mean() >= 0.9
+    assert sum(compared) < 200 * 100_000 / 20
