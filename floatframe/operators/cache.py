@@ -15,7 +15,7 @@ from floatframe.operators.predictions import result_record
 from floatframe.operators.requests import FORM, valid_requests
 from floatframe.operators.sequences import with_new_ids
 from floatframe.operators.skew import Lookup, greatest_per_key, join_null_safe
-from floatframe.schemas import BOOLEAN, PREDICTION_RECORD, record
+from floatframe.schemas import PREDICTION_RECORD
 
 LIFETIME = dt.timedelta(hours=24)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "dateFormat": "yyyy-MM-dd"}
@@ -60,12 +60,14 @@ def with_payload(cache: DataFrame) -> DataFrame:
     """Add ``payload``, the typed result record, or null unless the text is exactly one complete JSON object.
 
     Left alone, ``from_json`` ignores trailing text and may salvage part of a broken document. So the text is put
-    in an envelope, whose closing member is reached only if all before it was well formed.
+    in an envelope, whose closing member is reached only if all before it was well formed. That member is the text's own
+    hash, which the text cannot forge.
     """
-    envelope = F.concat(F.lit('{"items":['), "prediction_data", F.lit('],"closed":true}'))
-    schema = record(items=ArrayType(PREDICTION_RECORD), closed=BOOLEAN)
+    seal = F.sha2("prediction_data", 256)
+    envelope = F.concat(F.lit("["), "prediction_data", F.lit(',{"type":"'), seal, F.lit('"}]'))
+    schema = ArrayType(PREDICTION_RECORD)
     opened = cache.withColumn("opened", computed_once(F.from_json(envelope, schema, _STRICT_JSON)))
-    sole_item = F.when(F.col("opened.closed") & (F.size("opened.items") == 1), F.get("opened.items", 0))
+    sole_item = F.when((F.size("opened") == 2) & (F.get("opened", 1)["type"] == seal), F.get("opened", 0))
     return opened.select(*cache.columns, sole_item.alias("payload"))
 
 

@@ -1,4 +1,4 @@
-"""One file per row, written from the tasks: the counterpart of Spark's ``binaryFile`` source."""
+"""One file per row, written and read from the tasks, so that no one has to list them all."""
 
 from __future__ import annotations
 
@@ -43,3 +43,20 @@ def write_blobs(rows: DataFrame, folder: str) -> int:
             yield batch.select(["name"])
 
     return rows.select("name", "content").mapInArrow(write, "name string").count()
+
+
+def read_blobs(names: DataFrame, folder: str) -> DataFrame:
+    """Each row's relative ``name`` with the ``content`` of that file."""
+    source = files.qualified(names.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = arrow_file_system(source)
+
+        def content(name: str) -> bytes:
+            with system.open_input_stream(posixpath.join(root, name), compression=None) as stream:
+                return stream.read()
+
+        for batch in batches:
+            yield batch.append_column("content", pa.array(map(content, batch["name"].to_pylist()), pa.binary()))
+
+    return names.select("name").mapInArrow(read, "name string, content binary")

@@ -13,7 +13,7 @@ from floatframe.operators.history import SERIES
 from floatframe.operators.skew import Lookup, spread
 from floatframe.schemas import DATE, DOUBLE, TEXT, record
 from floatframe.sources import editions
-from floatframe.sources.blobs import write_blobs
+from floatframe.sources.blobs import read_blobs, write_blobs
 from floatframe.workspace import materialize
 
 DOWNLOAD = record(Date=DATE, Value=DOUBLE, Type=TEXT)
@@ -61,9 +61,12 @@ def download_path(spark: SparkSession, folder: str, request_id: int) -> str | No
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of every request's download."""
     edition = editions.current(spark, folder)
-    rows = spark.read.csv(f"{edition.path}/files", DOWNLOAD, header=True, recursiveFileLookup=True)
-    named = rows.withColumn("name", F.substring_index("_metadata.file_path", "/", -2))
-    return Lookup(named, ["name"]).join(_index(spark, edition), row_id=["request_id"], weight=100).drop("name")
+    index = _index(spark, edition)
+    contents = read_blobs(spread(index.select("name").distinct(), "name"), f"{edition.path}/files")
+    lines = contents.select("name", F.posexplode(F.split(F.decode("content", "UTF-8"), "\n")).alias("number", "line"))
+    row = F.from_csv("line", DOWNLOAD.simpleString(), {"mode": "FAILFAST"}).alias("row")
+    named = lines.where("number > 0 AND line != ''").select("name", row).select("name", "row.*")
+    return Lookup(named, ["name"]).join(index, row_id=["request_id"], weight=100).drop("name")
 
 
 def _index(spark: SparkSession, edition: editions.Edition) -> DataFrame:

@@ -135,3 +135,10 @@ def test_a_job_changes_a_store_in_place_when_that_is_its_output(spark, tmp_path)
     folder = write_tables(tmp_path, argo_floats=[report("A", day(0))] * 2)
     maintenance.upsert_float_reports(spark, folder, output=folder)
     assert rows_of(Store(spark, folder).positions(), "id") == [(2,)]
+
+
+def test_text_that_breaks_out_of_its_object_is_unreadable(spark):
+    # Made up for the test: one sound object, and texts that only begin with one.
+    texts = ['{"type":"x"}', '{"type":"x"}],"z":[1', '{"type":"x"},{"type":"y"}]', '{"type":"x"}]', "{},{}", "null", ""]
+    opened = with_payload(spark.createDataFrame([(text,) for text in texts], "prediction_data string"))
+    assert rows_of(opened.dropna(subset="payload"), "prediction_data") == [(texts[0],)]
