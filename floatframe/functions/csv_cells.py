@@ -16,6 +16,8 @@ from floatframe.schemas import DOUBLE, INT, TEXT, TIME
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
 _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 _NUMBER = r"\A *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
 _YEAR = r"(?!0000)\d{4}"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
@@ -37,6 +39,11 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the line's last cell opens a quote and does not close it. A quote further inside a cell opens nothing."""
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+
+
 def unquote(cell: Column) -> Column:
     inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.like('"%"'), inner).otherwise(cell)

@@ -49,7 +49,8 @@ _FIGURES = {"lines_read": F.sum, "malformed": F.bool_or, "has_gaps": F.bool_or}
 class Delivery:
     """CSV files as two tables, shaped like ``import_files`` and ``import_lines``.
 
-    With ``loose_times``, dates may take more forms than the few that senders of deliveries have agreed on.
+    With ``loose_times``, dates may take more forms than the few that senders of deliveries have agreed on. Lines may
+    have a flag ``unclosed`` for a quote that never ends, which rejects their file.
     """
 
     files: DataFrame
@@ -78,7 +79,7 @@ def _place_in_header(column: str) -> Column:
 
 
 def parse_lines(delivery: Delivery) -> DataFrame:
-    """Every non-empty line with its typed columns, whether it is ``too_wide``, and any ``drop_reason``."""
+    """Every non-empty line with its typed columns, whether it is ``malformed``, and any ``drop_reason``."""
     places = {f"at_{column}": _place_in_header(column) for column in _FIELDS}
     headers = read_headers(delivery.files).withColumns({**places, "width": F.size("names")})
     layouts = headers.select("file_id", "data_type", "tag_regions", "identifiable", "width", *places)
@@ -90,8 +91,9 @@ def parse_lines(delivery: Delivery) -> DataFrame:
     typed = {name: read_as(F.col(name), data_type, delivery.loose_times) for name, data_type in _FIELDS.items()}
     for name, default in DEFAULTS.items():
         typed[name] = F.when(F.col(f"at_{name}").isNull(), default).otherwise(typed[name])
-    parsed = texts.withColumns({**typed, "too_wide": F.size("cells") > F.col("width")})
-    return parsed.withColumn("drop_reason", _drop_reason()).drop("cells", "width", *places)
+    unclosed = F.col("unclosed") if "unclosed" in lines.columns else F.lit(False)
+    parsed = texts.withColumns({**typed, "malformed": unclosed | (F.size("cells") > F.col("width"))})
+    return parsed.withColumn("drop_reason", _drop_reason()).drop("cells", "width", "unclosed", *places)
 
 
 def _drop_reason() -> Column:
@@ -120,19 +122,20 @@ def judge_files(
     mentions = materialize(_figures_by_file_and_float(parsed))
     merged = {name: merge(name) for name, merge in _FIGURES.items()}
     tallies = mentions.groupBy("file_id").agg(F.count("float_id").alias("floats"), *aliased(merged))
-    checked = read_headers(files).join(tallies, "file_id", "left").withColumn("fault", _fault())
+    described = read_headers(files).join(tallies, "file_id", "left").withColumn("fault", _fault())
+    checked = Lookup(described.select(*tallies.columns, "file_name", "data_type", "received_at", "fault"), ["file_id"])
 
     named, is_position = mentions.dropna(subset="float_id"), F.col("data_type") == FLOATS
     known = known_floats.select("float_id")
     if admit_new_floats:
-        sound = Lookup(checked.where(is_position & F.col("fault").isNull()).select("file_id"), ["file_id"])
-        known = known.union(sound.join(named, "left_semi", ["float_id"]).select("float_id"))
+        announced = checked.join(named.where(is_position).select("file_id", "float_id"), row_id=["float_id"])
+        known = known.union(announced.where(F.col("fault").isNull()).select("float_id"))
     strangers = Lookup(known.distinct(), ["float_id"]).join(named.where(~is_position), "left_anti", ["file_id"])
     suspect = strangers.select("file_id", F.lit("unknown_float").alias("stranger")).distinct()
 
     outcome = F.coalesce("fault", "stranger", F.lit(IMPORTED))
     if_imported = {name: F.when(outcome == IMPORTED, F.col(name)) for name in ("floats", *_KEPT_LINE_FIGURES)}
-    judged = checked.join(suspect, "file_id", "left").withColumns({"outcome": outcome, **if_imported})
+    judged = checked.table.join(suspect, "file_id", "left").withColumns({"outcome": outcome, **if_imported})
     verdicts = judged.select("file_id", "file_name", "data_type", "received_at", "outcome", "lines_read", *if_imported)
     return verdicts.fillna(0, ["lines_read", "rows_imported", "floats"])
 
@@ -143,7 +146,7 @@ def _figures_by_file_and_float(parsed: DataFrame) -> DataFrame:
     value = F.coalesce(*[parameter.value_column for parameter in PARAMETERS.values()])
     terms = {
         "lines_read": F.lit(1),
-        "malformed": F.col("too_wide"),
+        "malformed": F.col("malformed"),
         "has_gaps": kept & (F.col("data_type") != FLOATS) & (value.isNull() | F.col("depth_meters").isNull()),
         "rows_imported": kept.cast("long"),
         **dict.fromkeys(("first_date", "last_date"), F.when(kept, F.col("measurement_date"))),

@@ -55,6 +55,16 @@ class Sequences:
             ),
         )
 
+    def with_last_known(self, **values: Column) -> Sequences:
+        """Add the last values that are not null, up to and including the row."""
+        window = self._within_slice().rowsBetween(Window.unboundedPreceding, 0)
+        return self._across_slices(
+            values,
+            summarise=lambda value: F.max_by(value, F.when(value.isNotNull(), F.col("_place"))),
+            carry=lambda name: F.last(name, ignorenulls=True),
+            combine=lambda value, carried: F.coalesce(F.last(value, ignorenulls=True).over(window), carried),
+        )
+
     def with_running_sum(self, **terms: Column) -> Sequences:
         """Add sums up to and including the row. Null terms count as 0."""
         return self._with_sums(terms, last_row=0)

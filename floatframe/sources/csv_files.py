@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from floatframe.functions.csv_cells import ends_in_quotes
 from floatframe.functions.times import instant, utc_now, zoneless
 from floatframe.operators.cleaning import Delivery
+from floatframe.operators.sequences import Sequences
 from floatframe.operators.skew import Lookup
 from floatframe.operators.unions import union_all
 from floatframe.schemas import INPUT_TABLES, TABLE_OF_TYPE
 from floatframe.sources import files
 from floatframe.workspace import materialize
 
+MAX_RECORD_LINES = 100_000
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -23,7 +26,8 @@ def read_csv_delivery(spark: SparkSession, paths: Mapping[str, str], tag_regions
     """Announce the files under a path, folder or glob per data type. Each file keeps its own header.
 
     A file is identified by its type, path, size and modification time. A path without a single line is announced
-    as a missing file. Large files are read in parallel splits; a record must fit on one line.
+    as a missing file. Large files are read in parallel splits. A quoted cell may span lines, and splits; a quote that
+    is not closed within MAX_RECORD_LINES makes its file malformed.
     """
     if unknown := sorted(set(paths) - set(TABLE_OF_TYPE)):
         raise ValueError(f"unknown data type {unknown[0]!r}; choose from {', '.join(TABLE_OF_TYPE)}")
@@ -37,40 +41,83 @@ def read_csv_delivery(spark: SparkSession, paths: Mapping[str, str], tag_regions
     )
     lines = spark.createDataFrame([], INPUT_TABLES["import_lines"])
     if texts := [_read_text(spark, kind, path) for kind, path in paths.items() if files.matches_anything(spark, path)]:
-        found, lines = _number_lines(materialize(union_all(texts)))
+        found, lines = _headers_and_records(materialize(union_all(texts)))
         announced = found.unionByName(announced.join(found.select("data_type").distinct(), "data_type", "left_anti"))
     return Delivery(materialize(announced.withColumn("tag_regions", F.lit(tag_regions))), lines, loose_times=True)
 
 
 def _read_text(spark: SparkSession, data_type: str, path: str) -> DataFrame:
+    """A row per line, with the line's own ending, since inside quotes that is part of a cell."""
     file = F.col("_metadata")
     identity = (F.lit(data_type), file["file_path"], file["file_size"], file["file_modification_time"])
-    return spark.read.text(path, recursiveFileLookup=True).select(
+    ended = F.concat("value", F.lit("\n"))
+    lines = F.when(F.col("value").contains("\r"), F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.xxhash64(*identity).alias("file_id"),
         file["file_path"].alias("file_name"),
         F.lit(data_type).alias("data_type"),
         zoneless(file["file_modification_time"]).alias("received_at"),
         file["file_block_start"].alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line_text"),
+        F.explode(lines).alias("line_text"),
     )
+    return text.withColumn("place", F.monotonically_increasing_id())
 
 
-def _number_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split text into headers and numbered lines. A split's places are consecutive, so no sort is needed."""
+def _without_ending() -> Column:
+    return F.rtrim("line_text", F.lit("\r\n"))
+
+
+def _headers_and_records(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each file's header, and its other records by line number. A split's places are consecutive, so none is sorted."""
     file = ["file_id", "file_name", "data_type", "received_at"]
-    filled = F.when(F.col("line_text") != "", F.col("place"))
     splits = text.groupBy(*file, "split").agg(
-        F.min(filled).alias("first_place"),
-        F.max("place").alias("last_place"),
-        F.min_by("line_text", filled).alias("first_text"),
+        F.count("*").alias("lines"),
+        F.min("place").alias("first_place"),
+        F.min(F.when(_without_ending() != "", F.col("place"))).alias("first_filled"),
+        F.bool_or(ends_in_quotes(F.col("line_text"))).alias("spans_lines"),
+    )
+    whole_file = Window.partitionBy("file_id")
+    shift = F.sum("lines").over(whole_file.orderBy("split")) - F.col("lines") - F.col("first_place")
+    from_header = {
+        "shift": F.col("shift") - F.min(F.col("first_filled") + F.col("shift")).over(whole_file),
+        "spans_lines": F.bool_or("spans_lines").over(whole_file),
+    }
+    starts = Lookup(splits.withColumn("shift", shift).withColumns(from_header), ["file_id", "split"], "lines")
+
+    numbered = starts.join(text.select("file_id", "split", "place", "line_text"), row_id=["place"])
+    lines = numbered.select("file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line_text", "spans_lines")
+    if not starts.table.where("spans_lines").isEmpty():
+        lines = union_all([lines.where("NOT spans_lines"), materialize(_join_quoted(lines.where("spans_lines")))])
+    unclosed = ends_in_quotes(F.col("line_text")).alias("unclosed")
+    records = lines.select("file_id", "line_no", _without_ending().alias("line_text"), unclosed)
+
+    header = F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", "").alias("header_line")
+    headers = starts.table.select(*file).distinct().join(records.where("line_no = 0"), "file_id")
+    return headers.select(*file, header), records.where("line_no > 0 OR unclosed")
+
+
+def _join_quoted(lines: DataFrame) -> DataFrame:
+    """Join each line that starts inside quotes to the one before.
+
+    A line either fixes whether its end is inside quotes, or keeps or flips the state at its start. So the state follows
+    from the last line that fixed it and the number of flips since, both of which can be carried between tasks.
+    """
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    marked = lines.withColumns(
+        {
+            "opens": ends_in_quotes(F.col("line_text")).cast("long"),
+            "stays_open": ends_in_quotes(F.concat(F.lit('"'), "line_text")).cast("long"),
+        }
+    )
+    placed = (
+        Sequences.of(marked, ["file_id"], ["line_no"])
+        .with_running_sum(flips=(opens > stays_open).cast("long"))
+        .with_last_known(fixed=F.when(opens == stays_open, opens + F.col("flips")))
+        .with_previous(continues=(F.zeroifnull("fixed") + F.col("flips")) % 2 == 1)
+        .with_last_known(record=F.when(~F.col("continues").eqNullSafe(True), F.col("line_no")))
+        .rows()
     )
-    before = Window.partitionBy("file_id").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum(F.col("last_place") - F.col("first_place") + 1).over(before), F.lit(0))
-    starts = materialize(splits.dropna(subset="first_place").withColumn("lines_before", lines_before))
-
-    header = F.regexp_replace("first_text", f"^{_BYTE_ORDER_MARK}", "").alias("header_line")
-    shifts = starts.select("file_id", "split", (F.col("lines_before") - F.col("first_place")).alias("shift"))
-    line_no = (F.col("place") + F.col("shift")).alias("line_no")
-    lines = Lookup(shifts, ["file_id", "split"]).join(text, row_id=["place"]).select("file_id", line_no, "line_text")
-    return starts.where(F.col("lines_before") == 0).select(*file, header), lines.where(F.col("line_no") > 0)
+    # A record that is cut short here ends in an open quote, which rejects its file.
+    parts = placed.where(F.col("line_no") - F.col("record") < MAX_RECORD_LINES)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "")
+    return parts.groupBy("file_id", "record").agg(text.alias("line_text")).withColumnRenamed("record", "line_no")

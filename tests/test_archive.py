@@ -8,7 +8,8 @@ import pytest
 from floatframe.archive import Archive
 from floatframe.functions.regions import Box
 from floatframe.operators.locate import locate
-from tests.building import rows_of
+from floatframe.sources.text_exports import write_csv
+from tests.building import day, frame, report, rows_of
 
 FILES = {
     "floats": """float_id,platform_number,cycle_number,latitude,longitude,measurement_date,status
@@ -142,8 +143,8 @@ def test_a_rejected_file_leaves_no_row_and_does_not_stop_the_others(archive, tmp
         "wide": ",,,,",
     }.items():
         (tmp_path / f"{name}.csv").write_text(start + last_line)
-    report = copy.import_csv({"oxygen": f"{tmp_path}/*.csv", "salinity": f"{tmp_path}/absent"})
-    assert rows_of(report, "outcome") == [
+    outcomes = copy.import_csv({"oxygen": f"{tmp_path}/*.csv", "salinity": f"{tmp_path}/absent"})
+    assert rows_of(outcomes, "outcome") == [
         ("imported",),
         ("malformed",),
         ("missing",),
@@ -181,3 +182,23 @@ def test_absent_and_empty_files_are_reported_as_missing(spark, tmp_path):
     fresh = Archive.open(spark, str(tmp_path / "store"))
     for name in ("absent.csv", "empty.csv"):
         assert rows_of(fresh.import_csv({"floats": str(tmp_path / name)}), "outcome") == [("missing",)]
+
+
+def test_quoted_line_breaks_survive_split_boundaries_and_an_open_quote_is_malformed(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Made-up labels with every kind of line break, and one that is longer than a split.
+    labels = ["Indian\nOcean", 'a\r\n"b",\rc\n', "\n" * 900, '"\n"', "plain", '\n",x\n'] * 5
+    rows = [report(str(number), day(0), ocean_region=label, status=label) for number, label in enumerate(labels)]
+    write_csv(frame(session, "argo_floats", rows).coalesce(1), str(tmp_path / "in"))
+    header = POSITION_HEADER.replace("\n", ",ocean_region\n")
+    (tmp_path / "in" / "inches.csv").write_text(f'{header}X,0,0,2023-01-01,5" deep\nY,0,0,2023-01-01,"a\nb"\n')
+    (tmp_path / "in" / "open.csv").write_text(f'{header}Z,0,0,2023-01-01,"never\nZ,0,0,2023-01-02,closed\n')
+
+    fresh = Archive.open(session, str(tmp_path / "store"))
+    outcomes = fresh.import_csv({"floats": str(tmp_path / "in")})
+    assert rows_of(outcomes, "outcome", "rows_imported") == [("imported", 2), ("imported", 30), ("malformed", 0)]
+    expected = [(row["float_id"], row["status"], row["status"]) for row in rows]
+    expected += [("X", '5" deep', "active"), ("Y", "a\nb", "active")]
+    assert rows_of(fresh.store.positions(), "float_id", "ocean_region", "status") == sorted(expected)
