@@ -1,7 +1,8 @@
 """Answering free-text questions in bulk.
 
 The parameter comes from the router, and the area from a gazetteer learned from the filters that earlier users
-settled on. Numbers that a question spells out (a month, depths, a point, a float) are picked up as they stand.
+settled on. Whatever a question spells out (a period, depths, a point, a float) is picked up as it stands. Questions
+that ask for floats, not for readings, are answered from the float summaries.
 """
 
 from __future__ import annotations
@@ -9,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floatframe.functions.columns import computed_once, look_up
+from floatframe.functions import phrases
+from floatframe.functions.columns import aliased, computed_once, look_up
 from floatframe.functions.geo import wrap_longitude
 from floatframe.functions.text import fill_in, fold_case, words_of
-from floatframe.operators.readings import SURFACE_METERS
+from floatframe.operators.retrieval import NO_FLOAT, described, retrieve_floats
 from floatframe.operators.search import BOUNDS, distinct_filters, figures_of, matches_by_float
 from floatframe.operators.skew import Lookup, spread, top_per_key
 from floatframe.operators.tagging import BOX_EDGES
@@ -26,11 +28,11 @@ MIN_AGREEMENT = 0.6
 AROUND_POINT = (2.0, 5.0)
 NEAR_EQUATOR = 5.0
 SOURCE_FLOATS = 3
-MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 FOUND = "Found {readings} {parameter} readings from {floats} float(s), averaging {mean} {unit} ({min} to {max})."
 NOTHING_FOUND = "No {parameter} readings match this question."
-SOURCE = "{float_id} ({reports} reports, last seen {last_date} at {latitude}, {longitude})"
+SEARCHED = "Searched {limits}."
+RETRIEVED = "From the float summaries: {sources}."
 SOURCES = "The main sources: {sources}."
 
 
@@ -41,8 +43,8 @@ def _with_phrases(searches: DataFrame, kept: str | Column) -> DataFrame:
         return F.transform("words", lambda word, place: F.array_join(F.slice("words", place + 1, length), " "))
 
     worded = spread(searches, "search_id").withColumn("words", computed_once(words_of(F.col("question"))))
-    phrases = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(MAX_PHRASE_WORDS)), runs)))
-    return worded.select(kept, F.explode(phrases).alias("phrase")).where(~F.col("phrase").rlike(r"\d"))
+    distinct = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(MAX_PHRASE_WORDS)), runs)))
+    return worded.select(kept, F.explode(distinct).alias("phrase")).where(~F.col("phrase").rlike(r"\d"))
 
 
 def learn_gazetteer(past: DataFrame) -> DataFrame:
@@ -55,44 +57,18 @@ def learn_gazetteer(past: DataFrame) -> DataFrame:
     return favourites.where(is_area & (F.col("agreement") >= MIN_AGREEMENT))
 
 
-def _found(pattern: str, group: int = 1) -> Column:
-    return F.nullif(F.regexp_extract("question", "(?iU)" + pattern.replace(" ", r"\s++"), group), F.lit(""))
-
-
-def _stated_period() -> dict[str, Column]:
-    named = rf"\b({'|'.join(MONTHS)})\p{{L}}*+\.? (\d{{4}})\b"
-    month_no = F.array_position(F.lit(list(MONTHS)), F.lower(_found(named)))
-    month = F.coalesce(_found(r"\b(\d{4}-\d\d)\b"), F.concat(_found(named, 2), F.lit("-"), month_no.cast("string")))
-    first_day = month.try_cast("date")
-    last_instant = F.add_months(first_day, 1).cast("timestamp_ntz") - F.expr("INTERVAL '0.000001' SECOND")
-    return {
-        "start_date": F.when(_found(r"\b(until|up to) \S").isNull(), first_day.cast("timestamp_ntz")),
-        "end_date": F.when(_found(r"\b(since) \S").isNull(), last_instant),
-    }
-
-
-def _stated_depths() -> dict[str, Column]:
-    metres = r"(\d++)\s*+m(?:et\p{L}++)?\b"
-    between, top, below = rf"\bbetween (\d++) and {metres}", rf"\b(?:top|upper|above) {metres}", rf"\bbelow {metres}"
-    shallowest = F.coalesce(_found(between), _found(below), F.when(_found(top).isNotNull(), "0"))
-    surface = F.when(_found(r"\b(surface)\b").isNotNull(), str(SURFACE_METERS))
-    deepest = F.coalesce(_found(between, 2), _found(top), surface)
-    return {"depth_min": shallowest.try_cast("double"), "depth_max": deepest.try_cast("double")}
-
-
 def _box(*edges: Column) -> Column:
     return F.struct(*[edge.cast("double").alias(name) for edge, name in zip(edges, BOX_EDGES)])
 
 
 def _area(learned: Column) -> Column:
     """A stated point wins over a learned name, and that over the equator."""
-    point = r"(?<![\d.])(-?\d++(?:\.\d++)?)°,? (-?\d++(?:\.\d++)?)°"
-    latitude, longitude = (_found(point, group).try_cast("double") for group in (1, 2))
+    latitude, longitude = phrases.stated_point("near|around|at")
     tall, wide = AROUND_POINT
     around = _box(latitude - tall, latitude + tall, wrap_longitude(longitude - wide), wrap_longitude(longitude + wide))
     equator = _box(*map(F.lit, (-NEAR_EQUATOR, NEAR_EQUATOR, None, None)))
     return F.coalesce(
-        F.when(latitude.isNotNull(), around), learned, F.when(_found(r"\b(equator)\b").isNotNull(), equator)
+        F.when(latitude.isNotNull(), around), learned, F.when(phrases.found(r"(equator)\b").isNotNull(), equator)
     )
 
 
@@ -100,10 +76,11 @@ def as_searches(routed: DataFrame, gazetteer: DataFrame, summaries: DataFrame) -
     """Turn questions with a ``predicted_type`` into rows shaped like ``search_requests``."""
     named = Lookup(gazetteer, ["phrase"]).join(_with_phrases(routed, "search_id"), row_id=["search_id"])
     areas = named.groupBy("search_id").agg(F.max(F.struct("agreement", "area"))["area"].alias("area"))
-    written = _found(r"\bfloat (?=\w*\d)(\w++)")
-    stated = routed.select("search_id", "question", F.col("predicted_type").alias("data_type")).withColumns(
-        {"written": written, "folded": fold_case(written), **_stated_period(), **_stated_depths()}
-    )
+    written = phrases.stated_float()
+    spelled_out = {"written": written, "folded": fold_case(written)} | phrases.stated_spans() | phrases.stated_depths()
+    spelled_out["data_type"] = F.coalesce(phrases.stated_parameter(), "predicted_type")
+    read = routed.withColumn("said", computed_once(F.struct(*aliased(spelled_out))))
+    stated = read.select("search_id", "question", "asked_at", "said.*").withColumns(phrases.period())
     # A float's id may be typed in any case, unless that would make it ambiguous.
     spellings = summaries.groupBy(fold_case(F.col("float_id")).alias("folded")).agg(
         F.when(F.count("*") == 1, F.min("float_id")).alias("known")
@@ -115,18 +92,23 @@ def as_searches(routed: DataFrame, gazetteer: DataFrame, summaries: DataFrame) -
     )
 
 
+def _limits_in_words() -> Column:
+    """Every part of the filter that was applied, so that a reader sees what was not understood."""
+    parts = [F.coalesce(F.concat(F.lit("float "), "asked_float"), F.lit("all floats"))]
+    for label, (lower, upper) in zip(("latitude", "longitude", "time", "depth in metres"), BOUNDS.values()):
+        low, high = F.col(lower).cast("string"), F.col(upper).cast("string")
+        limits = F.concat_ws(" ", F.concat(F.lit("from "), low), F.concat(F.lit("up to "), high))
+        parts.append(F.concat(F.lit(f"{label} "), F.when(limits == "", "unlimited").otherwise(limits)))
+    return F.concat_ws(", ", *parts)
+
+
 def replies(searches: DataFrame, summaries: DataFrame, readings: DataFrame, positions: DataFrame) -> DataFrame:
     """Run the searches, retrieve the summaries of the floats that contribute most, and word a ``reply``."""
     asked, filters = distinct_filters(searches)
     matches = materialize(matches_by_float(filters, readings, positions))
     leading = top_per_key(matches, ["filter_id"], [F.desc("count"), "float_id"], SOURCE_FLOATS)
-    source = fill_in(
-        SOURCE,
-        last_date=F.col("last_date").cast("date"),
-        **{name: F.col(name) for name in ("float_id", "reports", "latitude", "longitude")},
-    )
     sources = (
-        Lookup(summaries.select("float_id", source.alias("text")), ["float_id"])
+        Lookup(summaries.select("float_id", described().alias("text")), ["float_id"])
         .join(leading, row_id=["filter_id"])
         .groupBy("filter_id")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "float_id", "text"))).alias("sources"))
@@ -139,6 +121,7 @@ def replies(searches: DataFrame, summaries: DataFrame, readings: DataFrame, posi
         **{figure: F.round(f"{figure}_value", 2) for figure in ("mean", "min", "max")},
         "unit": look_up(F.col("parameter"), {name: each.unit for name, each in PARAMETERS.items()}),
         "sources": F.array_join("sources.text", "; "),
+        "limits": _limits_in_words(),
     }
     opening = F.coalesce(fill_in(FOUND, **fields), fill_in(NOTHING_FOUND, **fields))
     return answered.select(
@@ -148,10 +131,20 @@ def replies(searches: DataFrame, summaries: DataFrame, readings: DataFrame, posi
         "max_value",
         "mean_value",
         F.coalesce("sources.float_id", F.array()).alias("source_floats"),
-        F.concat_ws(" ", opening, fill_in(SOURCES, **fields)).alias("reply"),
+        F.concat_ws(" ", fill_in(SEARCHED, **fields), opening, fill_in(SOURCES, **fields)).alias("reply"),
     )
 
 
+def float_replies(questions: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``source_floats`` and ``reply`` for the questions that ask which floats are nearest or alike, or where one is."""
+    entry = F.when(F.col("rank") > 0, F.struct("rank", "float_id", described().alias("text")))
+    found = retrieve_floats(questions, summaries, "search_id").groupBy("search_id")
+    listed = found.agg(F.sort_array(F.collect_list(entry)).alias("sources"))
+    reply = F.when(F.size("sources") > 0, fill_in(RETRIEVED, sources=F.array_join("sources.text", "; ")))
+    answer = {"source_floats": F.col("sources.float_id"), "reply": reply.otherwise(NO_FLOAT)}
+    return listed.select("search_id", F.size("sources").alias("floats"), *aliased(answer))
+
+
 def evaluate(searches: DataFrame, settled: DataFrame) -> DataFrame:
     """For each part of a filter, the share of questions in which it equals what the user settled on."""
     parts = {
@@ -159,6 +152,7 @@ def evaluate(searches: DataFrame, settled: DataFrame) -> DataFrame:
         "float": [F.nullif("float_id", F.lit(""))],
         "area": BOX_EDGES,
         "start": ["start_date"],
+        "end": ["end_date"],
         "depths": BOUNDS["depth_meters"],
     }
 

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floatframe.functions.phrases import stated_wish
 from floatframe.functions.times import instant
 from floatframe.models import drift, faults, oxygen, questions, routing, seasonal
 from floatframe.models import water_masses as clustering
@@ -109,17 +110,19 @@ def route_questions(
 def answer_questions(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: dt.date = QUESTION_CUTOFF
 ) -> DataFrame:
-    """Answer every free-text question from its words alone: make it a search, run it and word a reply."""
+    """Answer every free-text question from its words alone: retrieve floats or run a search, and word a reply."""
     store, folder = Store(spark, data_dir), output_folder(spark, output)
     asked = store.table("search_requests").dropna(subset="question")
     past = asked.where(_before(cutoff, "asked_at"))
     preparations = [
         lambda: routing.train(past, f"{folder}/model/router"),
         lambda: publish_table(questions.learn_gazetteer(past), f"{folder}/model/gazetteer"),
-        lambda: materialize(summaries(store.positions(), store.readings()).drop("profile_vector")),
+        lambda: materialize(summaries(store.positions(), store.readings())),
     ]
     _, gazetteer, floats = concurrently(spark, lambda prepare: prepare(), preparations)
-    routed = routing.predict(asked.select("search_id", "question"), f"{folder}/model/router")
+    about_readings = asked.where(stated_wish()["intent"].isNull()).select("search_id", "question", "asked_at")
+    routed = routing.predict(about_readings, f"{folder}/model/router")
     searches = materialize(questions.as_searches(routed, gazetteer, floats))
     publish_table(questions.evaluate(searches, asked.where(~_before(cutoff, "asked_at"))), f"{folder}/evaluation")
-    return questions.replies(searches, floats, store.readings(), store.positions())
+    searched = questions.replies(searches, floats, store.readings(), store.positions())
+    return union_all([searched, questions.float_replies(asked, floats)])

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from floatframe.operators.fleet import summaries
+from floatframe.operators.retrieval import retrieve_floats, with_reply
 from floatframe.operators.similarity import most_similar_embeddings, most_similar_floats
 from floatframe.sources.store import Store
+from floatframe.workspace import materialize
 
 
 def similar_floats(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -24,3 +26,10 @@ def approx_similar_floats(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 def similar_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each caller-supplied embedding, exactly the most similar others by cosine."""
     return most_similar_embeddings(Store(spark, data_dir).table("embeddings"), k)
+
+
+def answer_float_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the chat questions that ask which floats are nearest to a point or resemble a float, or where one is."""
+    store = Store(spark, data_dir)
+    floats = materialize(summaries(store.positions(), store.readings()))
+    return with_reply(retrieve_floats(store.table("chat_questions"), floats, "question_id"))

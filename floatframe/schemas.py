@@ -110,6 +110,8 @@ INPUT_TABLES = {
     "region_boxes": record(
         box_id=BIGINT, region_name=TEXT, lat_min=DOUBLE, lat_max=DOUBLE, lon_min=DOUBLE, lon_max=DOUBLE
     ),
+    "netcdf_files": record(file_id=BIGINT, path=TEXT, content=T.BinaryType(), received_at=TIME),
+    "chat_questions": record(question_id=BIGINT, question=TEXT, asked_at=TIME),
     "embeddings": record(vec_id=BIGINT, embedding=T.ArrayType(T.FloatType()), label=INT),
 }
 
@@ -169,6 +171,11 @@ PARAMETERS = {
 FLOATS = "floats"
 TABLE_OF_TYPE = {FLOATS: POSITIONS} | {name: each.table for name, each in PARAMETERS.items()}
 
+# The tables that are kept by month, and the order within one, which lets Parquet statistics stand in for indexes.
+CLUSTER_ORDER = {POSITIONS: ["ocean_region", "latitude", "longitude"]} | {
+    parameter.table: LEVEL for parameter in PARAMETERS.values()
+}
+
 
 def parameter_named(name: str) -> Parameter:
     if name not in PARAMETERS:

@@ -69,6 +69,18 @@ POINTS = [(None, None)] * 4 + [
     (None, -5.0),
 ]
 BAD_POINTS = [(NAN, 1.0), (91.0, None), (0.0, -180.5), (None, INF)]
+CHAT = [
+    None,
+    "",
+    "salinity near 10°N 80°E",
+    "Which are the floats closest to 10°N, 179.9°W?",
+    "  LIST  100  FLOATS  NEAREST  TO  -12.5°,  80°",
+    "0 floats nearest to 1N 80E",
+    "the 3 floats similar to float moored",
+    "floats similar to float nobody",
+    "Where is float 007 now?",
+    "where is float X1",
+]
 TYPES = ["temperature", "salinity", "oxygen"]
 
 
@@ -83,6 +95,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         **{f"{name}_data": _readings(chance, reports, usual) for name, usual in zip(TYPES, (20.0, 35.0, 7.0))},
         import_files=files,
         import_lines=lines,
+        chat_questions=[{"question": text, "asked_at": day(130)} for text in CHAT * 2],
         profile_records=_records(chance, reports),
         prediction_requests=requests,
         prediction_cache=[_cache_entry(chance, chance.choice(requests[:50])) for _ in range(90)],

@@ -152,17 +152,27 @@ def test_route_questions(spark, sample_dir, tmp_path):
     assert_same_rows(learning.route_questions(spark, recased), result.toArrow())
 
 
+def test_the_router_is_right_nine_times_in_ten_after_a_thousand_examples(spark, sample_dir, tmp_path):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    assert run_sql("FROM search_requests WHERE asked_at < TIMESTAMP '2023-05-22'", larger).num_rows >= 1000
+    learning.route_questions(spark, larger, str(tmp_path))
+    assert evaluation(spark, tmp_path).share_right.item() >= 0.9
+
+
 def test_answer_questions(spark, sample_dir, tmp_path):
-    # Made up for the test: two questions in words that no earlier search used.
+    # Made up for the test: three questions in words that no earlier search used.
     asked = """FROM search_requests UNION ALL BY NAME FROM (VALUES
         (-1, 'Show salinity profiles near the equator in March 2023'),
-        (-2, 'oxygen from float m0000001 below 1000 m since 2023-02')) t(search_id, question)"""
+        (-2, 'oxygen from float m0000001 below 1000 m since 2023-02'),
+        (-3, 'Where is float m0000001?')) t(search_id, question)"""
     data_dir = altered(sample_dir, tmp_path / "asked", search_requests=asked)
     answers = learning.answer_questions(spark, data_dir, str(tmp_path)).toArrow()
     assert answers.num_rows == run_sql("FROM search_requests WHERE question IS NOT NULL", data_dir).num_rows
     assert (evaluation(spark, tmp_path).drop(columns="questions") >= 0.8).all(axis=None)
 
-    deep, equator = answers.sort_by("search_id").slice(0, 2).to_pylist()
+    where, deep, equator = answers.sort_by("search_id").slice(0, 3).to_pylist()
+    assert (where["source_floats"], where["data_type"]) == (["M0000001"], None)
+    assert "latitude from -5.0 up to 5.0, longitude unlimited, time from 2023-03-01" in equator["reply"]
     assert [equator[name] for name in ("data_type", "lat_min", "lat_max", "lon_min")] == ["salinity", -5, 5, None]
     assert equator["readings"] == run_sql(lookups_sql.SEARCH_PROFILES, data_dir).num_rows
     assert f"Found {equator['readings']} salinity readings" in equator["reply"]
@@ -175,7 +185,7 @@ def test_answer_questions(spark, sample_dir, tmp_path):
     assert deep["source_floats"] == ["M0000001"]
 
     pq.write_table(answers, Path(data_dir, "search_requests.parquet"))
-    assert_same_rows(answers, run_sql(lookups_sql.SEARCH_BATCH, data_dir))
+    assert_same_rows(answers.sort_by("search_id")[1:], run_sql(lookups_sql.SEARCH_BATCH, data_dir))
 
 
 def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
