@@ -19,7 +19,7 @@ from floatframe.schemas import IMPORT_LOG, TABLE_OF_TYPE
 from floatframe.session import build_session
 from floatframe.sources.csv_files import read_csv_delivery
 from floatframe.sources.editions import publish_table
-from floatframe.sources.netcdf import load_netcdf
+from floatframe.sources.netcdf_loading import load_netcdf
 from floatframe.sources.store import Store
 from floatframe.sources.text_exports import write_csv, write_fixed_width
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floatframe.functions.columns import aliased
 from floatframe.operators.locate import locate_profiles
 from floatframe.operators.readings import with_quality, without_repeats
 from floatframe.operators.skew import greatest_per_key
@@ -16,27 +17,36 @@ from floatframe.schemas import DIVE, LEVEL, PARAMETERS, PROFILE
 FILL_VALUE = 99999.0
 STANDARD_DEPTHS = (10, 50, 100, 200, 500, 1000, 1500)
 ARRAY_COLUMNS = ("depths", *(parameter.array_column for parameter in PARAMETERS.values()))
+FLAG_COLUMNS = {name: f"{name}_flags" for name in PARAMETERS}
+# The further arrays of records that keep what is known about their values.
+ANNOTATION_COLUMNS = ("pressures", *FLAG_COLUMNS.values())
 DIVE_PLACE = ("cycle_number", "latitude", "longitude")
 
 
-def levels(readings: DataFrame) -> DataFrame:
+def levels(readings: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per level with the last loaded value and flag of each parameter. One aggregation, no join."""
     columns = []
     for name, parameter in PARAMETERS.items():
         own_id = F.when(F.col("parameter") == name, F.col("id"))
         columns.append(F.max_by("value", own_id).alias(parameter.value_column))
         columns.append(F.max_by("quality_flag", own_id).alias(f"{name}_flag"))
-    return readings.groupBy(*LEVEL).agg(*columns)
+    return readings.groupBy(*LEVEL).agg(*columns, *aggregates)
 
 
-def pack(readings: DataFrame, positions: DataFrame) -> DataFrame:
-    """One located record per dive, with parallel arrays by ascending depth and the fill value in their gaps."""
-    level = F.struct(
-        F.col("depth_meters").alias("depths"),
-        *[F.coalesce(each.value_column, F.lit(FILL_VALUE)).alias(each.array_column) for each in PARAMETERS.values()],
-    )
-    dives = levels(readings).groupBy(*DIVE).agg(F.sort_array(F.collect_list(level)).alias("levels"))
-    arrays = [F.col("levels")[name].alias(name) for name in ARRAY_COLUMNS]
+def pack(readings: DataFrame, positions: DataFrame, annotated: bool = False) -> DataFrame:
+    """One located record per dive, with parallel arrays by ascending depth and the fill value in their gaps.
+
+    An ``annotated`` record also has ANNOTATION_COLUMNS, with nulls in their gaps.
+    """
+    fields = {"depths": F.col("depth_meters")}
+    fields |= {each.array_column: F.coalesce(each.value_column, F.lit(FILL_VALUE)) for each in PARAMETERS.values()}
+    if annotated:
+        fields["pressures"] = F.col("pressure")
+        fields |= {array: F.col(f"{name}_flag") for name, array in FLAG_COLUMNS.items()}
+    pressure = F.max_by("extra", F.when(F.col("parameter") == "temperature", F.col("id"))).alias("pressure")
+    in_order = F.sort_array(F.collect_list(F.struct(*aliased(fields))))
+    dives = levels(readings, pressure).groupBy(*DIVE).agg(in_order.alias("levels"))
+    arrays = [F.col("levels")[name].alias(name) for name in fields]
     return locate_profiles(dives, positions, DIVE_PLACE).select(*DIVE, *DIVE_PLACE, *arrays)
 
 

@@ -31,8 +31,9 @@ def export_table_ascii(
 
 
 def export_netcdf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the stored profiles as monthly NetCDF files; returns what each file holds."""
+    """Export the stored profiles as monthly NetCDF files, with flags and pressure; returns what each file holds."""
     store = Store(spark, data_dir)
-    edition = netcdf.write_netcdf(pack(store.readings(), store.positions()), output_folder(spark, output))
+    records = pack(store.readings(), store.positions(), annotated=True)
+    edition = netcdf.write_netcdf(records, output_folder(spark, output))
     report = netcdf.file_report(netcdf.read_netcdf(spark, edition))
     return report.withColumn("file_name", F.substring_index("file_name", "/", -2))

@@ -1,4 +1,4 @@
-"""Loading the CSV files announced in ``import_files`` and ``import_lines``."""
+"""Loading the CSV files in ``import_files`` and ``import_lines``, and the NetCDF files in ``netcdf_files``."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from floatframe.archive import Archive
 from floatframe.functions.times import month_of
 from floatframe.operators.cleaning import STAMPED_COLUMNS, Delivery, dropped_lines, parse_lines
+from floatframe.operators.locate import locate
 from floatframe.operators.unions import union_all
 from floatframe.plans.common import output_folder, working_copy
-from floatframe.schemas import FLOATS, IMPORT_LOG, STORED_TABLES, TABLE_OF_TYPE
+from floatframe.schemas import FLOATS, IMPORT_LOG, LEVEL, STORED_TABLES, TABLE_OF_TYPE
 from floatframe.sources.editions import publish_table
 from floatframe.sources.loading import instalments, load_delivery, pending, stage_delivery
+from floatframe.sources.netcdf import decode_files
+from floatframe.sources.netcdf_loading import loaded_readings, stage_records
 from floatframe.sources.store import Store
 
 
@@ -107,3 +110,13 @@ def import_restart(spark: SparkSession, data_dir: str, output: str | None = None
 def import_dropped_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the lines that cleaning drops, with the reason, so that senders can mend them."""
     return publish_table(dropped_lines(_delivery(spark, data_dir)), output_folder(spark, output))
+
+
+def import_netcdf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load every delivered NetCDF file; returns the readings stored from them, with place, pressure and file."""
+    store = working_copy(spark, data_dir, output)
+    with store.transaction() as changes:
+        stage_records(changes, decode_files(Store(spark, data_dir).table("netcdf_files")))
+    place, pressure = ["latitude", "longitude"], F.col("extra").alias("pressure_dbar")
+    located = locate(loaded_readings(store), store.positions(), place)
+    return located.select("parameter", "id", *LEVEL, "value", "quality_flag", pressure, *place, "file_id")

@@ -35,7 +35,7 @@ def _backfill(
 def stream_latest_measurements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each float's latest position and latest reading times current as reports and readings arrive."""
     store = _backfill(Store(spark, data_dir), output, [POSITIONS, *_READING_TABLES], fleet.keep_latest_activity)
-    return store.table(fleet.LATEST_ACTIVITY)
+    return fleet.LATEST_ACTIVITY.read(store)
 
 
 def stream_regional_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def stream_regional_activity(spark: SparkSession, data_dir: str, output: str | N
 def stream_reporting_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow each float's unbroken reporting periods, so that silences and lost floats show."""
     store = _backfill(Store(spark, data_dir), output, [POSITIONS], fleet.keep_reporting_sessions)
-    return store.table(fleet.REPORTING_SESSIONS)
+    return fleet.REPORTING_SESSIONS.read(store)
 
 
 def stream_daily_surface(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,6 +70,11 @@ def stream_import_files(spark: SparkSession, data_dir: str, output: str | None =
     return loaded.select("file_id", "data_type", "rows_imported", "floats", "first_date", "last_date")
 
 
+def ingest_and_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load NetCDF files as they arrive, and keep every float's summary and profile vector current for retrieval."""
+    return intake.FLOAT_INDEX.read(_backfill(Store(spark, data_dir), output, ["netcdf_files"], intake.keep_ingesting))
+
+
 def stream_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None, now: dt.datetime = NOW
 ) -> DataFrame:

@@ -42,6 +42,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name. An existing one is never replaced."""
+    system, location = _resolve(spark, path)
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _resolve(spark, path)
     stream = system.open(location)
@@ -60,5 +67,4 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.write(json.dumps(content, indent=1).encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft.toString(), path)

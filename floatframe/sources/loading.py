@@ -18,7 +18,7 @@ from floatframe.operators.skew import Lookup
 from floatframe.schemas import FLOATS, IMPORT_LOG, TABLE_OF_TYPE
 from floatframe.session import SHORT_METHODS
 from floatframe.sources.store import Snapshot, Store, Transaction
-from floatframe.workspace import concurrently, default_settings, materialize
+from floatframe.workspace import concurrently, materialize, with_default_settings
 
 
 class Load(NamedTuple):
@@ -43,8 +43,7 @@ def stage_delivery(
     """
     if data_types is not None:
         delivery = delivery.only(F.col("data_type").isin(list(data_types)))
-    with default_settings(changes.spark, SHORT_METHODS):
-        parsed = materialize(parse_lines(delivery).drop("line_text", "identifiable"))
+    parsed = materialize(with_default_settings(parse_lines(delivery).drop("line_text", "identifiable"), SHORT_METHODS))
     known = changes.positions() if fixed_floats is None else fixed_floats
     verdicts = judge_files(delivery.files, parsed, known, admit_new_floats=fixed_floats is None)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,26 +17,27 @@ from floatframe.operators.readings import GOOD_FLAG, table_form, without_repeats
 from floatframe.operators.sequences import Sequences, with_new_ids
 from floatframe.operators.skew import Lookup
 from floatframe.operators.unions import union_all
-from floatframe.schemas import DIVE, LEVEL, PARAMETERS, POSITIONS, PREDICTION_CACHE, PROFILE, STORED_TABLES, Parameter
+from floatframe.schemas import CLUSTER_ORDER, DIVE, PARAMETERS, POSITIONS, PREDICTION_CACHE, PROFILE, STORED_TABLES
 from floatframe.sources.store import Transaction
 from floatframe.workspace import concurrently, materialize
 
-# The order of rows within a month, which lets Parquet statistics stand in for indexes.
-CLUSTER_ORDER = {POSITIONS: ["ocean_region", "latitude", "longitude"]} | {
-    parameter.table: LEVEL for parameter in PARAMETERS.values()
-}
 
-
-def upsert_reports(changes: Transaction, records: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+def upsert_reports(
+    changes: Transaction, records: DataFrame, loaded_at: dt.datetime | None = None, all_dives: bool = True
+) -> DataFrame:
     """Insert or correct position reports from instrument records, leaving one report per dive.
 
     Stored reports keep their id, and only dives that really change are written. Returns the ``action``
-    (``updated`` or ``inserted``) of each dive that the records place.
+    (``updated`` or ``inserted``) of each dive that the records place. Without ``all_dives``, repeated reports of
+    other dives stay, which spares the table a shuffle.
     """
     placed = records.where(on_globe(F.col("latitude"), F.col("longitude")))
     updates = newest_editions(placed.select(*DIVE, "received_at", "record_id", F.struct(*DIVE_PLACE).alias("update")))
     details = F.struct(*[name for name in STORED_TABLES[POSITIONS].names if name not in DIVE])
-    stored = changes.positions().groupBy(*DIVE).agg(F.max_by(details, "id").alias("last"), F.count("*").alias("copies"))
+    reports = changes.positions()
+    if not all_dives:
+        reports = Lookup(updates.select(*DIVE), DIVE).join(reports, "left_semi")
+    stored = reports.groupBy(*DIVE).agg(F.max_by(details, "id").alias("last"), F.count("*").alias("copies"))
     both = stored.select(*DIVE, "last.*", "copies").join(updates.select(*DIVE, "update"), DIVE, "full")
     has_update, is_new, repeated = F.col("update").isNotNull(), F.col("id").isNull(), F.col("copies") > 1
     affected = materialize(both.where(has_update | repeated))
@@ -72,15 +74,20 @@ def merge_readings(changes: Transaction, records: DataFrame) -> DataFrame:
         .groupBy(*PROFILE)
         .agg(F.bool_or(F.col("balance") != 0).alias("differs"), (F.max("side") == 1).alias("was_stored"))
     )
-    changed = incoming.join(profiles.where("differs"), PROFILE, "left_semi")
-    numbered = Sequences.of(changed, ["parameter"], [*DIVE, "level"]).with_running_sum(number=F.lit(1)).rows()
+    replace_profiles(changes, incoming.join(profiles.where("differs"), PROFILE, "left_semi"), ["level"])
+    return profiles.select(*PROFILE, F.when(F.col("was_stored"), "replaced").otherwise("inserted").alias("action"))
 
-    def merge(parameter: Parameter) -> None:
-        new_id = F.col("number") + changes.last_id(parameter.table)
-        changes.merge(parameter.table, table_form(numbered, parameter.name).withColumn("id", new_id), DIVE)
 
-    concurrently(changes.spark, merge, PARAMETERS.values())
-    return profiles.select(*PROFILE, F.when(F.col("was_stored"), "replaced").otherwise("inserted").alias("action"))
+def replace_profiles(changes: Transaction, readings: DataFrame, order: Sequence[str]) -> None:
+    """Let long-form readings replace the stored ones of their profiles. New ids follow ``order`` within a profile."""
+    numbered = Sequences.of(readings, ["parameter"], [*DIVE, *order]).with_running_sum(number=F.lit(1)).rows()
+
+    def merge(name: str) -> None:
+        table = PARAMETERS[name].table
+        new_id = F.col("number") + changes.last_id(table)
+        changes.merge(table, table_form(numbered, name).withColumn("id", new_id), DIVE)
+
+    concurrently(changes.spark, merge, PARAMETERS)
 
 
 def remove_repeats(changes: Transaction) -> DataFrame:
@@ -99,9 +106,7 @@ def cluster_tables(changes: Transaction) -> None:
     """
 
     def cluster(name: str) -> None:
-        order = ["month", *CLUSTER_ORDER[name], "id"]
-        rows = changes.table(name).withColumn("month", month_of())
-        changes.rearrange(name, rows.repartitionByRange(*order).sortWithinPartitions(*order))
+        changes.rearrange(name, changes.table(name).repartitionByRange(month_of(), *CLUSTER_ORDER[name], "id"))
 
     concurrently(changes.spark, cluster, CLUSTER_ORDER)
 

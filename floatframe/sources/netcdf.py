@@ -10,19 +10,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
+from floatframe.functions.columns import aliased
 from floatframe.functions.times import MICROS_PER_DAY, month_of, zoneless
-from floatframe.operators.profiles import ARRAY_COLUMNS, DIVE_PLACE, FILL_VALUE
+from floatframe.operators.profiles import ANNOTATION_COLUMNS, ARRAY_COLUMNS, DIVE_PLACE, FILL_VALUE, FLAG_COLUMNS
 from floatframe.operators.skew import spread
-from floatframe.schemas import BOOLEAN, DIVE, DOUBLE, DOUBLES, INT, TEXT, TIME, record
+from floatframe.schemas import BIGINT, DIVE, DOUBLE, DOUBLES, INT, PARAMETERS, TEXT, TIME, record
 from floatframe.sources import editions
 from floatframe.sources.blobs import write_blobs
-from floatframe.sources.maintenance import merge_readings, upsert_reports
 from floatframe.sources.netcdf_classic import Variable, decode, encode
-from floatframe.sources.store import Store
-from floatframe.workspace import concurrently, materialize
+from floatframe.workspace import materialize
 
 # Profiles times levels in one file: about 32 MB.
 MAX_FILE_CELLS = 1_000_000
@@ -31,18 +33,19 @@ MAX_FILE_CELLS = 1_000_000
 POSITION_VARIABLES = {"latitude": ("LATITUDE", "degree_north"), "longitude": ("LONGITUDE", "degree_east")}
 LEVEL_VARIABLES = {
     "depths": ("DEPTH", "m"),
+    "pressures": ("PRES", "decibar"),
     "temperatures": ("TEMP", "degree_Celsius"),
     "salinities": ("PSAL", "psu"),
     "oxygens": ("DOXY", "mg/L"),
 }
 TIME_UNITS = "days since 1950-01-01 00:00:00 UTC"
-# The marks in a variable's ``_QC`` companion that mean "probably bad" and "bad".
-BAD_QUALITY = (b"3", b"4")
+FLAG_VARIABLES = {"temperature_flags": "TEMP_QC", "salinity_flags": "PSAL_QC", "oxygen_flags": "DOXY_QC"}
 # Oxygen weighs 31.9988 g/mol and a litre of sea water 1.025 kg.
 MG_PER_LITRE_PER_MICROMOLE_PER_KG = 31.9988e-3 * 1.025
 
 _INT_FILL = np.int32(-2147483647)
 _DECODED = record(
+    file_id=BIGINT,
     file_name=TEXT,
     received_at=TIME,
     error=TEXT,
@@ -52,20 +55,20 @@ _DECODED = record(
     cycle_number=INT,
     latitude=DOUBLE,
     longitude=DOUBLE,
-    **dict.fromkeys(ARRAY_COLUMNS, DOUBLES),
-    by_pressure=BOOLEAN,
-    by_micromole=BOOLEAN,
+    **dict.fromkeys(LEVEL_VARIABLES, DOUBLES),
+    **dict.fromkeys(FLAG_VARIABLES, ArrayType(INT)),
 )
 
 
 def write_netcdf(records: DataFrame, folder: str, max_file_cells: int = MAX_FILE_CELLS) -> str:
-    """Publish profile records as NetCDF files of bounded size, by month, and return their folder.
+    """Publish annotated profile records as NetCDF files of bounded size, by month, and return their folder.
 
     All profiles of a file are padded to its longest, so they are grouped by their length's order of magnitude.
+    The format gives a flag one digit, so any other flag is written as blank.
     """
     longest = F.greatest(*[F.size(name) for name in ARRAY_COLUMNS], F.lit(1))
     kind = {"month": month_of(), "length_class": F.pow(16, F.ceil(F.log(16.0, longest + 0.5))).cast("int")}
-    classed = materialize(records.select(*DIVE, *DIVE_PLACE, *ARRAY_COLUMNS).withColumns(kind))
+    classed = materialize(records.select(*DIVE, *DIVE_PLACE, *ARRAY_COLUMNS, *ANNOTATION_COLUMNS).withColumns(kind))
     # One row per month and length class.
     shares = F.broadcast(classed.groupBy(*kind).agg(F.ceil(F.sum("length_class") / max_file_cells).alias("files")))
     number = F.pmod(F.xxhash64(*DIVE), F.col("files"))
@@ -76,35 +79,36 @@ def write_netcdf(records: DataFrame, folder: str, max_file_cells: int = MAX_FILE
 
 
 def read_netcdf(spark: SparkSession, path: str) -> DataFrame:
-    """Decode the ``.nc`` files under ``path`` into profile records, with their ``file_name``.
-
-    A file that cannot be decoded gives one row with its ``error`` and no dive. Files that give pressure instead of
-    depth, or oxygen in micromoles per kilogram, are converted. Records have no flags, so a value that its file
-    marks as bad counts as missing. A file's modification time is its arrival.
-    """
+    """``decode_files`` for the ``.nc`` files under ``path``. A file's modification time is its arrival."""
     found = spark.read.load(path, format="binaryFile", pathGlobFilter="*.nc", recursiveFileLookup="true")
-    contents = found.select("path", zoneless(F.col("modificationTime")).alias("received_at"), "content")
-    decoded = contents.mapInPandas(_decode_files, _DECODED)
-    depths = F.transform("depths", lambda pressure: _depth_at(pressure, F.coalesce("latitude", F.lit(45.0))))
-    oxygens = F.transform("oxygens", lambda amount: amount * MG_PER_LITRE_PER_MICROMOLE_PER_KG)
-    return decoded.withColumns(
-        {
-            "record_id": F.xxhash64("file_name", "profile_no"),
-            "depths": F.when(F.col("by_pressure"), depths).otherwise(F.col("depths")),
-            "oxygens": F.when(F.col("by_micromole"), oxygens).otherwise(F.col("oxygens")),
-        }
-    ).drop("profile_no", "by_pressure", "by_micromole")
-
-
-def load_netcdf(store: Store, path: str) -> DataFrame:
-    """Merge the positions and readings of the files under ``path`` in one commit; returns ``file_report``.
-
-    Loading the same files again changes nothing.
+    arrival = {"file_id": F.xxhash64("path"), "received_at": zoneless(F.col("modificationTime"))}
+    return decode_files(found.withColumns(arrival))
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Decode rows shaped like ``netcdf_files`` into annotated profile records, once, and return these materialized.
+
+    A file that is unusable gives one row with its ``error``, and one without profiles a row with neither. Files that
+    give pressure instead of depth, or oxygen in micromoles per kilogram, are converted.
     """
-    records = materialize(read_netcdf(store.spark, path))
-    with store.transaction() as changes:
-        concurrently(store.spark, lambda merge: merge(changes, records), [upsert_reports, merge_readings])
-    return file_report(records)
+    contents = files.select("file_id", F.col("path").alias("file_name"), "received_at", "content")
+    return materialize(contents.mapInArrow(_decode_batches, _DECODED))
+
+
+def readings_in(records: DataFrame) -> DataFrame:
+    """Every value of the decoded records that has a dive and a depth, in long form, with its own flag and pressure."""
+
+    def reading(name: str) -> Column:
+        at, pressure = F.col("at"), F.col("at.pressures") if name == "temperature" else F.lit(None).cast("double")
+        fields = {"value": at[PARAMETERS[name].array_column], "quality_flag": at[FLAG_COLUMNS[name]], "extra": pressure}
+        return F.struct(*aliased({"parameter": F.lit(name), "depth_meters": at["depths"]} | fields))
+
+    origin = ["file_id", "received_at", "profile_no", *DIVE]
+    arrays = {name: F.coalesce(name, F.array()) for name in (*LEVEL_VARIABLES, *FLAG_VARIABLES)}
+    padded = records.dropna(subset=DIVE).withColumns(arrays)
+    places = padded.select(*origin, F.posexplode(F.arrays_zip(*arrays)).alias("level", "at"))
+    values = places.select(*origin, "level", F.inline(F.array(*map(reading, PARAMETERS))))
+    return values.dropna(subset=["depth_meters", "value"])
 
 
 def file_report(records: DataFrame) -> DataFrame:
@@ -119,9 +123,9 @@ def file_report(records: DataFrame) -> DataFrame:
     )
 
 
-def _depth_at(pressure: Column, latitude: Column) -> Column:
-    """Metres from decibars (Fofonoff and Millard, UNESCO technical paper 44, 1983)."""
-    sine = F.pow(F.sin(F.radians(latitude)), 2)
+def _depth_at(pressure: np.ndarray, latitude: np.ndarray) -> np.ndarray:
+    """Metres from decibars (Fofonoff and Millard, UNESCO technical paper 44, 1983), at 45 degrees if none are known."""
+    sine = np.sin(np.radians(np.where(np.isfinite(latitude), latitude, 45))) ** 2
     gravity = 9.780318 * (1 + (5.2788e-3 + 2.36e-5 * sine) * sine) + 1.092e-6 * pressure
     return (((-1.82e-15 * pressure + 2.279e-10) * pressure - 2.2512e-5) * pressure + 9.72659) * pressure / gravity
 
@@ -145,7 +149,7 @@ def _encode_file(profiles: pd.DataFrame) -> pd.DataFrame:
     }
     grids = {column: profiles[column].to_numpy(float) for column in POSITION_VARIABLES}
     levels = max((len(array) for column in LEVEL_VARIABLES for array in profiles[column].dropna()), default=0)
-    for column in LEVEL_VARIABLES:
+    for column in (*LEVEL_VARIABLES, *FLAG_VARIABLES):
         grids[column] = np.full((len(profiles), max(levels, 1)), np.nan)
         for row, array in zip(grids[column], profiles[column]):
             if array is not None:
@@ -154,44 +158,82 @@ def _encode_file(profiles: pd.DataFrame) -> pd.DataFrame:
         filled = np.where(np.isnan(grids[column]), FILL_VALUE, grids[column])
         attributes = {"units": units, "_FillValue": np.float64(FILL_VALUE)}
         variables[name] = Variable(("N_PROF", "N_LEVELS")[: filled.ndim], filled, attributes)
+    for column, name in FLAG_VARIABLES.items():
+        marks = np.where((grids[column] >= 0) & (grids[column] <= 9), grids[column] + ord("0"), ord(" "))
+        variables[name] = Variable(("N_PROF", "N_LEVELS"), marks.astype(np.uint8).view("S1"), {"_FillValue": " "})
     content = encode(variables, {"title": "Ocean float profiles", "featureType": "profile"})
     return pd.DataFrame({"name": profiles["name"].iloc[:1], "content": [content]})
 
 
-def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, received_at, content in batch.itertuples(index=False):
-            try:
-                profiles = _profiles_in(decode(content))
-            except KeyError as absent:
-                profiles = pd.DataFrame({"error": [f"no variable {absent}"]})
-            except ValueError as error:
-                profiles = pd.DataFrame({"error": [str(error)]})
-            blank = {name: None for name in _DECODED.names if name not in profiles}
-            yield profiles.assign(**blank | {"file_name": path, "received_at": received_at})
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(_DECODED)
+
+    def records(file: dict) -> pa.RecordBatch:
+        try:
+            columns = {"error": ["missing"]} if file["content"] is None else _profiles_in(decode(file["content"]))
+        except KeyError as absent:
+            columns = {"error": [f"no variable {absent}"]}
+        except ValueError as error:
+            columns = {"error": [str(error)]}
+        count = max(map(len, columns.values()), default=1)
+        return pa.record_batch([columns.get(name, [file.get(name)] * count) for name in schema.names], schema)
+
+    for batch in filter(len, batches):
+        yield pa.concat_batches([records(file) for file in batch.to_pylist()])
+
 
+def _profiles_in(variables: dict[str, Variable]) -> dict[str, pa.Array]:
+    """The columns of a file's records, or none if it has no profiles."""
 
-def _profiles_in(variables: dict[str, Variable]) -> pd.DataFrame:
     def numbers(name: str) -> np.ndarray:
         _, values, attributes = variables[name]
         unpacked = values.astype(float) * attributes.get("scale_factor", 1) + attributes.get("add_offset", 0)
-        is_bad = f"{name}_QC" in variables and np.isin(variables[f"{name}_QC"].values, BAD_QUALITY)
-        return np.where((values == attributes.get("_FillValue", FILL_VALUE)) | is_bad, np.nan, unpacked)
+        return np.where(values == attributes.get("_FillValue", FILL_VALUE), np.nan, unpacked)
 
     platform, days = variables["PLATFORM_NUMBER"], numbers("JULD")
-    padding = b"\0" + platform.attributes.get("_FillValue", "").encode()
-    origin = _time_origin(variables["JULD"].attributes.get("units", TIME_UNITS))
-    # Whole days and their fraction are scaled apart, which keeps the microseconds exact.
-    whole, fraction = (np.rint(part * MICROS_PER_DAY).astype("timedelta64[us]") for part in np.divmod(days, 1))
-    by_pressure = "DEPTH" not in variables
-    columns = {
-        "profile_no": np.arange(len(days), dtype=np.int32),
-        "float_id": [letters.tobytes().rstrip(padding).decode(errors="replace") for letters in platform.values],
-        "measurement_date": origin + whole + fraction,
-        "depths": list(numbers("PRES" if by_pressure else "DEPTH")),
-        "by_pressure": by_pressure,
-        "by_micromole": "DOXY" in variables and "mol" in variables["DOXY"].attributes.get("units", ""),
+    figures = {column: numbers(name) for column, (name, _) in POSITION_VARIABLES.items()}
+    grids = {column: numbers(name) for column, (name, _) in LEVEL_VARIABLES.items() if name in variables}
+    if "depths" not in grids:
+        grids["depths"] = _depth_at(numbers("PRES"), figures["latitude"].reshape(-1, 1))
+    if "oxygens" in grids and "mol" in variables["DOXY"].attributes.get("units", ""):
+        grids["oxygens"] *= MG_PER_LITRE_PER_MICROMOLE_PER_KG
+    if "CYCLE_NUMBER" in variables:
+        figures["cycle_number"] = numbers("CYCLE_NUMBER")
+    for column, name in FLAG_VARIABLES.items():
+        if name in variables:
+            digits = variables[name].values.view(np.uint8).astype(float) - ord("0")
+            grids[column] = np.where((digits >= 0) & (digits <= 9), digits, np.nan)
+    shapes = {each.shape[:-1] for each in (platform.values, *grids.values())} | set(map(np.shape, figures.values()))
+    if days.ndim != 1 or shapes != {days.shape}:
+        raise ValueError("the variables are not laid out as profiles by levels")
+    if not len(days):
+        return {}
+
+    def with_nulls(values: np.ndarray, column: str) -> pa.Array:
+        is_whole = column == "cycle_number" or column in FLAG_VARIABLES
+        return pa.array(values.ravel(), from_pandas=True).cast(pa.int32() if is_whole else pa.float64())
+
+    rows = np.arange(len(days) + 1, dtype=np.int32)
+    return {
+        "profile_no": pa.array(rows[:-1]),
+        "float_id": _texts(platform),
+        "measurement_date": _times(days, variables["JULD"].attributes.get("units", TIME_UNITS)),
+        **{column: with_nulls(values, column) for column, values in figures.items()},
+        **{key: pa.ListArray.from_arrays(rows * grid.shape[1], with_nulls(grid, key)) for key, grid in grids.items()},
     }
-    optional = {"cycle_number": ("CYCLE_NUMBER", None), **POSITION_VARIABLES, **LEVEL_VARIABLES}
-    present = {column: list(numbers(name)) for column, (name, _) in optional.items() if name in variables}
-    return pd.DataFrame(present | columns)
+
+
+def _texts(variable: Variable) -> pa.Array:
+    """Each row of characters without its padding. One that holds nothing but a declared fill value is null."""
+    fill = variable.attributes.get("_FillValue", "").encode()
+    texts = [letters.tobytes().rstrip(b"\0" + fill).decode(errors="replace") for letters in variable.values]
+    return pa.array([None if fill and not text else text for text in texts], pa.string())
+
+
+def _times(days: np.ndarray, units: str) -> pa.Array:
+    """Null outside the years 1 to 9999. Whole days and their fraction are scaled apart, to keep microseconds exact."""
+    origin = _time_origin(units)
+    first, last = ((np.datetime64(day) - origin) / np.timedelta64(1, "D") for day in ("0001-01-01", "9999-12-31"))
+    known = (days >= first) & (days <= last)
+    whole, fraction = (np.rint(part * MICROS_PER_DAY) for part in np.divmod(np.where(known, days, 0), 1))
+    return pa.array(origin + whole.astype("timedelta64[us]") + fraction.astype("timedelta64[us]"), mask=~known)

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 
@@ -21,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from floatframe.functions.times import Moment, as_utc
+from floatframe.functions.times import Moment, as_utc, day_of, month_of
 from floatframe.operators.readings import stack_readings
 from floatframe.operators.skew import Lookup
-from floatframe.schemas import PARAMETERS, POSITIONS, TABLES
+from floatframe.schemas import CLUSTER_ORDER, PARAMETERS, POSITIONS, TABLES
 from floatframe.sources import files
+from floatframe.workspace import materialize_measured
 
 
 @dataclass
@@ -57,13 +59,7 @@ class Snapshot:
         With ``start`` or ``end``, month folders that lie outside the period are not even listed. Rows are not
         filtered.
         """
-        first, last = (as_utc(bound).date().replace(day=1).isoformat() if bound else None for bound in (start, end))
-        wanted = []
-        for folder in self._folders(name):
-            _, by_month, month = folder.rpartition("/month=")
-            if not by_month or (first or month) <= month <= (last or month):
-                wanted.append(folder)
-        return self._read(name, wanted)
+        return self._read(name, self._folders(name, start, end))
 
     def positions(self) -> DataFrame:
         return self.table(POSITIONS)
@@ -85,8 +81,10 @@ class Snapshot:
         """A small value committed together with the tables, such as a stream's last batch, or None."""
         return self._manifest.marks.get(name)
 
-    def _folders(self, name: str) -> list[str]:
-        return list(self._manifest.folders.get(name, []))
+    def _folders(self, name: str, start: Moment | None = None, end: Moment | None = None) -> list[str]:
+        first, last = (as_utc(bound).date().replace(day=1).isoformat() if bound else None for bound in (start, end))
+        months = {folder: folder.partition("/month=")[2] for folder in self._manifest.folders.get(name, [])}
+        return [folder for folder, month in months.items() if not month or (first or month) <= month <= (last or month)]
 
     def _schema(self, name: str) -> StructType:
         if name in TABLES:
@@ -191,41 +189,44 @@ class Transaction(Snapshot):
         return self.table(name)
 
     def rearrange(self, name: str, rows: DataFrame) -> None:
-        """Store the table's own rows anew in one folder per value of their added ``month`` column."""
-        folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.partitionBy("month").parquet(self._path(folder))
-        months = [each for each in files.names_in(self.spark, self._path(folder)) if each.startswith("month=")]
-        self._manifest.folders[name] = [f"{folder}/{month}" for month in months]
+        """Store the own rows of a position or reading table anew, in one folder per month."""
+        self._manifest.folders[name] = self._write_months(name, rows)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Let ``rows`` replace all stored rows that share their keys. Only folders with such a key are rewritten."""
-        earlier = self._folders(name)
-        stored = self.append(name, rows)
-        if not earlier:
+        """Let ``rows`` replace all positions or readings that share their keys.
+
+        Only folders with such a key are rewritten, and into month folders, so the next merge touches only its months.
+        """
+        day = day_of().cast("string")
+        rows, period = materialize_measured(self._conformed(name, rows), start=F.min(day), end=F.max(day))
+        if period["start"] is None:
             return
-        replaced = Lookup(stored.select(*keys).distinct(), keys)
-        row_id = ["id"] if "id" in stored.columns else stored.columns
-        hits = replaced.join(self._read(name, earlier).select("*", "_metadata.file_path"), "left_semi", row_id)
-        if touched := self._owners(hits, earlier):
-            survivors = replaced.join(self._read(name, touched), "left_anti", row_id)
-            untouched = [folder for folder in self._folders(name) if folder not in touched]
-            self._manifest.folders[name] = [self._write(name, survivors), *untouched]
-
-    def _owners(self, rows: DataFrame, folders: list[str]) -> list[str]:
-        """Those of ``folders`` that hold the ``file_path`` of some row."""
-        paths = rows.select("file_path").distinct()
-        parents = paths.select(F.regexp_replace("file_path", "/part-[^/]*$", "")).distinct().collect()
-        touched = set()
-        for (uri,) in parents:
-            path = files.qualified(self.spark, unquote(uri)) + "/"
-            (owner,) = [folder for folder in folders if path.startswith(self._path(folder) + "/")]
-            touched.add(owner)
-        return sorted(touched)
+        replaced = Lookup(rows.select(*keys).distinct(), keys)
+        searched = self._folders(name, **period) if "measurement_date" in keys else self._folders(name)
+        touched = self._folders_with(replaced, name, searched) if searched else []
+        survivors = replaced.join(self._read(name, touched), "left_anti")
+        untouched = sorted(set(self._folders(name)) - set(touched))
+        self._manifest.folders[name] = [*untouched, *self._write_months(name, survivors.unionByName(rows))]
+
+    def _folders_with(self, keys: Lookup, name: str, folders: list[str]) -> list[str]:
+        paths = keys.join(self._read(name, folders).select("*", "_metadata.file_path"), "left_semi").select("file_path")
+        parents = paths.distinct().select(F.regexp_replace("file_path", "/part-[^/]*$", "")).distinct().collect()
+        found = [PurePosixPath(files.qualified(self.spark, unquote(uri))) for (uri,) in parents]
+        holders = {holder for path in found for holder in (path, *path.parents)}
+        return [folder for folder in folders if PurePosixPath(self._path(folder)) in holders]
+
+    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(column.name).cast(column.dataType) for column in self._schema(name)])
+
+    def _write_months(self, name: str, rows: DataFrame) -> list[str]:
+        folder = f"{name}/{uuid.uuid4().hex}"
+        ordered = rows.withColumn("month", month_of()).sortWithinPartitions("month", *CLUSTER_ORDER[name], "id")
+        ordered.write.partitionBy("month").parquet(self._path(folder))
+        return [f"{folder}/{each}" for each in files.names_in(self.spark, self._path(folder)) if "month=" in each]
 
     def _write(self, name: str, rows: DataFrame) -> str:
         if name not in TABLES:
             self._manifest.schemas.setdefault(name, rows.schema.toNullable().jsonValue())
         folder = f"{name}/{uuid.uuid4().hex}"
-        columns = [F.col(column.name).cast(column.dataType) for column in self._schema(name)]
-        rows.select(*columns).write.parquet(self._path(folder))
+        self._conformed(name, rows).write.parquet(self._path(folder))
         return folder

@@ -11,12 +11,13 @@ from floatframe.functions.times import day_of, days_between
 from floatframe.operators.fleet import WHEREABOUTS, latest_reading_dates
 from floatframe.operators.unions import union_all
 from floatframe.schemas import DIVE, POSITIONS
+from floatframe.sources.revisions import RevisedTable
 from floatframe.sources.store import Store, Transaction
 from floatframe.streaming.runner import Inbox, start, with_first_sightings
 
-LATEST_ACTIVITY = "latest_activity"
+LATEST_ACTIVITY = RevisedTable("latest_activity", ("float_id",))
 REGIONAL_ACTIVITY = "regional_activity"
-REPORTING_SESSIONS = "reporting_sessions"
+REPORTING_SESSIONS = RevisedTable("reporting_sessions", ("float_id",))
 
 
 def keep_latest_activity(inbox: Inbox, store: Store) -> StreamingQuery:
@@ -33,9 +34,9 @@ def keep_latest_activity(inbox: Inbox, store: Store) -> StreamingQuery:
     def upsert(changes: Transaction, batch: DataFrame) -> None:
         dates = batch.columns[2:]
         reported = batch.where(F.col("report").isNotNull()).select("float_id", "report.*", *dates).drop("id")
-        changes.merge(LATEST_ACTIVITY, reported, ["float_id"])
+        LATEST_ACTIVITY.revise(changes, reported)
 
-    return start(LATEST_ACTIVITY, floats, inbox, store, upsert, output_mode="update")
+    return start(LATEST_ACTIVITY.name, floats, inbox, store, upsert, output_mode="update")
 
 
 def keep_regional_activity(inbox: Inbox, store: Store, window_days: int = 10) -> StreamingQuery:
@@ -77,12 +78,11 @@ def keep_reporting_sessions(inbox: Inbox, store: Store, gap_days: int = 15) -> S
             F.max("measurement_date").alias("last_date"),
             F.count("*").alias("reports"),
         )
-        if changes.has(REPORTING_SESSIONS):
-            earlier = changes.table(REPORTING_SESSIONS).join(reports.select("float_id").distinct(), "float_id")
-            spans = union_all([spans, earlier])
-        changes.merge(REPORTING_SESSIONS, _join_spans(spans, gap_days), ["float_id"])
+        if REPORTING_SESSIONS.exists(changes):
+            spans = union_all([spans, REPORTING_SESSIONS.read(changes, wanted=reports)])
+        REPORTING_SESSIONS.revise(changes, _join_spans(spans, gap_days))
 
-    return start(REPORTING_SESSIONS, inbox.stream(POSITIONS).select(*DIVE), inbox, store, extend)
+    return start(REPORTING_SESSIONS.name, inbox.stream(POSITIONS).select(*DIVE), inbox, store, extend)
 
 
 def _join_spans(spans: DataFrame, gap_days: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Serving what users send as it arrives: CSV files and prediction requests."""
+"""Serving what users send as it arrives: CSV files, NetCDF files and prediction requests."""
 
 from __future__ import annotations
 
@@ -13,13 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 from floatframe.functions.times import utc_now
 from floatframe.operators.cache import look_up_requests
 from floatframe.operators.cleaning import Delivery
+from floatframe.operators.fleet import summaries
 from floatframe.operators.requests import rejected_requests
+from floatframe.operators.skew import Lookup
 from floatframe.schemas import PREDICTION_CACHE
 from floatframe.sources.loading import pending, stage_delivery
 from floatframe.sources.maintenance import fill_cache
+from floatframe.sources.netcdf import decode_files
+from floatframe.sources.netcdf_loading import LOADED_EDITIONS, stage_records
+from floatframe.sources.revisions import RevisedTable
 from floatframe.sources.store import Store, Transaction
 from floatframe.streaming.runner import Inbox, start
 
+FLOAT_INDEX = RevisedTable("float_index", ("float_id",))
 ANSWERS = "prediction_answers"
 REJECTED_REQUESTS = "rejected_requests"
 _FIRST_FLEET = "csv_import_known_floats"
@@ -44,6 +50,28 @@ def keep_importing(inbox: Inbox, store: Store, lines: Callable[[], DataFrame]) -
     return start("csv_import", inbox.stream("import_files"), inbox, store, load)
 
 
+def keep_ingesting(inbox: Inbox, store: Store) -> StreamingQuery:
+    """Load the inbox's ``netcdf_files``, and keep each float's summary and its ``loaded_readings`` in FLOAT_INDEX.
+
+    The first batch indexes the whole fleet, and each later one the floats that its files mention. A summary is taken
+    anew from the tables, so replaced readings leave no trace in it.
+    """
+
+    def ingest(changes: Transaction, files: DataFrame) -> None:
+        records = decode_files(files)
+        stage_records(changes, records)
+        tables = [changes.positions(), changes.readings(), LOADED_EDITIONS.read(changes)]
+        if FLOAT_INDEX.exists(changes):
+            mentioned = Lookup(records.select("float_id").distinct(), ["float_id"])
+            tables = [mentioned.join(table, "left_semi", ["measurement_date"]) for table in tables]
+        positions, readings, editions = tables
+        loaded = editions.groupBy("float_id").agg(F.sum("readings").alias("loaded_readings"))
+        indexed = summaries(positions, readings).join(loaded, "float_id", "left")
+        FLOAT_INDEX.revise(changes, indexed.fillna({"loaded_readings": 0}))
+
+    return start(FLOAT_INDEX.name, inbox.stream("netcdf_files"), inbox, store, ingest)
+
+
 def keep_answering(
     inbox: Inbox, store: Store, spots_on: Callable[[dt.date], DataFrame], clock: Callable[[], dt.datetime] = utc_now
 ) -> StreamingQuery:

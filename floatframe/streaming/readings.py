@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,12 +17,13 @@ from floatframe.operators.sequences import Sequences
 from floatframe.operators.skew import Lookup
 from floatframe.operators.unions import union_all
 from floatframe.schemas import LEVEL, PROFILE
+from floatframe.sources.revisions import RevisedTable
 from floatframe.sources.store import Store, Transaction
 from floatframe.streaming.runner import Inbox, start, with_first_sightings
 
 DAILY_SURFACE = "daily_surface"
 ALERTS = "anomaly_alerts"
-ALERT_BASELINES = "alert_baselines"
+ALERT_BASELINES = RevisedTable("alert_baselines", tuple(RECORD))
 MIN_BASELINE_READINGS = 10
 
 _NEW_PROFILES = "daily_surface_last_batch"
@@ -62,15 +65,17 @@ def keep_alerts(inbox: Inbox, store: Store) -> StreamingQuery:
     """
 
     def judge(changes: Transaction, batch: DataFrame) -> None:
-        if changes.has(ALERT_BASELINES):
-            entries = union_all([batch, changes.table(ALERT_BASELINES)])
+        if ALERT_BASELINES.exists(changes):
+            entries = union_all([batch, ALERT_BASELINES.read(changes, wanted=batch)])
         else:
             entries = batch.withColumns(dict.fromkeys(("pivot", *_SUMS), F.lit(None)))
         records = Lookup(_baselines_before_and_after(entries), RECORD, counted_in="arrived")
         changes.append(ALERTS, _alerts(records.join(batch).select(*batch.columns, "pivot", "before.*")))
-        changes.merge(ALERT_BASELINES, records.table.select(*RECORD, "pivot", "after.*"), RECORD)
+        ALERT_BASELINES.revise(changes, records.table.select(*RECORD, "pivot", "after.*"))
 
-    readings = inbox.readings().select("parameter", "id", *LEVEL, "value", depth_bin().alias("depth_bin"))
+    # The files of one delivery have no order, so a size limit could part them against the order of their ids.
+    whole_deliveries = replace(inbox, batch_bytes=None)
+    readings = whole_deliveries.readings().select("parameter", "id", *LEVEL, "value", depth_bin().alias("depth_bin"))
     return start(ALERTS, readings, inbox, store, judge)
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +17,7 @@ from floatframe.operators.readings import stack_readings
 from floatframe.schemas import PARAMETERS, TABLES
 from floatframe.sources import files
 from floatframe.sources.store import Snapshot, Store, Transaction
-from floatframe.workspace import concurrently, default_settings, fixed_partitions
+from floatframe.workspace import concurrently, fixed_partitions, with_default_settings
 
 # No job drops late rows, so state grows with the data and has to live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -29,25 +32,31 @@ STATE_SETTINGS = {
 class Inbox:
     """A folder in which new rows arrive as Parquet files, in one subfolder per table.
 
-    Jobs work off what is there and stop, unless they are to poll ``every`` interval, such as ``"1 minute"``.
+    Jobs work off what is there and stop, unless they are to poll ``every`` interval, such as ``"1 minute"``. A
+    backlog is taken in batches of about ``batch_bytes`` per table.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
+    batch_bytes: int | None = 64 * 2**30
 
     def stream(self, table: str) -> DataFrame:
         files.make_folder(self.spark, f"{self.folder}/{table}")
-        return self.spark.readStream.schema(TABLES[table]).parquet(f"{self.folder}/{table}", recursiveFileLookup=True)
+        limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        reader = self.spark.readStream.schema(TABLES[table]).options(recursiveFileLookup=True, **limit)
+        return reader.parquet(f"{self.folder}/{table}")
 
     def readings(self) -> DataFrame:
         return stack_readings({name: self.stream(each.table) for name, each in PARAMETERS.items()})
 
     def deliver(self, table: str, rows: DataFrame, name: str) -> None:
-        """Drop off rows, unless a delivery of that name is already complete."""
-        path = f"{self.folder}/{table}/{name}"
-        if not files.exists(self.spark, f"{path}/_SUCCESS"):
-            rows.write.mode("append").parquet(path)
+        """Drop off rows, unless a delivery of that name is there. They are written aside and appear all at once."""
+        path, draft = f"{self.folder}/{table}/{name}", f"{self.folder}/_drafts/{uuid.uuid4().hex}"
+        if not files.exists(self.spark, path):
+            rows.write.parquet(draft)
+            files.make_folder(self.spark, f"{self.folder}/{table}")
+            files.rename(self.spark, draft, path)
 
 
 def start(
@@ -75,19 +84,23 @@ def start(
             changes.set_mark(name, number)
 
     trigger = {"processingTime": inbox.every} if inbox.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
     state_partitions = {"spark.sql.shuffle.partitions": str(fixed_partitions(store.spark))}
-    with default_settings(store.spark, STATE_SETTINGS | state_partitions):
-        return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
+    writer = with_default_settings(stream, STATE_SETTINGS | state_partitions).writeStream.foreachBatch(commit)
+    return writer.outputMode(output_mode).trigger(**trigger).start(checkpointLocation=f"{store.root}/_streams/{name}")
 
 
 def with_first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate a stream by ``keys``, for update mode, with ``is_new`` true in the batch that first brings a key.
 
-    Unlike ``dropDuplicates``, an aggregation merges a key's copies in each task before they are shuffled.
+    Unlike ``dropDuplicates``, an aggregation merges a key's copies in each task before they are shuffled. The state
+    keeps the numbers of a key's first and last batch, which a repeated batch reproduces.
     """
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
-    return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *aggregates)
+
+    def batch_number(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+    numbered = stream.withColumn("_batch", F.arrow_udf(batch_number, "long")(F.lit(True)))
+    return numbered.groupBy(*keys).agg((F.min("_batch") == F.max("_batch")).alias("is_new"), *aggregates)
 
 
 def replay(

@@ -6,8 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from floatframe.operators import baselines, matchups, neighbours, proximity, skew
+from floatframe.operators import baselines, matchups, neighbours, proximity, similarity, skew
 from floatframe.session import build_session
+from floatframe.sources import revisions
 from tests.awkward import write_awkward_tables
 
 
@@ -43,6 +44,10 @@ def strained(spark: SparkSession) -> Iterator[SparkSession]:
         patch.setattr(proximity, "CHEAP_PAIRS", 30)
         patch.setattr(matchups, "PILE_FLOATS", 2)
         patch.setattr(matchups, "CUBE_PARTIES", 1.2)
+        patch.setattr(matchups, "LEAF_FIXES", 8)
+        patch.setattr(neighbours, "FINE_CELL_ROWS", 4)
+        patch.setattr(similarity, "PROBED_CELLS", 2)
+        patch.setattr(revisions, "COMPACT_EVERY", 2)
         patch.setattr(baselines, "MAX_ARRAY_VALUES", 60)
         patch.setattr(neighbours, "TILE_ROWS", 16)
         yield session

@@ -11,13 +11,14 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from floatframe.operators.profiles import flatten, pack
+from floatframe.operators.profiles import pack
 from floatframe.plans import exports, predictions
 from floatframe.plans.maintenance_sql import DEDUPLICATE_READINGS
 from floatframe.schemas import DIVE, LEVEL
 from floatframe.sources import netcdf, text_exports
 from floatframe.sources.downloads import download_path
 from floatframe.sources.netcdf_classic import Variable, decode, encode
+from floatframe.sources.netcdf_loading import load_netcdf
 from floatframe.sources.store import Store
 from tests.building import rows_of
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
@@ -130,13 +131,14 @@ def test_variables_along_the_unlimited_dimension_are_taken_apart():
 
 def test_profiles_survive_netcdf_exactly(spark, awkward_dir, tmp_path):
     store = Store(spark, awkward_dir)
-    packed = pack(store.readings(), store.positions())
+    packed = pack(store.readings(), store.positions(), annotated=True)
     edition = netcdf.write_netcdf(packed, str(tmp_path), max_file_cells=500)
     assert len(list(Path(edition, "2023-04").glob("*.nc"))) > 1
     records = netcdf.read_netcdf(spark, edition)
     assert_same_rows(records, packed.select(*DIVE, "cycle_number", "latitude", "longitude").toArrow())
-    readings = f"SELECT parameter, {', '.join(LEVEL)}, value FROM ({DEDUPLICATE_READINGS})"
-    assert_matches_sql(flatten(records), readings, awkward_dir)
+    flag = "CASE WHEN quality_flag BETWEEN 0 AND 9 THEN quality_flag END AS quality_flag"
+    readings = f"SELECT parameter, {', '.join(LEVEL)}, value, {flag} FROM ({DEDUPLICATE_READINGS})"
+    assert_matches_sql(netcdf.readings_in(records), readings, awkward_dir)
 
 
 def test_the_netcdf_export_accounts_for_every_reading(spark, sample_dir):
@@ -170,14 +172,16 @@ def test_archive_files_are_converted_and_damaged_ones_reported(spark, tmp_path):
     for name, data in {"good": content, "cut": content[:-20], "stub": content[:50], "text": b"hello"}.items():
         (tmp_path / f"{name}.nc").write_bytes(data)
     store = Store.create(spark, str(tmp_path / "store"))
-    report = netcdf.load_netcdf(store, f"{tmp_path}/*.nc").toPandas()
+    report = load_netcdf(store, f"{tmp_path}/*.nc").toPandas()
     assert [Path(name).stem for name in report.file_name[report.error.isna()]] == ["good"]
     assert len(report) == 4
 
-    netcdf.load_netcdf(store, f"{tmp_path}/*.nc")
+    load_netcdf(store, f"{tmp_path}/*.nc")
     assert rows_of(store.positions(), "id", *DIVE, "latitude") == [(1, "0012345", dt.datetime(2023, 1, 1, 12), 30.0)]
-    oxygen, surface, deep = rows_of(store.readings(), "parameter", "id", "depth_meters", "value")
-    assert oxygen == ("oxygen", 1, 0.0, pytest.approx(8.2, abs=0.001))
-    assert surface == ("temperature", 1, 0.0, 20.0)
+    stored = rows_of(store.readings(), "parameter", "id", "depth_meters", "value", "quality_flag", "extra")
+    oxygen, flagged, surface, deep = stored
+    assert oxygen == ("oxygen", 1, 0.0, pytest.approx(8.2, abs=0.001), 1, None)
+    assert surface == ("temperature", 1, 0.0, 20.0, None, 0.0)
+    assert (flagged[4], deep[5]) == (4, 10_000)
     # The check value published with the formula.
     assert math.isclose(deep[2], 9712.653, abs_tol=0.001)

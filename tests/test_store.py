@@ -4,10 +4,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from floatframe.schemas import POSITIONS, TABLES
-from floatframe.sources import editions
+from floatframe.schemas import DIVE, POSITIONS, TABLES
+from floatframe.sources import editions, revisions
 from floatframe.sources.store import Store
-from floatframe.workspace import new_folder, shared_folder
+from floatframe.workspace import new_folder, shared_folder, with_default_settings
 from tests.building import day, frame, report, rows_of, write_tables
 
 
@@ -75,6 +75,33 @@ def test_a_merge_rewrites_only_the_folders_that_hold_its_keys(spark, store):
     assert {Path(folder).name for folder in store.unused_folders()} == {Path(file).parent.name for file in touched}
 
 
+def test_merging_one_dive_rewrites_one_month_and_keeps_month_pruning(spark, store):
+    with store.transaction() as changes:
+        changes.rearrange(POSITIONS, frame(spark, POSITIONS, [report("A", day(10 * n)) for n in range(9)]))
+        before = set(changes.positions().inputFiles())
+        changes.merge(POSITIONS, frame(spark, POSITIONS, [report("A", day(40), 9.0, id=50)]), DIVE)
+    february = store.table(POSITIONS, "2023-02-01", "2023-02-28")
+    assert rows_of(february, "id", "latitude") == [(6, 0.0), (50, 9.0)]
+    assert all("month=2023-02-01" in file for file in before ^ set(store.positions().inputFiles()))
+
+
+def test_a_revision_appends_only_its_own_rows_and_compaction_changes_nothing(spark, store, monkeypatch):
+    monkeypatch.setattr(revisions, "COMPACT_EVERY", 2)
+    table = revisions.RevisedTable("numbers", ("id",))
+    with store.transaction() as changes:
+        for value, count in enumerate([50, 4, 3, 2, 1]):
+            table.revise(changes, spark.range(count).withColumn("value", F.lit(value)))
+    assert rows_of(table.read(store)) == [(key, max(4 - key, 0)) for key in range(50)]
+    assert rows_of(table.read(store, wanted=spark.range(2, 3))) == [(2, 2)]
+    assert store.table("numbers").count() == 4
+
+
+def test_settings_for_one_step_leave_the_session_alone(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    rows = with_default_settings(spark.range(3), {key: "1"})
+    assert (rows._jdf.sparkSession().conf().get(key), spark.conf.get(key, None), rows.count()) == ("1", None, 3)
+
+
 def test_a_recorded_last_id_outlives_its_row(spark, store):
     with store.transaction() as changes:
         changes.append(POSITIONS, reports(spark, "A", "B", first_id=40))

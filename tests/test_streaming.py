@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from floatframe.plans import streams, streams_sql
 from floatframe.schemas import IMPORT_LOG, POSITIONS, PREDICTION_CACHE
+from floatframe.sources import files
 from floatframe.sources.store import Store, Transaction
 from floatframe.streaming import fleet, intake, readings
 from floatframe.streaming.runner import Inbox
@@ -53,16 +54,16 @@ def test_a_batch_that_dies_around_its_commit_counts_exactly_once(spark, harness,
 
 def test_readings_wait_for_a_first_report_and_late_reports_do_not_overwrite(harness):
     harness.run(fleet.keep_latest_activity, salinity_data=[reading("A", day(9), 35.0)])
-    assert harness.store().table(fleet.LATEST_ACTIVITY).isEmpty()
+    assert fleet.LATEST_ACTIVITY.read(harness.store()).isEmpty()
     harness.run(fleet.keep_latest_activity, argo_floats=[report("A", day(5), 5.0)])
     harness.run(fleet.keep_latest_activity, argo_floats=[report("A", day(1), 1.0, id=99, status="old")])
-    latest = harness.store().table(fleet.LATEST_ACTIVITY)
+    latest = fleet.LATEST_ACTIVITY.read(harness.store())
     assert rows_of(latest, "latitude", "status", "latest_salinity_date") == [(5.0, None, day(9))]
 
 
 def test_a_late_report_joins_two_sessions(harness):
     def sessions():
-        return rows_of(harness.store().table(fleet.REPORTING_SESSIONS))
+        return rows_of(fleet.REPORTING_SESSIONS.read(harness.store()))
 
     harness.run(
         fleet.keep_reporting_sessions, argo_floats=[report("A", day(0)), report("A", day(30)), report("B", day(0))]
@@ -118,3 +119,22 @@ def test_a_backfill_runs_in_several_batches_and_can_be_repeated(spark, awkward_d
         sessions = streams.stream_reporting_sessions(spark, awkward_dir, str(tmp_path))
         assert Store(spark, str(tmp_path)).mark(fleet.REPORTING_SESSIONS) == 2
         assert_matches_sql(sessions, streams_sql.STREAM_REPORTING_SESSIONS, awkward_dir)
+
+
+def test_a_delivery_that_is_stopped_stays_invisible_and_its_repeat_counts_once(spark, harness, monkeypatch):
+    rows = frame(spark, POSITIONS, [report("A", day(0))])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "rename", lambda *arguments: 1 / 0)
+        harness.inbox.deliver(POSITIONS, rows, "only")
+    for _ in range(2):
+        harness.inbox.deliver(POSITIONS, rows, "only")
+    assert spark.read.parquet(f"{harness.inbox.folder}/{POSITIONS}", recursiveFileLookup=True).count() == 1
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    inbox, store = Inbox(spark, f"{tmp_path}/inbox", batch_bytes=1), Store.create(spark, f"{tmp_path}/store")
+    for number in range(2):
+        inbox.deliver(POSITIONS, frame(spark, POSITIONS, [report("A", day(0.5))]), str(number))
+    fleet.keep_regional_activity(inbox, store, window_days=1).awaitTermination()
+    assert store.mark(fleet.REGIONAL_ACTIVITY) == 1
+    assert rows_of(store.table(fleet.REGIONAL_ACTIVITY), "reports", "floats") == [(2, 1)]
