@@ -103,11 +103,15 @@ def coverage(positions: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def recent_row_counts(positions: DataFrame, newest: DataFrame) -> DataFrame:
-    """Per float, the rows of ``recent_combinations`` in all (``count``) and ``per_report``, without producing them."""
+    """Per float, the ``count`` of rows in ``recent_combinations``, worked out without producing them.
+
+    ``by_temperature`` is how many rows of one report can be shared out by their temperature reading.
+    """
     sizes = newest.groupBy("float_id").agg(*[F.count(_for_parameter(name, "id")).alias(name) for name in PARAMETERS])
     per_report = math.prod(F.greatest(name, F.lit(1)) for name in PARAMETERS)
     floats = positions.groupBy("float_id").count().join(sizes, "float_id", "left")
-    return floats.select("float_id", (F.col("count") * per_report).alias("count"), per_report.alias("per_report"))
+    divisible = F.when(F.col("temperature") > 0, per_report).otherwise(1).alias("by_temperature")
+    return floats.select("float_id", (F.col("count") * per_report).alias("count"), divisible)
 
 
 def recent_combinations(positions: DataFrame, newest: DataFrame) -> DataFrame:
@@ -118,9 +122,11 @@ def recent_combinations(positions: DataFrame, newest: DataFrame) -> DataFrame:
     are shuffled. One salt deals out the reports and a second the temperatures, since a single report of a float with
     long profiles gives millions of rows.
     """
-    by_report, by_temperature = Salting.on_two_axes(recent_row_counts(positions, newest), ["float_id"], "per_report")
+    sizes = recent_row_counts(positions, newest)
+    by_report, by_temperature = Salting.on_two_axes(sizes, ["float_id"], "by_temperature")
     keys = [*by_report.join_keys, by_temperature.salt]
-    rows = spread(by_temperature.repeat(by_report.deal(positions, ["id"])).select(*keys, *WHEREABOUTS), *keys)
+    reports = by_report.deal(positions, ["id"]).select(*by_report.join_keys, *WHEREABOUTS)
+    rows = spread(by_temperature.repeat(by_temperature.marked(reports, "is_split")), *keys)
     for name, parameter in PARAMETERS.items():
         values = of_parameter(newest, name).withColumnRenamed("value", parameter.value_column)
         if name == "temperature":
@@ -128,7 +134,8 @@ def recent_combinations(positions: DataFrame, newest: DataFrame) -> DataFrame:
         else:
             values = by_temperature.repeat(values.select("float_id", parameter.value_column))
         rows = rows.join(by_report.repeat(values), keys, "left")
-    return rows.select(*RECENT_DATA_COLUMNS)
+    # A split float has temperatures, so a row without one comes from a salt that drew none.
+    return rows.where("NOT is_split OR id IS NOT NULL").select(*RECENT_DATA_COLUMNS)
 
 
 def recent_per_float(positions: DataFrame, readings: DataFrame) -> DataFrame:

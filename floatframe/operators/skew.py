@@ -60,6 +60,10 @@ class Salting:
         """``repeat`` for partners that carry their key's ``count`` themselves, which saves a join."""
         return partners.withColumn(self.salt, self._each_of(self._salts_for_count()))
 
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a flag for the rows whose key has several salts."""
+        return self._with_salt(rows, F.col("_salts").isNotNull()).withColumnRenamed(self.salt, name)
+
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         return join_null_safe(rows, self._hot, self._keys, "left").select(*rows.columns, salt.alias(self.salt))
 

@@ -108,7 +108,7 @@ def readings_in(records: DataFrame) -> DataFrame:
     padded = records.dropna(subset=DIVE).withColumns(arrays)
     places = padded.select(*origin, F.posexplode(F.arrays_zip(*arrays)).alias("level", "at"))
     values = places.select(*origin, "level", F.inline(F.array(*map(reading, PARAMETERS))))
-    return values.dropna(subset=["depth_meters", "value"])
+    return values.select("parameter", *values.drop("parameter").columns).dropna(subset=["depth_meters", "value"])
 
 
 def file_report(records: DataFrame) -> DataFrame:

@@ -173,7 +173,7 @@ def test_the_combinations_of_a_single_report_are_shared_out(strained, tmp_path):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "MAX_SALTS", 200)
         for rows in (fleet.recent_data(strained, folder), Archive(Store(strained, folder)).views()["recent_data"]):
-            assert fullest_task_share(rows) < 0.5
+            assert rows.count() == 60**3 and fullest_task_share(rows) < 0.5
 
 
 def _neighbouring_floats(count, days):

@@ -117,7 +117,7 @@ def test_equal_requests_in_different_batches_are_computed_once(spark, tmp_path):
 def test_a_backfill_runs_in_several_batches_and_can_be_repeated(spark, awkward_dir, tmp_path):
     for _ in range(2):
         sessions = streams.stream_reporting_sessions(spark, awkward_dir, str(tmp_path))
-        assert Store(spark, str(tmp_path)).mark(fleet.REPORTING_SESSIONS) == 2
+        assert Store(spark, str(tmp_path)).mark(fleet.REPORTING_SESSIONS.name) == 2
         assert_matches_sql(sessions, streams_sql.STREAM_REPORTING_SESSIONS, awkward_dir)
 
 
