@@ -14,7 +14,7 @@ from floatframe.llm import arrays
 from floatframe.llm.columns import computed_once
 from floatframe.llm.cover_tree import NO_SCORE, Ball, CoverTree, DualTreeSearch, farthest_first
 from floatframe.operators.skew import Lookup, spread, top_per_key
-from floatframe.workspace import materialize
+from floatframe.workspace import materialize, materialize_measured
 
 # The top level that both indexes share has at most so many centres, chosen from a sample of so many vectors.
 MAX_CELLS, SAMPLE_VECTORS = 1024, 8192
@@ -62,10 +62,10 @@ def _with_cells(rows: DataFrame, count: int, width: int, block_rows: int) -> Dat
     return rows.withColumn("cell", F.arrow_udf(nearest_centre, "long")("vector"))
 
 
-def _index(rows: DataFrame, block_rows: int) -> DataFrame:
-    """A cover tree per block. A crowded cell is dealt into as many parts as keep its blocks near ``block_rows``."""
-    rows = materialize(rows)
-    count, width = rows.agg(F.greatest(F.count("*"), F.lit(1)), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+def _index(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """A cover tree per block, and the last cell. A crowded cell is dealt into parts of about ``block_rows``."""
+    rows, measured = materialize_measured(rows, count=F.count("*"), width=F.max(F.size("vector")))
+    count, width = measured["count"] or 1, measured["width"] or 1
     placed = _with_cells(rows, count, width, block_rows)
     sizes = Lookup(placed.groupBy("is_query", "cell").count(), ["is_query", "cell"], counted_in="count")
     dealt = sizes.join(placed).withColumn("part", F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / block_rows)))
@@ -75,7 +75,10 @@ def _index(rows: DataFrame, block_rows: int) -> DataFrame:
         place = {name: [value.as_py()] for name, value in zip(BLOCK_KEY, key)}
         return pa.table(place | {"ball": [np.hstack(tree.ball(0))], "tree": [tree.to_bytes()]})
 
-    return materialize(spread(dealt, *BLOCK_KEY).groupBy(*BLOCK_KEY).applyInArrow(build, BLOCKS))
+    built = spread(dealt, *BLOCK_KEY).groupBy(*BLOCK_KEY).applyInArrow(build, BLOCKS)
+    blocks, measured = materialize_measured(built, count=F.count("*"), last_cell=F.max("cell"))
+    # The blocks are read several times, and need no more tasks than there are blocks.
+    return blocks.coalesce(measured["count"] or 1), measured["last_cell"] or 0
 
 
 def _may_score(query_balls: pa.Array, data_balls: pa.Array, floors: pa.Array) -> pa.Array:
@@ -115,11 +118,12 @@ def top_k_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, data = (_usable(rows).groupBy("id").agg(F.min("vector").alias("vector")) for rows in (queries, data))
+    both = _usable(queries).select("*", F.lit(True).alias("is_query")).union(_usable(data).select("*", F.lit(False)))
+    asker = F.when(F.col("is_query"), F.col("id")).alias("asker")
+    distinct = both.groupBy("is_query", "id").agg(F.min("vector").alias("vector"), asker)
     # Equal vectors tie, so only the first k of them, and one more in case a query is among these, can be results.
-    data = top_per_key(data, ["vector"], ["id"], k + 1).drop("rank")
-    both = queries.withColumn("is_query", F.lit(True)).union(data.withColumn("is_query", F.lit(False)))
-    blocks = _index(both, block_rows)
+    contenders = top_per_key(distinct, ["asker", "vector"], ["id"], k + 1)
+    blocks, last_cell = _index(contenders.drop("asker", "rank"), block_rows)
     names = ("cell", "part", "ball", "tree")
     query_blocks = blocks.where("is_query").select(*(F.col(name).alias(f"query_{name}") for name in names))
     data_blocks = blocks.where("NOT is_query").select(*names)
@@ -139,12 +143,11 @@ def top_k_inner_products(
     homes = query_blocks.withColumn("cell", F.col("query_cell")).join(parts, "cell")
     homes = homes.withColumn("part", F.col("query_part") % F.col("parts")).join(data_blocks, data_key)
     floors = spread(homes, *query_key).mapInArrow(find_floors, "query_cell long, query_part long, floors array<long>")
-    query_blocks = materialize(query_blocks.join(floors, query_key, "left"))
+    query_blocks = materialize(query_blocks.join(floors, query_key, "left")).coalesce(blocks.rdd.getNumPartitions())
 
     # Only the roots of the blocks meet here. Trees are sent to the pairs that remain.
     lowest_floor = F.ifnull(F.array_min("floors"), F.lit(NO_SCORE))
     roots = query_blocks.select(*query_key, "query_ball", lowest_floor.alias("floor"))
-    last_cell = data_blocks.agg(F.max("cell")).first()[0] or 0
     roots = roots.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(last_cell))))
     survives = F.arrow_udf(_may_score, "boolean").asNondeterministic()("query_ball", "ball", "floor")
     pairs = roots.join(data_blocks.drop("tree"), "cell").where(survives).select(*query_key, *data_key)
