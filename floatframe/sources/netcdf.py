@@ -23,7 +23,7 @@ from floatframe.operators.skew import spread
 from floatframe.schemas import BIGINT, DIVE, DOUBLE, DOUBLES, INT, PARAMETERS, TEXT, TIME, record
 from floatframe.sources import editions
 from floatframe.sources.blobs import write_blobs
-from floatframe.sources.netcdf_classic import Variable, decode, encode
+from floatframe.sources.netcdf_classic import Attributes, Variable, decode, encode
 from floatframe.workspace import materialize
 
 # Profiles times levels in one file: about 32 MB.
@@ -145,7 +145,7 @@ def _encode_file(profiles: pd.DataFrame) -> pd.DataFrame:
     variables = {
         "PLATFORM_NUMBER": Variable(("N_PROF", "STRING"), ids.view("S1").reshape(len(ids), -1), {}),
         "CYCLE_NUMBER": Variable(("N_PROF",), cycles, {"_FillValue": _INT_FILL}),
-        "JULD": Variable(("N_PROF",), days, {"units": TIME_UNITS}),
+        "JULD": Variable(("N_PROF",), days, {"units": TIME_UNITS, "resolution": np.float64(1 / MICROS_PER_DAY)}),
     }
     grids = {column: profiles[column].to_numpy(float) for column in POSITION_VARIABLES}
     levels = max((len(array) for column in LEVEL_VARIABLES for array in profiles[column].dropna()), default=0)
@@ -217,7 +217,7 @@ def _profiles_in(variables: dict[str, Variable]) -> dict[str, pa.Array]:
     return {
         "profile_no": pa.array(rows[:-1]),
         "float_id": _texts(platform),
-        "measurement_date": _times(days, variables["JULD"].attributes.get("units", TIME_UNITS)),
+        "measurement_date": _times(days, variables["JULD"].attributes),
         **{column: with_nulls(values, column) for column, values in figures.items()},
         **{key: pa.ListArray.from_arrays(rows * grid.shape[1], with_nulls(grid, key)) for key, grid in grids.items()},
     }
@@ -230,10 +230,15 @@ def _texts(variable: Variable) -> pa.Array:
     return pa.array([None if fill and not text else text for text in texts], pa.string())
 
 
-def _times(days: np.ndarray, units: str) -> pa.Array:
-    """Null outside the years 1 to 9999. Whole days and their fraction are scaled apart, to keep microseconds exact."""
-    origin = _time_origin(units)
+def _times(days: np.ndarray, attributes: Attributes) -> pa.Array:
+    """Times to the second, or to the microsecond if the file declares that resolution; null outside years 1 to 9999.
+
+    Senders round their day numbers differently, and editions of one dive must still agree on its time.
+    """
+    origin = _time_origin(attributes.get("units", TIME_UNITS))
+    step = 1 if np.array_equal(attributes.get("resolution"), [1 / MICROS_PER_DAY]) else 1_000_000
     first, last = ((np.datetime64(day) - origin) / np.timedelta64(1, "D") for day in ("0001-01-01", "9999-12-31"))
     known = (days >= first) & (days <= last)
-    whole, fraction = (np.rint(part * MICROS_PER_DAY) for part in np.divmod(np.where(known, days, 0), 1))
+    # Whole days and their fraction are scaled apart, which keeps the microseconds exact.
+    whole, fraction = (np.rint(part * MICROS_PER_DAY / step) * step for part in np.divmod(np.where(known, days, 0), 1))
     return pa.array(origin + whole.astype("timedelta64[us]") + fraction.astype("timedelta64[us]"), mask=~known)

@@ -72,7 +72,7 @@ def decode(content: bytes) -> dict[str, Variable]:
         raise ValueError("not a classic NetCDF file")
     try:
         return _decode(content)
-    except (struct.error, LookupError, TypeError, OverflowError) as error:
+    except (struct.error, LookupError, TypeError, ValueError, OverflowError) as error:
         raise ValueError(f"damaged NetCDF file: {error}") from error
 
 

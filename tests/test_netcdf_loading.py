@@ -14,11 +14,14 @@ from tests.comparing import assert_same_rows
 
 
 def delivered(received, latitude, **grids):
-    """A made-up file with a profile of float A's dive on day 0 for each row of the grids."""
+    """A made-up file with a profile of float A's dive on day 0 for each row of the grids.
+
+    Its time is off by a few milliseconds, and by another few in each edition.
+    """
     count = len(grids["DEPTH"])
     variables = {name: Variable(("N_PROF", "N_LEVELS"), np.array(grid, float), {}) for name, grid in grids.items()}
     variables["PLATFORM_NUMBER"] = Variable(("N_PROF", "STRING"), np.full((count, 1), b"A"), {})
-    for name, value in {"JULD": 26663.0, "LATITUDE": latitude, "LONGITUDE": 0.0}.items():
+    for name, value in {"JULD": 26663 - received * 1e-7, "LATITUDE": latitude, "LONGITUDE": 0.0}.items():
         variables[name] = Variable(("N_PROF",), np.full(count, value), {})
     return {"path": "a.nc", "content": encode(variables, {}), "received_at": day(received)}
 
