@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0088
 TILE_DEGREES = 5
-_TILE_COLUMNS = 360 // TILE_DEGREES + 1
 
 
 def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -64,22 +63,26 @@ def map_cell(size: int) -> dict[str, Column]:
     }
 
 
-def _tile_index(degrees: Column, limit: int) -> Column:
-    return F.floor((clamp(degrees, -limit, limit) + limit) / TILE_DEGREES).cast("int")
+def _tile_index(degrees: Column, limit: int, size: int) -> Column:
+    return F.floor((clamp(degrees, -limit, limit) + limit) / size).cast("int")
 
 
-def tile_of(latitude: Column, longitude: Column) -> Column:
+def _tiles_per_row(size: int) -> int:
+    return 360 // size + 1
+
+
+def tile_of(latitude: Column, longitude: Column, size: int = TILE_DEGREES) -> Column:
     """The number of the coarse map tile that holds a point: the key on which points are joined to boxes."""
-    return _tile_index(latitude, 90) * _TILE_COLUMNS + _tile_index(longitude, 180)
+    return _tile_index(latitude, 90, size) * _tiles_per_row(size) + _tile_index(longitude, 180, size)
 
 
-def tiles_of_box(south: Column, north: Column, west: Column, east: Column) -> Column:
+def tiles_of_box(south: Column, north: Column, west: Column, east: Column, size: int = TILE_DEGREES) -> Column:
     """The tiles that a box touches, each once."""
-    first, last = _tile_index(west, 180), _tile_index(east, 180)
-    last = F.when(west > east, F.least(last + _TILE_COLUMNS, first + _TILE_COLUMNS - 1)).otherwise(last)
-    rows, columns = F.sequence(_tile_index(south, 90), _tile_index(north, 90)), F.sequence(first, last)
+    width, first, last = _tiles_per_row(size), _tile_index(west, 180, size), _tile_index(east, 180, size)
+    last = F.when(west > east, F.least(last + width, first + width - 1)).otherwise(last)
+    rows, columns = F.sequence(_tile_index(south, 90, size), _tile_index(north, 90, size)), F.sequence(first, last)
 
     def tiles_in(row: Column) -> Column:
-        return F.transform(columns, lambda column: row * _TILE_COLUMNS + column % _TILE_COLUMNS)
+        return F.transform(columns, lambda column: row * width + column % width)
 
     return F.flatten(F.transform(rows, tiles_in))

@@ -105,8 +105,9 @@ def _limits_in_words() -> Column:
 def replies(searches: DataFrame, summaries: DataFrame, readings: DataFrame, positions: DataFrame) -> DataFrame:
     """Run the searches, retrieve the summaries of the floats that contribute most, and word a ``reply``."""
     asked, filters = distinct_filters(searches)
-    matches = materialize(matches_by_float(filters, readings, positions))
-    leading = top_per_key(matches, ["filter_id"], [F.desc("count"), "float_id"], SOURCE_FLOATS)
+    matches = materialize(matches_by_float(filters, readings, positions, SOURCE_FLOATS))
+    named = matches.dropna(subset="float_id")
+    leading = top_per_key(named, ["filter_id"], [F.desc("count"), "float_id"], SOURCE_FLOATS)
     sources = (
         Lookup(summaries.select("float_id", described().alias("text")), ["float_id"])
         .join(leading, row_id=["filter_id"])

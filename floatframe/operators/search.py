@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from floatframe.functions.columns import aliased
+from floatframe.functions.columns import aliased, look_up
 from floatframe.functions.geo import in_box, tile_of, tiles_of_box
-from floatframe.functions.times import Moment, instant, month_of
+from floatframe.functions.times import Moment, epoch_micros, instant
 from floatframe.operators.locate import TIME_AND_FLOAT, count_by_dive, locate, place_dives
-from floatframe.operators.skew import Lookup
+from floatframe.operators.search_shards import MATCHES, search_shards
+from floatframe.operators.sequences import Sequences
+from floatframe.operators.skew import Lookup, spread
 from floatframe.operators.unions import union_all
-from floatframe.schemas import DIVE, LEVEL, PARAMETERS
+from floatframe.schemas import PARAMETERS
 from floatframe.workspace import materialize
 
 # The columns that a search can limit, with the names of their inclusive bounds.
@@ -25,13 +27,15 @@ BOUNDS = {
     "measurement_date": ("start_date", "end_date"),
     "depth_meters": ("depth_min", "depth_max"),
 }
-# Edges in metres of the usual depth zones (surface, sunlit, twilight, midnight), where searches tend to stop.
-ZONE_EDGES = (0, 10, 200, 1000, 4000)
-# A search that covers more tiles than this is joined on parameter and month alone.
-MAX_TILES = 512
+# What a shard holds on average. The fullest has under three times as much.
+SHARD_READINGS = 250_000
+ROUTING_DEGREES = 20
 
 _FILTER = ["parameter", "asked_float", *(bound for pair in BOUNDS.values() for bound in pair)]
-_STAY = ["float_id", "month", "tile"]
+_GLOBE = {"lat_min": -90.0, "lat_max": 90.0, "lon_min": -180.0, "lon_max": 180.0}
+_NUMERIC_BOUNDS = [*_GLOBE, *BOUNDS["depth_meters"]]
+_ROUTED = ["latitude", "longitude", "measurement_date"]
+_PLACE = ["float_id", *_ROUTED, "count", "first_shard", "shards"]
 
 
 def readings_in_box(
@@ -76,90 +80,94 @@ def figures_of(matches: DataFrame) -> DataFrame:
     """Roll ``matches_by_float`` up to one row per filter."""
     return matches.groupBy("filter_id").agg(
         F.sum("count").alias("readings"),
-        F.count("*").alias("floats"),
+        F.sum("floats").alias("floats"),
         F.min("low").alias("min_value"),
         F.max("high").alias("max_value"),
         (F.sum("total") / F.sum("count")).alias("mean_value"),
     )
 
 
-def matches_by_float(filters: DataFrame, readings: DataFrame, positions: DataFrame) -> DataFrame:
-    """Per filter and float, the ``count``, ``total``, ``low`` and ``high`` of the matching values.
+def matches_by_float(filters: DataFrame, readings: DataFrame, positions: DataFrame, leading: int = 0) -> DataFrame:
+    """Per filter, the ``count``, ``total``, ``low`` and ``high`` of the matching values, and their ``floats``.
 
-    Readings are first summed up into stays: one float in one month, tile and depth zone, with its bounding box.
-    Filters meet stays, not readings. A stay inside a filter counts as it is, and only a stay that a bound cuts
-    through is opened. A float with a third of all readings is thus just a few rows to most searches.
+    At least the ``leading`` floats with most matches (ties: smallest id) have rows of their own. The others may share
+    a row whose ``float_id`` is null.
+
+    Floats that lie near each other are packed into shards of bounded size, and a filter is sent to the shards that
+    it can match. A shard holds whole floats, so even distinct floats add up, and it answers in a few rows however many
+    floats match. Only a float larger than a shard is split, and then always has its own row.
     """
-    places = Lookup(_dives_by_stay(readings, positions), TIME_AND_FLOAT, counted_in="dive_readings")
-    rows, dives = _as_figures(readings), places.table
-    box = [F.min(name).alias(f"min_{name}") for name in BOUNDS] + [F.max(name).alias(f"max_{name}") for name in BOUNDS]
-    stays = materialize(places.join(rows).groupBy(*_STAY, "parameter", "zone").agg(*_merged(), *box))
-    # The months that hold data: a list no longer than the calendar, which also closes open periods.
-    months = [row.month for row in dives.select("month").distinct().collect()]
+    dives = materialize(place_dives(count_by_dive(readings), positions, ["latitude", "longitude"]))
+    floats = Lookup(_packed_floats(dives), ["float_id"], counted_in="dives")
+    places = Lookup(floats.join(dives, row_id=["measurement_date"]).select(*_PLACE), TIME_AND_FLOAT, counted_in="count")
+    reading = {
+        "float_id": F.col("float_id"),
+        "is_split": F.col("shards") > 1,
+        "time": epoch_micros(),
+        "lat": F.col("latitude"),
+        "lon": F.col("longitude"),
+        "depth": F.col("depth_meters"),
+        "value": F.col("value"),
+    }
+    period = aliased({"start": epoch_micros("start_date"), "end": epoch_micros("end_date")})
+    dealt = F.col("first_shard") + F.pmod(F.xxhash64("id"), F.col("shards"))
+    held = places.join(readings).select(_by_parameter(dealt), F.struct(*aliased(reading)).alias("reading"))
+    sent = _routes(filters, floats, places.table).select(
+        _by_parameter(F.col("shard")), F.struct("filter_id", "asked_float", *period, *_NUMERIC_BOUNDS).alias("filter")
+    )
+    rows = spread(union_all([held, sent]), "shard").sortWithinPartitions("shard", F.isnotnull("filter"))
+    found = rows.mapInArrow(partial(search_shards, leading=leading), from_arrow_schema(MATCHES))
+    return found.groupBy("filter_id", "float_id").agg(
+        F.when(F.isnull("float_id"), F.sum("floats")).otherwise(1).alias("floats"),
+        *aliased({"count": F.sum("count"), "total": F.sum("total"), "low": F.min("low"), "high": F.max("high")}),
+    )
 
-    overlapping = _meet(filters, stays, months).where(_passes(tested_below="max_", tested_above="min_"))
-    inside = _passes(tested_below="min_", tested_above="max_")
-    cut = F.when(~inside, F.struct("month", "tile", "zone")).alias("cut")
-    found = materialize(overlapping.groupBy("filter_id", "float_id", cut).agg(*_merged()))
 
-    cut_stays = found.dropna(subset="cut").select("filter_id", "float_id", "cut.*").join(filters, "filter_id")
-    cut_dives = Lookup(cut_stays, _STAY).join(dives, row_id=["measurement_date"])
-    opened = Lookup(cut_dives, ["measurement_date", "float_id", "parameter", "zone"]).join(rows).where(_passes())
-    return union_all([found.where(F.col("cut").isNull()), opened]).groupBy("filter_id", "float_id").agg(*_merged())
+def _by_parameter(shard: Column) -> Column:
+    """Each parameter of a shard is searched on its own."""
+    numbers = {name: number for number, name in enumerate(PARAMETERS)}
+    return (shard * len(numbers) + look_up(F.col("parameter"), numbers)).alias("shard")
 
 
-def _as_figures(readings: DataFrame) -> DataFrame:
-    """Each reading as the figures of a group of one, with its depth ``zone``."""
-    # An edge is a zone of its own, because bounds on both sides include it.
-    zone = sum(F.signum(F.col("depth_meters") - edge) for edge in ZONE_EDGES).cast("int")
-    figures = {"count": F.lit(1)} | dict.fromkeys(("total", "low", "high"), F.col("value"))
-    return readings.select("parameter", "id", *LEVEL, zone.alias("zone"), *aliased(figures))
+def _packed_floats(dives: DataFrame) -> DataFrame:
+    """Each float's ``first_shard`` and number of ``shards``, filled in order of where the floats dived last."""
+    floats = dives.groupBy("float_id").agg(
+        F.count("*").alias("dives"),
+        F.sum("count").alias("readings"),
+        F.max_by(tile_of(F.col("latitude"), F.col("longitude")), "measurement_date").alias("home"),
+    )
+    lined_up = Sequences.of(floats, [], ["home", "float_id"]).with_sum_before(before=F.col("readings")).rows()
+    first, shards = F.floor(F.col("before") / SHARD_READINGS), F.ceil(F.col("readings") / SHARD_READINGS)
+    return lined_up.select("float_id", "dives", first.alias("first_shard"), shards.alias("shards"))
 
 
-def _merged() -> list[Column]:
-    return aliased({"count": F.sum("count"), "total": F.sum("total"), "low": F.min("low"), "high": F.max("high")})
+def _routes(filters: DataFrame, floats: Lookup, places: DataFrame) -> DataFrame:
+    """Each filter once per ``shard`` that holds its float or, if it names none, has dives about its area and period."""
+    possible = filters.where(~reduce(operator.or_, map(F.isnan, _NUMERIC_BOUNDS)))
+    named = possible.dropna(subset="asked_float").withColumn("float_id", F.col("asked_float"))
 
+    tile = tile_of(F.col("latitude"), F.col("longitude"), ROUTING_DEGREES).alias("tile")
+    box = [edge for name in _ROUTED for edge in aliased({f"min_{name}": F.min(name), f"max_{name}": F.max(name)})]
+    visits = Lookup(places.groupBy(tile, "first_shard", "shards").agg(*box), ["tile"])
+    tiles = tiles_of_box(*[F.coalesce(bound, F.lit(widest)) for bound, widest in _GLOBE.items()], ROUTING_DEGREES)
+    # Dives without a place are filed under the null tile.
+    tiles = F.when(F.coalesce(*_GLOBE).isNull(), F.array_append(tiles, F.lit(None).cast("int"))).otherwise(tiles)
+    probes = possible.where(F.isnull("asked_float")).withColumn("tile", F.explode(tiles))
 
-def _dives_by_stay(readings: DataFrame, positions: DataFrame) -> DataFrame:
-    located = place_dives(count_by_dive(readings), positions, ["latitude", "longitude"])
-    places = located.select(*DIVE, "latitude", "longitude", F.col("count").alias("dive_readings"))
-    return places.withColumns({"month": month_of(), "tile": tile_of(F.col("latitude"), F.col("longitude"))})
+    by_area = visits.join(probes, row_id=["filter_id"], weight=20).where(_overlaps())
+    shard = F.explode(F.sequence("first_shard", F.col("first_shard") + F.col("shards") - 1)).alias("shard")
+    return union_all([floats.join(named, row_id=["filter_id"]), by_area]).select(*filters.columns, shard).distinct()
 
 
-def _passes(tested_below: str = "", tested_above: str = "") -> Column:
-    """Whether the columns of the first prefix clear all lower bounds and those of the second all upper bounds."""
+def _overlaps() -> Column:
+    """Whether a filter touches the bounding box of some dives."""
     tests = []
-    for name, (lower, upper) in BOUNDS.items():
-        clears_lower = F.col(lower).isNull() | (F.col(tested_below + name) >= F.col(lower))
-        clears_upper = F.col(upper).isNull() | (F.col(tested_above + name) <= F.col(upper))
+    for name in _ROUTED:
+        lower, upper = map(F.col, BOUNDS[name])
+        clears_lower = lower.isNull() | (F.col(f"max_{name}") >= lower)
+        clears_upper = upper.isNull() | (F.col(f"min_{name}") <= upper)
         test = clears_lower & clears_upper
         if name == "longitude":
-            test = F.when(F.col(lower) > F.col(upper), clears_lower | clears_upper).otherwise(test)
+            test = F.when(lower > upper, clears_lower | clears_upper).otherwise(test)
         tests.append(test)
     return reduce(operator.and_, tests)
-
-
-def _meet(filters: DataFrame, stays: DataFrame, months: list[dt.date]) -> DataFrame:
-    """Equi-join on parameter, month and the most selective thing a filter names: its float, its tiles or nothing."""
-    anywhere = F.lit("anywhere")
-
-    def handle(kind: str, value: Column) -> Column:
-        return F.concat(F.lit(f"{kind} "), value.cast("string"))
-
-    def in_period(month: Column) -> Column:
-        return month.between(F.coalesce(month_of("start_date"), month), F.coalesce(month_of("end_date"), month))
-
-    numeric_bounds = [bound for name, pair in BOUNDS.items() if name != "measurement_date" for bound in pair]
-    possible = filters.where(~reduce(operator.or_, [F.isnan(bound) for bound in numeric_bounds]))
-    globe = {"lat_min": -90.0, "lat_max": 90.0, "lon_min": -180.0, "lon_max": 180.0}
-    tiles = tiles_of_box(*[F.coalesce(bound, F.lit(widest)) for bound, widest in globe.items()])
-    handles = (
-        F.when(F.col("asked_float").isNotNull(), F.array(handle("float", F.col("asked_float"))))
-        .when(F.size(tiles) <= MAX_TILES, F.transform(tiles, lambda tile: handle("tile", tile)))
-        .otherwise(F.array(anywhere))
-    )
-    asked_months = F.explode(F.filter(F.lit(months).cast("array<date>"), in_period))
-    probes = possible.withColumn("handle", F.explode(handles)).withColumn("month", asked_months)
-    own_handles = F.array(handle("float", F.col("float_id")), handle("tile", F.col("tile")), anywhere)
-    filed = stays.withColumn("handle", F.explode(own_handles))
-    return Lookup(probes, ["handle", "month", "parameter"]).join(filed, row_id=["float_id", "zone"], weight=20)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from floatframe.operators import baselines, matchups, neighbours, proximity, similarity, skew
+from floatframe.operators import baselines, matchups, neighbours, proximity, search, similarity, skew
 from floatframe.session import build_session
 from floatframe.sources import revisions
 from tests.awkward import write_awkward_tables
@@ -50,6 +50,7 @@ def strained(spark: SparkSession) -> Iterator[SparkSession]:
         patch.setattr(revisions, "COMPACT_EVERY", 2)
         patch.setattr(baselines, "MAX_ARRAY_VALUES", 60)
         patch.setattr(neighbours, "TILE_ROWS", 16)
+        patch.setattr(search, "SHARD_READINGS", 300)
         yield session
 
 
