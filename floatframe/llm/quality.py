@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floatframe.llm.columns import UNDETERMINED, computed_once, text_or_empty
-from floatframe.operators.skew import top_per_key
+from floatframe.operators.skew import Lookup, top_per_key
 from floatframe.workspace import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -23,6 +23,11 @@ PLAIN_LETTERS, BLANKS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}", " \t\n\x0b\x0c\r"
 RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}""")
 # A language's common words are its most used short ones. These three bound the broadcast references.
 MAX_LANGUAGES, COMMON_WORDS, SHORT_WORD_LENGTH = 1000, 24, 4
+# A document counts in its reference with this whole number, so that sums are exact in any order. A family of copies
+# shares the weight of a thousandth of its language's text, or of one document if that is more.
+FULL_WEIGHT, MAX_FAMILY_SHARE = 1000, 0.001
+# Sentences tell a family from this size on, and its members' sizes differ by less than this factor.
+SENTENCE_BYTES, SIZE_STEP = 32, 1.05
 # With up to so many repeated windows, searching a list of them is faster than sorting positions.
 FEW_REPEATS = 64
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -80,19 +85,54 @@ def _with_histograms(rows: DataFrame) -> DataFrame:
     return computed_once(counted, *counted.drop("rarer").columns, own_classes=own_classes)
 
 
+def _with_weights(texts: DataFrame) -> DataFrame:
+    """Add a ``weight`` to ``lang`` and ``text``: ``FULL_WEIGHT``, or less for the members of a flood of copies.
+
+    A text belongs to two families: the texts of its language and size with the same least sentence hash, and those
+    with the same greatest. A near copy nearly always stays in one of its original's. Only the families above
+    ``MAX_FAMILY_SHARE`` are joined back, so their number does not grow with the corpus.
+    """
+    size, picks = F.octet_length("text"), (F.array_min, F.array_max)
+    sentences = F.filter(F.split("text", r"\."), lambda sentence: F.octet_length(sentence) >= SENTENCE_BYTES)
+    hashed = computed_once(texts, "lang", "text", hashes=F.transform(sentences, lambda sentence: F.xxhash64(sentence)))
+    families = [
+        F.xxhash64(F.lit(at), "lang", F.floor(F.log(SIZE_STEP, size)), F.coalesce(pick("hashes"), F.xxhash64("text")))
+        for at, pick in enumerate(picks)
+    ]
+    members = hashed.select("lang", size.alias("size"), F.explode(F.array(*families)).alias("family"))
+    tallies = members.groupingSets([["lang", "family"], ["lang"]], "lang", "family").agg(
+        F.count("*").alias("copies"), F.sum("size").alias("size")
+    )
+    tallies, is_language = materialize(tallies.where("copies > 1")), F.col("family").isNull()
+    allowed = tallies.where(is_language).select("lang", (F.col("size") / len(picks) * MAX_FAMILY_SHARE).alias("most"))
+    large = Lookup(allowed, ["lang"]).join(tallies.where(~is_language), row_id=["family"]).where("size > most")
+    share = F.greatest(1 / F.col("copies"), F.col("most") / F.col("size"))
+    floods = Lookup(large.select("family", "copies", F.ceil(FULL_WEIGHT * share).alias("due")), ["family"], "copies")
+
+    rows = hashed.withColumn("weight", F.lit(FULL_WEIGHT))
+    for family in families:
+        marked = floods.join(rows.withColumn("family", family), "left", ["text"])
+        rows = marked.select(*hashed.columns, F.least("weight", "due").alias("weight"))
+    return rows.drop("hashes")
+
+
 def language_references(documents: DataFrame) -> DataFrame:
     """The histograms of each ``lang``, counted over all of its documents.
 
     ``class_counts`` are characters by class, and ``word_counts`` the uses of the ``common_words``, in lower case,
-    followed by those of all other words. Documents of null or undetermined language are in no reference.
+    followed by those of all other words. Each counts ``FULL_WEIGHT`` times, but less in a flood of copies or near
+    copies, which would otherwise become the norm and get clean documents rejected. Documents of null or undetermined
+    language are in no reference.
     """
     texts = documents.select("lang", text_or_empty().alias("text")).where(F.col("lang") != UNDETERMINED)
     # The empty word carries a document's totals. It has the most uses, so it survives the cut to the common words.
     word = F.explode(F.concat("short_words", F.array(F.lit("")))).alias("word")
-    uses, is_total = _with_histograms(texts).select("lang", "n_words", "own_classes", word), F.col("word") == ""
-    classes = [F.sum(F.when(is_total, F.col("own_classes")[at])) for at in range(len(RARER_CLASSES) + 3)]
+    uses = _with_histograms(_with_weights(texts)).select("lang", "weight", "n_words", "own_classes", word)
+    weight, is_total = F.col("weight"), F.col("word") == ""
+    classes = [F.sum(F.when(is_total, weight * F.col("own_classes")[at])) for at in range(len(RARER_CLASSES) + 3)]
     sums = uses.groupBy("lang", F.lower("word").alias("word")).agg(
-        F.sum(F.when(is_total, F.col("n_words")).otherwise(1)).alias("uses"), F.array(*classes).alias("classes")
+        F.sum(weight * F.when(is_total, F.col("n_words")).otherwise(1)).alias("uses"),
+        F.array(*classes).alias("classes"),
     )
     top = top_per_key(sums, ["lang"], [F.desc("uses"), "word"], COMMON_WORDS + 1)
     gathered = top.groupBy("lang").agg(
@@ -178,7 +218,7 @@ def _measure(rows: DataFrame) -> DataFrame:
 def _judge(documents: DataFrame, carried: Column, references: DataFrame, rules: Rules) -> DataFrame:
     if references.count() > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    usable = references.where(F.col("reference_words") >= max(rules.guard_reference_words, 1))
+    usable = references.where(F.col("reference_words") >= FULL_WEIGHT * max(rules.guard_reference_words, 1))
     rows = documents.select(carried.alias("row"), "lang", text_or_empty().alias("text"))
     rows = _measure(rows.join(F.broadcast(usable), "lang", "left"))
 

@@ -76,3 +76,12 @@ def test_distances_are_not_held_against_short_texts_or_unknown_languages(spark,
 def test_an_empty_table_gives_an_empty_report(spark):
     empty = documents(spark, [])
     assert quality_report(empty, language_references(empty)).collect() == []
+
+
+@pytest.mark.parametrize("edited", [False, True])
+def test_a_flood_of_copies_does_not_become_the_reference(spark, edited):
+    # A made-up long notice in capitals that fills a third of the rows, as it is or with one word added to each.
+    notice = ". ".join(prose(seed, 12, "sch ung ei ck ö") for seed in range(100)).upper().split()
+    flood = [(500 + at, " ".join([*notice[: 20 * at], *["X"] * edited, *notice[20 * at :]]), "aa") for at in range(50)]
+    corpus = documents(spark, CLEAN + flood)
+    assert keep_good(corpus, language_references(corpus)).collect() == documents(spark, CLEAN).collect()
