@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floatframe.functions.columns import aliased
+from floatframe.functions.columns import aliased, look_up
 from floatframe.functions.times import end_of
 from floatframe.operators.readings import depth_bin, of_parameter
 from floatframe.operators.skew import Salting, greatest_per_key, spread
@@ -105,13 +105,14 @@ def coverage(positions: DataFrame, readings: DataFrame) -> DataFrame:
 def recent_row_counts(positions: DataFrame, newest: DataFrame) -> DataFrame:
     """Per float, the ``count`` of rows in ``recent_combinations``, worked out without producing them.
 
-    ``by_temperature`` is how many rows of one report can be shared out by their temperature reading.
+    ``per_report`` of them come from each report, and ``longest`` is the parameter with the most readings.
     """
     sizes = newest.groupBy("float_id").agg(*[F.count(_for_parameter(name, "id")).alias(name) for name in PARAMETERS])
     per_report = math.prod(F.greatest(name, F.lit(1)) for name in PARAMETERS)
     floats = positions.groupBy("float_id").count().join(sizes, "float_id", "left")
-    divisible = F.when(F.col("temperature") > 0, per_report).otherwise(1).alias("by_temperature")
-    return floats.select("float_id", (F.col("count") * per_report).alias("count"), divisible)
+    longest = F.greatest(*[F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in PARAMETERS])
+    figures = {"count": F.col("count") * per_report, "per_report": per_report, "longest": longest["name"]}
+    return floats.select("float_id", *aliased(figures))
 
 
 def recent_combinations(positions: DataFrame, newest: DataFrame) -> DataFrame:
@@ -119,23 +120,22 @@ def recent_combinations(positions: DataFrame, newest: DataFrame) -> DataFrame:
 
     ``newest`` is the result of ``newest_profiles``. The result is easily a hundred times its inputs, so
     floats are salted by the size of their output and all three joins run on that one partitioning: only inputs
-    are shuffled. One salt deals out the reports and a second the temperatures, since a single report of a float with
-    long profiles gives millions of rows.
+    are shuffled. One salt deals out the reports and a second the longest profile, since a single report of a float
+    with long profiles gives millions of rows.
     """
     sizes = recent_row_counts(positions, newest)
-    by_report, by_temperature = Salting.on_two_axes(sizes, ["float_id"], "by_temperature")
-    keys = [*by_report.join_keys, by_temperature.salt]
+    by_report, by_level = Salting.on_two_axes(sizes, ["float_id"], "per_report", carried=["longest"])
+    keys = [*by_report.join_keys, by_level.salt]
     reports = by_report.deal(positions, ["id"]).select(*by_report.join_keys, *WHEREABOUTS)
-    rows = spread(by_temperature.repeat(by_temperature.marked(reports, "is_split")), *keys)
+    rows = spread(by_level.repeat(reports), *keys)
     for name, parameter in PARAMETERS.items():
-        values = of_parameter(newest, name).withColumnRenamed("value", parameter.value_column)
-        if name == "temperature":
-            values = by_temperature.deal(values, ["id"])
-        else:
-            values = by_temperature.repeat(values.select("float_id", parameter.value_column))
-        rows = rows.join(by_report.repeat(values), keys, "left")
-    # A split float has temperatures, so a row without one comes from a salt that drew none.
-    return rows.where("NOT is_split OR id IS NOT NULL").select(*RECENT_DATA_COLUMNS)
+        values = by_level.deal_or_repeat(of_parameter(newest, name), ["id"], F.col("longest") == name)
+        own = aliased({parameter.value_column: F.col("value"), f"{name}_date": F.col("measurement_date")})
+        rows = rows.join(by_report.repeat(values.select(*by_level.join_keys, *own)), keys, "left")
+    # A row of a split float that lacks a reading of its longest profile comes from a salt that drew none.
+    drawn = look_up(F.col("longest"), {name: F.col(f"{name}_date") for name in PARAMETERS})
+    whole = rows.where(F.col("longest").isNull() | drawn.isNotNull())
+    return whole.withColumnRenamed("temperature_date", "measurement_date").select(*RECENT_DATA_COLUMNS)
 
 
 def recent_per_float(positions: DataFrame, readings: DataFrame) -> DataFrame:

@@ -33,21 +33,24 @@ class Salting:
     """Spreads the most frequent keys of a large table over many join partitions.
 
     ``sizes`` has the key columns and a ``count``. Rows of a hot key are dealt over several salts and their
-    partners are repeated once per salt; all other keys keep a single salt and are not repeated.
+    partners are repeated once per salt; all other keys keep a single salt and are not repeated. Salted rows also get
+    the ``carried`` columns of ``sizes``, which are null unless their key is hot.
     """
 
-    def __init__(self, sizes: DataFrame, keys: Sequence[str], salt: str = "_salt"):
-        self._keys, self.salt = list(keys), salt
+    def __init__(self, sizes: DataFrame, keys: Sequence[str], salt: str = "_salt", carried: Sequence[str] = ()):
+        self._keys, self.salt, self._carried = list(keys), salt, list(carried)
         self.join_keys = [*keys, salt]
         hottest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
-        self._hot = F.broadcast(hottest.select(*keys, self._salts_for_count().alias("_salts")))
+        self._hot = F.broadcast(hottest.select(*keys, *carried, self._salts_for_count().alias("_salts")))
 
     @classmethod
-    def on_two_axes(cls, sizes: DataFrame, keys: Sequence[str], per_row: str) -> tuple[Salting, Salting]:
+    def on_two_axes(
+        cls, sizes: DataFrame, keys: Sequence[str], per_row: str, carried: Sequence[str] = ()
+    ) -> tuple[Salting, Salting]:
         """For a join in which one row gives ``per_row`` results: a salting of the rows and one of their partners."""
         within = sizes.withColumn("total", F.col("count")).withColumn("count", F.col(per_row))
         across = within.withColumn("count", F.col("total") / cls._salts_for_count())
-        return cls(across, keys), cls(within, keys, "_second_salt")
+        return cls(across, keys), cls(within, keys, "_second_salt", carried)
 
     def deal(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Salt by a hash of the row's own columns, so that a retried task deals its rows the same way."""
@@ -60,12 +63,15 @@ class Salting:
         """``repeat`` for partners that carry their key's ``count`` themselves, which saves a join."""
         return partners.withColumn(self.salt, self._each_of(self._salts_for_count()))
 
-    def marked(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a flag for the rows whose key has several salts."""
-        return self._with_salt(rows, F.col("_salts").isNotNull()).withColumnRenamed(self.salt, name)
+    def deal_or_repeat(self, rows: DataFrame, row_id: Sequence[str], dealt: Column) -> DataFrame:
+        """``deal`` the rows for which ``dealt`` holds, and ``repeat`` the others."""
+        salts = F.coalesce("_salts", F.lit(1))
+        own = F.when(dealt, F.array(F.pmod(F.xxhash64(*row_id), salts)))
+        return self._with_salt(rows, F.explode(own.otherwise(F.sequence(F.lit(0), salts - 1))))
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
-        return join_null_safe(rows, self._hot, self._keys, "left").select(*rows.columns, salt.alias(self.salt))
+        joined = join_null_safe(rows, self._hot, self._keys, "left")
+        return joined.select(*rows.columns, *self._carried, salt.alias(self.salt))
 
     @staticmethod
     def _salts_for_count() -> Column:

@@ -52,10 +52,12 @@ def with_default_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataF
     Other threads may be planning in the original session, so that is left as it is.
     """
     spark = rows.sparkSession
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    if not unset:
+        return rows
     own = spark._jsparkSession.cloneSession()
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            own.conf().set(key, value)
+    for key, value in unset.items():
+        own.conf().set(key, value)
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
     return DataFrame(datasets.ofRows(own, rows._jdf.logicalPlan()), spark)
 

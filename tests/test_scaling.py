@@ -176,6 +176,14 @@ def test_the_combinations_of_a_single_report_are_shared_out(strained, tmp_path):
             assert rows.count() == 60**3 and fullest_task_share(rows) < 0.5
 
 
+@pytest.mark.parametrize("temperatures", [0, 1])
+def test_a_report_is_shared_out_by_its_longest_profile(strained, tmp_path, temperatures):
+    profile = [reading("A", day(0), float(depth), float(depth)) for depth in range(60)]
+    tables = {"temperature_data": profile[:temperatures], "salinity_data": profile[:3], "oxygen_data": profile}
+    rows = fleet.recent_data(strained, write_tables(tmp_path, argo_floats=[report("A", day(0))], **tables))
+    assert rows.count() == rows.distinct().count() == 180 and fullest_task_share(rows) < 0.7
+
+
 def _neighbouring_floats(count, days):
     """A fixed float and a jittering one, a kilometre apart."""
     jitter = np.random.default_rng(0).normal(0, 0.0005, (count, 2)).tolist()
