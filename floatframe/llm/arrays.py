@@ -10,8 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from floatframe.llm.memory import releasing
+
 # How much text a task works on at once. A single longer text is taken whole.
 SLICE_BYTES = 4 * 2**20
+# The same for steps whose working arrays take some thirty times the size of their text.
+SMALL_SLICE_BYTES = 2**20
 MEMO_BYTES = 32 * 2**20
 
 
@@ -103,10 +107,10 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with a bounded amount of ``text``."""
-    for batch in batches:
-        for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+    for batch in releasing(batches):
+        for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
             yield batch[rows]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floatframe.llm.arrays import SLICE_BYTES, bounded_slices
+from floatframe.llm.memory import releasing
 
 UNDETERMINED = "und"
 # The greatest measured size of a table that is broadcast in order to spare whole texts a shuffle.
@@ -40,13 +41,18 @@ def computed_once(rows: DataFrame, *kept: str, **columns: Column) -> DataFrame:
 
 
 def mapped_texts(
-    function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], text: str | Column, result_type: str
+    function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]],
+    text: str | Column,
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column with one result per text. ``function`` gets a task's texts in arrays of bounded size."""
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from function(
-            texts[rows] for texts in batches for rows in bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+            texts[rows]
+            for texts in releasing(batches)
+            for rows in bounded_slices(pc.binary_length(texts).to_numpy(), slice_bytes)
         )
 
     # The results are repeatable. The flag only keeps Spark from calling the function again for a later filter.

@@ -163,7 +163,9 @@ def language_of(text: str | Column, model: LanguageModel) -> Column:
     space from 0. A text that is null, empty or without letters is ``und`` with score 0, as is any text if the model
     had nothing to learn from. Rows are independent, so repeats get equal results.
     """
-    return mapped_texts(lambda slices: (label_texts(model, texts) for texts in slices), text, RESULT)
+    return mapped_texts(
+        lambda slices: (label_texts(model, texts) for texts in slices), text, RESULT, arrays.SMALL_SLICE_BYTES
+    )
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

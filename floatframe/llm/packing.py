@@ -136,7 +136,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, ids_of, sequence_ids = SumOfSquares(capacity), arrays.Memo(tokenizer.ids), None
-        for batch in arrays.text_slices(batches):
+        for batch in arrays.text_slices(batches, arrays.SMALL_SLICE_BYTES):
             sequence_ids = sequence_ids or itertools.count(batch["stream"][0].as_py() << SEQUENCE_BITS)
             parts = tokenizer.pre_tokens(batch["text"])
             ids, offsets = arrays.from_lists(parts.concatenated(ids_of(parts.distinct)))
