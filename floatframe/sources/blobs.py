@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,6 +20,15 @@ def arrow_file_system(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
 
 
+def write_whole(system: FileSystem, path: str, pieces: Iterable[bytes | pa.Buffer]) -> None:
+    """For use inside tasks: write a file that gets its name only once it is complete. Its folder must exist."""
+    draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+    with system.open_output_stream(draft, compression=None) as stream:
+        for piece in pieces:
+            stream.write(piece)
+    system.move(draft, path)
+
+
 def write_blobs(rows: DataFrame, folder: str) -> int:
     """Write each row's binary ``content`` under its unique relative ``name``, and return the number of files.
 
@@ -36,10 +45,7 @@ def write_blobs(rows: DataFrame, folder: str) -> int:
             for parent in {posixpath.dirname(path) for path in paths}:
                 system.create_dir(parent)
             for path, content in zip(paths, batch["content"]):
-                draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                system.move(draft, path)
+                write_whole(system, path, [content.as_buffer()])
             yield batch.select(["name"])
 
     return rows.select("name", "content").mapInArrow(write, "name string").count()

@@ -5,12 +5,13 @@ Spark lists, groups and sizes the files; a task encodes or decodes one bounded f
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,12 +23,15 @@ from floatframe.operators.profiles import ANNOTATION_COLUMNS, ARRAY_COLUMNS, DIV
 from floatframe.operators.skew import spread
 from floatframe.schemas import BIGINT, DIVE, DOUBLE, DOUBLES, INT, PARAMETERS, TEXT, TIME, record
 from floatframe.sources import editions
-from floatframe.sources.blobs import write_blobs
-from floatframe.sources.netcdf_classic import Attributes, Variable, decode, encode
+from floatframe.sources.blobs import arrow_file_system, write_whole
+from floatframe.sources.files import make_folder, qualified
+from floatframe.sources.netcdf_classic import Attributes, PiecewiseVariable, Variable, decode, encode_pieces
 from floatframe.workspace import materialize
 
 # Profiles times levels in one file: about 32 MB.
 MAX_FILE_CELLS = 1_000_000
+# How many of them a task converts at once. A single longer profile is taken whole.
+PIECE_CELLS = 2**15
 
 # The variable and the unit under which each record column is filed.
 POSITION_VARIABLES = {"latitude": ("LATITUDE", "degree_north"), "longitude": ("LONGITUDE", "degree_east")}
@@ -43,7 +47,12 @@ FLAG_VARIABLES = {"temperature_flags": "TEMP_QC", "salinity_flags": "PSAL_QC", "
 # Oxygen weighs 31.9988 g/mol and a litre of sea water 1.025 kg.
 MG_PER_LITRE_PER_MICROMOLE_PER_KG = 31.9988e-3 * 1.025
 
+# Columns of decoded profiles, with NaN, NaT or None for null. Those of levels have two dimensions.
+Piece = dict[str, np.ndarray]
+
 _INT_FILL = np.int32(-2147483647)
+_FLAG_OF_BYTE = np.array([byte - ord("0") if byte in b"0123456789" else np.nan for byte in range(256)])
+_CALENDAR = np.array(["0001-01-01", "9999-12-31"], "datetime64[us]")
 _DECODED = record(
     file_id=BIGINT,
     file_name=TEXT,
@@ -74,8 +83,22 @@ def write_netcdf(records: DataFrame, folder: str, max_file_cells: int = MAX_FILE
     number = F.pmod(F.xxhash64(*DIVE), F.col("files"))
     name = F.format_string("%.7s/profiles_%d_%05d.nc", F.col("month").cast("string"), "length_class", number)
     named = classed.join(shares, list(kind)).withColumn("name", name).drop(*kind, "files")
-    encoded = spread(named, "name").groupBy("name").applyInPandas(_encode_file, "name string, content binary")
-    return editions.publish(records.sparkSession, folder, lambda path: write_blobs(encoded, path)).path
+    return editions.publish(records.sparkSession, folder, lambda path: _write_files(named, path)).path
+
+
+def _write_files(records: DataFrame, folder: str) -> int:
+    """Stream the records of each ``name`` into that file, and return the number of files."""
+    make_folder(records.sparkSession, folder)
+    target = qualified(records.sparkSession, folder)
+
+    def write(profiles: pa.Table) -> pa.Table:
+        system, root = arrow_file_system(target)
+        path = posixpath.join(root, profiles["name"][0].as_py())
+        system.create_dir(posixpath.dirname(path))
+        write_whole(system, path, _encode_file(profiles))
+        return pa.table({"path": [path]})
+
+    return spread(records, "name").groupBy("name").applyInArrow(write, "path string").count()
 
 
 def read_netcdf(spark: SparkSession, path: str) -> DataFrame:
@@ -137,60 +160,123 @@ def _time_origin(units: str) -> np.datetime64:
     return np.datetime64(origin[1], "us")
 
 
-def _encode_file(profiles: pd.DataFrame) -> pd.DataFrame:
-    profiles = profiles.sort_values(DIVE)
-    ids = np.array([float_id.encode() for float_id in profiles["float_id"]], dtype="S")
-    days = (profiles["measurement_date"].to_numpy("datetime64[us]") - _time_origin(TIME_UNITS)) / np.timedelta64(1, "D")
-    cycles = profiles["cycle_number"].fillna(_INT_FILL).to_numpy(np.int32)
+def _encode_file(profiles: pa.Table) -> Iterator[bytes]:
+    profiles = profiles.sort_by([(name, "ascending") for name in DIVE])
+    ids = np.array([float_id.encode() for float_id in profiles["float_id"].to_pylist()], dtype="S")
+    days = (profiles["measurement_date"].to_numpy() - _time_origin(TIME_UNITS)) / np.timedelta64(1, "D")
+    cycles = profiles["cycle_number"].fill_null(_INT_FILL).to_numpy().astype(np.int32)
     variables = {
         "PLATFORM_NUMBER": Variable(("N_PROF", "STRING"), ids.view("S1").reshape(len(ids), -1), {}),
         "CYCLE_NUMBER": Variable(("N_PROF",), cycles, {"_FillValue": _INT_FILL}),
         "JULD": Variable(("N_PROF",), days, {"units": TIME_UNITS, "resolution": np.float64(1 / MICROS_PER_DAY)}),
     }
-    grids = {column: profiles[column].to_numpy(float) for column in POSITION_VARIABLES}
-    levels = max((len(array) for column in LEVEL_VARIABLES for array in profiles[column].dropna()), default=0)
-    for column in (*LEVEL_VARIABLES, *FLAG_VARIABLES):
-        grids[column] = np.full((len(profiles), max(levels, 1)), np.nan)
-        for row, array in zip(grids[column], profiles[column]):
-            if array is not None:
-                row[: len(array)] = array
-    for column, (name, units) in (POSITION_VARIABLES | LEVEL_VARIABLES).items():
-        filled = np.where(np.isnan(grids[column]), FILL_VALUE, grids[column])
-        attributes = {"units": units, "_FillValue": np.float64(FILL_VALUE)}
-        variables[name] = Variable(("N_PROF", "N_LEVELS")[: filled.ndim], filled, attributes)
-    for column, name in FLAG_VARIABLES.items():
-        marks = np.where((grids[column] >= 0) & (grids[column] <= 9), grids[column] + ord("0"), ord(" "))
-        variables[name] = Variable(("N_PROF", "N_LEVELS"), marks.astype(np.uint8).view("S1"), {"_FillValue": " "})
-    content = encode(variables, {"title": "Ocean float profiles", "featureType": "profile"})
-    return pd.DataFrame({"name": profiles["name"].iloc[:1], "content": [content]})
+    levels = max(pc.max(pc.list_value_length(profiles[column])).as_py() or 1 for column in LEVEL_VARIABLES)
+    shape, step = {"N_PROF": len(profiles), "N_LEVELS": levels}, max(PIECE_CELLS // levels, 1)
 
+    def grids(column: str) -> Iterator[np.ndarray]:
+        for start in range(0, len(profiles), step):
+            lists = profiles[column].slice(start, step)
+            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+            grid = np.full((len(lists), levels), np.nan)
+            grid[np.arange(levels) < lengths[:, None]] = pc.list_flatten(lists).to_numpy()
+            yield grid
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_DECODED)
+    def filled(grid: np.ndarray) -> np.ndarray:
+        return np.where(np.isnan(grid), FILL_VALUE, grid)
 
-    def records(file: dict) -> pa.RecordBatch:
-        try:
-            columns = {"error": ["missing"]} if file["content"] is None else _profiles_in(decode(file["content"]))
-        except KeyError as absent:
-            columns = {"error": [f"no variable {absent}"]}
-        except ValueError as error:
-            columns = {"error": [str(error)]}
-        count = max(map(len, columns.values()), default=1)
-        return pa.record_batch([columns.get(name, [file.get(name)] * count) for name in schema.names], schema)
+    def marks(grid: np.ndarray) -> np.ndarray:
+        return np.where((grid >= 0) & (grid <= 9), grid + ord("0"), ord(" ")).astype(np.uint8).view("S1")
 
-    for batch in filter(len, batches):
-        yield pa.concat_batches([records(file) for file in batch.to_pylist()])
+    for column, (name, units) in (POSITION_VARIABLES | LEVEL_VARIABLES).items():
+        attributes = {"units": units, "_FillValue": np.float64(FILL_VALUE)}
+        if column in POSITION_VARIABLES:
+            variables[name] = Variable(("N_PROF",), filled(profiles[column].to_numpy().astype(float)), attributes)
+        else:
+            variables[name] = PiecewiseVariable(shape, np.dtype(float), map(filled, grids(column)), attributes)
+    for column, name in FLAG_VARIABLES.items():
+        variables[name] = PiecewiseVariable(shape, np.dtype("S1"), map(marks, grids(column)), {"_FillValue": " "})
+    return encode_pieces(variables, {"title": "Ocean float profiles", "featureType": "profile"})
 
 
-def _profiles_in(variables: dict[str, Variable]) -> dict[str, pa.Array]:
-    """The columns of a file's records, or none if it has no profiles."""
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of about PIECE_CELLS, which gather small files and part large ones."""
+    for batch in batches:
+        origins, waiting, cells = batch.drop_columns("content"), [], 0
+        for row, content in enumerate(batch["content"]):
+            for piece in _pieces_of(content.as_py()):
+                waiting.append((row, piece))
+                cells += max(values.size for values in piece.values())
+                if cells >= PIECE_CELLS:
+                    yield _records(origins, *zip(*waiting))
+                    waiting, cells = [], 0
+        if waiting:
+            yield _records(origins, *zip(*waiting))
+
+
+def _pieces_of(content: bytes | None) -> Iterator[Piece]:
+    """A file's profiles in runs of bounded size, or else the one row that gives its ``error``, if any."""
+    try:
+        if content is None:
+            raise ValueError("missing")
+        variables = decode(content)
+        first, *others = _runs(variables)
+        piece = _profiles_in(variables, first) or {"error": np.array([None])}
+        # A file is usable as a whole or not at all, so every run is tried before one is passed on.
+        for run in others:
+            _profiles_in(variables, run)
+    except KeyError as absent:
+        piece, others = {"error": np.array([f"no variable {absent}"], object)}, []
+    except ValueError as error:
+        piece, others = {"error": np.array([str(error)], object)}, []
+    yield piece
+    for run in others:
+        yield _profiles_in(variables, run)
+
+
+def _runs(variables: dict[str, Variable]) -> list[slice]:
+    """The last run has no end, so that a variable with too many rows shows there."""
+    cells = max(each.values.size for each in variables.values()) if variables else 0
+    count = variables["JULD"].values.size if "JULD" in variables else 0
+    step = max(PIECE_CELLS * count // max(cells, 1), 1)
+    starts = range(0, max(count, 1), step)
+    return list(map(slice, starts, [*starts[1:], None]))
+
+
+def _records(origins: pa.RecordBatch, rows: tuple[int, ...], pieces: tuple[Piece, ...]) -> pa.RecordBatch:
+    """The pieces end to end, each beside its row of ``origins``. What a piece lacks is null."""
+    schema, counts = to_arrow_schema(_DECODED), [len(next(iter(piece.values()))) for piece in pieces]
+    origins = origins.take(np.repeat(rows, counts))
+
+    def column(name: str, kind: pa.DataType) -> pa.Array:
+        if name in origins.schema.names:
+            return origins[name].cast(kind)
+        parts = [piece[name] for piece in pieces if name in piece]
+        if not parts:
+            return pa.nulls(len(origins), kind)
+        values = pa.array(np.concatenate([part.ravel() for part in parts]), from_pandas=True)
+        if pa.types.is_list(kind):
+            profiles, levels = np.array([part.shape for part in parts]).T
+            offsets = np.append(0, np.repeat(levels, profiles).cumsum())
+            values = pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+        present = np.repeat([name in piece for piece in pieces], counts)
+        return values.cast(kind).take(pa.array(present.cumsum() - 1, mask=~present))
+
+    return pa.record_batch([column(field.name, field.type) for field in schema], schema)
+
+
+def _profiles_in(variables: dict[str, Variable], run: slice) -> Piece:
+    """The columns of a run of a file's records, or none if it has no profiles."""
+
+    def stored(name: str) -> np.ndarray:
+        values = variables[name].values
+        return values[run] if values.ndim else values
 
     def numbers(name: str) -> np.ndarray:
-        _, values, attributes = variables[name]
+        values, attributes = stored(name), variables[name].attributes
         unpacked = values.astype(float) * attributes.get("scale_factor", 1) + attributes.get("add_offset", 0)
         return np.where(values == attributes.get("_FillValue", FILL_VALUE), np.nan, unpacked)
 
-    platform, days = variables["PLATFORM_NUMBER"], numbers("JULD")
+    platform, days = stored("PLATFORM_NUMBER"), numbers("JULD")
     figures = {column: numbers(name) for column, (name, _) in POSITION_VARIABLES.items()}
     grids = {column: numbers(name) for column, (name, _) in LEVEL_VARIABLES.items() if name in variables}
     if "depths" not in grids:
@@ -201,44 +287,42 @@ def _profiles_in(variables: dict[str, Variable]) -> dict[str, pa.Array]:
         figures["cycle_number"] = numbers("CYCLE_NUMBER")
     for column, name in FLAG_VARIABLES.items():
         if name in variables:
-            digits = variables[name].values.view(np.uint8).astype(float) - ord("0")
-            grids[column] = np.where((digits >= 0) & (digits <= 9), digits, np.nan)
-    shapes = {each.shape[:-1] for each in (platform.values, *grids.values())} | set(map(np.shape, figures.values()))
+            grids[column] = _FLAG_OF_BYTE[stored(name).view(np.uint8)]
+    shapes = {each.shape[:-1] for each in (platform, *grids.values())} | set(map(np.shape, figures.values()))
     if days.ndim != 1 or shapes != {days.shape}:
         raise ValueError("the variables are not laid out as profiles by levels")
     if not len(days):
         return {}
-
-    def with_nulls(values: np.ndarray, column: str) -> pa.Array:
-        is_whole = column == "cycle_number" or column in FLAG_VARIABLES
-        return pa.array(values.ravel(), from_pandas=True).cast(pa.int32() if is_whole else pa.float64())
-
-    rows = np.arange(len(days) + 1, dtype=np.int32)
+    times = _times(days, variables["JULD"].attributes)
+    if "cycle_number" in figures:
+        # Raises for numbers that are not whole, while it is still known which file has them.
+        pa.array(figures["cycle_number"], pa.int32(), from_pandas=True)
     return {
-        "profile_no": pa.array(rows[:-1]),
-        "float_id": _texts(platform),
-        "measurement_date": _times(days, variables["JULD"].attributes),
-        **{column: with_nulls(values, column) for column, values in figures.items()},
-        **{key: pa.ListArray.from_arrays(rows * grid.shape[1], with_nulls(grid, key)) for key, grid in grids.items()},
+        "profile_no": np.arange(run.start, run.start + len(days)),
+        "float_id": _texts(platform, variables["PLATFORM_NUMBER"].attributes),
+        "measurement_date": times,
+        **figures,
+        **grids,
     }
 
 
-def _texts(variable: Variable) -> pa.Array:
-    """Each row of characters without its padding. One that holds nothing but a declared fill value is null."""
-    fill = variable.attributes.get("_FillValue", "").encode()
-    texts = [letters.tobytes().rstrip(b"\0" + fill).decode(errors="replace") for letters in variable.values]
-    return pa.array([None if fill and not text else text for text in texts], pa.string())
+def _texts(characters: np.ndarray, attributes: Attributes) -> np.ndarray:
+    """Each row of characters without its padding. One that holds nothing but a declared fill value is None."""
+    fill = attributes.get("_FillValue", "").encode()
+    texts = [letters.tobytes().rstrip(b"\0" + fill).decode(errors="replace") for letters in characters]
+    return np.array([None if fill and not text else text for text in texts], object)
 
 
-def _times(days: np.ndarray, attributes: Attributes) -> pa.Array:
-    """Times to the second, or to the microsecond if the file declares that resolution; null outside years 1 to 9999.
+def _times(days: np.ndarray, attributes: Attributes) -> np.ndarray:
+    """Times to the second, or to the microsecond if the file declares that resolution; NaT outside years 1 to 9999.
 
     Senders round their day numbers differently, and editions of one dive must still agree on its time.
     """
     origin = _time_origin(attributes.get("units", TIME_UNITS))
     step = 1 if np.array_equal(attributes.get("resolution"), [1 / MICROS_PER_DAY]) else 1_000_000
-    first, last = ((np.datetime64(day) - origin) / np.timedelta64(1, "D") for day in ("0001-01-01", "9999-12-31"))
+    first, last = (_CALENDAR - origin) / np.timedelta64(1, "D")
     known = (days >= first) & (days <= last)
     # Whole days and their fraction are scaled apart, which keeps the microseconds exact.
     whole, fraction = (np.rint(part * MICROS_PER_DAY / step) * step for part in np.divmod(np.where(known, days, 0), 1))
-    return pa.array(origin + whole.astype("timedelta64[us]") + fraction.astype("timedelta64[us]"), mask=~known)
+    times = origin + whole.astype("timedelta64[us]") + fraction.astype("timedelta64[us]")
+    return np.where(known, times, np.datetime64("NaT", "us"))
