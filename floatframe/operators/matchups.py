@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from floatframe.operators.proximity import (
     with_vector,
 )
 from floatframe.operators.skew import Lookup, spread, top_per_key
+from floatframe.operators.tile_search import nearest_pairs
 from floatframe.operators.unions import union_all
 from floatframe.workspace import materialize, materialize_measured
 
@@ -32,7 +34,10 @@ PILE_FLOATS = 32
 CUBE_PARTIES = 6
 # A group of more fixes than LEAF_FIXES is divided, into DIVISIONS steps along each axis.
 LEAF_FIXES, DIVISIONS = 32, 4
+# One task searches a tile of up to so many fixes. A tile is four search diameters wide and two periods long.
+TILE_FIXES = 500_000
 _FIX = ["time", "float_id", "latitude", "longitude"]
+_TILE = ["cube", "block"]
 
 
 def closest_matches(positions: DataFrame, radius_km: float = 200.0, hours: float = 120.0) -> DataFrame:
@@ -41,6 +46,8 @@ def closest_matches(positions: DataFrame, radius_km: float = 200.0, hours: float
     Ties go to the smallest id. The result is exact, and piles of reports do not make the search quadratic:
 
     * copies of a report are searched for once;
+    * most reports are searched in tiles of space and time, after a single shuffle however dense the floats are;
+    * those of busy floats and overfull tiles are found by joins instead;
     * reports are paired party by party, so a moored float's own reports never meet each other;
     * more than PILE_FLOATS floats at one exact place (wild fixes at 0, 0) form one party, matched by time alone;
     * a busy neighbour's reports are divided again and again, and only the parts that can hold the match are opened;
@@ -52,15 +59,10 @@ def closest_matches(positions: DataFrame, radius_km: float = 200.0, hours: float
     piled = fixes.where(F.col("piled"))
     offers = [] if piled.isEmpty() else [_matches_in_piles(piled, span)]
 
-    unmatched, widest = fixes, bits_for(radius_km)
-    for bits in range(_uncrowded_bits(fixes, widest, span), widest, -2):
-        radius = radius_km / 2 ** (bits - widest)
-        found = _best(_offers_within(unmatched, fixes, radius, bits, span))
-        # A match on the very rim could tie with one just outside, so it waits for the next radius.
-        settled = materialize(found.where(F.col("match.distance_km") < radius - 10**-RANKING_DECIMALS))
-        offers.append(settled)
-        unmatched = materialize(unmatched.join(settled, _FIX, "left_anti"))
-    offers.append(_offers_within(unmatched, fixes, radius_km, widest, span))
+    in_tiles, busy = _offers_in_tiles(fixes, radius_km, span)
+    offers.append(in_tiles)
+    if not busy.isEmpty():
+        offers += _offers_by_joins(fixes, busy, radius_km, span)
 
     matched = Lookup(_best(union_all(offers)), _FIX).join(reports)
     return matched.select(
@@ -88,6 +90,60 @@ def _block(time: Column, span: int) -> Column:
     return F.floor(time / max(2 * span, 1))
 
 
+def _blocks_near(span: int, block_span: int) -> Column:
+    return F.explode(F.sequence(_block(F.col("time") - span, block_span), _block(F.col("time") + span, block_span)))
+
+
+def _as_queries(fixes: DataFrame) -> DataFrame:
+    return fixes.withColumns({"point_lat": F.col("latitude"), "point_lon": F.col("longitude")})
+
+
+def _offers_in_tiles(fixes: DataFrame, radius_km: float, span: int) -> tuple[DataFrame, DataFrame]:
+    """Offers to every fix of the nearest ones that are not busy, and the busy fixes, which are still to be searched.
+
+    A fix seeks in its own tile, and is offered there and in the tiles within its reach. It is busy if its party has
+    more than LEAF_FIXES close by, or if its tile is overfull. The seekers of such a tile are dealt into parts.
+    """
+    reach, bits = chord_of(radius_km), max(bits_for(radius_km) - 2, 1)
+    tile = {"cube": cube_of(bits), "block": _block(F.col("time"), 2 * span)}
+    stay = F.xxhash64("party", cube_of(bits_for(radius_km)), _block(F.col("time"), span))
+    placed = fixes.dropna(subset=[*_FIX, *AXES]).withColumns(tile | {"stay": stay})
+    stays = Lookup(placed.groupBy("stay").count().where(F.col("count") > LEAF_FIXES), ["stay"], counted_in="count")
+    sizes = placed.groupBy(*_TILE).agg(F.ceil(F.count("*") / TILE_FIXES).alias("parts"))
+    overfull = Lookup(sizes.where("parts > 1"), _TILE)
+    marked = overfull.join(stays.join(placed, "left"), "left")
+    marked = marked.withColumn("offered", F.col("count").isNull() & F.col("parts").isNull())
+
+    parts, carried = F.coalesce("parts", F.lit(1)), ["id", *_FIX, "party", "offered"]
+    residents = marked.select(*carried, *_TILE, F.pmod(F.xxhash64("id"), parts).alias("part"))
+    calm = _as_queries(marked.where("offered").select(*carried, F.struct(*_TILE).alias("home")))
+    near = with_cubes_near(calm, reach, bits).withColumn("block", _blocks_near(span, 2 * span))
+    away = overfull.join(near.where(F.struct(*_TILE) != F.col("home")), "left")
+    visitors = away.select(*carried, *_TILE, F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    rows = union_all([residents.withColumn("seeks", F.lit(True)), visitors.withColumn("seeks", F.lit(False))])
+
+    def search(members: pa.Table) -> pa.Table:
+        seekers, others = nearest_pairs(members, reach, span)
+        fields = {name: members[name].combine_chunks().take(others) for name in ("id", *_FIX)}
+        return members.select(_FIX).take(seekers).append_column("other", pa.record_batch(fields).to_struct_array())
+
+    schema = fixes.select(*_FIX, F.struct("id", *_FIX).alias("other")).schema.toNullable()
+    pairs = spread(rows, *_TILE, "part").groupBy(*_TILE, "part").applyInArrow(search, schema)
+    return _offers_of(pairs, radius_km), materialize(marked.where("NOT offered").select(*fixes.columns))
+
+
+def _offers_by_joins(seekers: DataFrame, fixes: DataFrame, radius_km: float, span: int) -> list[DataFrame]:
+    offers, unmatched, widest = [], seekers, bits_for(radius_km)
+    for bits in range(_uncrowded_bits(fixes, widest, span), widest, -2):
+        radius = radius_km / 2 ** (bits - widest)
+        found = _best(_offers_within(unmatched, fixes, radius, bits, span))
+        # A match on the very rim could tie with one just outside, so it waits for the next radius.
+        settled = materialize(found.where(F.col("match.distance_km") < radius - 10**-RANKING_DECIMALS))
+        offers.append(settled)
+        unmatched = materialize(unmatched.join(settled, _FIX, "left_anti"))
+    return [*offers, _offers_within(unmatched, fixes, radius_km, widest, span)]
+
+
 def _uncrowded_bits(fixes: DataFrame, bits: int, span: int) -> int:
     while bits < FINEST_BITS:
         cubes = fixes.groupBy(cube_of(bits), _block(F.col("time"), span))
@@ -111,11 +167,15 @@ def _best(offers: DataFrame) -> DataFrame:
     return offers.groupBy(*_FIX).agg(F.min("match").alias("match"))
 
 
-def _offers_within(seekers: DataFrame, fixes: DataFrame, radius_km: float, bits: int, span: int) -> DataFrame:
+def _offers_of(pairs: DataFrame, radius_km: float) -> DataFrame:
     distance = distance_km(F.col("latitude"), F.col("longitude"), F.col("other.latitude"), F.col("other.longitude"))
+    return pairs.where(distance <= radius_km).select(*_FIX, _offer(distance))
+
+
+def _offers_within(seekers: DataFrame, fixes: DataFrame, radius_km: float, bits: int, span: int) -> DataFrame:
     pairs = _candidates(seekers, fixes, chord_of(radius_km), bits, span)
     possible = pairs.where(_may_match("other", span) & (_chord_to("other") <= F.col("limit") + SLACK))
-    return possible.where(distance <= radius_km).select(*_FIX, _offer(distance))
+    return _offers_of(possible, radius_km)
 
 
 def _may_match(fix: str, span: int) -> Column:
@@ -170,10 +230,8 @@ def _candidates(seekers: DataFrame, fixes: DataFrame, reach: float, bits: int, s
     A group starts as one party's fixes in a cube and block of time. A seeker's period covers a block's start or end, so
     a group's first or last fix may match if any does, and the nearest of those sets the seeker's ``limit``.
     """
-    point = {"point_lat": F.col("latitude"), "point_lon": F.col("longitude")}
-    origins = seekers.select("id", *_FIX, "party", *aliased(point))
-    blocks = F.sequence(_block(F.col("time") - span, span), _block(F.col("time") + span, span))
-    probes = with_cubes_near(spread(origins, "id"), reach, bits).withColumn("block", F.explode(blocks))
+    origins = _as_queries(spread(seekers.select("id", *_FIX, "party"), "id"))
+    probes = with_cubes_near(origins, reach, bits).withColumn("block", _blocks_near(span, span))
     seeker = ["id", *_FIX, *(f"q{axis}" for axis in AXES), "limit"]
 
     visit = {"cube": cube_of(bits), "block": _block(F.col("time"), span), "other_party": F.col("party")}
