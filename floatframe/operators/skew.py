@@ -114,22 +114,30 @@ class Lookup:
     The size is measured in bytes while the table is written, and so is ``n_rows``. The limit is ``max_bytes``, else
     the session's broadcast threshold if the user has set one, else ``MAX_BROADCAST_BYTES``. A session that has turned
     automatic broadcasts off gets none from here either. ``counted_in`` names a column that already tells how many rows
-    have each key, which saves counting them.
+    have each key, which saves counting them. A large table whose keys are ``unique`` is hashed, if its share of a
+    partition is small, so that the rows stream past it instead of being sorted.
     """
 
     def __init__(
-        self, table: DataFrame, keys: Sequence[str], counted_in: str | None = None, max_bytes: int | None = None
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        counted_in: str | None = None,
+        max_bytes: int | None = None,
+        unique: bool = False,
     ):
         size = F.sum(ROW_BYTES + _bytes_of(F.struct("*"), table.schema))
         self.table, measured = materialize_measured(table, rows=F.count("*"), size=size)
         self.n_rows = measured["rows"]
         self._keys = list(keys)
         self._counted_in = counted_in
-        self._is_small = (measured["size"] or 0) <= _broadcast_limit(table.sparkSession, max_bytes)
+        self.is_small = (measured["size"] or 0) <= _broadcast_limit(table.sparkSession, max_bytes)
+        partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._is_hashed = unique and (measured["size"] or 0) <= partitions * MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner", row_id: Sequence[str] = ("id",), weight: int = 1) -> DataFrame:
         """``row_id`` tells a key's rows apart. ``weight`` is the work that follows per row, in plain rows' worth."""
-        if self._is_small:
+        if self.is_small:
             shared_out = spread(rows, *row_id) if weight > 1 and is_modest(rows) else rows
             return join_null_safe(shared_out, F.broadcast(self.table), self._keys, how)
         if self._counted_in:
@@ -138,6 +146,8 @@ class Lookup:
             sizes = rows.groupBy(*self._keys).count()
         salting = Salting(sizes.withColumn("count", F.col("count") * weight), self._keys)
         dealt, repeated = salting.deal(rows, row_id), salting.repeat(self.table)
+        if self._is_hashed:
+            repeated = repeated.hint("shuffle_hash")
         return join_null_safe(dealt, repeated, salting.join_keys, how).drop("_salt")
 
 

@@ -17,6 +17,7 @@ from floatframe.sources.loading import instalments, load_delivery, pending, stag
 from floatframe.sources.netcdf import decode_files
 from floatframe.sources.netcdf_loading import loaded_readings, stage_records
 from floatframe.sources.store import Store
+from floatframe.workspace import materialize
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
@@ -118,5 +119,5 @@ def import_netcdf(spark: SparkSession, data_dir: str, output: str | None = None)
     with store.transaction() as changes:
         stage_records(changes, decode_files(Store(spark, data_dir).table("netcdf_files")))
     place, pressure = ["latitude", "longitude"], F.col("extra").alias("pressure_dbar")
-    located = locate(loaded_readings(store), store.positions(), place)
+    located = locate(materialize(loaded_readings(store)), store.positions(), place)
     return located.select("parameter", "id", *LEVEL, "value", "quality_flag", pressure, *place, "file_id")

@@ -43,7 +43,7 @@ def stage_records(changes: Transaction, records: DataFrame) -> DataFrame:
         held = LOADED_EDITIONS.read(changes, wanted=parts).select(*PROFILE, F.struct(*edition).alias("held"))
         is_newer = F.col("held").isNull() | (F.struct(*edition) > F.col("held"))
         offers = offers.join(held, PROFILE, "left").where(is_newer).drop("held")
-    winners = Lookup(offers, [*PROFILE, "file_id"], counted_in="readings")
+    winners = Lookup(offers, [*PROFILE, "file_id"], counted_in="readings", unique=True)
 
     stored = winners.table.groupBy("file_id").agg(
         F.count_if(F.col("parameter") == FLOATS).alias("positions"), F.sum("readings").alias("readings")
@@ -66,4 +66,5 @@ def load_netcdf(store: Store, path: str) -> DataFrame:
 
 def loaded_readings(store: Snapshot) -> DataFrame:
     """The stored readings that came from NetCDF files, with the ``file_id`` of each."""
-    return Lookup(LOADED_EDITIONS.read(store).select(*PROFILE, "file_id"), PROFILE).join(store.readings())
+    editions = LOADED_EDITIONS.read(store).where(F.col("parameter") != FLOATS).select(*PROFILE, "file_id", "readings")
+    return Lookup(editions, PROFILE, counted_in="readings", unique=True).join(store.readings()).drop("readings")

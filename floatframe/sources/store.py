@@ -201,12 +201,14 @@ class Transaction(Snapshot):
         rows, period = materialize_measured(self._conformed(name, rows), start=F.min(day), end=F.max(day))
         if period["start"] is None:
             return
-        replaced = Lookup(rows.select(*keys).distinct(), keys)
+        replaced = Lookup(rows.select(*keys).distinct(), keys, unique=True)
         searched = self._folders(name, **period) if "measurement_date" in keys else self._folders(name)
         touched = self._folders_with(replaced, name, searched) if searched else []
         survivors = replaced.join(self._read(name, touched), "left_anti")
         untouched = sorted(set(self._folders(name)) - set(touched))
-        self._manifest.folders[name] = [*untouched, *self._write_months(name, survivors.unionByName(rows))]
+        # Rebalancing splits large months, so what one task sorts does not grow with the table or its files.
+        by_month = survivors.unionByName(rows).withColumn("month", month_of()).hint("rebalance", "month")
+        self._manifest.folders[name] = [*untouched, *self._write_months(name, by_month)]
 
     def _folders_with(self, keys: Lookup, name: str, folders: list[str]) -> list[str]:
         paths = keys.join(self._read(name, folders).select("*", "_metadata.file_path"), "left_semi").select("file_path")
