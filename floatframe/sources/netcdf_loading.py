@@ -17,7 +17,7 @@ from floatframe.sources.maintenance import replace_profiles, upsert_reports
 from floatframe.sources.netcdf import read_netcdf, readings_in
 from floatframe.sources.revisions import RevisedTable
 from floatframe.sources.store import Snapshot, Store, Transaction
-from floatframe.workspace import concurrently
+from floatframe.workspace import concurrently, materialize
 
 # The file that each stored profile came from, and its number of readings. Positions count as the parameter "floats".
 LOADED_EDITIONS = RevisedTable("netcdf_editions", tuple(PROFILE))
@@ -40,7 +40,8 @@ def stage_records(changes: Transaction, records: DataFrame) -> DataFrame:
 
     is_first_load = not LOADED_EDITIONS.exists(changes)
     if not is_first_load:
-        held = LOADED_EDITIONS.read(changes, wanted=parts).select(*PROFILE, F.struct(*edition).alias("held"))
+        offers = materialize(offers)
+        held = LOADED_EDITIONS.read(changes, wanted=offers).select(*PROFILE, F.struct(*edition).alias("held"))
         is_newer = F.col("held").isNull() | (F.struct(*edition) > F.col("held"))
         offers = offers.join(held, PROFILE, "left").where(is_newer).drop("held")
     winners = Lookup(offers, [*PROFILE, "file_id"], counted_in="readings", unique=True)

@@ -24,10 +24,15 @@ from pyspark.sql.types import StructType
 
 from floatframe.functions.times import Moment, as_utc, day_of, month_of
 from floatframe.operators.readings import stack_readings
-from floatframe.operators.skew import Lookup
+from floatframe.operators.skew import Lookup, join_null_safe
 from floatframe.schemas import CLUSTER_ORDER, PARAMETERS, POSITIONS, TABLES
 from floatframe.sources import files
-from floatframe.workspace import materialize_measured
+from floatframe.workspace import concurrently, materialize, materialize_measured, with_default_settings
+
+# The greatest measured size of the replaced keys that are broadcast in order to spare a whole table a shuffle.
+REPLACED_KEY_BYTES = 64 * 2**20
+# A task keeps a file open for each of up to so many months, which spares it sorting its rows by month.
+OPEN_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 @dataclass
@@ -72,8 +77,8 @@ class Snapshot:
         """The table's greatest id. The answer is kept with the commits, so a folder is scanned for it only once."""
         last, searched = self._manifest.last_ids.get(name, (0, []))
         if unsearched := sorted(set(self._folders(name)) - set(searched)):
-            top = self._read(name, unsearched).select("id").orderBy(F.desc("id")).first()
-            last = max(last, top.id) if top else last
+            (top,) = self._read(name, unsearched).agg(F.max("id")).first()
+            last = max(last, top or 0)
         self._manifest.last_ids[name] = (last, self._folders(name))
         return last
 
@@ -190,28 +195,50 @@ class Transaction(Snapshot):
 
     def rearrange(self, name: str, rows: DataFrame) -> None:
         """Store the own rows of a position or reading table anew, in one folder per month."""
-        self._manifest.folders[name] = self._write_months(name, rows)
+        ordered = rows.withColumn("month", month_of()).sortWithinPartitions("month", *CLUSTER_ORDER[name], "id")
+        self._manifest.folders[name] = self._write_months(name, ordered)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let ``rows`` replace all positions or readings that share their keys.
 
         Only folders with such a key are rewritten, and into month folders, so the next merge touches only its months.
+        The rows of month folders are in order already, and are copied as they come unless the keys need a shuffle.
         """
         day = day_of().cast("string")
         rows, period = materialize_measured(self._conformed(name, rows), start=F.min(day), end=F.max(day))
         if period["start"] is None:
             return
-        replaced = Lookup(rows.select(*keys).distinct(), keys, unique=True)
         searched = self._folders(name, **period) if "measurement_date" in keys else self._folders(name)
-        touched = self._folders_with(replaced, name, searched) if searched else []
-        survivors = replaced.join(self._read(name, touched), "left_anti")
-        untouched = sorted(set(self._folders(name)) - set(touched))
+        touched, in_order = [], []
+        if searched:
+            stored_keys = self._stored_keys(name, searched, rows.select(*keys).distinct())
+            touched = self._folders_with(stored_keys.select("file_path"), searched)
+        if touched:
+            replaced = Lookup(stored_keys.select(*keys).distinct(), keys, max_bytes=REPLACED_KEY_BYTES, unique=True)
+            copied = [folder for folder in touched if "/month=" in folder and replaced.is_small]
+            if copied:
+                in_order.append(replaced.join(self._read(name, copied), "left_anti").withColumn("month", month_of()))
+            if unsorted := [folder for folder in touched if folder not in copied]:
+                rows = replaced.join(self._read(name, unsorted), "left_anti").unionByName(rows)
         # Rebalancing splits large months, so what one task sorts does not grow with the table or its files.
-        by_month = survivors.unionByName(rows).withColumn("month", month_of()).hint("rebalance", "month")
-        self._manifest.folders[name] = [*untouched, *self._write_months(name, by_month)]
+        by_month = rows.withColumn("month", month_of()).hint("rebalance", "month")
+        in_order.append(by_month.sortWithinPartitions(*CLUSTER_ORDER[name], "id"))
+
+        def write(part: DataFrame) -> list[str]:
+            return self._write_months(name, with_default_settings(part, OPEN_MONTHS))
 
-    def _folders_with(self, keys: Lookup, name: str, folders: list[str]) -> list[str]:
-        paths = keys.join(self._read(name, folders).select("*", "_metadata.file_path"), "left_semi").select("file_path")
+        written = [folder for folders in concurrently(self.spark, write, in_order) for folder in folders]
+        self._manifest.folders[name] = [*sorted(set(self._folders(name)) - set(touched)), *written]
+
+    def _stored_keys(self, name: str, folders: list[str], keys: DataFrame) -> DataFrame:
+        """Those of the distinct ``keys`` that the folders hold, once for each ``file_path`` that has them."""
+        wanted = Lookup(keys, keys.columns, max_bytes=REPLACED_KEY_BYTES)
+        stored = self._read(name, folders).select(*keys.columns, "_metadata.file_path")
+        if wanted.is_small:
+            return materialize(wanted.join(stored, "left_semi").distinct())
+        return materialize(join_null_safe(stored.distinct(), wanted.table, keys.columns, "left_semi"))
+
+    def _folders_with(self, paths: DataFrame, folders: list[str]) -> list[str]:
         parents = paths.distinct().select(F.regexp_replace("file_path", "/part-[^/]*$", "")).distinct().collect()
         found = [PurePosixPath(files.qualified(self.spark, unquote(uri))) for (uri,) in parents]
         holders = {holder for path in found for holder in (path, *path.parents)}
@@ -222,8 +249,7 @@ class Transaction(Snapshot):
 
     def _write_months(self, name: str, rows: DataFrame) -> list[str]:
         folder = f"{name}/{uuid.uuid4().hex}"
-        ordered = rows.withColumn("month", month_of()).sortWithinPartitions("month", *CLUSTER_ORDER[name], "id")
-        ordered.write.partitionBy("month").parquet(self._path(folder))
+        rows.write.partitionBy("month").parquet(self._path(folder))
         return [f"{folder}/{each}" for each in files.names_in(self.spark, self._path(folder)) if "month=" in each]
 
     def _write(self, name: str, rows: DataFrame) -> str:

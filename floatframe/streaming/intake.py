@@ -15,7 +15,7 @@ from floatframe.operators.cache import look_up_requests
 from floatframe.operators.cleaning import Delivery
 from floatframe.operators.fleet import summaries
 from floatframe.operators.requests import rejected_requests
-from floatframe.operators.skew import Lookup
+from floatframe.operators.skew import MAX_BROADCAST_BYTES, Lookup
 from floatframe.schemas import PREDICTION_CACHE
 from floatframe.sources.loading import pending, stage_delivery
 from floatframe.sources.maintenance import fill_cache
@@ -62,7 +62,8 @@ def keep_ingesting(inbox: Inbox, store: Store) -> StreamingQuery:
         stage_records(changes, records)
         tables = [changes.positions(), changes.readings(), LOADED_EDITIONS.read(changes)]
         if FLOAT_INDEX.exists(changes):
-            mentioned = Lookup(records.select("float_id").distinct(), ["float_id"])
+            floats = records.select("float_id").distinct()
+            mentioned = Lookup(floats, ["float_id"], max_bytes=MAX_BROADCAST_BYTES, unique=True)
             tables = [mentioned.join(table, "left_semi", ["measurement_date"]) for table in tables]
         positions, readings, editions = tables
         loaded = editions.groupBy("float_id").agg(F.sum("readings").alias("loaded_readings"))
